@@ -1,0 +1,209 @@
+"""Clusterings that follow the tower feed from the new reports alone, without retraining."""
+
+from __future__ import annotations
+
+import datetime
+import math
+from dataclasses import astuple, dataclass, replace
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from lexmast.functions.geo import PLANE
+from lexmast.functions.times import MICROS_PER_DAY, utc_day
+from lexmast.operators.nearest import assign_nearest
+from lexmast.operators.towers import as_lon_lat, points_to_cluster
+from lexmast.session import small_frame
+from lexmast.sources.batches import Batch, BatchLog
+from lexmast.streaming.job import FeedJob
+
+MAX_ADAPTIVE_CLUSTERS = 10_000
+
+_SEEDS = "seeds"
+
+
+class DailyKMeans(FeedJob):
+    """Labels each UTC day's reports by the centroids of that morning, then moves those centroids.
+
+    A centroid is the mean of all points that its id was ever given; until the first of them, an id
+    stays at its seeds. Batches need not match days: one may hold several, and a day may take many.
+    A report that turns up after its day has been closed joins the current one.
+    """
+
+    _MODEL = "feed_day date, id int, x double, y double, n_new long, n_total long, sum_x double, sum_y double"
+
+    def __init__(self, spark: SparkSession, folder: str, seeds: DataFrame, remember_for: str | None = None):
+        super().__init__(spark, folder, remember_for)
+        self.saves = BatchLog(spark, f"{folder}/centroids")
+        self.saves.append(_SEEDS, model=seeds.select(F.col("id").cast("int"), *PLANE))
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        day = utc_day("arrived_at")
+        closed = [self._day(save) for save in self.saves.batches[1:] if not save.name.endswith(f".{number}")]
+        if closed:
+            day = F.greatest(day, F.lit(closed[-1]))
+        points = points_to_cluster(batch, [day.alias("feed_day")])
+        for (feed_day,) in sorted(points.select("feed_day").distinct().collect()):
+            if (name := f"{feed_day}.{number}") not in self.saves:
+                self.saves.append(name, model=self._learn(points.where(F.col("feed_day") == feed_day), feed_day))
+
+    def centroids(self) -> DataFrame:
+        """The current centroids (id, x, y)."""
+        return self._model(self.saves.batches[-1]).select("id", *PLANE)
+
+    def result(self) -> DataFrame:
+        """For each day and each id given on it: its new and total points, and where it moved."""
+        evenings = {self._day(save): save for save in self.saves.batches[1:]}
+        moved = self._model(*evenings.values()).where(F.col("n_new") > 0)
+        return as_lon_lat(moved.select("feed_day", "id", "n_new", "n_total", *PLANE))
+
+    def _learn(self, points: DataFrame, day: datetime.date) -> DataFrame:
+        morning = [save for save in self.saves.batches if save.name == _SEEDS or self._day(save) < day][-1]
+        gains = assign_nearest(points, self._model(morning)).select(
+            "feed_day",
+            F.col("centroid").alias("id"),
+            *(F.lit(1).alias(count) for count in ("n_new", "n_total")),
+            *(F.col(axis).alias(f"sum_{axis}") for axis in PLANE),
+        )
+        mean = F.struct(*((F.col(f"sum_{axis}") / F.col("n_total")).alias(axis) for axis in PLANE))
+        return (
+            gains.unionByName(self._model(self.saves.batches[-1]), allowMissingColumns=True)
+            .groupBy("id")
+            .agg(
+                F.sum(F.when(F.col("feed_day") == day, F.col("n_new"))).alias("n_new"),
+                *(F.sum(name).alias(name) for name in ("n_total", "sum_x", "sum_y")),
+                F.collect_set(F.when(F.isnull("n_total"), F.struct(*PLANE))).alias("seeds"),
+            )
+            .select("*", F.inline(F.when(F.isnull("n_total"), F.col("seeds")).otherwise(F.array(mean))))
+            .drop("seeds")
+            .withColumn("feed_day", F.lit(day))
+        )
+
+    def _model(self, *saves: Batch) -> DataFrame:
+        return self.saves.read("model", self._MODEL, saves)
+
+    @staticmethod
+    def _day(save: Batch) -> datetime.date:
+        return datetime.date.fromisoformat(save.name.partition(".")[0])
+
+
+@dataclass(frozen=True)
+class _Cluster:
+    id: int
+    x: float
+    y: float
+    weight: float = 0.0
+    var_x: float = 0.0
+    var_y: float = 0.0
+    n_new: int = 0
+    split_from: int | None = None
+
+    def faded(self, factor: float) -> _Cluster:
+        return replace(self, weight=self.weight * factor, n_new=0, split_from=None)
+
+    def with_reports(self, sums: Row | None) -> _Cluster:
+        """After new reports, given by their weighted sums of 1, x, y and their squares."""
+        if sums is None or not sums.weight:
+            return self
+        weight = self.weight + sums.weight
+        x, y = (self.weight * self.x + sums.x) / weight, (self.weight * self.y + sums.y) / weight
+        var_x = (self.weight * (self.var_x + self.x**2) + sums.xx) / weight - x**2
+        var_y = (self.weight * (self.var_y + self.y**2) + sums.yy) / weight - y**2
+        return _Cluster(self.id, x, y, weight, max(var_x, 0.0), max(var_y, 0.0), sums.n_new)
+
+    def can_split(self) -> bool:
+        """Whether its reports scatter by more than rounding would explain."""
+        return self.var_x + self.var_y > 1e-12 * (self.x**2 + self.y**2)
+
+    def halves(self, new_id: int) -> list[_Cluster]:
+        """The two halves of a Gaussian that is cut across its wider axis."""
+        axis = "x" if self.var_x >= self.var_y else "y"
+        variance = getattr(self, f"var_{axis}")
+        shift = math.sqrt(variance * 2 / math.pi)
+        half = replace(self, weight=self.weight / 2, **{f"var_{axis}": variance - shift**2})
+        return [
+            replace(half, **{axis: getattr(self, axis) - shift}),
+            replace(half, id=new_id, n_new=0, split_from=self.id, **{axis: getattr(self, axis) + shift}),
+        ]
+
+
+class AdaptiveKMeans(FeedJob):
+    """An online clustering that forgets old reports, and moves its clusters to where the feed is busy.
+
+    A report's weight halves with every ``half_life_days`` of feed time. A cluster is dying once its
+    weight is below ``dying_share`` of the average. It is then dropped and the busiest cluster is split
+    in two, so that their number stays that of the distinct seed positions. Ids count from 1, and none
+    is used twice.
+    """
+
+    _MODEL = (
+        "as_of long, id int, x double, y double, weight double, var_x double, var_y double, n_new long, split_from int"
+    )
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        seeds: DataFrame,
+        half_life_days: float = 3,
+        dying_share: float = 0.1,
+        remember_for: str | None = None,
+    ):
+        super().__init__(spark, folder, remember_for)
+        self.half_life, self.dying_share = half_life_days * MICROS_PER_DAY, dying_share
+        self.saves = BatchLog(spark, f"{folder}/clusters")
+        if _SEEDS not in self.saves:
+            positions = seeds.select(*PLANE).distinct().take(MAX_ADAPTIVE_CLUSTERS + 1)
+            if len(positions) > MAX_ADAPTIVE_CLUSTERS:
+                raise ValueError(f"an adaptive clustering takes at most {MAX_ADAPTIVE_CLUSTERS} seeds")
+            numbered = enumerate(sorted(positions) or [(0.0, 0.0)], 1)
+            self._save(_SEEDS, None, [_Cluster(number, *position) for number, position in numbered])
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        points = points_to_cluster(batch, [F.unix_micros("arrived_at").alias("arrived")])
+        newest = points.agg(F.max("arrived")).collect()[0][0]
+        if newest is None or str(number) in self.saves:
+            return
+        model = self.saves.read("model", self._MODEL, self.saves.batches[-1:])
+        saved = sorted(model.collect(), key=lambda row: row.id)
+        then = newest if saved[0].as_of is None else saved[0].as_of
+        now = max(then, newest)
+
+        weight, x, y = F.pow(0.5, (now - F.col("arrived")) / self.half_life), F.col("x"), F.col("y")
+        terms = {"weight": F.lit(1), "x": x, "y": y, "xx": x * x, "yy": y * y}
+        sums = assign_nearest(points, model).groupBy("centroid").agg(
+            F.count("*").alias("n_new"), *(F.sum(weight * term).alias(name) for name, term in terms.items())
+        )
+        gains, fading = {row.centroid: row for row in sums.collect()}, 0.5 ** ((now - then) / self.half_life)
+        clusters = [_Cluster(*row[1:]).faded(fading).with_reports(gains.get(row.id)) for row in saved]
+        self._save(str(number), now, self._replace_dying(clusters))
+
+    def result(self) -> DataFrame:
+        """The clusters after every batch, by the feed time ``as_of`` that it reached."""
+        history = self.saves.read("model", self._MODEL, self.saves.batches[1:])
+        return as_lon_lat(
+            history.select(
+                F.timestamp_micros("as_of").alias("as_of"),
+                "id",
+                *PLANE,
+                "weight",
+                F.sqrt(F.col("var_x") + F.col("var_y")).alias("radius"),
+                "n_new",
+                "split_from",
+            )
+        )
+
+    def _replace_dying(self, clusters: list[_Cluster]) -> list[_Cluster]:
+        floor = self.dying_share * sum(cluster.weight for cluster in clusters) / len(clusters)
+        new_id = max(cluster.id for cluster in clusters)
+        for dying in sorted((c for c in clusters if c.weight < floor), key=lambda c: c.weight):
+            busy = max((c for c in clusters if c.can_split()), key=lambda c: c.weight, default=None)
+            if busy is None or busy.weight < 2 * floor:
+                break
+            new_id += 1
+            clusters = [c for c in clusters if c.id not in (dying.id, busy.id)] + busy.halves(new_id)
+        return clusters
+
+    def _save(self, name: str, as_of: int | None, clusters: list[_Cluster]) -> None:
+        rows = [(as_of, *astuple(cluster)) for cluster in clusters]
+        self.saves.append(name, model=small_frame(self.spark, rows, self._MODEL).coalesce(1))
