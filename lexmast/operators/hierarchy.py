@@ -56,7 +56,7 @@ def _split_level(grouped: DataFrame, groups: dict[int, Row]) -> tuple[dict[int,
     cuts, halves, errors = {}, {}, {}
     trying = {number: _first_cut(group) for number, group in groups.items() if group.low != group.high}
     while trying:
-        found = _describe(_descend(grouped.where(F.col("_group").isin(*trying)), [trying]))
+        found = _describe(_descend(grouped, [trying]))
         tried, trying = trying, {}
         for number, cut in tried.items():
             first, second = found.get(2 * number), found.get(2 * number + 1)

@@ -24,6 +24,7 @@ POSITION = ("lon", "lat")
 
 _QUANTILE_ACCURACY = 1000
 _SAME_DISTANCE = 1e-9
+_ROUNDING = 5e-10
 
 
 def labelled_points(rows: DataFrame) -> DataFrame:
@@ -43,11 +44,13 @@ def cluster_summary(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def cluster_outliers(points: DataFrame, by: Sequence[str] = (), radii: float = 3) -> DataFrame:
     """The points whose ``distance`` to their cluster's mean is over ``radii`` times its ``radius``.
 
-    The radius is the root of the cluster's mean squared distance.
+    The radius is the root of the cluster's mean squared distance. A point that passes the limit
+    through rounding alone is no outlier.
     """
     radius = F.sqrt(F.var_pop("lon") + F.var_pop("lat")).alias("radius")
     measured = _with_distance(points, _centres(points, by, radius), by)
-    return measured.where(F.col("distance") > radii * F.col("radius")).select(*points.columns, "distance", "radius")
+    is_outlier = F.col("distance") > radii * F.col("radius") * (1 + _ROUNDING)
+    return measured.where(is_outlier).select(*points.columns, "distance", "radius")
 
 
 def cluster_radii(points: DataFrame, by: Sequence[str] = (), percents: Sequence[int] = (50, 90, 99)) -> DataFrame:

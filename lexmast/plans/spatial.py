@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lexmast.functions.geo import region
 from lexmast.operators import coverage, regions, service_areas
 from lexmast.operators.density import density_clusters
+from lexmast.operators.sketches import cells_per_region
 from lexmast.operators.towers import cluster_towers, mapped_towers, towers_to_points
 from lexmast.plans.inputs import EXPORT_ORDER, tower_table
+from lexmast.sources.tables import read_table
 
 
 def nearest_lte_tower(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +44,12 @@ def tower_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return density_clusters(points, "row_id", radius=0.005, min_points=5).withColumnRenamed("role", "tower_role")
 
 
+def approx_cells_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct cells per ten-degree region, over the export and its change feed."""
+    updates = read_table(spark, data_dir, "tower_updates")
+    return cells_per_region(tower_table(spark, data_dir).unionByName(updates, allowMissingColumns=True))
+
+
 def split_map_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boxes that each hold at most a two-hundredth of the towers, as units for regional runs."""
     return regions.split_map_regions(tower_table(spark, data_dir), parts=200, max_depth=16)
