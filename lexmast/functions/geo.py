@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,12 @@ def region(degrees: float) -> dict[str, Column]:
     }
 
 
+def grid_steps(steps: Iterable[tuple[int, int]]) -> Column:
+    """Repeats a row for each of the given steps to another grid cell, as ``dx`` and ``dy``."""
+    listed = ", ".join(f"named_struct('dx', {dx}, 'dy', {dy})" for dx, dy in steps)
+    return F.inline(F.expr(f"array({listed})"))
+
+
 def planar_distance(x: Column | str, y: Column | str, to_x: Column | str, to_y: Column | str) -> Column:
     """Euclidean distance, with no wrapping at the date line."""
     dx, dy = as_column(x) - as_column(to_x), as_column(y) - as_column(to_y)

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import math
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,10 +16,10 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def all_finite(*values: Column | str) -> Column:
-    """True if no value is null, NaN or infinite, else false. Parquet scans can apply it."""
-    tests = (c.isNotNull() & (c > -math.inf) & (c < math.inf) for c in map(as_column, values))
-    return reduce(operator.and_, tests)
+def all_finite(*names: str) -> Column:
+    """True if no column is null, NaN or infinite, else false. Parquet scans can apply it."""
+    test = "`{0}` IS NOT NULL AND `{0}` > double('-inf') AND `{0}` < double('inf')"
+    return F.expr(" AND ".join(map(test.format, names)))
 
 
 def low_32_bits(value: Column | str) -> Column:

@@ -16,7 +16,7 @@ EARTH_RADIUS_M = 6_371_000.0
 NO_SITE = -1
 
 _FARTHEST = np.finfo(np.float64).max
-_POINTS_AT_ONCE = 8192
+_POINTS_AT_ONCE = 16384
 _MAX_OPEN_NODES = 1 << 19
 
 
@@ -61,7 +61,7 @@ class KdTree:
         self.keys = np.unique(keys)
         groups = self.groups_of(keys)
         self.rows = _lowest_ids_per_position(ids, coords, groups, search.k)
-        self.ids, self.coords, groups = ids[self.rows], coords[:, self.rows], groups[self.rows]
+        self.ids, self.coords, groups = ids[self.rows], coords.take(self.rows, 1), groups[self.rows]
         leaves = len(self.rows) / max(8, 2 * search.k)
         self.depth = math.ceil(math.log2(max(leaves, 1)))
         if len(self.rows):
@@ -75,7 +75,10 @@ class KdTree:
 
     def groups_of(self, keys: np.ndarray) -> np.ndarray:
         """Number the keys in order: odd for those that have sites, even for those in between."""
-        return np.searchsorted(self.keys, keys, "left") + np.searchsorted(self.keys, keys, "right")
+        places = np.searchsorted(self.keys, keys)
+        if not len(self.keys):
+            return places
+        return 2 * places + (self.keys.take(places, mode="clip") == keys)
 
     def nearest(self, points: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's k sites, nearest first, and their straight-line distances.
@@ -83,21 +86,31 @@ class KdTree:
         Both results have shape (k, points). Sites are places in ``ids`` and ``coords``; where
         there are too few at a finite distance, ``NO_SITE`` and infinity fill the rest.
         """
-        groups = self.groups_of(keys)
+        points, groups = np.ascontiguousarray(points), self.groups_of(keys)
         sites = np.full((self.search.k, len(keys)), NO_SITE)
         distances = np.full(sites.shape, np.inf)
         rows = np.flatnonzero((groups & 1).astype(bool) & np.isfinite(points).all(axis=0))
-        chunks = [rows[at : at + _POINTS_AT_ONCE] for at in range(0, len(rows), _POINTS_AT_ONCE)]
+        pending = [rows[part] for part in chunks(len(rows))]
         with np.errstate(over="ignore", invalid="ignore"):
-            while chunks:
-                rows = chunks.pop()
+            while pending:
+                rows = pending.pop()
                 candidates = self._candidates(points.take(rows, axis=1), groups[rows])
                 if candidates is None:
-                    chunks += np.array_split(rows, 2)
+                    pending += np.array_split(rows, 2)
                 else:
                     sites[:, rows], distances[:, rows] = self._choose(len(rows), *candidates)
         return sites, distances
 
+    def node_of(self, points: np.ndarray, keys: np.ndarray, depth: int) -> np.ndarray:
+        """The node at ``depth``, counted from 0, whose region holds each point."""
+        nodes = np.ones(len(keys), np.int64)
+        with np.errstate(over="ignore", invalid="ignore"):
+            for part in chunks(len(keys)):
+                at, groups, node = points[:, part].copy(), self.groups_of(keys[part]), nodes[part]
+                for _ in range(depth):
+                    node += node + (self._gap(node, at, groups) >= 0)
+        return nodes - (1 << depth)
+
     def regions_within(self, points, keys, radius, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point and a node at ``depth`` (from 0) whose region lies within its radius.
 
@@ -112,7 +125,7 @@ class KdTree:
                 gap = self._gap(nodes, points.take(rows, axis=1), groups[rows])
                 across = offsets.copy()
                 across[self.axis[nodes], np.arange(len(rows))] = gap
-                crossing = _length(across) <= radius[rows]
+                crossing = length(across) <= radius[rows]
                 nodes = 2 * nodes + (gap >= 0)
                 nodes = np.concatenate([nodes, nodes[crossing] ^ 1])
                 rows = np.concatenate([rows, rows[crossing]])
@@ -164,7 +177,7 @@ class KdTree:
 
     def _leaf_distances(self, leaves, points, groups) -> np.ndarray:
         offsets = (axis.take(leaves, axis=1) - at for axis, at in zip(self.leaf_coords, points))
-        distances = _length(offsets)
+        distances = length(offsets)
         if len(self.keys) > 1:
             distances[self.leaf_groups.take(leaves, axis=1) != groups] = np.inf
         return distances
@@ -205,9 +218,9 @@ class KdTree:
         low, high = self.low.take(nodes, axis=1), self.high.take(nodes, axis=1)
         below, above = low[:-1] - at, at - high[:-1]
         has_group = (low[-1] <= group) & (group <= high[-1])
-        far_corner = self.search.widen(_length(np.minimum(below, above)))
+        far_corner = self.search.widen(length(np.minimum(below, above)))
         np.minimum.at(radius, rows, np.where(has_group & (low[-1] == high[-1]), far_corner, np.inf))
-        near_side = _length(np.maximum(np.maximum(below, above), 0))
+        near_side = length(np.maximum(np.maximum(below, above), 0))
         keep = np.flatnonzero(has_group & (near_side <= radius[rows]))
         return rows[keep], nodes[keep]
 
@@ -216,21 +229,27 @@ class KdTree:
         chosen = np.full((self.search.k, count), len(self.ids))
         lengths = np.full(chosen.shape, np.inf)
         ranks = self.search.measure(distances)[0].copy()
-        for winner, length in zip(chosen, lengths):
+        for winner, found in zip(chosen, lengths):
             least = np.full(count, _FARTHEST)
             np.minimum.at(least, rows, ranks)
             np.minimum.at(winner, rows, np.where(ranks == least[rows], sites, len(self.ids)))
             won = np.flatnonzero(sites == winner[rows])
-            length[rows[won]], ranks[won] = distances[won], np.inf
+            found[rows[won]], ranks[won] = distances[won], np.inf
         return np.where(chosen < len(self.ids), chosen, NO_SITE), lengths
 
 
-def _length(offsets) -> np.ndarray:
+def chunks(count: int) -> list[slice]:
+    """Runs of points short enough for their temporary arrays to stay in the processor's cache."""
+    return [slice(start, start + _POINTS_AT_ONCE) for start in range(0, count, _POINTS_AT_ONCE)]
+
+
+def length(offsets) -> np.ndarray:
     """Euclidean length, always summed axis by axis so that bounds and distances compare exactly."""
     axes = iter(offsets)
-    total = np.square(next(axes))
-    for offset in axes:
-        total += np.square(offset)
+    with np.errstate(over="ignore"):
+        total = np.square(next(axes))
+        for offset in axes:
+            total += np.square(offset)
     return np.sqrt(total, out=total)
 
 

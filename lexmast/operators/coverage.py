@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexmast.functions.geo import GLOBE, unit_vector
 from lexmast.kernels.kdtree import EARTH_RADIUS_M, Search
-from lexmast.operators.joins import lookup_join, spread
+from lexmast.operators.joins import Lookup, lookup_join, spread
 from lexmast.operators.nearest import nearest_sites, neighbour
 from lexmast.operators.towers import (
     NETWORK,
@@ -20,6 +20,7 @@ from lexmast.operators.towers import (
     towers_to_points,
     usable_towers,
 )
+from lexmast.session import materialize
 
 # Longer than any chord of the unit sphere, and longer than any rounding error in one.
 _WHOLE_GLOBE = 2.5
@@ -34,7 +35,7 @@ def nearest_lte_tower(towers: DataFrame, tolerance: float = 0.0) -> DataFrame:
     """
     sites = towers_to_points(lte_towers(usable_towers(towers)), [F.col("row_id").alias("id")])
     points = spread(points_to_cluster(towers, ["row_id"]))
-    return nearest_sites(points, sites, Search(tolerance=tolerance), distinct=True).select(
+    return nearest_sites(points, sites, Search(tolerance=tolerance)).select(
         "row_id", neighbour()["id"].alias("lte_row_id"), neighbour()["distance"].alias("distance")
     )
 
@@ -44,7 +45,7 @@ def nearest_lte_in_network(towers: DataFrame, k: int = 3) -> DataFrame:
     placed = _in_networks(towers).withColumns(unit_vector())
     sites = lte_towers(placed).withColumnRenamed("row_id", "id")
     points = spread(non_lte_towers(placed).select("row_id", *NETWORK, *GLOBE))
-    found = nearest_sites(points, sites, Search(k, on_globe=True), coords=GLOBE, by=NETWORK, distinct=True)
+    found = nearest_sites(points, sites, Search(k, on_globe=True), coords=GLOBE, by=NETWORK)
     return found.select("row_id", F.posexplode("nearest").alias("place", "site")).select(
         "row_id",
         (F.col("place") + 1).alias("neighbour_no"),
@@ -62,34 +63,58 @@ def lte_coverage_gaps(towers: DataFrame) -> DataFrame:
     semi join stops at the first that does. Cubes know no date line and no poles.
     """
     towers = _in_networks(towers)
+    reaches = materialize(_reaches(towers))
+    # Most points are covered by the grid with the most area in it. Only the rest try the others.
+    levels = (
+        reaches.groupBy(*NETWORK, "level")
+        .agg(F.sum(F.col("reach") ** 2).alias("area"))
+        .groupBy(*NETWORK)
+        .agg(F.max_by("level", "area").alias("level"), F.collect_list("level").alias("levels"))
+    )
+    points = non_lte_towers(towers).withColumns(unit_vector()).select("row_id", *NETWORK, *GLOBE)
+    cubes = Lookup(_touched_cubes(reaches))
+
+    def probe(rows: DataFrame, how: str) -> DataFrame:
+        place = {f"cube_{axis}": _cube(F.col(axis)) for axis in GLOBE}
+        chord = F.sqrt(sum((F.col(axis) - F.col(f"lte_{axis}")) ** 2 for axis in GLOBE))
+        keys = [*NETWORK, "level", *place]
+        return cubes.join(rows.withColumns(place), keys, how, chord <= F.col("reach"))
+
+    left = materialize(probe(lookup_join(points, levels, NETWORK, "left"), "anti"))
+    others = F.explode(F.array_except("levels", F.array("level")))
+    gaps = left.join(probe(left.withColumn("level", others), "semi"), "row_id", "anti")
+    return (
+        points.select("row_id", *NETWORK)
+        .join(gaps.select("row_id", F.lit(True).alias("in_gap")), "row_id", "left")
+        .fillna(False, ["in_gap"])
+    )
+
+
+def _reaches(towers: DataFrame) -> DataFrame:
+    """Each LTE position's greatest range as a chord of the unit sphere, and its grid's level."""
     half_angle = F.max("range_m") / (2 * EARTH_RADIUS_M)
     chord = F.when(half_angle < math.pi / 2, 2 * F.sin(half_angle)).otherwise(_WHOLE_GLOBE)
-    reaches = (
+    level = F.ceil(F.log(4.0, 2 * (F.col("reach") + _MARGIN))).alias("level")
+    position = (value.alias(f"lte_{axis}") for axis, value in unit_vector().items())
+    return (
         lte_towers(towers)
         .where(F.col("range_m") > 0)
         .groupBy(*NETWORK, "lon", "lat")
         .agg(chord.alias("reach"))
-        .withColumn("level", F.ceil(F.log(4.0, 2 * (F.col("reach") + _MARGIN))))
-        .select(*NETWORK, "level", "reach", *(v.alias(f"lte_{axis}") for axis, v in unit_vector().items()))
+        .select(*NETWORK, level, "reach", *position)
     )
-    side = F.pow(4.0, "level")
-    entries = reaches
+
+
+def _touched_cubes(reaches: DataFrame) -> DataFrame:
+    reach = F.col("reach") + _MARGIN
     for axis in GLOBE:
-        ends = (F.floor((F.col(f"lte_{axis}") + way * (F.col("reach") + _MARGIN)) / side) for way in (-1, 1))
-        entries = entries.withColumn(f"cube_{axis}", F.explode(F.sequence(*ends)))
+        touched = F.sequence(_cube(F.col(f"lte_{axis}") - reach), _cube(F.col(f"lte_{axis}") + reach))
+        reaches = reaches.withColumn(f"cube_{axis}", F.explode(touched))
+    return reaches
 
-    points = non_lte_towers(towers).withColumns(unit_vector()).select("row_id", *NETWORK, *GLOBE)
-    levels = reaches.groupBy(*NETWORK).agg(F.collect_set("level").alias("levels"))
-    cubes = {f"cube_{axis}": F.floor(F.col(axis) / side) for axis in GLOBE}
-    probes = lookup_join(points, levels, NETWORK).withColumn("level", F.explode("levels")).drop("levels")
-    in_reach = F.sqrt(sum((F.col(axis) - F.col(f"lte_{axis}")) ** 2 for axis in GLOBE)) <= F.col("reach")
-    covered = lookup_join(probes.withColumns(cubes), entries, [*NETWORK, "level", *cubes], "semi", in_reach)
-    return (
-        points.select("row_id", *NETWORK, F.lit(True).alias("in_gap"))
-        .union(covered.select("row_id", *NETWORK, F.lit(False)))
-        .groupBy("row_id", *NETWORK)
-        .agg(F.bool_and("in_gap").alias("in_gap"))
-    )
+
+def _cube(coordinate: Column) -> Column:
+    return F.floor(coordinate / F.pow(4.0, "level"))
 
 
 def _in_networks(towers: DataFrame) -> DataFrame:

@@ -1,19 +1,26 @@
-"""Exact density-based clustering (DBSCAN) that never lists all pairs of neighbours."""
+"""Exact density-based clustering (DBSCAN) that never lists the pairs of a dense area.
+
+The plane is cut into squares so small that the points of one are all neighbours. A square with
+enough points is dense: they are all cores of one cluster, and count as a single node. Only the
+points of the other squares, of which there are few in any place, are compared with their
+surroundings one by one.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmast.functions.geo import PLANE
+from lexmast.functions.geo import PLANE, grid_steps, planar_distance
 from lexmast.functions.numbers import all_finite
 from lexmast.kernels.kdtree import Search
 from lexmast.operators.components import label_components
-from lexmast.operators.joins import lookup_join, spread
+from lexmast.operators.joins import lookup_join
 from lexmast.operators.nearest import nearest_sites, neighbour
 from lexmast.session import materialize
 
 _SQUARE = ["square_x", "square_y"]
+_BLOCK = ["block_x", "block_y"]
 # A square's side in radii. Its diagonal is below 1, and a neighbour is at most two squares away.
 _SIDE = 0.7
 _FORWARD_STEPS = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
@@ -23,72 +30,118 @@ def density_clusters(points: DataFrame, key: str, radius: float, min_points: int
     """Group the points (x, y) into dense areas of any shape.
 
     A point with at least ``min_points`` points within ``radius``, itself included, is "core". Cores
-    linked by a chain of such distances form a cluster, named by their lowest ``key``. Any other point
-    within reach of a core is "border" and joins the lowest such cluster. The rest is "noise".
-
-    A dense city has far too many pairs of neighbours to join. Instead, a point is core if its
-    ``min_points`` nearest are in reach, and it links to just one core in each square around it.
+    linked by a chain of such distances form a cluster, named by their lowest ``key``. Any other
+    point within reach of a core is "border" and joins the lowest such cluster. The rest is "noise".
 
     Returns:
         ``key``, ``role`` and ``cluster_id`` for every point with a finite position.
     """
     if radius <= 0:
         raise ValueError(f"radius must be positive, not {radius}")
-    points = points.where(all_finite(*PLANE))
-    positions = materialize(points.groupBy(*PLANE).agg(F.min(key).alias("id"), F.count("*").alias("copies")))
-    copies = F.array_repeat("id", F.least("copies", F.lit(min_points)).cast("int"))
-    searched = nearest_sites(
-        spread(positions.drop("copies")),
-        positions.withColumn("id", F.explode(copies)),
-        Search(min_points, within=radius),
-        distinct=True,
+    squares = {name: _square(axis, _SIDE * radius) for name, axis in zip(_SQUARE, PLANE)}
+    points = points.where(all_finite(*PLANE)).select(key, *PLANE).withColumns(squares)
+    extent = {"west": F.min("x"), "east": F.max("x"), "south": F.min("y"), "north": F.max("y")}
+    dense = materialize(
+        points.groupBy(_SQUARE)
+        .agg(
+            F.count("*").alias("count"),
+            F.min(key).alias("node"),
+            F.struct(*(edge.alias(name) for name, edge in extent.items())).alias("box"),
+        )
+        .where(F.col("count") >= min_points)
+        .drop("count")
     )
-    # Short of min_points, the nearest points are all the neighbours there are.
-    sparse = F.when(F.array_size("nearest") < min_points, F.col("nearest.id"))
-    classified = materialize(searched.select(*PLANE, "id", sparse.alias("neighbours")))
+    points = lookup_join(points, dense.drop("box"), _SQUARE, "left").withColumns(
+        {"is_loose": F.isnull("node"), "node": F.coalesce("node", key)}
+    )
+
+    is_core = F.sum("count").over(Window.partitionBy("a")) >= min_points
+    contacts = materialize(_loose_contacts(points, radius).withColumn("is_core", is_core))
+    core_contacts, fringe_contacts = contacts.where("is_core"), contacts.where("not is_core")
+    cores = dense.select("node").union(core_contacts.where("a = b").select("a"))
+    fringe = fringe_contacts.where("a = b").select("b")
+    links = lookup_join(core_contacts.select("a", "b"), fringe, ["b"], "anti")
+    clusters = _connect(points, cores, links, _square_pairs(dense, radius), radius)
 
-    cores = materialize(_cluster_cores(classified.where(F.isnull("neighbours")).drop("neighbours"), radius))
     borders = (
-        classified.select(*PLANE, F.explode("neighbours").alias("id"))
-        .join(cores.select("id", "cluster_id"), "id")
-        .groupBy(*PLANE)
-        .agg(F.lit("border").alias("role"), F.min("cluster_id").alias("cluster_id"))
+        lookup_join(fringe_contacts, clusters.withColumnRenamed("node", "b"), ["b"])
+        .groupBy(F.col("a").alias("node"))
+        .agg(F.min("cluster_id").alias("cluster_id"), F.lit("border").alias("role"))
     )
-    members = borders.unionByName(cores.drop("id").withColumn("role", F.lit("core")))
-    return lookup_join(points, members, PLANE, "left").select(
+    members = borders.unionByName(clusters.withColumn("role", F.lit("core")))
+    return lookup_join(points, members, ["node"], "left").select(
         key, F.coalesce("role", F.lit("noise")).alias("role"), "cluster_id"
     )
 
 
-def _cluster_cores(cores: DataFrame, radius: float) -> DataFrame:
-    """Add ``cluster_id``. The cores of a square are all linked, so only squares need connecting."""
-    side = _SIDE * radius
-    cores = cores.withColumns({square: _square(axis, side) for square, axis in zip(_SQUARE, PLANE)})
-    names = cores.groupBy(_SQUARE).agg(F.min("id").alias("square_id"))
-    cores = lookup_join(cores, names, _SQUARE)
-
-    steps = F.array(*(F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _FORWARD_STEPS))
-    to_square = F.hypot(_to_square("x", "dx", side), _to_square("y", "dy", side))
-    probes = (
-        spread(cores := materialize(cores))
-        .select("*", F.inline(steps))
-        .where(to_square <= 1.001 / _SIDE)
-        .withColumns({"square_x": F.col("square_x") + F.col("dx"), "square_y": F.col("square_y") + F.col("dy")})
-        .select("square_id", *_SQUARE, *PLANE)
-    )
-    sites = cores.withColumn("id", F.col("square_id"))
-    reached = nearest_sites(probes, sites, Search(within=radius), by=_SQUARE, distinct=True)
-    edges = reached.select(F.col("square_id").alias("a"), neighbour()["id"].alias("b"))
-    return label_components(cores, "square_id", edges).select(*PLANE, "id", F.col("component").alias("cluster_id"))
-
-
 def _square(axis: str, side: float) -> Column:
     """A square's number. Where it would overflow, only equal coordinates are in reach anyway."""
-    scaled = F.col(axis) / side
-    return F.when(F.abs(scaled) < 2.0**60, F.floor(scaled)).otherwise(F.shiftright(F.xxhash64(axis), 1))
+    scaled, by_value = F.col(axis) / side, F.shiftright(F.xxhash64(axis), 1)
+    return F.when(F.abs(scaled) < 2.0**60, F.floor(scaled)).otherwise(by_value)
 
 
-def _to_square(axis: str, step: str, side: float) -> Column:
-    """How many sides a point lies from the square that is ``step`` squares along an axis."""
-    inside = F.nanvl(F.pmod(F.col(axis) / side, 1.0), F.lit(0.0))
-    return F.greatest(F.col(step) - inside, inside - F.col(step) - 1, F.lit(0.0))
+def _loose_contacts(points: DataFrame, radius: float) -> DataFrame:
+    """For each point ``a`` outside the dense squares, its ``count`` of neighbours in node ``b``.
+
+    A block of 4 by 4 squares draws the loose points of 64 squares, so any point, however crowded
+    its place, is compared with fewer than 64 times ``min_points`` others.
+    """
+    loose = points.where("is_loose")
+    for block, square in zip(_BLOCK, _SQUARE):
+        first = F.shiftright(F.col(square) - 2, 2)
+        loose = loose.withColumn(block, F.explode(F.array(first, first + 1)))
+    loose = loose.select(*_BLOCK, F.col("node").alias("a"), F.struct(*PLANE).alias("at"))
+    blocks = {block: F.shiftright(square, 2) for block, square in zip(_BLOCK, _SQUARE)}
+    in_reach = planar_distance("x", "y", "at.x", "at.y") <= radius
+    pairs = lookup_join(points.withColumns(blocks), loose, _BLOCK, condition=in_reach)
+    return pairs.groupBy("a", F.col("node").alias("b")).count()
+
+
+def _square_pairs(dense: DataFrame, radius: float) -> DataFrame:
+    """The dense squares (a, b) that may be linked, and whether their extents alone prove it.
+
+    Every side of an extent has a point on it, so two facing sides that are close enough along their
+    whole length are a link.
+    """
+    stepped = {name: F.col(name) + F.col(step) for name, step in zip(_SQUARE, ("dx", "dy"))}
+    pairs = (
+        dense.select(*_SQUARE, F.col("node").alias("a"), F.col("box").alias("one"))
+        .select("*", grid_steps(_FORWARD_STEPS))
+        .withColumns(stepped)
+        .join(dense.select(*_SQUARE, F.col("node").alias("b"), F.col("box").alias("two")), _SQUARE)
+    )
+    one, two = F.col("one"), F.col("two")
+    sides = [("west", "east"), ("south", "north")]
+    gap_x, gap_y = (F.greatest(one[low] - two[high], two[low] - one[high]) for low, high in sides)
+    span_x, span_y = (F.greatest(one[high] - two[low], two[high] - one[low]) for low, high in sides)
+    at_least = F.hypot(F.greatest(gap_x, F.lit(0.0)), F.greatest(gap_y, F.lit(0.0)))
+    at_most = F.least(F.hypot(gap_x, span_y), F.hypot(span_x, gap_y))
+    is_sure = (at_most < 0.999 * radius).alias("is_sure")
+    return materialize(pairs.where(at_least < 1.001 * radius).select("a", "b", is_sure))
+
+
+def _connect(
+    points: DataFrame, cores: DataFrame, links: DataFrame, pairs: DataFrame, radius: float
+) -> DataFrame:
+    """The ``cluster_id`` of every core ``node``.
+
+    The known links settle nearly everything. Only where a doubtful pair of squares would join two
+    different components do the points of one square look for their nearest in the other.
+    """
+    known = links.union(pairs.where("is_sure").select("a", "b"))
+    parts = materialize(label_components(cores, "node", known).toDF("node", "part"))
+    # A square has at most 24 partners, so these joins have no hot keys.
+    open_pairs = materialize(
+        pairs.where("not is_sure")
+        .join(parts.toDF("a", "part_a"), "a")
+        .join(parts.toDF("b", "part_b"), "b")
+        .where("part_a != part_b")
+        .select("a", "b", "part_a", "part_b")
+    )
+    probes = lookup_join(points.select(*PLANE, F.col("node").alias("a")), open_pairs, ["a"])
+    sites = lookup_join(points.select(*PLANE, F.col("node").alias("b")), open_pairs, ["b"], "semi")
+    sites = materialize(sites.withColumn("id", F.lit(0)))
+    bridges = nearest_sites(probes, sites, Search(within=radius), by=["b"])
+    bridges = bridges.where(neighbour().isNotNull()).select("part_a", "part_b").toDF("a", "b")
+    clusters = label_components(parts, "part", bridges)
+    return materialize(clusters.select("node", F.col("component").alias("cluster_id")))

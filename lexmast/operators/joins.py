@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from lexmast.session import materialize, max_broadcast_bytes, rows_per_task
 
@@ -23,7 +23,9 @@ class Size(NamedTuple):
 
 def measure(table: DataFrame) -> Size:
     """Count a table's rows, and tell whether its raw bytes are within the broadcast limit."""
-    width = sum(_width(table[field.name], field.dataType) for field in table.schema)
+    varying = [field for field in table.schema if not isinstance(field.dataType, NumericType)]
+    width = 8 * (len(table.columns) - len(varying))
+    width += sum(_width(table[field.name], field.dataType) for field in varying)
     rows, size = table.agg(F.count("*"), F.sum(F.lit(width))).collect()[0]
     return Size(rows, (size or 0) <= max_broadcast_bytes(table.sparkSession))
 
@@ -46,6 +48,46 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+class Lookup:
+    """A table of any size, computed once and measured, for joins with heavily skewed rows.
+
+    If it is small, it is broadcast and the rows stay where they are. Otherwise both sides are
+    shuffled, with the rows of each hot key cut into slices and the table's rows for that key copied
+    to every slice.
+    """
+
+    def __init__(self, table: DataFrame):
+        self.table = materialize(table)
+        self.size = measure(self.table)
+
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+    ) -> DataFrame:
+        """Join the rows with the table on equal ``keys``.
+
+        Args:
+            how: "inner", "left", "semi" or "anti".
+            condition: A further test, on columns whose names only one side has.
+        """
+        if how not in ("inner", "left", "semi", "anti"):
+            raise ValueError(f"unsupported join type: {how}")
+        keys, table = list(keys), self.table
+        if self.size.fits_broadcast:
+            return _join(rows, F.broadcast(table), keys, how, condition)
+
+        hot_keys = F.broadcast(materialize(_hot_keys(rows, keys)))
+        is_hot, slices = F.xxhash64(*keys) == F.col("_key_hash"), F.coalesce("_slices", F.lit(1))
+        sliced = rows.join(hot_keys, is_hot, "left").select(
+            *rows.columns, F.pmod(salt(rows), slices).alias("_slice")
+        )
+        copied = (
+            table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+            .join(hot_keys, is_hot, "left")
+            .select(*table.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice"))
+        )
+        return _join(sliced, copied, [*keys, "_slice"], how, condition).drop("_slice")
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -53,35 +95,13 @@ def lookup_join(
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be heavily skewed, with a ``table`` of any size.
+    """A single join with a ``Lookup`` of the table."""
+    return Lookup(table).join(rows, keys, how, condition)
 
-    The table is computed once and measured. If it is small, it is broadcast and the rows stay where
-    they are. Otherwise both sides are shuffled, with the rows of each hot key cut into slices and
-    the table's rows for that key copied to every slice.
 
-    Args:
-        how: "inner", "left", "semi" or "anti".
-        condition: A further test, on columns whose names only one side has.
-    """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"unsupported join type: {how}")
-    keys, table = list(keys), materialize(table)
-    if measure(table).fits_broadcast:
-        return _join(rows, F.broadcast(table), keys, how, condition)
-
-    hot_keys = F.broadcast(materialize(_hot_keys(rows, keys)))
-    is_hot = F.xxhash64(*keys) == F.col("_key_hash")
-    slices = F.coalesce("_slices", F.lit(1))
-    # The partition number spreads rows that are equal in all columns, and survives a task retry.
-    row_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
-    key_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    sliced = rows.join(hot_keys, is_hot, "left").select(*rows.columns, row_slice.alias("_slice"))
-    copied = (
-        table.withColumns(key_types)
-        .join(hot_keys, is_hot, "left")
-        .select(*table.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice"))
-    )
-    return _join(sliced, copied, [*keys, "_slice"], how, condition).drop("_slice")
+def salt(rows: DataFrame) -> Column:
+    """A number that spreads even identical rows, and is the same when a task is retried."""
+    return F.xxhash64(F.spark_partition_id(), *rows.columns)
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 
 from lexmast.functions.geo import PLANE
 from lexmast.functions.numbers import all_finite
+from lexmast.kernels.anchors import ANCHOR_SEARCH
 from lexmast.kernels.arrays import column, matrix, site_tree
 from lexmast.kernels.kdtree import NO_SITE, KdTree, Search
 from lexmast.operators.joins import measure
-from lexmast.operators.nearest import NO_CLUSTER, TiledSearch, neighbour
+from lexmast.operators.nearest import NO_CLUSTER, nearest_label, neighbour
 from lexmast.operators.point_cache import Block, PointCache
+from lexmast.operators.tiled_search import TiledSearch
 from lexmast.session import materialize
 
 DEFAULT_ITERATIONS = 10
@@ -114,7 +116,7 @@ def update_centroids(
     weight: str | None = None,
 ) -> DataFrame:
     """The mean position of each ``centroid`` label, under the name ``id``, with any ``extras``."""
-    pull = F.col(weight) if weight else F.lit(1)
+    pull = F.col(weight).cast("double") if weight else F.lit(1.0)
     means = ((F.sum(F.col(axis) * pull) / F.sum(pull)).alias(axis) for axis in coords)
     return labelled.groupBy(*by, F.col("centroid").alias("id")).agg(*means, *extras)
 
@@ -181,9 +183,14 @@ class Lloyd:
         return [stepped[number] for number in range(len(models))]
 
     def _usable(self, seeds: DataFrame, *keep: str) -> Centroids:
-        position = (F.col(axis).cast("double") for axis in self.coords)
-        seeds = seeds.select(*keep, *self.by, "id", *position)
-        return _fetch_if_small(seeds.where(all_finite(*self.coords)))
+        narrow = {name for name, kind in seeds.dtypes if kind != "double"} & set(self.coords)
+        seeds = seeds.withColumns({axis: F.col(axis).cast("double") for axis in narrow})
+        return self._fetch_if_small(seeds.select(*keep, *self.by, "id", *self.coords))
+
+    def _fetch_if_small(self, centroids: DataFrame) -> Centroids:
+        centroids = centroids.where(all_finite(*self.coords))
+        size = measure(centroids.select(*self.by, "id", *self.coords))
+        return centroids.toArrow() if size.fits_broadcast else centroids
 
     def _broadcast_step(self, work: list[tuple[Model, pa.Table | None]]) -> Iterator[Model]:
         trees = [(self._tree(model.centroids), self._tree(earlier)) for model, earlier in work]
@@ -198,7 +205,7 @@ class Lloyd:
             yield self._from_tallies(model, tree, share, counted=earlier is not None)
 
     def _tree(self, centroids: pa.Table | None) -> KdTree | None:
-        return None if centroids is None else site_tree(centroids, self.coords, self.by, Search())
+        return None if centroids is None else site_tree(centroids, self.coords, self.by, ANCHOR_SEARCH)
 
     def _from_tallies(self, model: Model, tree: KdTree, sums: np.ndarray, counted: bool) -> Model:
         key, old = [*self.by, "id"], model.centroids
@@ -231,43 +238,35 @@ class Lloyd:
             settled=all(new[name].equals(old[name]) for name in key + self.coords),
         )
 
-    @cached_property
-    def _positions(self) -> DataFrame:
-        """The distinct positions with their weights, so that a crowded one is searched for once."""
-        weight = F.col(self.points.weight) if self.points.weight else F.lit(1)
-        return materialize(
-            self.points.rows.groupBy(*self.by, *(F.col(axis).cast("double") for axis in self.coords))
-            .agg(F.count("*").alias("_copies"), F.sum(weight.cast("double")).alias("_weight"))
-        )
-
     @cached_property
     def _tiles(self) -> TiledSearch:
-        return TiledSearch(self._positions, self.coords, self.by)
+        return TiledSearch(self.points.stored_rows, self.coords, self.by)
 
-    def _tiled_labels(self, positions: DataFrame, centroids: Centroids, name: str) -> DataFrame:
+    def _tiled_labels(self, points: DataFrame, centroids: Centroids, name: str) -> DataFrame:
         sites = self.frame(centroids)
-        label = F.coalesce(neighbour()["id"], F.lit(NO_CLUSTER)).cast(sites.schema["id"].dataType)
-        return self._tiles.join(positions, sites, sites.count(), Search()).withColumn(name, label)
+        joined = self._tiles.join(points, sites, sites.count(), Search())
+        return joined.withColumn(name, nearest_label(sites))
 
     def _tiled_step(self, model: Model, earlier: Centroids | None) -> Model:
-        positions, changed = self._positions, F.lit(False)
+        points, changed = self.points.stored_rows, F.lit(False)
         if earlier is not None:
-            positions = self._tiled_labels(positions, earlier, "_earlier").drop("nearest")
+            points = materialize(self._tiled_labels(points, earlier, "_earlier").drop("nearest"))
             changed = F.col("centroid") != F.col("_earlier")
-        labelled = self._tiled_labels(positions, model.centroids, "centroid")
+        labelled = self._tiled_labels(points, model.centroids, "centroid")
         if self.by:
             labelled = labelled.where(neighbour().isNotNull())
         distance = neighbour()["distance"]
+        weight = F.col(self.points.weight).cast("double") if self.points.weight else F.lit(1.0)
         clusters = materialize(
             update_centroids(
                 labelled,
-                F.sum("_copies").alias("n_points"),
-                F.sum("_weight").alias("weight"),
-                F.sum(F.col("_weight") * distance * distance).alias("sse"),
-                F.sum(F.col("_copies") * changed.cast("int")).alias("n_changed"),
+                F.count("*").alias("n_points"),
+                F.sum(weight).alias("weight"),
+                F.sum(weight * distance * distance).alias("sse"),
+                F.count_if(changed).alias("n_changed"),
                 coords=self.coords,
                 by=self.by,
-                weight="_weight",
+                weight=self.points.weight,
             )
         )
         n_clusters, largest, sse, n_changed = clusters.agg(
@@ -278,7 +277,7 @@ class Lloyd:
             length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in self.coords))
             new = new.withColumns({axis: F.try_divide(axis, length) for axis in self.coords})
         return Model(
-            centroids=_fetch_if_small(new.where(all_finite(*self.coords))),
+            centroids=self._fetch_if_small(new),
             iteration=model.iteration + 1,
             previous=model.centroids,
             n_clusters=n_clusters,
@@ -288,13 +287,9 @@ class Lloyd:
         )
 
 
-def _fetch_if_small(centroids: DataFrame) -> Centroids:
-    return centroids.toArrow() if measure(centroids).fits_broadcast else centroids
-
-
 def _tally(block: Block, tree: KdTree, earlier_tree: KdTree | None, sums: np.ndarray) -> None:
     """Add a block to the ``_TALLIES`` and coordinate sums of each site; the last slot is for none."""
-    (sites,), (distances,) = tree.nearest(block.coords, block.keys)
+    sites, distances = block.nearest(tree)
     n_points, weight, sse, n_changed, *axes = sums
     np.add.at(n_points, sites, 1.0)
     np.add.at(weight, sites, block.weights)
@@ -302,7 +297,7 @@ def _tally(block: Block, tree: KdTree, earlier_tree: KdTree | None, sums: np.nda
     for total, values in zip(axes, block.coords):
         np.add.at(total, sites, block.weights * values)
     if earlier_tree is not None:
-        (earlier_sites,), _ = earlier_tree.nearest(block.coords, block.keys)
+        earlier_sites, _ = block.nearest(earlier_tree)
         changed = _labels(tree, sites) != _labels(earlier_tree, earlier_sites)
         np.add.at(n_changed, sites[changed], 1.0)
 

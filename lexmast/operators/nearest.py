@@ -1,36 +1,28 @@
 """The exact nearest-neighbour join, for sites of any number.
 
-Few sites are indexed once and broadcast, and the points are never shuffled. Many sites are cut into
-tiles. Each point then visits only the tiles that can hold one of its nearest sites, which is seldom
-more than one, and its answers from those tiles are merged.
+Sites within the broadcast limit are indexed once and sent to every task, and the points are never
+shuffled. Beyond the limit, both sides are cut into tiles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from lexmast.functions.geo import PLANE
 from lexmast.functions.numbers import all_finite
-from lexmast.kernels.arrays import ArrowRows, column, group_keys, matrix, nearest_lists, site_tree
-from lexmast.kernels.kdtree import NO_SITE, Search
-from lexmast.operators.joins import lookup_join, measure
-from lexmast.operators.ordered import first_per_group
-from lexmast.operators.tiles import TILE, Tiling, bounded_sample
-from lexmast.session import materialize, rows_per_task
+from lexmast.kernels.arrays import group_keys, matrix, nearest_lists, site_tree
+from lexmast.kernels.kdtree import Search
+from lexmast.kernels.worker import warm_up
+from lexmast.operators.joins import measure
+from lexmast.operators.tiled_search import NEAREST, TiledSearch
 
 NO_CLUSTER = -1
 
-_ENTRY = StructType().add("rank", DoubleType()).add("id", LongType()).add("distance", DoubleType())
-_NEAREST = StructField("nearest", ArrayType(_ENTRY))
-_SLICE = StructField("_slice", LongType())
-_SAMPLES_PER_SLICE = 32
-
 
 def nearest_sites(
     points: DataFrame,
@@ -39,38 +31,43 @@ def nearest_sites(
     *,
     coords: Sequence[str] = PLANE,
     by: Sequence[str] = (),
-    distinct: bool = False,
 ) -> DataFrame:
     """Add ``nearest`` to every point: its sites as an array of (id, distance), nearest first.
 
-    The array is shorter than ``search.k`` where there are too few sites at a finite distance.
+    The array is shorter than ``search.k`` where there are too few sites at a finite distance. Both
+    sides may be read more than once, so materialize one that is costly to compute.
 
     Args:
         sites: Rows with an integer ``id``, which may repeat. Those without a position are ignored.
         coords: The coordinate columns of both sides.
         by: Integer columns of both sides; a point matches only sites of its own group.
-        distinct: A promise that no two points are equal in all columns. With many sites, it saves
-            finding the distinct positions and joining their answers back.
     """
     sites = sites.select("id", *coords, *by).where(all_finite(*coords))
     size = measure(sites)
-    if size.fits_broadcast:
-        return broadcast_search(points, sites.toArrow(), search, coords, by)
-    if distinct:
+    if not size.fits_broadcast:
+        # The choice of tiles, the lending and the final search may each use a third of the slack.
+        search = replace(search, tolerance=(1 + search.tolerance) ** (1 / 3) - 1)
         return TiledSearch(points, coords, by).join(points, sites, size.rows, search)
 
-    # Structs compare null fields as equal, so rows without a position or group keep their answer.
-    position = F.struct(*by, *coords).alias("_position")
-    positions = materialize(points.select(*by, *coords).distinct())
-    answers = TiledSearch(positions, coords, by).join(positions, sites, size.rows, search)
-    return lookup_join(
-        points.select("*", position), answers.select(position, "nearest"), ["_position"]
-    ).drop("_position")
+    tree = site_tree(sites.toArrow(), coords, by, search)
+
+    def add_nearest(batches):
+        warm_up()
+        for batch in batches:
+            found = nearest_lists(tree, matrix(batch, coords), group_keys(batch, by))
+            yield batch.append_column(NEAREST.name, found)
+
+    return points.mapInArrow(add_nearest, StructType([*points.schema, NEAREST]))
 
 
 def neighbour(place: int = 0) -> Column:
     """An entry of ``nearest``, counted from 0; null if there is none."""
-    return F.get("nearest", place)
+    return F.get(NEAREST.name, place)
+
+
+def nearest_label(centroids: DataFrame) -> Column:
+    """The id of the nearest site in the type of the centroids' ids, or -1 if there is none."""
+    return F.coalesce(neighbour()["id"], F.lit(NO_CLUSTER)).cast(centroids.schema["id"].dataType)
 
 
 def assign_nearest(
@@ -79,110 +76,13 @@ def assign_nearest(
     *,
     coords: Sequence[str] = PLANE,
     by: Sequence[str] = (),
-    distinct: bool = False,
 ) -> DataFrame:
     """Add ``centroid``, the id of the nearest centroid, and ``distance`` to every point.
 
     Ties go to the lowest id. A point without any finite distance gets -1 and a null distance.
     """
-    label = F.coalesce(neighbour()["id"], F.lit(NO_CLUSTER)).cast(centroids.schema["id"].dataType)
     return (
-        nearest_sites(points, centroids, coords=coords, by=by, distinct=distinct)
-        .withColumns({"centroid": label, "distance": neighbour()["distance"]})
-        .drop("nearest")
+        nearest_sites(points, centroids, coords=coords, by=by)
+        .withColumns({"centroid": nearest_label(centroids), "distance": neighbour()["distance"]})
+        .drop(NEAREST.name)
     )
-
-
-def broadcast_search(
-    points: DataFrame, sites: pa.Table, search: Search, coords: Sequence[str], by: Sequence[str]
-) -> DataFrame:
-    """Add ``nearest`` from sites whose size the caller has checked."""
-    tree = site_tree(sites, coords, by, search)
-
-    def add_nearest(batches):
-        for batch in batches:
-            found = nearest_lists(tree, matrix(batch, coords), group_keys(batch, by))
-            yield batch.append_column(_NEAREST.name, found)
-
-    return points.mapInArrow(add_nearest, StructType([*points.schema, _NEAREST]))
-
-
-class TiledSearch:
-    """Shuffles points and sites to tiles. One sample of the points serves any number of joins."""
-
-    def __init__(self, points: DataFrame, coords: Sequence[str], by: Sequence[str]):
-        self.coords, self.by = coords, by
-        count = points.count()
-        self.tasks = count / rows_per_task(points.sparkSession)
-        wanted = int(_SAMPLES_PER_SLICE * (self.tasks + 1))
-        self.sample = bounded_sample(points.select(*coords, *by), count, wanted)
-
-    def join(self, points: DataFrame, sites: DataFrame, n_sites: int, search: Search) -> DataFrame:
-        """Add ``nearest`` to points that all differ from one another in some column."""
-        coords, by = self.coords, self.by
-        sites = sites.select("id", *coords, *by)
-        tiling = Tiling.of(sites, n_sites, coords, by, search)
-        slices = self._slices_per_tile(tiling)
-
-        def send_points(batches):
-            for batch in batches:
-                rows, tiles = _visits(tiling, batch)
-                place = column(batch, "_hash", np.int64)[rows] % slices[tiles]
-                yield _addressed(batch.drop_columns("_hash").take(rows), tiles, place)
-
-        def send_sites(batches):
-            for batch in batches:
-                tiles = tiling.of_rows(batch)
-                for place in range(slices[tiles].max(initial=0)):
-                    rows = np.flatnonzero(slices[tiles] > place)
-                    yield _addressed(batch.take(rows), tiles[rows], np.full(len(rows), place))
-
-        def search_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            tree = site_tree(residents, coords, by, search)
-            found = nearest_lists(tree, matrix(visitors, coords), group_keys(visitors, by))
-            return visitors.drop_columns([TILE.name, _SLICE.name]).append_column("nearest", found)
-
-        # Of many sites at one position, only the k lowest ids can be anyone's answer.
-        sites = first_per_group(sites, [*by, *coords], ["id"], search.k, "_place").drop("_place")
-        residents = sites.mapInArrow(send_sites, StructType([*sites.schema, TILE, _SLICE]))
-        visitors = points.withColumn("_hash", F.xxhash64(*points.columns)).mapInArrow(
-            send_points, StructType([*points.schema, TILE, _SLICE])
-        )
-        merged = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, search.k)
-        return (
-            visitors.groupBy(TILE.name, _SLICE.name)
-            .cogroup(residents.groupBy(TILE.name, _SLICE.name))
-            .applyInArrow(search_tile, StructType([*points.schema, _NEAREST]))
-            .groupBy(*points.columns)
-            .agg(merged.alias("nearest"))
-        )
-
-    def _slices_per_tile(self, tiling: Tiling) -> np.ndarray:
-        """A tile that draws more points than one task should take is searched by several tasks."""
-        visits = np.bincount(_visits(tiling, self.sample)[1], minlength=tiling.size)
-        tasks = visits * self.tasks / max(self.sample.num_rows, 1)
-        return np.maximum(np.ceil(tasks), 1).astype(np.int64)
-
-
-def _visits(tiling: Tiling, rows: ArrowRows) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a row and a tile to search.
-
-    The sampled sites are real sites, so no answer lies farther away than the k-th of them.
-    """
-    points, keys = matrix(rows, tiling.coords), group_keys(rows, tiling.by)
-    search = tiling.sample.search
-    sampled, distances = tiling.sample.nearest(points, keys)
-    radius = search.widen(distances[-1]) / (1 + search.tolerance)
-    visitors, tiles = tiling.within(points, keys, np.where(np.isfinite(points).all(0), radius, -1))
-    if not search.tolerance:
-        return visitors, tiles
-    # The narrowed radius may hold no site at all; the sampled site is then good enough.
-    found = np.flatnonzero(sampled[0] != NO_SITE)
-    fallback = tiling.holding(tiling.sample.coords[:, sampled[0, found]], keys[found])
-    pairs = np.concatenate([visitors * tiling.size + tiles, found * tiling.size + fallback])
-    return np.divmod(np.unique(pairs), tiling.size)
-
-
-def _addressed(batch: pa.RecordBatch, tiles: np.ndarray, slices: np.ndarray) -> pa.RecordBatch:
-    batch = batch.append_column(TILE.name, pa.array(tiles))
-    return batch.append_column(_SLICE.name, pa.array(slices))

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-import gc
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmast.functions.geo import PLANE
 from lexmast.functions.numbers import all_finite
+from lexmast.kernels.anchors import Anchors
 from lexmast.kernels.arrays import column, group_keys, matrix
+from lexmast.kernels.kdtree import KdTree
+from lexmast.kernels.worker import warm_up
 from lexmast.operators.joins import spread
-from lexmast.session import max_broadcast_bytes
+from lexmast.session import materialize_columns, max_broadcast_bytes
+
+_COORDINATES_PER_BLOCK = 1 << 20
 
 
 class Block(NamedTuple):
@@ -26,6 +30,11 @@ class Block(NamedTuple):
     coords: np.ndarray
     weights: np.ndarray
     keys: np.ndarray
+    anchors: Anchors
+
+    def nearest(self, tree: KdTree) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's nearest site and its distance."""
+        return self.anchors.nearest(tree, self.coords, self.keys)
 
 
 class PointCache:
@@ -58,17 +67,10 @@ class PointCache:
         if "_blocks" in vars(self):
             self._blocks.unpersist()
 
-    def scan(self, task: Callable[[Iterator[Block]], pa.RecordBatch], schema: str) -> DataFrame:
-        """Run ``task`` over the blocks of each partition."""
-
-        def run(batches):
-            # A reused worker collects garbage after every task. Exempting the objects of the
-            # imported libraries takes a third off the cost of a short pass.
-            if not gc.get_freeze_count():
-                gc.freeze()
-            yield task(_unpack(batches))
-
-        return self._blocks.mapInArrow(run, schema)
+    @cached_property
+    def stored_rows(self) -> DataFrame:
+        """The same points as a table in the shared folder, for joins."""
+        return materialize_columns(spread(self.rows))
 
     def total(self, add: Callable[[Block, np.ndarray], None], shape: tuple[int, int]) -> np.ndarray:
         """One pass that sums statistics per slot, in an array of shape (statistics, slots).
@@ -78,14 +80,16 @@ class PointCache:
         """
         names = [f"sum_{number}" for number in range(shape[0])]
 
-        def sum_partition(blocks):
+        def sum_partition(batches):
+            warm_up()
             sums = np.zeros(shape)
-            for block in blocks:
+            for block in _unpack(batches):
                 add(block, sums)
             used = np.flatnonzero(sums.any(axis=0))
-            return pa.record_batch([used, *sums[:, used]], ["slot", *names])
+            yield pa.record_batch([used, *sums[:, used]], ["slot", *names])
 
-        partial = self.scan(sum_partition, "slot long" + "".join(f", {n} double" for n in names))
+        schema = ", ".join(["slot long", *(f"{name} double" for name in names)])
+        partial = self._blocks.mapInArrow(sum_partition, schema)
         if self._partitions * shape[0] * shape[1] * 8 > max_broadcast_bytes(self.spark):
             partial = partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in names))
         fetched = partial.toArrow()
@@ -97,31 +101,35 @@ class PointCache:
         coords, by, weight = self.coords, self.by, self.weight
 
         def pack(batches):
-            for batch in batches:
-                yield pa.record_batch(
-                    {
-                        "size": [batch.num_rows],
-                        "coords": [matrix(batch, coords).tobytes()],
-                        "weights": [column(batch, weight).tobytes() if weight else b""],
-                        "keys": [group_keys(batch, by).tobytes() if by else b""],
-                    }
-                )
-
-        schema = "size long, coords binary, weights binary, keys binary"
-        return spread(self.rows).mapInArrow(pack, schema).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            warm_up()
+            for table in _gather(batches, _COORDINATES_PER_BLOCK // len(coords)):
+                points, keys = matrix(table, coords), group_keys(table, by)
+                weights = column(table, weight) if weight else 1.0
+                arrays = (points, weights, keys, *Anchors.of(points, keys))
+                yield pa.record_batch({"block": [pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)]})
+
+        return spread(self.rows).mapInArrow(pack, "block binary").persist()
 
     @cached_property
     def _partitions(self) -> int:
         return self._blocks.rdd.getNumPartitions()
 
 
+def _gather(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Tables of about that many rows."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= rows:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held)
+
+
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
-        for size, *packed in zip(*batch.columns):
-            size = size.as_py()
-            coords, weights, keys = (value.as_buffer() for value in packed)
-            yield Block(
-                np.frombuffer(coords).reshape(-1, size),
-                np.frombuffer(weights) if weights.size else np.ones(size),
-                np.frombuffer(keys, f"S{keys.size // size}") if keys.size else np.zeros(size, np.int8),
-            )
+        for packed in batch["block"]:
+            points, weights, keys, *anchors = pickle.loads(packed.as_buffer())
+            yield Block(points, np.full(len(keys), weights), keys, Anchors(*anchors))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmast.functions.geo import PLANE, on_map, plane_position
+from lexmast.functions.geo import PLANE, grid_steps, on_map, plane_position
 from lexmast.functions.numbers import sum_or_zero
 from lexmast.operators.components import label_components
 from lexmast.operators.joins import lookup_join
@@ -109,7 +109,7 @@ def stitch_region_clusters(labelled: DataFrame, degrees: float = 1) -> DataFrame
     )
     joined = label_components(pieces, "id", _cut_pairs(pieces, degrees)).withColumnRenamed("component", "centroid")
     centres = materialize(update_centroids(joined, F.count("*").alias("n_pieces"), weight="n_towers"))
-    relabelled = assign_nearest(points, centres, distinct=True).select(
+    relabelled = assign_nearest(points, centres).select(
         "row_id", *REGION, "region_centroid", F.col("centroid").alias("cluster_id")
     )
     return lookup_join(relabelled, centres.toDF("cluster_id", "center_lon", "center_lat", "n_pieces"), ["cluster_id"])
@@ -117,14 +117,13 @@ def stitch_region_clusters(labelled: DataFrame, degrees: float = 1) -> DataFrame
 
 def _cut_pairs(pieces: DataFrame, degrees: float) -> DataFrame:
     """The pairs (a, b) of regional clusters that a border has cut apart."""
-    steps = F.array(*(F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _AROUND))
     next_door = {f"region_{axis}": F.col(f"region_{axis}") + F.col(f"d{axis}") for axis in PLANE}
     offsets = (F.abs(F.col(axis) - (F.col(f"region_{axis}") + 0.5) * degrees) for axis in PLANE)
     to_region = F.hypot(*(F.greatest(offset - degrees / 2, F.lit(0.0)) for offset in offsets))
-    probes = pieces.select("*", F.inline(steps)).withColumns(next_door).where(to_region <= 2 * F.col("radius"))
+    probes = pieces.select("*", grid_steps(_AROUND)).withColumns(next_door).where(to_region <= 2 * F.col("radius"))
     other = neighbour()["id"]
     return (
-        nearest_sites(probes, pieces, by=REGION, distinct=True)
+        nearest_sites(probes, pieces, by=REGION)
         .where(other.isNotNull())
         .groupBy(F.least("id", other).alias("a"), F.greatest("id", other).alias("b"))
         .agg(((F.count("*") == 2) & (F.max(neighbour()["distance"]) <= F.sum("radius"))).alias("is_cut"))

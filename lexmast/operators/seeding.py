@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lexmast.functions.geo import PLANE
@@ -17,6 +17,7 @@ from lexmast.session import small_frame
 MAX_SEEDS = 1000
 
 _CHALLENGERS = 8
+_GRID_CELLS = 200
 
 
 def farthest_first(candidates: DataFrame, key: str, k: int) -> DataFrame:
@@ -37,7 +38,7 @@ def farthest_first(candidates: DataFrame, key: str, k: int) -> DataFrame:
     candidates = candidates.where(all_finite(*PLANE))
     points = spread(candidates.select(F.col(key).cast("long").alias("key"), *PLANE)).persist()
     try:
-        pool = {row.key: (row.x, row.y) for row in points.orderBy("key").take(1)}
+        pool = {row.key: (row.x, row.y) for row in _first_pool(points)}
         chosen = _traverse(pool, k)
         while pool:
             challengers = _challengers(points, [pool[seed] for seed, _ in chosen[: k - 1]])
@@ -52,6 +53,20 @@ def farthest_first(candidates: DataFrame, key: str, k: int) -> DataFrame:
     return candidates.join(F.broadcast(seeds), key)
 
 
+def _first_pool(points: DataFrame) -> list[Row]:
+    """The point with the lowest key, and any one point from each cell of a grid over them all."""
+    extent = points.agg(*(end(axis) for axis in PLANE for end in (F.min, F.max))).collect()[0]
+    if extent[0] is None:
+        return []
+    west, east, south, north = map(F.lit, extent)
+    cells = {
+        "cell_x": F.width_bucket("x", west, east, _GRID_CELLS),
+        "cell_y": F.width_bucket("y", south, north, _GRID_CELLS),
+    }
+    spread_out = points.withColumns(cells).dropDuplicates(list(cells))
+    return points.orderBy("key").take(1) + spread_out.collect()
+
+
 def _traverse(pool: dict[int, tuple[float, float]], k: int) -> list[tuple[int, float | None]]:
     """The keys and gaps of the farthest-first sequence within the pool."""
     keys = sorted(pool)
@@ -64,7 +79,7 @@ def _traverse(pool: dict[int, tuple[float, float]], k: int) -> list[tuple[int, f
     return chosen
 
 
-def _challengers(points: DataFrame, seeds: list[tuple[float, float]]) -> list:
+def _challengers(points: DataFrame, seeds: list[tuple[float, float]]) -> list[Row]:
     """For each prefix of the seeds, the few points farthest from it, ranked by ``place``."""
 
     def farthest_per_step(batches):

@@ -11,19 +11,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lexmast.kernels.arrays import ArrowRows, group_keys, matrix, site_tree
+from lexmast.kernels.arrays import ArrowRows, column, group_keys, matrix, site_tree
 from lexmast.kernels.kdtree import KdTree, Search
 from lexmast.session import rows_per_task
 
 TILE = StructField("_tile", LongType())
 
 _SAMPLES_PER_TILE = 256
+_MAX_SAMPLES = 1 << 20
 _MAX_TILES = 1 << 18
-_MAX_SAMPLES = 1 << 21
+# Smaller tiles are mostly rim, and the index of a larger one falls out of the processor's cache.
+_SMALL_TILE, _GOOD_TILE = 4096, 65536
 
 
 def bounded_sample(rows: DataFrame, count: int, size: int) -> pa.Table:
-    """About ``size`` of the ``count`` rows, and never many more than two million."""
+    """About ``size`` of the ``count`` rows, and never many more than a million."""
     return rows.sample(min(1.0, min(size, _MAX_SAMPLES) / max(count, 1)), seed=0).toArrow()
 
 
@@ -32,36 +34,51 @@ class Tiling:
     """The regions at one depth of a k-d tree over a sample of the sites.
 
     As in a range partitioning, the sample only decides which task does which work.
+
+    Attributes:
+        largest_crowd: An estimate of the most sites that share one position, and hence one tile.
     """
 
     sample: KdTree
     depth: int
     coords: Sequence[str]
     by: Sequence[str]
+    largest_crowd: float
 
     @classmethod
     def of(
         cls, sites: DataFrame, count: int, coords: Sequence[str], by: Sequence[str], search: Search
     ) -> Tiling:
-        """Tiles for ``count`` sites: enough for every core, and none much above a task's share."""
+        """Tiles for ``count`` sites: several for every core, and none above a task's share."""
         spark = sites.sparkSession
-        wanted = max(spark.sparkContext.defaultParallelism, count / rows_per_task(spark))
-        depth = math.ceil(math.log2(min(wanted, _MAX_TILES)))
+        wanted = max(
+            min(count / _SMALL_TILE, 8 * spark.sparkContext.defaultParallelism),
+            min(count / _GOOD_TILE, _MAX_SAMPLES / _SAMPLES_PER_TILE),
+            min(count / rows_per_task(spark), _MAX_TILES),
+            1,
+        )
+        depth = math.ceil(math.log2(wanted))
         drawn = bounded_sample(sites.select("id", *coords, *by), count, _SAMPLES_PER_TILE << depth)
+        crowds = drawn.group_by([*by, *coords]).aggregate([([], "count_all")])
+        repeats = column(crowds, "count_all").max(initial=1) - 1
         sample = site_tree(drawn, coords, by, search)
-        return cls(sample, min(depth, sample.depth), coords, by)
+        largest_crowd = repeats * count / max(drawn.num_rows, 1)
+        return cls(sample, min(depth, sample.depth), coords, by, largest_crowd)
 
     @property
     def size(self) -> int:
         return 1 << self.depth
 
     def within(self, points: np.ndarray, keys: np.ndarray, radius) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point and a tile that may hold sites of its group within its radius."""
+        """Pairs of a point and a tile that may hold sites of its group within its radius.
+
+        The first pairs are the points in order, each with its own tile.
+        """
         return self.sample.regions_within(points, keys, radius, self.depth)
 
     def holding(self, points: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The one tile that each point lies in."""
-        return self.within(points, keys, -1.0)[1]
+        return self.sample.node_of(points, keys, self.depth)
 
     def of_rows(self, rows: ArrowRows) -> np.ndarray:
         """The one tile that each row lies in."""

@@ -137,4 +137,4 @@ def cluster_books_by_words(
     )
     seeds = books.orderBy(BOOK).limit(k).withColumnRenamed("book_id", "id")
     centroids = kmeans(books, seeds, iterations, coords=coords)
-    return assign_nearest(books, centroids, coords=coords, distinct=True).select(*BOOK, "n_words", "centroid")
+    return assign_nearest(books, centroids, coords=coords).select(*BOOK, "n_words", "centroid")

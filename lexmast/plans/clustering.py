@@ -25,7 +25,7 @@ SWEEP_SETTINGS = ((500, 10), (500, 50), (500, 250), (50, 10), (250, 10))
 
 def assign_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every point with its nearest starting centre, without any training."""
-    labelled = nearest.assign_nearest(blob_points(spark, data_dir), start_centers(spark, data_dir), distinct=True)
+    labelled = nearest.assign_nearest(blob_points(spark, data_dir), start_centers(spark, data_dir))
     return labelled.select("point_id", "centroid", "distance")
 
 

@@ -34,7 +34,7 @@ def learn_tower_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     export = tower_table(spark, data_dir)
     points = points_to_cluster(export, ["row_id"])
     centroids = learning.learn_centroids(points, 50, rival_seeds=first_seeds(export, 50))
-    labels = assign_nearest(points, centroids, distinct=True).select("row_id", "centroid").toDF("row_id", "cluster_no")
+    labels = assign_nearest(points, centroids).select("row_id", "centroid").toDF("row_id", "cluster_no")
     return lookup_join(labels, centroids.toDF("cluster_no", "center_lon", "center_lat"), ["cluster_no"])
 
 

@@ -109,7 +109,7 @@ class TowerLabeller(FeedJob):
         self.labels = BatchLog(spark, f"{folder}/labels")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        labelled = assign_nearest(points_to_cluster(batch, ["update_id"]), self.centroids, distinct=True)
+        labelled = assign_nearest(points_to_cluster(batch, ["update_id"]), self.centroids)
         self.labels.append(str(number), rows=labelled.select("update_id", "centroid", "distance"))
 
     def result(self) -> DataFrame:
