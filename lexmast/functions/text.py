@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lexmast.functions.numbers import as_column
+
 # In Java patterns \s is exactly space, tab, line feed, vertical tab, form feed and return.
 WHITE_SPACE = r"\s"
-NOT_A_LETTER = "[^a-z]+"
 
-# The characters that leave a letter behind: dotted capital I and the Kelvin sign do, too.
-_LETTERS = r"A-Za-zİK"
+# The only characters outside ASCII whose lower case holds one of a-z.
+_DOTTED_I = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+_KELVIN = "\N{KELVIN SIGN}"
+_LETTERS = f"A-Za-z{_DOTTED_I}{_KELVIN}"
 _TOKEN_WITH_LETTER = rf"(?<!\S)[^\s{_LETTERS}]*+[{_LETTERS}]\S*+"
 
 
@@ -25,7 +28,7 @@ def tokens(text: Column | str) -> Column:
 
 def normalized(token: Column | str) -> Column:
     """The word that a token stands for; empty if it has no letter."""
-    return F.regexp_replace(F.lower(token), NOT_A_LETTER, "")
+    return _lower_without(token, "[^A-Za-z]+")
 
 
 def word_tokens(text: Column | str) -> Column:
@@ -35,5 +38,12 @@ def word_tokens(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The words of a text in reading order, cleaned in one go rather than token by token."""
-    cleaned = F.regexp_replace(F.lower(text), r"[^a-z\s]+", "")
-    return F.regexp_extract_all(cleaned, F.lit("[a-z]+"), 0)
+    return F.regexp_extract_all(_lower_without(text, r"[^A-Za-z\s]+"), F.lit("[a-z]+"), 0)
+
+
+def _lower_without(text: Column | str, unwanted: str) -> Column:
+    """Deleting first leaves pure ASCII, which Spark lower-cases without its Unicode tables."""
+    text = as_column(text)
+    is_special = text.contains(_DOTTED_I) | text.contains(_KELVIN)
+    plain = F.when(is_special, F.translate(text, _DOTTED_I + _KELVIN, "ik")).otherwise(text)
+    return F.lower(F.regexp_replace(plain, unwanted, ""))

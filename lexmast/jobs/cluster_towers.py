@@ -32,6 +32,8 @@ from lexmast.sources.storage import require_apart
 from lexmast.sources.tables import save_table
 from lexmast.sources.writers import write_assignments, write_rejects
 
+SAVE_EVERY = 5
+
 log = logging.getLogger(__name__)
 
 
@@ -102,14 +104,14 @@ def refresh_centroids(
 class ResumableClustering:
     """A long tower clustering that saves its centroids as it goes, and goes on after any stop."""
 
-    k: int
+    k: int | None
     iterations: int
     mnc: str | None = None
     match: str = "substring"
     order_by: tuple[str, ...] = SEED_ORDER
 
     def run(
-        self, towers: DataFrame, state_path: str, output_path: str, save_every: int = 5, stop_after: int | None = None
+        self, towers: DataFrame, state_path: str, output_path: str, save_every: int = SAVE_EVERY, stop_after: int | None = None
     ) -> DataFrame | None:
         """Start, or go on from the last complete save in ``state_path``.
 

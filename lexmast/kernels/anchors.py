@@ -19,12 +19,11 @@ _SAMPLE_EVERY = 20
 
 
 class Anchors(NamedTuple):
-    """The anchors' positions and keys; each point's anchor, and how far off it is at most."""
+    """The anchors' positions and group keys, and the anchor of each point."""
 
     coords: np.ndarray
     keys: np.ndarray
     of_point: np.ndarray
-    offsets: np.ndarray
 
     @classmethod
     def of(cls, points: np.ndarray, keys: np.ndarray) -> Anchors:
@@ -34,27 +33,26 @@ class Anchors(NamedTuple):
         coords = np.median(tree.coords[:, tree.leaf_sites], axis=1)
         anchor_keys = sample_keys[tree.rows[tree.leaf_sites[0]]]
         of_point = tree.node_of(points, keys, tree.depth)
-        offsets = length(points - coords.take(of_point, axis=1)).astype(np.float32)
-        offsets[keys != anchor_keys[of_point]] = np.inf
-        return cls(coords, anchor_keys, of_point.astype(np.int32), np.nextafter(offsets, np.inf))
+        return cls(coords, anchor_keys, of_point.astype(np.min_scalar_type(len(anchor_keys))))
 
     def nearest(
         self, tree: KdTree, points: np.ndarray, keys: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each point's nearest site and its distance, from a tree built for ``ANCHOR_SEARCH``."""
         sites, distances = np.full(len(keys), NO_SITE), np.full(len(keys), np.inf)
-        unsure = slice(None)
+        unsure = np.ones(len(keys), bool)
         # Where sites outnumber anchors, too few points would find theirs on a shortlist.
         if 0 < len(tree.ids) <= 2 * len(self.keys):
             found, reach = tree.nearest(self.coords, self.keys)
-            shortlists = np.sort(found[:-1], axis=0)
+            shortlists, first_unlisted = np.sort(found[:-1], axis=0), reach[-1] * (1 - 1e-12)
             listed = np.where(shortlists == NO_SITE, np.inf, tree.coords.take(shortlists, axis=1))
             for part in chunks(len(keys)):
-                anchors = self.of_point[part].astype(np.intp)
-                winner, distances[part] = _best_listed(listed, anchors, points[:, part])
+                anchors, at = self.of_point[part].astype(np.intp), points[:, part]
+                winner, distances[part] = _best_listed(listed, anchors, at)
                 sites[part] = shortlists[winner, anchors]
-            first_unlisted = (reach[-1] * (1 - 1e-12))[self.of_point]
-            unsure = np.flatnonzero(distances + self.offsets >= first_unlisted)
+                detour = distances[part] + length(at - self.coords.take(anchors, axis=1))
+                is_foreign = keys[part] != self.keys[anchors]
+                unsure[part] = is_foreign | (detour >= first_unlisted[anchors])
         searched = tree.nearest_only().nearest(points[:, unsure], keys[unsure])
         (sites[unsure],), (distances[unsure],) = searched
         return sites, distances

@@ -103,10 +103,9 @@ class PointCache:
         def pack(batches):
             warm_up()
             for table in _gather(batches, _COORDINATES_PER_BLOCK // len(coords)):
-                points, keys = matrix(table, coords), group_keys(table, by)
                 weights = column(table, weight) if weight else 1.0
-                arrays = (points, weights, keys, *Anchors.of(points, keys))
-                yield pa.record_batch({"block": [pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)]})
+                block = _pack(matrix(table, coords), weights, group_keys(table, by))
+                yield pa.record_batch({"block": [block]})
 
         return spread(self.rows).mapInArrow(pack, "block binary").persist()
 
@@ -128,8 +127,24 @@ def _gather(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _pack(points: np.ndarray, weights: np.ndarray | float, keys: np.ndarray) -> bytes:
+    """A block in as few bytes as lose nothing: 11 per point for positions that came as floats."""
+    with np.errstate(over="ignore"):
+        narrow = points.astype(np.float32)
+    groups, places = np.unique(keys, return_inverse=True)
+    arrays = (
+        narrow if np.array_equal(narrow, points) else points,
+        weights,
+        groups,
+        places.astype(np.min_scalar_type(len(groups))),
+        *Anchors.of(points, keys),
+    )
+    return pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)
+
+
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for packed in batch["block"]:
-            points, weights, keys, *anchors = pickle.loads(packed.as_buffer())
-            yield Block(points, np.full(len(keys), weights), keys, Anchors(*anchors))
+            points, weights, groups, places, *anchors = pickle.loads(packed.as_buffer())
+            weights = np.full(len(places), weights)
+            yield Block(points.astype(np.float64), weights, groups[places], Anchors(*anchors))

@@ -127,13 +127,13 @@ def cluster_books_by_words(
     coords = [f"share_{place}" for place in range(len(common))]
     entry = F.when(F.col("word").isin(common), F.struct("word", COUNT))
     shares = (
-        (F.coalesce(F.try_element_at("uses", F.lit(word)), F.lit(0)) / F.col("n_words")).alias(axis)
+        f"coalesce(try_element_at(uses, '{word}'), 0) / n_words AS {axis}"
         for word, axis in zip(common, coords)
     )
     books = materialize(
         counts.groupBy(BOOK)
         .agg(F.sum(COUNT).alias("n_words"), F.map_from_entries(F.collect_list(entry)).alias("uses"))
-        .select(*BOOK, "n_words", *shares)
+        .selectExpr(*BOOK, "n_words", *shares)
     )
     seeds = books.orderBy(BOOK).limit(k).withColumnRenamed("book_id", "id")
     centroids = kmeans(books, seeds, iterations, coords=coords)

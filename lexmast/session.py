@@ -19,6 +19,13 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows iterative jobs down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The ids that a feed job has seen can outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Sketches per map region or per day stay in a hash table instead of forcing a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }

@@ -1,13 +1,68 @@
-"""Helpers that compare Spark results with expected rows."""
+"""Helpers that build small inputs and compare Spark results with expected rows."""
 
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from lexmast import schemas
+from lexmast.session import MAX_BROADCAST_BYTES, ROWS_PER_TASK, small_frame
+
+SMALL_LIMITS = {
+    MAX_BROADCAST_BYTES: "0",
+    ROWS_PER_TASK: "40",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def point_frame(spark: SparkSession, positions) -> DataFrame:
+    """Points (row_id, x, y), numbered from 0."""
+    rows = [(number, *position) for number, position in enumerate(positions)]
+    return small_frame(spark, rows, "row_id long, x double, y double")
+
+
+def seed_frame(spark: SparkSession, seeds) -> DataFrame:
+    """Centroids (id, x, y)."""
+    return small_frame(spark, seeds, "id int, x double, y double")
+
+
+def tower_frame(spark: SparkSession, towers: list[dict]) -> DataFrame:
+    """Towers with a ``row_id`` from 1; every column that a row does not name is 1."""
+    numbered = [{"row_id": number, **tower} for number, tower in enumerate(towers, 1)]
+    return filled_frame(spark, numbered, StructType([*schemas.TOWER]).add("row_id", "long"))
+
+
+def filled_frame(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
+    """Rows of a schema; every column that a row does not name is 1."""
+    filled = [tuple(row.get(name, 1) for name in schema.names) for row in rows]
+    return small_frame(spark, filled, schema.simpleString())
+
+
+def lines_in(folder: Path) -> list[str]:
+    """The lines of a Spark output folder's part files, in the order of the parts."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -33,7 +88,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     found = rows_of(actual)
     wanted = sorted(expected, key=_sort_key) if isinstance(expected, list) else rows_of(expected)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
-    wrong = [pair for pair in zip(found, wanted) if not all(_is_same(*both) for both in zip(*pair, strict=True))]
+    wrong = [
+        pair
+        for pair in zip(found, wanted)
+        if not all(_is_same(*values) for values in zip(*pair, strict=True))
+    ]
     assert not wrong, f"{len(wrong)} rows differ, such as {wrong[:3]}"
 
 
@@ -48,7 +107,7 @@ def _column_types(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
-    doubles = [(value != value, 0 if value != value else float(f"{value:.9g}")) for value in row if isinstance(value, float)]
+    doubles = [f"{value + 0.0:.8e}" for value in row if isinstance(value, float)]
     return exact, doubles
 
 
