@@ -141,11 +141,13 @@ class ResumableClustering:
         last = min(self.iterations, stop_after or self.iterations)
         with PointCache(points) as cache:
             lloyd = Lloyd(cache)
-            model = lloyd.start(start)
-            for iteration in range(done + 1, last + 1):
+            model = lloyd.start(start, done)
+            while model.iteration < last:
                 [model] = lloyd.step([model])
-                if iteration == last or (iteration % save_every == 0 and not model.settled):
-                    saves.append(str(iteration), note=settings, centroids=lloyd.frame(model.centroids))
+                is_due = model.iteration % save_every == 0 and not model.settled
+                if is_due or model.iteration == last:
+                    centroids = lloyd.frame(model.centroids)
+                    saves.append(str(model.iteration), note=settings, centroids=centroids)
             if last < self.iterations:
                 return None
             final = lloyd.labelling(lloyd.step([model])[0]).drop("weight", "sse")

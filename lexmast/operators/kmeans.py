@@ -133,9 +133,9 @@ class Lloyd:
         self.points, self.on_globe, self.skip_settled = points, on_globe, skip_settled
         self.coords, self.by = points.coords, points.by
 
-    def start(self, seeds: DataFrame) -> Model:
-        """The model before its first iteration."""
-        return Model(self._usable(seeds))
+    def start(self, seeds: DataFrame, iteration: int = 0) -> Model:
+        """The model of the seeds, or of centroids that were saved after an ``iteration``."""
+        return Model(self._usable(seeds), iteration)
 
     def start_variants(self, seeds: DataFrame, name: str, values: Sequence[int]) -> list[Model]:
         """One model for each of the ``values``, from the seeds that have it in column ``name``."""

@@ -17,6 +17,9 @@ REGION = ("region_x", "region_y")
 
 _COARSE_DEPTH = 8
 _AROUND = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy]
+# Measured in summed radii, the halves of a Gaussian town lie 0.68 apart and its quarters 0.94, but
+# two evenly filled squares side by side 1.22.
+_CUT_DISTANCE = 1.15
 
 
 def split_map_regions(towers: DataFrame, parts: int = 200, max_depth: int = 16) -> DataFrame:
@@ -83,9 +86,9 @@ def stitch_region_clusters(labelled: DataFrame, degrees: float = 1) -> DataFrame
     """Turn clusterings of separate square regions into one clustering of the whole map.
 
     Two regional clusters are pieces of one if both reach their common border, each is the other's
-    nearest across it, and their centres are no farther apart than their radii added up. That holds
-    for the halves of a cut cluster, but not for whole clusters side by side. Pieces are joined along
-    any chain, and every tower then goes to the nearest joined centre, whatever its region.
+    nearest across it, and their centres are closer than those of whole clusters of their size would
+    be. Pieces are joined along any chain, and every tower then goes to the nearest joined centre,
+    whatever its region.
 
     Args:
         labelled: Towers with ``row_id``, their region, its ``centroid`` label, ``lon`` and ``lat``.
@@ -126,6 +129,6 @@ def _cut_pairs(pieces: DataFrame, degrees: float) -> DataFrame:
         nearest_sites(probes, pieces, by=REGION)
         .where(other.isNotNull())
         .groupBy(F.least("id", other).alias("a"), F.greatest("id", other).alias("b"))
-        .agg(((F.count("*") == 2) & (F.max(neighbour()["distance"]) <= F.sum("radius"))).alias("is_cut"))
+        .agg(((F.count("*") == 2) & (F.max(neighbour()["distance"]) <= _CUT_DISTANCE * F.sum("radius"))).alias("is_cut"))
         .where("is_cut")
     )

@@ -18,10 +18,10 @@ CASES = {
     "end.Start": {"endstart": 1},
     "a  b\tA": {"a": 2, "b": 1},
     "Café Straße": {"caf": 1, "strae": 1},
-    "Café": {"cafe": 1},
+    "Cafe\N{COMBINING ACUTE ACCENT}": {"cafe": 1},
     "a\x0bb\fc\rd\ne": dict.fromkeys("abcde", 1),
-    "a\xa0b c\x1fd": {"abcd": 1},
-    "İ K": {"i": 1, "k": 1},
+    "a\xa0b\N{LINE SEPARATOR}c\x1fd": {"abcd": 1},
+    "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE} \N{KELVIN SIGN}": {"i": 1, "k": 1},
     "null NaN": {"null": 1, "nan": 1},
     "1812 -- война": {},
     "": {},
@@ -74,7 +74,12 @@ def test_all_scripts_count_matches_a_plain_loop(spark, data_dir):
 
 def test_all_scripts_count_joins_spellings_and_splits_at_unicode_spaces(spark):
     # Made up for the test: mixed scripts with invisible characters between them.
-    lines = books(spark, [(1, 1, "Café\x85CAFÉ\xa0ΟΔΟΣ οδος a​b\x1fc﻿ 12"), (1, 2, None)])
+    texts = [
+        "Café\x85CAFE\N{COMBINING ACUTE ACCENT}\xa0ΟΔΟΣ\N{LINE SEPARATOR}οδος",
+        "a\N{ZERO WIDTH SPACE}b\x1fc\N{ZERO WIDTH NO-BREAK SPACE} 12",
+        None,
+    ]
+    lines = books(spark, [(1, number, text) for number, text in enumerate(texts)])
     assert_same_rows(words.word_count_all_scripts(lines), [("café", 2), ("οδοσ", 2), ("abc", 1)])
 
 
