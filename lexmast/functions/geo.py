@@ -38,7 +38,9 @@ def grid_steps(steps: Iterable[tuple[int, int]]) -> Column:
     return F.inline(F.expr(f"array({listed})"))
 
 
-def planar_distance(x: Column | str, y: Column | str, to_x: Column | str, to_y: Column | str) -> Column:
+def planar_distance(
+    x: Column | str, y: Column | str, to_x: Column | str, to_y: Column | str
+) -> Column:
     """Euclidean distance, with no wrapping at the date line."""
     dx, dy = as_column(x) - as_column(to_x), as_column(y) - as_column(to_y)
     return F.sqrt(dx * dx + dy * dy)

@@ -1,4 +1,4 @@
-"""The tower clustering from input to output: from CSV exports or a table, in one go or resumably."""
+"""The tower clustering from CSV exports or a table to CSV output, in one go or resumably."""
 
 from __future__ import annotations
 
@@ -91,12 +91,14 @@ def cluster_tower_table(
 def refresh_centroids(
     towers: DataFrame, updates: DataFrame, model_path: str, output_path: str, iterations: int
 ) -> DataFrame:
-    """Move saved centroids to the current version of every cell, and save them under their old ids."""
+    """Fit saved centroids to the current version of every cell, and save them with their ids."""
     spark = towers.sparkSession
     require_apart(spark, output_path, model_path)
     needed = ["radio", "mcc", "net", "area", "cell", "lon", "lat", "updated", "update_id", "row_id"]
     current = latest_versions(as_versions(towers).union(as_versions(updates)).select(needed))
-    refreshed = kmeans(materialize(points_to_cluster(current)), spark.read.parquet(model_path), iterations)
+    refreshed = kmeans(
+        materialize(points_to_cluster(current)), spark.read.parquet(model_path), iterations
+    )
     return save_table(refreshed, output_path)
 
 
@@ -111,12 +113,17 @@ class ResumableClustering:
     order_by: tuple[str, ...] = SEED_ORDER
 
     def run(
-        self, towers: DataFrame, state_path: str, output_path: str, save_every: int = SAVE_EVERY, stop_after: int | None = None
+        self,
+        towers: DataFrame,
+        state_path: str,
+        output_path: str,
+        save_every: int = SAVE_EVERY,
+        stop_after: int | None = None,
     ) -> DataFrame | None:
         """Start, or go on from the last complete save in ``state_path``.
 
         Args:
-            stop_after: Save and return None once this iteration is done, as at the end of a time slot.
+            stop_after: Save and return None after this iteration, as at the end of a time slot.
 
         Returns:
             The final centroids with their ``n_points``, after writing every tower's label as CSV.
@@ -124,17 +131,23 @@ class ResumableClustering:
         Raises:
             ValueError: If the save was made with other settings or other towers.
         """
-        require_positive(k=self.k, iterations=self.iterations, save_every=save_every, stop_after=stop_after)
+        require_positive(
+            k=self.k, iterations=self.iterations, save_every=save_every, stop_after=stop_after
+        )
         require_apart(towers.sparkSession, output_path, state_path)
         towers = filter_networks(towers, self.mnc, self.match)
         points = points_to_cluster(towers)
         start = towers_to_centroids(first_k_seeds(towers, self.k, self.order_by))
-        settings = json.dumps({**asdict(self), "seeds": _fingerprint(start), "points": _fingerprint(points)})
+        settings = json.dumps(
+            {**asdict(self), "seeds": _fingerprint(start), "points": _fingerprint(points)}
+        )
 
         saves, done = BatchLog(towers.sparkSession, state_path), 0
         for save in saves.batches[-1:]:
             if saves.note(save) != settings:
-                raise ValueError(f"{state_path} was saved with {saves.note(save)}, not with {settings}")
+                raise ValueError(
+                    f"{state_path} was saved with {saves.note(save)}, not with {settings}"
+                )
             start, done = saves.read("centroids", schemas.CENTROID, [save]), int(save.name)
             log.info("going on after iteration %d", done)
 
@@ -151,11 +164,15 @@ class ResumableClustering:
             if last < self.iterations:
                 return None
             final = lloyd.labelling(lloyd.step([model])[0]).drop("weight", "sse")
-        write_assignments(as_lon_lat(assign_nearest(points, lloyd.frame(model.centroids))), output_path)
+        write_assignments(
+            as_lon_lat(assign_nearest(points, lloyd.frame(model.centroids))), output_path
+        )
         return as_lon_lat(final)
 
 
 def _fingerprint(rows: DataFrame) -> str:
     """A digest of the rows that does not depend on their order."""
-    count, digest = rows.agg(F.count("*"), F.sum(F.hash(*rows.columns).cast("decimal(10,0)"))).collect()[0]
+    count, digest = rows.agg(
+        F.count("*"), F.sum(F.hash(*rows.columns).cast("decimal(10,0)"))
+    ).collect()[0]
     return f"{count}:{digest}"

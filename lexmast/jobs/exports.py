@@ -35,8 +35,9 @@ def validate_tower_exports(spark: SparkSession, input_path: str) -> DataFrame:
 def load_tower_exports(spark: SparkSession, input_path: str, table_path: str) -> Records:
     """Append the good lines of the exports to a table, and quarantine the bad ones.
 
-    The table records how far it has read each file, in the same commit as the rows. Loading the same
-    files again therefore adds nothing, and loading a file that has grown adds only its new lines.
+    The table records how far it has read each file, in the same commit as the rows. Loading the
+    same files again therefore adds nothing, and loading a file that has grown adds only its new
+    lines.
 
     Returns:
         The whole stored table and its whole quarantine.
@@ -44,9 +45,22 @@ def load_tower_exports(spark: SparkSession, input_path: str, table_path: str) ->
     parsed, loads = read_parsed(spark, input_path, TOWERS), BatchLog(spark, table_path)
     progress = parsed.groupBy("file_id").agg(F.max("line_no").alias("last_line"))
     if loads.batches:
-        known = loads.read("files", progress.schema).groupBy("file_id").agg(F.max("last_line").alias("last_line"))
-        parsed = lookup_join(parsed, known, ["file_id"], "anti", F.col("line_no") <= F.col("last_line"))
+        known = (
+            loads.read("files", progress.schema)
+            .groupBy("file_id")
+            .agg(F.max("last_line").alias("last_line"))
+        )
+        parsed = lookup_join(
+            parsed, known, ["file_id"], "anti", F.col("line_no") <= F.col("last_line")
+        )
     fresh = Records.of(parsed, TOWERS)
     if not parsed.isEmpty():
-        loads.append(f"load-{len(loads.batches) + 1}", towers=fresh.good, quarantine=fresh.rejects, files=progress)
-    return Records(loads.read("towers", fresh.good.schema), loads.read("quarantine", fresh.rejects.schema))
+        loads.append(
+            f"load-{len(loads.batches) + 1}",
+            towers=fresh.good,
+            quarantine=fresh.rejects,
+            files=progress,
+        )
+    return Records(
+        loads.read("towers", fresh.good.schema), loads.read("quarantine", fresh.rejects.schema)
+    )

@@ -23,7 +23,9 @@ def plot_cluster_files(
     """
     require_apart(spark, output_path, input_path)
     records = read_assignments(spark, input_path)
-    grid = save_table(cluster_plot_grid(records.good, cell_size, ["file_id"], "line_no"), output_path)
+    grid = save_table(
+        cluster_plot_grid(records.good, cell_size, ["file_id"], "line_no"), output_path
+    )
     write_rejects(output_path, lines=records.rejects)
     return grid
 
@@ -31,12 +33,16 @@ def plot_cluster_files(
 def draw_cluster_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Draw all part files of one clustering output as a single picture, "clusters.png"."""
     records = read_assignments(spark, input_path)
-    drawn = draw_pictures(records.good.withColumn("picture", F.lit("clusters")), "picture", output_path)
+    drawn = draw_pictures(
+        records.good.withColumn("picture", F.lit("clusters")), "picture", output_path
+    )
     write_rejects(output_path, lines=records.rejects)
     return drawn
 
 
-def draw_pictures(points: DataFrame, picture: str, output_path: str, color_order: str = "centroid") -> DataFrame:
+def draw_pictures(
+    points: DataFrame, picture: str, output_path: str, color_order: str = "centroid"
+) -> DataFrame:
     """Write one PNG file for each value of the column ``picture``, and list what was drawn."""
     file_name = F.concat(F.url_encode(F.col(picture).cast("string")), F.lit(".png"))
     pictures = render_pictures(points, picture, color_order).withColumns(

@@ -14,7 +14,13 @@ from lexmast.operators.nearest import assign_nearest
 from lexmast.session import scratch_folder
 from lexmast.sources.readers import read_centroids, read_points
 from lexmast.sources.storage import require_apart
-from lexmast.sources.writers import CENTERS_FOLDER, POINTS_FOLDER, write_csv, write_generated, write_rejects
+from lexmast.sources.writers import (
+    CENTERS_FOLDER,
+    POINTS_FOLDER,
+    write_csv,
+    write_generated,
+    write_rejects,
+)
 
 
 class PointFiles(NamedTuple):
@@ -48,12 +54,18 @@ def generate_point_files(
     write_generated(*tables, folder)
     as_written = {axis: two_decimals(axis).cast("double") for axis in PLANE}
     return PointFiles(
-        f"{folder}/{POINTS_FOLDER}", f"{folder}/{CENTERS_FOLDER}", *(rows.withColumns(as_written) for rows in tables)
+        f"{folder}/{POINTS_FOLDER}", f"{folder}/{CENTERS_FOLDER}", *(
+            rows.withColumns(as_written) for rows in tables
+        )
     )
 
 
 def cluster_point_files(
-    spark: SparkSession, points_path: str, centroids_path: str, output_path: str, iterations: int = DEFAULT_ITERATIONS
+    spark: SparkSession,
+    points_path: str,
+    centroids_path: str,
+    output_path: str,
+    iterations: int = DEFAULT_ITERATIONS,
 ) -> DataFrame:
     """Cluster "x y" files from the seeds in "id x y" files, and write "centroid,x,y" as CSV.
 

@@ -39,7 +39,9 @@ class CurrentTowers:
     def merge_days(self, updates: DataFrame) -> None:
         """Merge whole UTC days of ``arrived_at`` one by one, skipping those merged before."""
         fresh = updates.withColumn("day", utc_day("arrived_at"))
-        for name, rows in split_by_day(fresh.where(~day_name(F.col("day")).isin(self.table.names()))):
+        for name, rows in split_by_day(
+            fresh.where(~day_name(F.col("day")).isin(self.table.names()))
+        ):
             self.merge(name, rows)
 
     def read(self) -> DataFrame:
@@ -58,7 +60,9 @@ def write_towers_by_region(towers: DataFrame, path: str, degrees: float = 10) ->
 
 def read_region(spark: SparkSession, path: str, region_x: int, region_y: int) -> DataFrame:
     """The towers of one stored region, without even listing the others."""
-    return spark.read.option("basePath", path).parquet(f"{path}/region_x={region_x}/region_y={region_y}")
+    return spark.read.option("basePath", path).parquet(
+        f"{path}/region_x={region_x}/region_y={region_y}"
+    )
 
 
 def describe_regions(stored: DataFrame) -> DataFrame:
@@ -68,4 +72,6 @@ def describe_regions(stored: DataFrame) -> DataFrame:
         for axis in ("lon", "lat")
         for end in (F.min, F.max)
     )
-    return stored.groupBy(*REGION).agg(F.count("*").alias("n_towers"), F.count_if(is_lte()).alias("n_lte"), *extremes)
+    return stored.groupBy(*REGION).agg(
+        F.count("*").alias("n_towers"), F.count_if(is_lte()).alias("n_lte"), *extremes
+    )

@@ -26,7 +26,7 @@ def count_text_files(spark: SparkSession, input_path: str, output_path: str) ->
 
 
 def stored_word_counts(spark: SparkSession, path: str) -> MergedTable:
-    """Each word's count, the number of days on which it occurred, and the first and last of them."""
+    """Each word's count, on how many days it occurred, and the first and last of them."""
     return MergedTable(
         spark,
         path,
@@ -48,13 +48,17 @@ def merge_word_counts(lines: DataFrame, path: str) -> MergedTable:
     table, day = stored_word_counts(lines.sparkSession, path), F.col("day")
     fresh = lines.withColumn("day", utc_day("sent_at")).where(~day_name(day).isin(table.names()))
     for name, counts in split_by_day(word_count(fresh, ["day"])):
-        days = [day.isNotNull().cast("long").alias("n_days"), day.alias("first_day"), day.alias("last_day")]
+        days = [
+            day.isNotNull().cast("long").alias("n_days"),
+            day.alias("first_day"),
+            day.alias("last_day"),
+        ]
         table.merge(name, counts.select("word", COUNT, *days))
     return table
 
 
 def stored_vocabulary_sketches(spark: SparkSession, path: str) -> MergedTable:
-    """One small row per day, from which the distinct words of any range of days can be estimated."""
+    """One small row per day, enough to estimate the distinct words of any range of days."""
     return MergedTable(
         spark,
         path,

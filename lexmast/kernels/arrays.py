@@ -38,7 +38,9 @@ def group_keys(rows: ArrowRows, by: Sequence[str]) -> np.ndarray:
 
 def site_tree(sites: ArrowRows, coords: Sequence[str], by: Sequence[str], search: Search) -> KdTree:
     """Index the rows of a table that has an ``id`` column."""
-    return KdTree(column(sites, "id", np.int64), matrix(sites, coords), group_keys(sites, by), search)
+    return KdTree(
+        column(sites, "id", np.int64), matrix(sites, coords), group_keys(sites, by), search
+    )
 
 
 def nearest_lists(tree: KdTree, points: np.ndarray, keys: np.ndarray) -> pa.ListArray:

@@ -40,24 +40,28 @@ class CenterSearch:
             before, cost = cost, np.sum(self.weights * distances.min(axis=0))
             ids, slots = np.unique(ids, return_inverse=True)
             labels = slots[distances.argmin(axis=0)]
-            mass, *sums = (np.bincount(labels, self.weights * v, len(ids)) for v in (1, *self.points))
+            mass, *sums = (
+                np.bincount(labels, self.weights * v, len(ids)) for v in (1, *self.points)
+            )
             ids, centers = ids[mass > 0], np.array(sums)[:, mass > 0] / mass[mass > 0]
             if cost >= before * (1 - min_gain):
                 break
         return Guess(ids, centers, cost)
 
     def grow(self, guess: Guess, k: int) -> Guess:
-        """Add centres, numbered on from the highest id, until there are ``k`` or no point is left."""
+        """Add centres with new ids until there are ``k``, or one on every point."""
         for new_id in range(guess.ids.max() + 1, guess.ids.max() + 1 + k - len(guess.ids)):
             guess = self._with_center(guess, new_id)
         return self.settle(guess, 30)
 
     def improve(self, guess: Guess, tries: int) -> Guess:
-        """Escape local optima: move a centre that helps little to where it helps much, if that pays."""
+        """Escape local optima: move a centre that helps little to where it helps more."""
         for _ in range(tries if len(guess.ids) > 1 else 0):
             distances = squared_distances(self.points, guess.centers)
             first, second = np.partition(distances, 1, axis=0)[:2]
-            worth = np.bincount(distances.argmin(axis=0), self.weights * (second - first), len(guess.ids))
+            worth = np.bincount(
+                distances.argmin(axis=0), self.weights * (second - first), len(guess.ids)
+            )
             moved = np.argmin(worth * self.random.exponential(size=len(worth)))
             rest = Guess(np.delete(guess.ids, moved), np.delete(guess.centers, moved, axis=1))
             trial = self.settle(self._with_center(rest, guess.ids[moved]), 15)
@@ -69,6 +73,12 @@ class CenterSearch:
         """Draw a few points by their share of the error, and add the one that lowers it most."""
         errors = squared_distances(self.points, guess.centers).min(axis=0)
         shares = np.cumsum(self.weights * errors)
-        drawn = self.points[:, np.searchsorted(shares, self.random.random(_CANDIDATES) * shares[-1])]
-        left = (np.minimum(errors, squared_distances(self.points, drawn)) * self.weights).sum(axis=1)
-        return Guess(np.append(guess.ids, new_id), np.column_stack([guess.centers, drawn[:, left.argmin()]]))
+        drawn = self.points[
+            :, np.searchsorted(shares, self.random.random(_CANDIDATES) * shares[-1])
+        ]
+        left = (
+            np.minimum(errors, squared_distances(self.points, drawn)) * self.weights
+        ).sum(axis=1)
+        return Guess(
+            np.append(guess.ids, new_id), np.column_stack([guess.centers, drawn[:, left.argmin()]])
+        )

@@ -33,7 +33,9 @@ def _chain(rows: np.ndarray, clusters: np.ndarray, x: np.ndarray, y: np.ndarray)
             break
     kept = []
     for point in zip(rows.tolist(), clusters[rows].tolist(), x[rows].tolist(), y[rows].tolist()):
-        while len(kept) > 1 and kept[-2][1] == point[1] and not _turns_left(kept[-2], kept[-1], point):
+        while len(kept) > 1 and kept[-2][1] == point[1] and not _turns_left(
+            kept[-2], kept[-1], point
+        ):
             kept.pop()
         kept.append(point)
     return np.array([row for row, *_ in kept], np.int64)

@@ -20,7 +20,10 @@ def encode_png(pixels: np.ndarray, palette: Sequence[str]) -> bytes:
     return b"".join(
         [
             _SIGNATURE,
-            _chunk(b"IHDR", struct.pack(">2I5B", width, height, _BITS_PER_PIXEL, _INDEXED_COLOUR, 0, 0, 0)),
+            _chunk(
+                b"IHDR",
+                struct.pack(">2I5B", width, height, _BITS_PER_PIXEL, _INDEXED_COLOUR, 0, 0, 0),
+            ),
             _chunk(b"PLTE", b"".join(bytes.fromhex(colour[1:]) for colour in palette)),
             _chunk(b"IDAT", zlib.compress(unfiltered_lines.tobytes())),
             _chunk(b"IEND", b""),

@@ -39,7 +39,9 @@ class Cells:
         outline = np.tile([[west, east, east, west], [south, south, north, north]], sites.shape[1])
         slack = 4e-15 * np.hypot(east - west, north - south)
         across = np.full(outline.shape, np.nan)
-        return cls(sites, slack, owner, outline - sites[:, owner], across, np.zeros(len(owner), bool))
+        return cls(
+            sites, slack, owner, outline - sites[:, owner], across, np.zeros(len(owner), bool)
+        )
 
     def cut_by(self, tree: KdTree) -> Cells:
         """Remove from each cell all that is nearer to a site of the tree.
@@ -67,7 +69,9 @@ class Cells:
             is_open = np.isin(cells.owner, unfinished)
             finished.append(cells.corners_where(~is_open))
             cells = cells.corners_where(is_open)._cut(cutters)
-        return replace(self, **{name: np.hstack([getattr(f, name) for f in finished]) for name in _PER_CORNER})
+        return replace(
+            self, **{name: np.hstack([getattr(f, name) for f in finished]) for name in _PER_CORNER}
+        )
 
     def corners_where(self, keep: np.ndarray) -> Cells:
         """The cells made of the marked corners."""
@@ -76,7 +80,9 @@ class Cells:
     def areas(self) -> np.ndarray:
         """The area of each site's cell."""
         (x, y), (next_x, next_y) = self.corners, self.corners[:, self._following()]
-        return np.bincount(self.owner, (x * (next_y - y) - y * (next_x - x)) / 2, self.sites.shape[1])
+        return np.bincount(
+            self.owner, (x * (next_y - y) - y * (next_x - x)) / 2, self.sites.shape[1]
+        )
 
     def circles(self) -> tuple[np.ndarray, np.ndarray]:
         """Centre and radius for each corner: only a site inside one of these can cut the cell."""

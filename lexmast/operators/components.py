@@ -48,7 +48,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node``, which is the node itself if it has no edge."""
     labels = connected_components(edges).withColumnRenamed("node", node)
-    return lookup_join(rows, labels, [node], "left").withColumn("component", F.coalesce("component", node))
+    return lookup_join(rows, labels, [node], "left").withColumn(
+        "component", F.coalesce("component", node)
+    )
 
 
 def _join_up(batches):

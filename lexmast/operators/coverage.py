@@ -57,10 +57,10 @@ def nearest_lte_in_network(towers: DataFrame, k: int = 3) -> DataFrame:
 def lte_coverage_gaps(towers: DataFrame) -> DataFrame:
     """Flag the other towers that lie beyond the ``range_m`` of every LTE tower of their network.
 
-    Ranges differ by orders of magnitude, so there is a grid of cubes for every power of four. An LTE
-    tower enters the grid whose cubes are just wider than its reach, in the at most eight cubes that
-    it touches. Any tower found in a point's cube is therefore likely to cover the point, and the
-    semi join stops at the first that does. Cubes know no date line and no poles.
+    Ranges differ by orders of magnitude, so there is a grid of cubes for every power of four. An
+    LTE tower enters the grid whose cubes are just wider than its reach, in the at most eight cubes
+    that it touches. Any tower found in a point's cube is therefore likely to cover the point, and
+    the semi join stops at the first that does. Cubes know no date line and no poles.
     """
     towers = _in_networks(towers)
     reaches = materialize(_reaches(towers))
@@ -108,7 +108,9 @@ def _reaches(towers: DataFrame) -> DataFrame:
 def _touched_cubes(reaches: DataFrame) -> DataFrame:
     reach = F.col("reach") + _MARGIN
     for axis in GLOBE:
-        touched = F.sequence(_cube(F.col(f"lte_{axis}") - reach), _cube(F.col(f"lte_{axis}") + reach))
+        touched = F.sequence(
+            _cube(F.col(f"lte_{axis}") - reach), _cube(F.col(f"lte_{axis}") + reach)
+        )
         reaches = reaches.withColumn(f"cube_{axis}", F.explode(touched))
     return reaches
 

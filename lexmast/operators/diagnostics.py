@@ -27,7 +27,9 @@ def convergence_trace(points: DataFrame, seeds: DataFrame, iterations: int) -> D
             for model in lloyd.history(lloyd.start(seeds), iterations, count_changes=True)
             if model.n_clusters
         ]
-    return small_frame(cache.spark, rows, "round_no int, n_clusters long, sse double, n_changed long")
+    return small_frame(
+        cache.spark, rows, "round_no int, n_clusters long, sse double, n_changed long"
+    )
 
 
 def kmeans_until_stable(points: DataFrame, seeds: DataFrame, max_iterations: int) -> DataFrame:
@@ -63,7 +65,9 @@ def _sizes_unchanged(lloyd: Lloyd, model: Model) -> bool:
     return lloyd.frame(new).exceptAll(lloyd.frame(old)).isEmpty()
 
 
-def settings_sweep(points: DataFrame, seeds: DataFrame, settings: Sequence[tuple[int, int]]) -> DataFrame:
+def settings_sweep(
+    points: DataFrame, seeds: DataFrame, settings: Sequence[tuple[int, int]]
+) -> DataFrame:
     """Score the final labelling for each pair of k and iterations.
 
     A setting starts from the seeds whose ``seed_no`` is at most k. All settings share their passes
@@ -106,7 +110,9 @@ def seed_trials(
     numbers = [trial for trial in range(1, trials + 1) if (trial - 1) * k < n_seeds]
     with PointCache(points) as cache:
         lloyd = Lloyd(cache)
-        starts = lloyd.start_variants(seeds.withColumn("trial", F.ceil(F.col("seed_no") / k)), "trial", numbers)
+        starts = lloyd.start_variants(
+            seeds.withColumn("trial", F.ceil(F.col("seed_no") / k)), "trial", numbers
+        )
         finished = dict(zip(numbers, lloyd.advance(starts, iterations + 1)))
     scored = {trial: model for trial, model in finished.items() if model.sse is not None}
     best = min(scored, key=lambda trial: scored[trial].sse, default=None)
@@ -117,7 +123,9 @@ def seed_trials(
     )
 
 
-def seed_drift(points: DataFrame, seeds: DataFrame, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
+def seed_drift(
+    points: DataFrame, seeds: DataFrame, iterations: int = DEFAULT_ITERATIONS
+) -> DataFrame:
     """Tell each seed what became of its id.
 
     Adds ``drift``, its distance to the id's final centroid; ``n_points`` with that final label; and
@@ -127,7 +135,9 @@ def seed_drift(points: DataFrame, seeds: DataFrame, iterations: int = DEFAULT_IT
     with PointCache(points) as cache:
         lloyd = Lloyd(cache)
         *models, relabelled = lloyd.history(lloyd.start(seeds), iterations + 1)
-    alive = reduce(DataFrame.union, (lloyd.frame(model.centroids.select(["id"])) for model in models))
+    alive = reduce(
+        DataFrame.union, (lloyd.frame(model.centroids.select(["id"])) for model in models)
+    )
     final = lloyd.labelling(relabelled).select("id", F.struct("x", "y").alias("_final"), "n_points")
     fates = alive.groupBy("id").agg(F.count("*").alias("_lived")).join(final, "id", "left")
     lived = F.coalesce("_lived", F.lit(0)).cast("int")

@@ -29,8 +29,8 @@ class GridSummary(NamedTuple):
 def grid_summary(points: DataFrame, seed: int = 0) -> GridSummary:
     """Aggregate all finite points (x, y) on a grid of at most 129 by 129 cells.
 
-    A sample places the grid lines: some at equal counts, for detail where points crowd; some at equal
-    distances; and some ever farther out, so that remote points get cells of their own.
+    A sample places the grid lines: some at equal counts, for detail where points crowd; some at
+    equal distances; and some ever farther out, so that remote points get cells of their own.
     """
     points = points.where(all_finite(*PLANE))
     sample = points.orderBy(uniform(seed, "grid", *points.columns)).limit(_SAMPLE_SIZE).toArrow()
@@ -64,5 +64,11 @@ def _grid_lines(values: np.ndarray) -> list[float]:
     by_count = np.quantile(values if len(values) else [0.0], np.linspace(0.005, 0.995, _LINES))
     low, high = by_count[0], by_count[-1]
     beyond = ((high - low) or 1.0) / _LINES * np.exp(np.arange(_LINES) ** 1.5 / 5)
-    lines = [[-np.inf, np.inf], by_count, np.linspace(low, high, _LINES), low - beyond, high + beyond]
+    lines = [
+        [-np.inf, np.inf],
+        by_count,
+        np.linspace(low, high, _LINES),
+        low - beyond,
+        high + beyond,
+    ]
     return np.unique(np.concatenate(lines) + 0.0).tolist()

@@ -1,6 +1,7 @@
 """Nested clusters by bisecting k-means, with all groups of a level split in the same passes.
 
-Groups are numbered as in a heap: all points are group 1, and ``g`` splits into ``2g`` and ``2g + 1``.
+Groups are numbered as in a heap: all points are group 1, and ``g`` splits into ``2g`` and ``2g +
+1``.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ _MIN_GAIN = 0.015
 
 
 class _Cut(NamedTuple):
-    """A line through (x, y). The points ahead of it, in direction (dx, dy), form the second half."""
+    """A line through (x, y). The points beyond it in direction (dx, dy) form the second half."""
 
     x: float
     y: float
@@ -51,20 +52,28 @@ def cluster_hierarchy(points: DataFrame, depth: int = 6) -> DataFrame:
     return _descend(points, levels).select(*points.columns, path.alias("cluster_path"))
 
 
-def _split_level(grouped: DataFrame, groups: dict[int, Row]) -> tuple[dict[int, _Cut], dict[int, Row]]:
+def _split_level(
+    grouped: DataFrame, groups: dict[int, Row]
+) -> tuple[dict[int, _Cut], dict[int, Row]]:
     """The cut of every group that can be split, and the halves that result."""
     cuts, halves, errors = {}, {}, {}
-    trying = {number: _first_cut(group) for number, group in groups.items() if group.low != group.high}
+    trying = {
+        number: _first_cut(group) for number, group in groups.items() if group.low != group.high
+    }
     while trying:
         found = _describe(_descend(grouped, [trying]))
         tried, trying = trying, {}
         for number, cut in tried.items():
             first, second = found.get(2 * number), found.get(2 * number + 1)
-            if first and second and first.sse + second.sse < (1 - _MIN_GAIN) * errors.get(number, math.inf):
+            if first and second and first.sse + second.sse < (1 - _MIN_GAIN) * errors.get(
+                number, math.inf
+            ):
                 cuts[number], errors[number] = cut, first.sse + second.sse
                 halves.update({2 * number: first, 2 * number + 1: second})
                 trying[number] = _Cut(
-                    (first.x + second.x) / 2, (first.y + second.y) / 2, second.x - first.x, second.y - first.y
+                    (
+                        first.x + second.x
+                    ) / 2, (first.y + second.y) / 2, second.x - first.x, second.y - first.y
                 )
     return cuts, halves
 
@@ -72,7 +81,9 @@ def _split_level(grouped: DataFrame, groups: dict[int, Row]) -> tuple[dict[int,
 def _first_cut(group: Row) -> _Cut:
     """Across the axis with the greater variance, and always with points on both sides."""
     x, y = (
-        min(max(group[axis], group.low[axis]), math.nextafter(group.high[axis], -math.inf)) for axis in PLANE
+        min(
+            max(group[axis], group.low[axis]), math.nextafter(group.high[axis], -math.inf)
+        ) for axis in PLANE
     )
     along_x = group.low.y == group.high.y or (group.low.x < group.high.x and group.is_wide)
     return _Cut(x, y, 1.0, 0.0) if along_x else _Cut(x, y, 0.0, 1.0)

@@ -1,4 +1,4 @@
-"""Size checks, and an equi-join that stays balanced when one key holds a large share of the rows."""
+"""Size checks, and an equi-join that stays balanced when one key holds many of the rows."""
 
 from __future__ import annotations
 
@@ -61,7 +61,9 @@ class Lookup:
         self.size = measure(self.table)
 
     def join(
-        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+        self, rows: DataFrame, keys: Sequence[
+            str
+        ], how: str = "inner", condition: Column | None = None
     ) -> DataFrame:
         """Join the rows with the table on equal ``keys``.
 

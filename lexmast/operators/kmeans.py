@@ -146,10 +146,12 @@ class Lloyd:
 
     def frame(self, centroids: Centroids) -> DataFrame:
         """Centroids as a DataFrame, wherever they are held."""
-        return centroids if isinstance(centroids, DataFrame) else self.points.spark.createDataFrame(centroids)
+        return centroids if isinstance(
+            centroids, DataFrame
+        ) else self.points.spark.createDataFrame(centroids)
 
     def labelling(self, model: Model) -> DataFrame:
-        """The centroids that gave the last labels, with their ``n_points``, ``weight`` and ``sse``."""
+        """The centroids that gave the last labels, with ``n_points``, ``weight`` and ``sse``."""
         key = [*self.by, "id"]
         figures = self.frame(model.centroids).select(*key, *_FIGURES)
         centroids = self.frame(model.previous).select(*key, *self.coords)
@@ -161,7 +163,9 @@ class Lloyd:
             models = self.step(models)
         return list(models)
 
-    def history(self, model: Model, iterations: int, *, count_changes: bool = False) -> Iterator[Model]:
+    def history(
+        self, model: Model, iterations: int, *, count_changes: bool = False
+    ) -> Iterator[Model]:
         """The model after each of the next iterations."""
         for _ in range(iterations):
             [model] = self.step([model], count_changes=count_changes)
@@ -205,7 +209,9 @@ class Lloyd:
             yield self._from_tallies(model, tree, share, counted=earlier is not None)
 
     def _tree(self, centroids: pa.Table | None) -> KdTree | None:
-        return None if centroids is None else site_tree(centroids, self.coords, self.by, ANCHOR_SEARCH)
+        return None if centroids is None else site_tree(
+            centroids, self.coords, self.by, ANCHOR_SEARCH
+        )
 
     def _from_tallies(self, model: Model, tree: KdTree, sums: np.ndarray, counted: bool) -> Model:
         key, old = [*self.by, "id"], model.centroids
@@ -288,7 +294,7 @@ class Lloyd:
 
 
 def _tally(block: Block, tree: KdTree, earlier_tree: KdTree | None, sums: np.ndarray) -> None:
-    """Add a block to the ``_TALLIES`` and coordinate sums of each site; the last slot is for none."""
+    """Add a block to each site's tallies and coordinate sums; the last slot is for no site."""
     sites, distances = block.nearest(tree)
     n_points, weight, sse, n_changed, *axes = sums
     np.add.at(n_points, sites, 1.0)

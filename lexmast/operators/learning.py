@@ -1,7 +1,8 @@
 """K-means that finds its own starting points, or spends few passes on given ones.
 
 The search for good centres, with its many restarts, runs on a grid summary of fixed size. Only the
-winners are refined by passes over all points. Equal points and an equal ``seed`` give equal results.
+winners are refined by passes over all points. Equal points and an equal ``seed`` give equal
+results.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def approx_kmeans(points: DataFrame, seeds: DataFrame, iterations: int, seed: in
     and then one exact iteration. More seeds than a summary can serve are iterated exactly.
 
     Returns:
-        ``id``, ``x`` and ``y``, and the exact ``n_points`` and ``sse`` of the points nearest to each.
+        The centroids, with the exact ``n_points`` and ``sse`` of the points nearest to each.
     """
     require_positive(iterations=iterations)
     summary = grid_summary(points, seed)
@@ -46,7 +47,9 @@ def approx_kmeans(points: DataFrame, seeds: DataFrame, iterations: int, seed: in
         start = model.centroids
         if len(summary.counts) and isinstance(start, pa.Table) and 0 < len(start) <= MAX_LEARNED_K:
             search = CenterSearch(summary.means, summary.counts, seed)
-            guess = search.settle(Guess(column(start, "id", np.int64), matrix(start, PLANE)), iterations, 0)
+            guess = search.settle(
+                Guess(column(start, "id", np.int64), matrix(start, PLANE)), iterations, 0
+            )
             guess = search.improve(guess, _SWAPS)
             model, iterations = Model(pa.table([guess.ids, *guess.centers], schema=start.schema)), 1
         [model] = lloyd.advance([model], iterations + 1)
@@ -93,12 +96,28 @@ def choose_cluster_count(points: DataFrame, max_k: int, seed: int = 0) -> DataFr
         with PointCache(points) as cache:
             whole, *fits = fit_every_k(Lloyd(cache), summary, max_k, seed)
         n = summary.counts.sum()
-        scores = [(whole.sse - fit.sse) * (n - k) / (fit.sse * (k - 1)) for k, fit in enumerate(fits, 2)]
+        scores = [
+            (whole.sse - fit.sse) * (n - k) / (fit.sse * (k - 1)) for k, fit in enumerate(fits, 2)
+        ]
         for k, (fit, score) in enumerate(zip(fits, scores), 2):
             is_best = k == 2 + scores.index(max(scores))
             for center, cluster in zip(fit.previous.to_pylist(), fit.centroids.to_pylist()):
-                rows.append((k, center["id"], center["x"], center["y"], cluster["n_points"], cluster["sse"], score, is_best))
-    schema = "k int, cluster_no int, x double, y double, n_points long, sse double, score double, chosen boolean"
+                rows.append(
+                    (
+                        k,
+                        center["id"],
+                        center["x"],
+                        center["y"],
+                        cluster["n_points"],
+                        cluster["sse"],
+                        score,
+                        is_best,
+                    )
+                )
+    schema = (
+        "k int, cluster_no int, x double, y double, n_points long, sse double, "
+        "score double, chosen boolean"
+    )
     return small_frame(points.sparkSession, rows, schema)
 
 
@@ -130,7 +149,11 @@ def _refine(lloyd: Lloyd, starts: Sequence[Model]) -> list[Model]:
     moving = list(range(len(models)))
     while moving:
         stepped = dict(zip(moving, lloyd.step([models[number] for number in moving])))
-        moving = [number for number in moving if stepped[number].sse < (1 - _MIN_GAIN) * models[number].sse]
+        moving = [
+            number
+            for number in moving
+            if stepped[number].sse < (1 - _MIN_GAIN) * models[number].sse
+        ]
         for number in moving:
             models[number] = stepped[number]
     return models

@@ -21,7 +21,10 @@ from lexmast.session import small_frame
 _STARTS = 6
 _SUMMARY_STEPS = 150
 _STATISTICS = 5
-_SCHEMA = "component int, weight double, mean_x double, mean_y double, deviation double, log_likelihood double"
+_SCHEMA = (
+    "component int, weight double, mean_x double, mean_y double, "
+    "deviation double, log_likelihood double"
+)
 
 
 class Mixture(NamedTuple):
@@ -31,7 +34,9 @@ class Mixture(NamedTuple):
     means: np.ndarray
     variance: float
 
-    def expect(self, points: np.ndarray, counts: np.ndarray, scatter: np.ndarray | float = 0.0) -> np.ndarray:
+    def expect(
+        self, points: np.ndarray, counts: np.ndarray, scatter: np.ndarray | float = 0.0
+    ) -> np.ndarray:
         """Per component, its share of the points' count, offsets, squared distance and log density.
 
         A point may stand for ``counts`` points with the variance ``scatter`` around it.
@@ -45,7 +50,9 @@ class Mixture(NamedTuple):
         shares = np.exp(logs - peak)
         density = shares.sum(axis=0)
         shares *= counts / density
-        return np.array([(shares * value).sum(axis=1) for value in (1, dx, dy, squares, peak + np.log(density))])
+        return np.array(
+            [(shares * value).sum(axis=1) for value in (1, dx, dy, squares, peak + np.log(density))]
+        )
 
     def maximise(self, sums: np.ndarray) -> Mixture:
         """The likeliest mixture for the sums that ``expect`` gave."""
@@ -97,9 +104,13 @@ def _starts(cache: PointCache, summary: GridSummary, k: int, seed: int) -> list[
     centers = [guess.centers for guess in guesses if len(guess.ids) == k]
     if not centers:
         centers = [matrix(fit_every_k(Lloyd(cache), summary, k, seed)[-1].previous, PLANE)]
-    errors = (squared_distances(summary.means, means).min(axis=0) + summary.variances for means in centers)
+    errors = (
+        squared_distances(summary.means, means).min(axis=0) + summary.variances for means in centers
+    )
     variances = (np.average(error, weights=summary.counts) / 2 for error in errors)
-    return [Mixture(np.full(k, 1 / k), means, variance) for means, variance in zip(centers, variances)]
+    return [
+        Mixture(np.full(k, 1 / k), means, variance) for means, variance in zip(centers, variances)
+    ]
 
 
 def _climb(

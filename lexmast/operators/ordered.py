@@ -40,7 +40,9 @@ class Ordering:
 
     def last_before(self, rows: DataFrame, value: Column | str, name: str) -> DataFrame:
         """Add the last non-null ``value`` among the group's earlier rows."""
-        marked = F.when(as_column(value).isNotNull(), F.struct(self.position, as_column(value).alias("v")))
+        marked = F.when(
+            as_column(value).isNotNull(), F.struct(self.position, as_column(value).alias("v"))
+        )
         return self._scan(rows, marked, name, F.max, F.coalesce).withColumn(name, F.col(name)["v"])
 
     def _scan(
@@ -77,8 +79,8 @@ def first_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in the column ``rank``.
 
-    For ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000), Spark applies the limit
-    in every partition before the shuffle, so a huge group costs no more than a small one.
+    For ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000), Spark applies the
+    limit in every partition before the shuffle, so a huge group costs no more than a small one.
     """
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= n)
@@ -90,15 +92,23 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **values: Col
     The rows are cut into ranges of about equal size, which a checkpoint pins down. Each range is
     summed on its own, and then offset by the totals of the ranges before it.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranged.groupBy("_range").agg(
         *(F.sum(F.sum(value)).over(before).alias(f"_{name}") for name, value in values.items())
     )
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: _add(F.sum(value).over(so_far), F.col(f"_{name}")) for name, value in values.items()}
+    totals = {
+        name: _add(F.sum(value).over(so_far), F.col(f"_{name}")) for name, value in values.items()
+    }
     # There is one offset row per shuffle partition.
-    return ranged.join(F.broadcast(offsets), "_range").withColumns(totals).select(*rows.columns, *values)
+    return (
+        ranged.join(F.broadcast(offsets), "_range")
+        .withColumns(totals)
+        .select(*rows.columns, *values)
+    )
 
 
 def count_up(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

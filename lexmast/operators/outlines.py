@@ -26,13 +26,17 @@ def cluster_outlines(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     cluster = [*by, "centroid"]
     # Adding zero turns -0.0 into 0.0.
-    rows = labelled_points(points).select(*cluster, *((F.col(axis) + 0.0).alias(axis) for axis in POSITION))
+    rows = labelled_points(points).select(
+        *cluster, *((F.col(axis) + 0.0).alias(axis) for axis in POSITION)
+    )
     partitions = rows.rdd.getNumPartitions()
     corners = _outline_partitions(rows, cluster)
     if partitions > _MAX_DIRECT_MERGES:
         salt = F.pmod(F.xxhash64(*POSITION), math.isqrt(partitions))
         corners = _outline_partitions(corners.repartition(*cluster, salt), cluster)
-    return _outline_partitions(corners.repartition(*cluster), cluster).select(*cluster, "corner_no", *POSITION)
+    return _outline_partitions(
+        corners.repartition(*cluster), cluster
+    ).select(*cluster, "corner_no", *POSITION)
 
 
 def _outline_partitions(rows: DataFrame, cluster: list[str]) -> DataFrame:
@@ -41,7 +45,11 @@ def _outline_partitions(rows: DataFrame, cluster: list[str]) -> DataFrame:
     def numbered(table: pa.Table, numbers: np.ndarray, corners: np.ndarray) -> list[pa.RecordBatch]:
         owners = numbers[corners]
         places = np.arange(1, len(corners) + 1) - np.searchsorted(owners, owners)
-        return table.take(corners).append_column("corner_no", pa.array(places, pa.int32())).to_batches()
+        return (
+            table.take(corners)
+            .append_column("corner_no", pa.array(places, pa.int32()))
+            .to_batches()
+        )
 
     def outline(batches):
         carried, last_outline = [], []

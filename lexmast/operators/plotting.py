@@ -35,7 +35,9 @@ _MAX_PIXELS = 1 << 24
 
 
 def cluster_plot_grid(
-    points: DataFrame, cell_size: float = 1 / 64, by: Sequence[str] = (), color_order: str = "centroid"
+    points: DataFrame, cell_size: float = 1 / 64, by: Sequence[
+        str
+    ] = (), color_order: str = "centroid"
 ) -> DataFrame:
     """Count each cluster's points on the map per grid cell (gx, gy), with its ``color_index``.
 
@@ -61,8 +63,14 @@ def zoom_tiles(points: DataFrame, by: Sequence[str] = (), max_zoom: int = 8) ->
     The points are counted once, at the finest level. The coarser levels add those counts up.
     """
     tile = ["tile_x", "tile_y"]
-    finest = (F.floor(F.col(axis) * (1 << max_zoom)).cast("int").alias(name) for axis, name in zip(POSITION, tile))
-    coarser = (F.call_function("shiftright", F.col(name), max_zoom - F.col("zoom")).alias(name) for name in tile)
+    finest = (
+        F.floor(F.col(axis) * (1 << max_zoom)).cast("int").alias(name)
+        for axis, name in zip(POSITION, tile)
+    )
+    coarser = (
+        F.call_function("shiftright", F.col(name), max_zoom - F.col("zoom")).alias(name)
+        for name in tile
+    )
     return (
         labelled_points(points)
         .where(on_map())
@@ -99,9 +107,9 @@ def render_pictures(
 ) -> DataFrame:
     """Draw one scatter picture for each value of the column ``picture``.
 
-    Spark reduces the points to pixels, so the task that paints a picture gets at most ``width`` times
-    ``height`` rows. Later clusters cover earlier ones. The frame is fitted to the bulk of the points,
-    and strays such as (0, 0) are drawn on its edge instead of shrinking the rest to a dot.
+    Spark reduces the points to pixels, so the task that paints a picture gets at most ``width``
+    times ``height`` rows. Later clusters cover earlier ones. The frame is fitted to the bulk of the
+    points, and strays such as (0, 0) are drawn on its edge instead of shrinking the rest to a dot.
 
     Returns:
         Per picture, its frame, ``n_points``, the ``n_strays`` among them, and the image as ``png``.
@@ -109,33 +117,65 @@ def render_pictures(
     if min(width, height) < _DOT_PIXELS or width * height > _MAX_PIXELS:
         raise ValueError(f"cannot draw {width} by {height} pixels")
     points = labelled_points(points)
-    frames = materialize(points.groupBy(picture).agg(*_frame("lon", "west", "east"), *_frame("lat", "south", "north")))
+    frames = materialize(
+        points.groupBy(picture).agg(
+            *_frame("lon", "west", "east"), *_frame("lat", "south", "north")
+        )
+    )
     layered = lookup_join(points, _layers(points, [picture], color_order), [picture, "centroid"])
-    is_framed = F.col("lon").between(F.col("west"), F.col("east")) & F.col("lat").between(F.col("south"), F.col("north"))
+    is_framed = F.col("lon").between(F.col("west"), F.col("east")) & F.col("lat").between(
+        F.col("south"), F.col("north")
+    )
     pixels = (
         lookup_join(layered, frames, [picture])
-        .groupBy(picture, _pixel("lon", "west", "east", width).alias("px"), _pixel("lat", "north", "south", height).alias("py"))
-        .agg(F.max("layer").alias("layer"), F.count("*").alias("n_points"), F.count_if(~is_framed).alias("n_strays"))
+        .groupBy(
+            picture,
+            _pixel("lon", "west", "east", width).alias("px"),
+            _pixel("lat", "north", "south", height).alias("py"),
+        )
+        .agg(
+            F.max("layer").alias("layer"),
+            F.count("*").alias("n_points"),
+            F.count_if(~is_framed).alias("n_strays"),
+        )
     )
 
     def paint(dots: pa.Table) -> pa.Table:
-        px, py, layer, n_points, n_strays = (column(dots, name, np.int64) for name in dots.column_names[1:])
+        px, py, layer, n_points, n_strays = (
+            column(dots, name, np.int64) for name in dots.column_names[1:]
+        )
         top = np.full((height, width), -1)
         for down, right in np.ndindex(_DOT_PIXELS, _DOT_PIXELS):
             np.maximum.at(top, (py + down, px + right), layer)
-        png = encode_png(np.where(top < 0, len(PALETTE), top % len(PALETTE)), [*PALETTE, BACKGROUND])
+        png = encode_png(
+            np.where(top < 0, len(PALETTE), top % len(PALETTE)), [*PALETTE, BACKGROUND]
+        )
         return pa.table(
-            {picture: dots[picture][:1], "n_points": [n_points.sum()], "n_strays": [n_strays.sum()], "png": [png]}
+            {
+                picture: dots[picture][:1],
+                "n_points": [n_points.sum()],
+                "n_strays": [n_strays.sum()],
+                "png": [png],
+            }
         )
 
-    schema = StructType([points.schema[picture]]).add("n_points", "long").add("n_strays", "long").add("png", "binary")
+    schema = (
+        StructType([points.schema[picture]])
+        .add("n_points", "long")
+        .add("n_strays", "long")
+        .add("png", "binary")
+    )
     return frames.join(pixels.groupBy(picture).applyInArrow(paint, schema), picture)
 
 
 def _layers(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Number each picture's clusters from 0, as ``layer``."""
     clusters = materialize(rows.groupBy(*by, "centroid").agg(F.min(order).alias("_first")))
-    return Ordering.of(clusters, by, "_first").sum_before(clusters, F.lit(1), "layer").drop("_first")
+    return (
+        Ordering.of(clusters, by, "_first")
+        .sum_before(clusters, F.lit(1), "layer")
+        .drop("_first")
+    )
 
 
 def _color_index(layer: str) -> Column:
@@ -146,9 +186,16 @@ def _frame(axis: str, low: str, high: str) -> list[Column]:
     """The extremes of an axis, but no farther from its middle 80% than twice their width."""
     bulk = F.percentile_approx(axis, [0.1, 0.9])
     margin = 2 * F.nullif(bulk[1] - bulk[0], F.lit(0.0))
-    return [F.greatest(F.min(axis), bulk[0] - margin).alias(low), F.least(F.max(axis), bulk[1] + margin).alias(high)]
+    return [
+        F.greatest(F.min(axis), bulk[0] - margin).alias(low),
+        F.least(F.max(axis), bulk[1] + margin).alias(high),
+    ]
 
 
 def _pixel(axis: str, start: str, end: str, pixels: int) -> Column:
-    along = F.coalesce(F.try_divide(F.col(axis) - F.col(start), F.col(end) - F.col(start)), F.lit(0.5))
-    return F.rint(F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0)) * (pixels - _DOT_PIXELS)).cast("int")
+    along = F.coalesce(
+        F.try_divide(F.col(axis) - F.col(start), F.col(end) - F.col(start)), F.lit(0.5)
+    )
+    return F.rint(
+        F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0)) * (pixels - _DOT_PIXELS)
+    ).cast("int")

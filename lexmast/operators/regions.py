@@ -49,13 +49,17 @@ def split_map_regions(towers: DataFrame, parts: int = 200, max_depth: int = 16)
 
     depth, n_towers = F.col("depth"), F.col("n_towers")
     siblings = Window.partitionBy(depth, F.shiftright("x", 1), F.shiftright("y", 1))
-    digits = F.transform(F.sequence(depth - 1, F.lit(0)), lambda bit: F.getbit("x", bit) + 2 * F.getbit("y", bit))
+    digits = F.transform(
+        F.sequence(depth - 1, F.lit(0)), lambda bit: F.getbit("x", bit) + 2 * F.getbit("y", bit)
+    )
     width, height = 360 / F.pow(2, depth), 180 / F.pow(2, depth)
     return (
         boxes.withColumn("was_made", (depth == 0) | (F.sum(n_towers).over(siblings) > capacity))
         .where(F.col("was_made") & ((n_towers <= capacity) | (depth == max_depth)))
         .select(
-            F.when(depth > 0, F.array_join(digits.cast("array<string>"), "")).otherwise("").alias("box_path"),
+            F.when(
+                depth > 0, F.array_join(digits.cast("array<string>"), "")
+            ).otherwise("").alias("box_path"),
             (F.col("x") * width - 180).alias("west"),
             ((F.col("x") + 1) * width - 180).alias("east"),
             (F.col("y") * height - 90).alias("south"),
@@ -77,7 +81,10 @@ def _enclosing_boxes(counts: DataFrame, depths: range) -> DataFrame:
     shift = depths.stop - 1 - F.col("depth")
     return (
         counts.withColumn("depth", F.explode(F.lit(list(depths)).cast("array<int>")))
-        .groupBy("depth", *(F.call_function("shiftright", F.col(axis), shift).alias(axis) for axis in PLANE))
+        .groupBy(
+            "depth",
+            *(F.call_function("shiftright", F.col(axis), shift).alias(axis) for axis in PLANE),
+        )
         .agg(F.sum("count").alias("n_towers"))
     )
 
@@ -110,12 +117,20 @@ def stitch_region_clusters(labelled: DataFrame, degrees: float = 1) -> DataFrame
             F.sqrt(F.var_pop("x") + F.var_pop("y")).alias("radius"),
         )
     )
-    joined = label_components(pieces, "id", _cut_pairs(pieces, degrees)).withColumnRenamed("component", "centroid")
-    centres = materialize(update_centroids(joined, F.count("*").alias("n_pieces"), weight="n_towers"))
+    joined = label_components(
+        pieces, "id", _cut_pairs(pieces, degrees)
+    ).withColumnRenamed("component", "centroid")
+    centres = materialize(
+        update_centroids(joined, F.count("*").alias("n_pieces"), weight="n_towers")
+    )
     relabelled = assign_nearest(points, centres).select(
         "row_id", *REGION, "region_centroid", F.col("centroid").alias("cluster_id")
     )
-    return lookup_join(relabelled, centres.toDF("cluster_id", "center_lon", "center_lat", "n_pieces"), ["cluster_id"])
+    return lookup_join(
+        relabelled,
+        centres.toDF("cluster_id", "center_lon", "center_lat", "n_pieces"),
+        ["cluster_id"],
+    )
 
 
 def _cut_pairs(pieces: DataFrame, degrees: float) -> DataFrame:
@@ -123,12 +138,22 @@ def _cut_pairs(pieces: DataFrame, degrees: float) -> DataFrame:
     next_door = {f"region_{axis}": F.col(f"region_{axis}") + F.col(f"d{axis}") for axis in PLANE}
     offsets = (F.abs(F.col(axis) - (F.col(f"region_{axis}") + 0.5) * degrees) for axis in PLANE)
     to_region = F.hypot(*(F.greatest(offset - degrees / 2, F.lit(0.0)) for offset in offsets))
-    probes = pieces.select("*", grid_steps(_AROUND)).withColumns(next_door).where(to_region <= 2 * F.col("radius"))
+    probes = (
+        pieces.select("*", grid_steps(_AROUND))
+        .withColumns(next_door)
+        .where(to_region <= 2 * F.col("radius"))
+    )
     other = neighbour()["id"]
     return (
         nearest_sites(probes, pieces, by=REGION)
         .where(other.isNotNull())
         .groupBy(F.least("id", other).alias("a"), F.greatest("id", other).alias("b"))
-        .agg(((F.count("*") == 2) & (F.max(neighbour()["distance"]) <= _CUT_DISTANCE * F.sum("radius"))).alias("is_cut"))
+        .agg(
+            (
+                (F.count("*") == 2) & (
+                    F.max(neighbour()["distance"]) <= _CUT_DISTANCE * F.sum("radius")
+                )
+            ).alias("is_cut")
+        )
         .where("is_cut")
     )

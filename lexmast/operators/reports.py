@@ -53,12 +53,16 @@ def cluster_outliers(points: DataFrame, by: Sequence[str] = (), radii: float = 3
     return measured.where(is_outlier).select(*points.columns, "distance", "radius")
 
 
-def cluster_radii(points: DataFrame, by: Sequence[str] = (), percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def cluster_radii(
+    points: DataFrame, by: Sequence[str] = (), percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Estimate the distances from each cluster's mean that hold given shares of its points.
 
     A mergeable sketch stands in for sorting the cluster. Ranks are right to 0.1% of its size.
     """
-    radii = F.percentile_approx("distance", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    radii = F.percentile_approx(
+        "distance", [percent / 100 for percent in percents], _QUANTILE_ACCURACY
+    )
     return _with_distance(points, _centres(points, by), by).groupBy(*by, "centroid").agg(
         F.count("*").alias("n_points"),
         *(radii[place].alias(f"radius_{percent}") for place, percent in enumerate(percents)),
@@ -75,9 +79,12 @@ def cluster_silhouette(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     sites = centres.withColumnsRenamed({"centroid": "id", "mean_lon": "lon", "mean_lat": "lat"})
     measured = _with_distance(points, centres, by).select(*by, "centroid", *POSITION, "distance")
     own = F.col("distance")
-    other = F.when(neighbour()["id"] == F.col("centroid"), neighbour(1)).otherwise(neighbour())["distance"]
+    other = F.when(
+        neighbour()["id"] == F.col("centroid"), neighbour(1)
+    ).otherwise(neighbour())["distance"]
     score = F.when(other == own, 0.0).otherwise(F.try_divide(other - own, F.greatest(own, other)))
-    return nearest_sites(measured, sites, Search(k=2), coords=POSITION, by=by).groupBy(*by, "centroid").agg(
+    searched = nearest_sites(measured, sites, Search(k=2), coords=POSITION, by=by)
+    return searched.groupBy(*by, "centroid").agg(
         F.count("*").alias("n_points"),
         F.avg(score).alias("silhouette"),
         F.count_if(own - other > _SAME_DISTANCE).alias("n_misplaced"),
@@ -98,18 +105,34 @@ def compare_consecutive_runs(points: DataFrame) -> DataFrame:
         {"run_id": "next_run_id", "label": "next_label", "earlier_run": "run_id"}
     )
     pair = ["run_id", "next_run_id"]
-    meetings = positions.join(later, ["run_id", *POSITION]).groupBy(*pair, "label", "next_label").count()
-    both, first, second, whole = ([*pair, "label", "next_label"], [*pair, "label"], [*pair, "next_label"], pair)
+    meetings = (
+        positions.join(later, ["run_id", *POSITION])
+        .groupBy(*pair, "label", "next_label")
+        .count()
+    )
+    both, first, second, whole = (
+        [*pair, "label", "next_label"],
+        [*pair, "label"],
+        [*pair, "next_label"],
+        pair,
+    )
     margins = meetings.groupingSets([both, first, second, whole], *both).agg(
         F.grouping_id().alias("margin"), F.sum("count").alias("n")
     )
 
     # Ordered pairs of positions that share a label in both runs, the first, the second, or at all.
     n = F.col("n").cast("decimal(18,0)")
-    in_both, in_first, in_second, in_all = (F.sum(F.when(F.col("margin") == m, n * (n - 1))) for m in range(4))
+    in_both, in_first, in_second, in_all = (
+        F.sum(F.when(F.col("margin") == m, n * (n - 1))) for m in range(4)
+    )
     together, split, merged, apart = (
         count.cast("double")
-        for count in (in_both, in_first - in_both, in_second - in_both, in_all - in_first - in_second + in_both)
+        for count in (
+            in_both,
+            in_first - in_both,
+            in_second - in_both,
+            in_all - in_first - in_second + in_both,
+        )
     )
     index = F.try_divide(
         2 * (together * apart - split * merged),
@@ -128,7 +151,7 @@ def compare_consecutive_runs(points: DataFrame) -> DataFrame:
 
 
 def border_points(points: DataFrame, centroids: DataFrame, ratio: float = 1.25) -> DataFrame:
-    """The points (x, y) whose second-nearest centroid is at most ``ratio`` times as far as the first."""
+    """The points (x, y) with a second centroid at most ``ratio`` times as far as the nearest."""
     id_type = centroids.schema["id"].dataType
     return (
         nearest_sites(points, centroids, Search(k=2))
@@ -144,7 +167,7 @@ def border_points(points: DataFrame, centroids: DataFrame, ratio: float = 1.25)
 
 
 def radio_mix(towers: DataFrame) -> DataFrame:
-    """For labelled towers: each radio's towers, networks, measurements and share in each cluster."""
+    """Each radio's towers, networks, measurements and share in each cluster of labelled towers."""
     return (
         towers.groupBy("centroid", "radio", *NETWORK)
         .agg(F.count("*").alias("n_towers"), F.sum("samples").alias("samples"))
@@ -154,13 +177,19 @@ def radio_mix(towers: DataFrame) -> DataFrame:
             F.count("*").alias("n_networks"),
             sum_or_zero("samples").alias("total_samples"),
         )
-        .withColumn("tower_share", F.col("n_towers") / F.sum("n_towers").over(Window.partitionBy("centroid")))
+        .withColumn(
+            "tower_share",
+            F.col("n_towers") / F.sum("n_towers").over(Window.partitionBy("centroid")),
+        )
     )
 
 
 def _means() -> list[Column]:
     """Kept between the extremes, so that a cluster at one position lies exactly on its mean."""
-    return [F.greatest(F.min(axis), F.least(F.avg(axis), F.max(axis))).alias(f"mean_{axis}") for axis in POSITION]
+    return [
+        F.greatest(F.min(axis), F.least(F.avg(axis), F.max(axis))).alias(f"mean_{axis}")
+        for axis in POSITION
+    ]
 
 
 def _centres(points: DataFrame, by: Sequence[str], *extras: Column) -> DataFrame:

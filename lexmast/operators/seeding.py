@@ -23,12 +23,12 @@ _GRID_CELLS = 200
 def farthest_first(candidates: DataFrame, key: str, k: int) -> DataFrame:
     """Choose up to ``k`` rows (x, y), each as far as possible from those chosen before.
 
-    The first has the lowest ``key``, an integer that is unique and also breaks ties. The choice ends
-    early once every candidate stands at a chosen position.
+    The first has the lowest ``key``, an integer that is unique and also breaks ties. The choice
+    ends early once every candidate stands at a chosen position.
 
-    One pass per seed would be slow. Instead, the whole sequence is guessed from a small pool, and one
-    pass finds the candidates that are really farthest after each of its steps. These join the pool.
-    When a pass has no better candidate for any step, the guess is the exact answer.
+    One pass per seed would be slow. Instead, the whole sequence is guessed from a small pool, and
+    one pass finds the candidates that are really farthest after each of its steps. These join the
+    pool. When a pass has no better candidate for any step, the guess is the exact answer.
 
     Returns:
         The chosen rows, with their ``seed_no`` from 1 and the ``gap`` to the nearest earlier seed.
@@ -92,9 +92,13 @@ def _challengers(points: DataFrame, seeds: list[tuple[float, float]]) -> list[Ro
                 rows.append(gaps.argmax())
                 widest.append(gaps[rows[-1]])
             keys, (x, y) = column(batch, "key", np.int64)[rows], positions.take(rows, axis=1)
-            yield pa.record_batch({"step": np.arange(len(rows)), "gap": np.array(widest), "key": keys, "x": x, "y": y})
+            yield pa.record_batch(
+                {"step": np.arange(len(rows)), "gap": np.array(widest), "key": keys, "x": x, "y": y}
+            )
 
-    found = points.mapInArrow(farthest_per_step, "step long, gap double, key long, x double, y double")
+    found = points.mapInArrow(
+        farthest_per_step, "step long, gap double, key long, x double, y double"
+    )
     return first_per_group(found, ["step"], [F.desc("gap"), "key"], _CHALLENGERS, "place").collect()
 
 

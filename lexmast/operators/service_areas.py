@@ -22,7 +22,7 @@ _FIRST_CUTS = Search(k=8)
 
 
 def lte_service_areas(towers: DataFrame) -> DataFrame:
-    """Each distinct LTE position with its ``n_towers`` and its share of the map in square degrees."""
+    """Each distinct LTE position with its ``n_towers`` and its area in square degrees."""
     positions = towers_to_points(lte_towers(mapped_towers(towers)))
     sites = positions.groupBy(*PLANE).agg(F.count("*").alias("n_towers"))
     return as_lon_lat(voronoi_areas(sites, WORLD)).withColumnRenamed("area", "area_sq_deg")
@@ -60,10 +60,18 @@ def voronoi_areas(sites: DataFrame, rectangle: Rectangle) -> DataFrame:
         return unsure.drop_columns(TILE.name).append_column("area", pa.array(cells.areas()))
 
     result = StructType([*sites.schema]).add("area", "double")
-    first_schema = StructType([*sites.schema, TILE]).add("area", "double").add("_visits", ArrayType(LongType()))
-    first = materialize(tiling.label(sites).groupBy(TILE.name).applyInArrow(build_at_home, first_schema))
+    first_schema = (
+        StructType([*sites.schema, TILE])
+        .add("area", "double")
+        .add("_visits", ArrayType(LongType()))
+    )
+    first = materialize(
+        tiling.label(sites).groupBy(TILE.name).applyInArrow(build_at_home, first_schema)
+    )
     is_settled = F.array_size("_visits") == 0
-    visitors = first.select(*PLANE, F.col(TILE.name).alias("_home"), F.explode("_visits").alias(TILE.name))
+    visitors = first.select(
+        *PLANE, F.col(TILE.name).alias("_home"), F.explode("_visits").alias(TILE.name)
+    )
     residents = first.select(*(F.col(name).alias(name) for name in (*PLANE, TILE.name)))
     neighbours = (
         visitors.groupBy(TILE.name)
@@ -81,7 +89,9 @@ def voronoi_areas(sites: DataFrame, rectangle: Rectangle) -> DataFrame:
 
 
 def _tree(sites: pa.Table) -> KdTree:
-    return KdTree(np.arange(sites.num_rows), matrix(sites, PLANE), group_keys(sites, ()), _FIRST_CUTS)
+    return KdTree(
+        np.arange(sites.num_rows), matrix(sites, PLANE), group_keys(sites, ()), _FIRST_CUTS
+    )
 
 
 def _tiles_in_reach(cells: Cells, tiling: Tiling) -> tuple[np.ndarray, np.ndarray]:

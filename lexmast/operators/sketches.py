@@ -91,11 +91,13 @@ def _keep_heaviest(counts: pa.Table, counters: int) -> pa.Table:
     estimates = merged["estimate_sum"].to_numpy()
     if len(estimates) > counters:
         estimates = estimates - np.partition(estimates, -counters - 1)[-counters - 1]
-    return pa.table([merged["word"], estimates], schema=counts.schema).filter(pa.array(estimates > 0))
+    return pa.table(
+        [merged["word"], estimates], schema=counts.schema
+    ).filter(pa.array(estimates > 0))
 
 
 def cells_per_region(towers: DataFrame, degrees: float = 10) -> DataFrame:
-    """Exact rows and estimated distinct cells per map region, and for the whole map (null, null)."""
+    """Exact rows and estimated distinct cells per region, and for the whole map (null, null)."""
     regions = materialize(
         towers.where(on_map())
         .dropna(subset=list(CELL_KEY))
@@ -106,7 +108,9 @@ def cells_per_region(towers: DataFrame, degrees: float = 10) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64(*CELL_KEY), _SKETCH_BITS).alias("sketch"),
         )
     )
-    whole = regions.agg(sum_or_zero("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch"))
+    whole = regions.agg(
+        sum_or_zero("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch")
+    )
     return (
         regions.unionByName(whole, allowMissingColumns=True)
         .withColumn("n_cells", F.hll_sketch_estimate("sketch"))

@@ -72,7 +72,9 @@ class TiledSearch:
             points.withColumn("_salt", salt(points))
             .mapInArrow(tasks.send_points, StructType([*points.schema, TILE, _SLICE]))
             .groupBy(_ADDRESS)
-            .cogroup(sites.mapInArrow(tasks.send_sites, site_schema).union(copies).groupBy(_ADDRESS))
+            .cogroup(
+                sites.mapInArrow(tasks.send_sites, site_schema).union(copies).groupBy(_ADDRESS)
+            )
             .applyInArrow(
                 lambda asked, held: tasks.answer(asked, held), StructType([*points.schema, NEAREST])
             )

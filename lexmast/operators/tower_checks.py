@@ -1,4 +1,4 @@
-"""Looks at a tower table before a clustering: how large the run will be, and what would distort it."""
+"""Checks towers before a clustering: how large the run will be, and what would distort it."""
 
 from __future__ import annotations
 
@@ -29,7 +29,9 @@ def audit_towers(towers: DataFrame) -> DataFrame:
         "n_at_origin": (F.col("lon") == 0) & (F.col("lat") == 0),
         "n_odd_radio": F.col("radio").isNull() | ~F.col("radio").isin(*KNOWN_RADIOS),
     }
-    cells = towers.groupBy(*CELL_KEY).agg(*(F.count_if(test).alias(name) for name, test in tests.items()))
+    cells = towers.groupBy(*CELL_KEY).agg(
+        *(F.count_if(test).alias(name) for name, test in tests.items())
+    )
     return cells.groupBy(*NETWORK).agg(
         *(F.sum(name).alias(name) for name in tests), F.sum(F.col("n_rows") - 1).alias("n_repeats")
     )
@@ -44,7 +46,9 @@ def count_seed_towers(towers: DataFrame) -> DataFrame:
         .agg(F.count(seed_id).alias("k"), F.count_if(~is_lte()).alias("n_points"))
     )
     sums = [sum_or_zero(name).alias(name) for name in ("k", "n_points")]
-    per_net = per_id.groupBy(F.lit(False).alias("is_total"), "net").agg(*sums, F.count("id").alias("n_ids"))
+    per_net = per_id.groupBy(
+        F.lit(False).alias("is_total"), "net"
+    ).agg(*sums, F.count("id").alias("n_ids"))
     total = per_id.agg(F.lit(True).alias("is_total"), *sums, F.count_distinct("id").alias("n_ids"))
     return per_net.unionByName(total, allowMissingColumns=True)
 

@@ -74,7 +74,7 @@ def filter_networks(towers: DataFrame, mnc: str | None, match: str = "substring"
 
 
 def unfit_towers(towers: DataFrame, mnc: str | None = None, match: str = "substring") -> DataFrame:
-    """The rows that a clustering of the chosen networks has to leave out, each with its ``reason``."""
+    """The rows that a clustering of the chosen networks leaves out, each with its ``reason``."""
     no_network = F.col("net").isNull() & F.lit(mnc is not None)
     reason = (
         F.when(no_network, "no network")
@@ -104,12 +104,18 @@ def first_k_seeds(
         return first_per_group(seeds, by, order_by, k, "_place").drop("_place")
     if k <= rows_per_task(towers.sparkSession):
         return seeds.orderBy(*order_by).limit(k)
-    return running_totals(seeds, order_by, _place=F.lit(1)).where(F.col("_place") <= k).drop("_place")
+    return (
+        running_totals(seeds, order_by, _place=F.lit(1))
+        .where(F.col("_place") <= k)
+        .drop("_place")
+    )
 
 
 def towers_to_centroids(towers: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
-    """Towers as centroids (id, x, y). The id is the low 32 bits of the cell number, and may repeat."""
-    return towers.withColumns(plane_position()).select(*keep, low_32_bits("cell").alias("id"), "x", "y")
+    """Towers as centroids (id, x, y). The id is the cell number's low 32 bits, and may repeat."""
+    return towers.withColumns(plane_position()).select(
+        *keep, low_32_bits("cell").alias("id"), "x", "y"
+    )
 
 
 def towers_to_points(towers: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
@@ -139,12 +145,14 @@ def train_tower_centroids(
     """The centroids of the non-LTE towers, started from the first ``k`` LTE towers or from all.
 
     Raises:
-        ValueError: If ``k`` or ``iterations`` is below 1, or ``k`` is left to an input without seeds.
+        ValueError: If ``k`` or ``iterations`` is below 1, or there is neither a ``k`` nor a seed.
     """
     seeds = towers_to_centroids(first_k_seeds(towers, k, order_by, by), by)
     if k is None and not by and seeds.isEmpty():
         raise ValueError("k must be at least 1, but there is no LTE tower to take it from")
-    return kmeans(points_to_cluster(towers, by), seeds, iterations, by=by, skip_settled=skip_settled)
+    return kmeans(
+        points_to_cluster(towers, by), seeds, iterations, by=by, skip_settled=skip_settled
+    )
 
 
 def cluster_towers(

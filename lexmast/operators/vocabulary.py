@@ -35,7 +35,9 @@ def top_words_per_book(lines: DataFrame, n: int = 20) -> DataFrame:
     return (
         first_per_group(counts, BOOK, by_frequency(), n, "word_rank")
         .join(totals, BOOK)
-        .select(*BOOK, "word_rank", "word", COUNT, (F.col(COUNT) / F.col("n_words")).alias("word_share"))
+        .select(
+            *BOOK, "word_rank", "word", COUNT, (F.col(COUNT) / F.col("n_words")).alias("word_share")
+        )
     )
 
 
@@ -46,7 +48,8 @@ def distinctive_words(lines: DataFrame, n: int = 10) -> DataFrame:
     holders = counts.groupBy("word").agg(F.count("*").alias("n_books"))
     score = F.col(COUNT) * F.log(all_books / F.col("n_books"))
     scored = lookup_join(counts, holders, ["word"]).withColumn("score", score)
-    return first_per_group(scored, BOOK, [F.round("score", 6).desc(), "word"], n, "word_rank").select(
+    by_score = [F.round("score", 6).desc(), "word"]
+    return first_per_group(scored, BOOK, by_score, n, "word_rank").select(
         *BOOK, "word_rank", "word", COUNT, "n_books", "score"
     )
 

@@ -64,20 +64,30 @@ def word_and_document_counts(documents: DataFrame, by: Sequence[str] = ()) -> Da
         .select(*by, "words", F.array_size(words).alias("n_words"))
         .select(*by, "n_words", listed_twice)
         .groupBy(*by, "word")
-        .agg(F.count_if(is_occurrence).alias(COUNT), F.count_if(~is_occurrence).alias("n_documents"))
+        .agg(
+            F.count_if(is_occurrence).alias(COUNT), F.count_if(~is_occurrence).alias("n_documents")
+        )
     )
 
 
 def word_positions(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A concordance: each word with its place in the line (``word_no``) and its ``token``."""
-    return lines.select(*keep, F.posexplode(text.word_tokens("text")).alias("place", "token")).select(
-        *keep, (F.col("place") + 1).alias("word_no"), "token", text.normalized("token").alias("word")
+    tokens = lines.select(*keep, F.posexplode(text.word_tokens("text")).alias("place", "token"))
+    return tokens.select(
+        *keep, (
+            F.col("place") + 1
+        ).alias("word_no"), "token", text.normalized("token").alias("word")
     )
 
 
 def word_spellings(lines: DataFrame) -> DataFrame:
     """For each word, how many written forms fold into it, and the commonest of them."""
-    spellings = tokenize(lines).groupBy("token").count().withColumn("word", text.normalized("token"))
+    spellings = (
+        tokenize(lines)
+        .groupBy("token")
+        .count()
+        .withColumn("word", text.normalized("token"))
+    )
     top = F.min(F.struct(-F.col("count"), "token"))
     counted = spellings.groupBy("word").agg(
         F.sum("count").alias(COUNT),
@@ -112,7 +122,11 @@ def _fold_tokens(tokens: pa.Array) -> pa.Array:
 
 
 def _fold_token(token: str) -> str:
-    lowered = unicodedata.normalize("NFC", token).lower().replace("\N{GREEK SMALL LETTER FINAL SIGMA}", "σ")
+    lowered = (
+        unicodedata.normalize("NFC", token)
+        .lower()
+        .replace("\N{GREEK SMALL LETTER FINAL SIGMA}", "σ")
+    )
     if not lowered.isalpha():
         lowered = "".join(char for char in lowered if unicodedata.category(char)[0] in "LM")
     return unicodedata.normalize("NFC", lowered)

@@ -37,7 +37,9 @@ def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroids of the points, trained from the starting centres, with their cluster sizes."""
-    return kmeans.kmeans(blob_points(spark, data_dir), start_centers(spark, data_dir), relabel=True).drop("weight")
+    return kmeans.kmeans(
+        blob_points(spark, data_dir), start_centers(spark, data_dir), relabel=True
+    ).drop("weight")
 
 
 def tower_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,9 @@ def cluster_towers_default_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_network_towers(spark: SparkSession, data_dir: str, mnc: str = "12,77") -> DataFrame:
     """The tower job for the networks that a flag selects, from 250 of their own seeds."""
     output = scratch_folder(spark, "clusters")
-    return cluster_tower_table(tower_table(spark, data_dir), output, mnc=mnc, k=250, order_by=EXPORT_ORDER)
+    return cluster_tower_table(
+        tower_table(spark, data_dir), output, mnc=mnc, k=250, order_by=EXPORT_ORDER
+    )
 
 
 def cluster_towers_resumed(spark: SparkSession, data_dir: str, stop_after: int = 3) -> DataFrame:
@@ -79,7 +83,9 @@ def cluster_towers_resumed(spark: SparkSession, data_dir: str, stop_after: int =
 def cluster_towers_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster every network on its own from its first 50 seeds, all in the same passes."""
     known = tower_table(spark, data_dir).dropna(subset=list(NETWORK))
-    return towers.cluster_towers(known, 50, order_by=EXPORT_ORDER, by=NETWORK, keep=["row_id"]).drop("lon", "lat")
+    return towers.cluster_towers(
+        known, 50, order_by=EXPORT_ORDER, by=NETWORK, keep=["row_id"]
+    ).drop("lon", "lat")
 
 
 def cluster_towers_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,15 +99,23 @@ def kmeans_weighted_towers(spark: SparkSession, data_dir: str) -> DataFrame:
     export = tower_table(spark, data_dir)
     points = points_to_cluster(export, [F.greatest("samples", F.lit(1)).alias("samples")])
     clusters = kmeans.kmeans(points, first_seeds(export, 500), weight="samples", relabel=True)
-    return as_lon_lat(clusters).withColumn("total_weight", F.col("weight").cast("long")).drop("weight")
+    return (
+        as_lon_lat(clusters)
+        .withColumn("total_weight", F.col("weight").cast("long"))
+        .drop("weight")
+    )
 
 
 def kmeans_great_circle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Centroids from 50 seeds by distance on the globe, so that a cluster may span the date line."""
+    """Centroids from 50 seeds by distance on the globe, so a cluster may span the date line."""
     export, on_globe = mapped_towers(tower_table(spark, data_dir)), unit_vector("x", "y")
-    points, seeds = (rows.withColumns(on_globe) for rows in (points_to_cluster(export), first_seeds(export, 50)))
+    points, seeds = (
+        rows.withColumns(on_globe) for rows in (points_to_cluster(export), first_seeds(export, 50))
+    )
     clusters = kmeans.kmeans(points, seeds, coords=GLOBE, on_globe=True, relabel=True)
-    return as_lon_lat(clusters.withColumns(direction())).select("centroid", "lon", "lat", "n_points")
+    return as_lon_lat(clusters.withColumns(direction())).select(
+        "centroid", "lon", "lat", "n_points"
+    )
 
 
 def recluster_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,25 +123,33 @@ def recluster_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path, output = scratch_folder(spark, "centroids"), scratch_folder(spark, "refreshed")
     save_table(tower_centroids(spark, data_dir), model_path)
     updates = read_table(spark, data_dir, "tower_updates")
-    return as_lon_lat(refresh_centroids(tower_table(spark, data_dir), updates, model_path, output, 5)).drop("weight")
+    return as_lon_lat(
+        refresh_centroids(tower_table(spark, data_dir), updates, model_path, output, 5)
+    ).drop("weight")
 
 
 def cluster_border_towers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The towers that have a second of the 500 centroids nearly as close as their own."""
     points = points_to_cluster(tower_table(spark, data_dir), ["row_id"])
-    return reports.border_points(points, tower_centroids(spark, data_dir), ratio=1.25).drop("x", "y")
+    return reports.border_points(
+        points, tower_centroids(spark, data_dir), ratio=1.25
+    ).drop("x", "y")
 
 
 def cluster_radio_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The radios, networks and measurements in each of the clusters from 500 seeds."""
     keep = ["radio", *NETWORK, "samples"]
-    return reports.radio_mix(towers.cluster_towers(tower_table(spark, data_dir), 500, order_by=EXPORT_ORDER, keep=keep))
+    return reports.radio_mix(
+        towers.cluster_towers(tower_table(spark, data_dir), 500, order_by=EXPORT_ORDER, keep=keep)
+    )
 
 
 def seed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each of 500 seeds ends up from its cluster's centre, or when it lost all towers."""
     export = tower_table(spark, data_dir)
-    drifted = diagnostics.seed_drift(points_to_cluster(export), first_seeds(export, 500).drop("seed_no"))
+    drifted = diagnostics.seed_drift(
+        points_to_cluster(export), first_seeds(export, 500).drop("seed_no")
+    )
     return as_lon_lat(drifted.drop("x", "y"))
 
 
@@ -140,7 +162,9 @@ def kmeans_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroids from 250 seeds once no label changes any more, or after 250 iterations."""
     export = tower_table(spark, data_dir)
-    return as_lon_lat(diagnostics.kmeans_until_stable(points_to_cluster(export), first_seeds(export, 250), 250))
+    return as_lon_lat(
+        diagnostics.kmeans_until_stable(points_to_cluster(export), first_seeds(export, 250), 250)
+    )
 
 
 def kmeans_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +174,10 @@ def kmeans_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.settings_sweep(points_to_cluster(export), seeds, SWEEP_SETTINGS)
 
 
-def kmeans_seed_sensitivity(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score eight clusterings from different sets of 50 seeds, and save the best one's centroids."""
+def kmeans_seed_sensitivity(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Score eight clusterings from different sets of 50 seeds, and save the best centroids."""
     export, k, trials = tower_table(spark, data_dir), 50, 8
     seeds = materialize(first_seeds(export, k * trials))
     scores, best = diagnostics.seed_trials(points_to_cluster(export), seeds, k, trials)

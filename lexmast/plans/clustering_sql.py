@@ -15,16 +15,20 @@ def labelling(points: str, centroids: str) -> str:
     ) best USING (part, row_id)"""
 
 
-def iterations(count: int, points: str = "points", seeds: str = "seeds", name: str = "steps") -> str:
+def iterations(
+    count: int, points: str = "points", seeds: str = "seeds", name: str = "steps"
+) -> str:
     """A recursive table of the centroids after each iteration.
 
-    Points are (part, row_id, x, y, weight) and seeds (part, id, x, y); each part is a run of its own.
+    Points are (part, row_id, x, y, weight) and seeds (part, id, x, y); each part is a run of its
+    own.
     """
     return f"""
 {name}(iteration, part, id, x, y, n_points) AS (
     SELECT 0, part, id, x, y, 0::BIGINT FROM {seeds}
     UNION ALL
-    SELECT iteration + 1, part, id, sum(weight * x) / sum(weight), sum(weight * y) / sum(weight), count(*)
+    SELECT iteration + 1, part, id,
+        sum(weight * x) / sum(weight), sum(weight * y) / sum(weight), count(*)
     FROM (
         SELECT iteration, part, row_id, p.x, p.y, weight, arg_min(c.id, ({DISTANCE}, c.id)) AS id
         FROM {points} p JOIN {name} c USING (part) WHERE iteration < {count} GROUP BY ALL
@@ -50,7 +54,8 @@ def with_tower_kmeans(
     first = f"QUALIFY row_number() OVER (PARTITION BY part ORDER BY row_id) <= {k}" if k else ""
     return with_kmeans(
         f"SELECT *, {part} AS part, {X_Y}, {weight} AS weight FROM {towers} WHERE {IS_POINT}",
-        f"SELECT row_id, {part} AS part, {SEED_ID} AS id, {X_Y} FROM {towers} WHERE {IS_SEED} {first}",
+        f"""SELECT row_id, {part} AS part, {SEED_ID} AS id, {X_Y}
+        FROM {towers} WHERE {IS_SEED} {first}""",
         count,
     )
 
@@ -58,7 +63,9 @@ def with_tower_kmeans(
 ASSIGNMENTS = "SELECT centroid, x AS lon, y AS lat FROM labelled"
 
 _FINITE_XY = "isfinite(x) AND isfinite(y)"
-_BLOB_POINTS = f"SELECT 0 AS part, point_id AS row_id, x, y, 1 AS weight FROM blob_points WHERE {_FINITE_XY}"
+_BLOB_POINTS = f"""
+SELECT 0 AS part, point_id AS row_id, x, y, 1 AS weight FROM blob_points WHERE {_FINITE_XY}
+"""
 _START_CENTERS = f"SELECT 0 AS part, center_id AS id, x, y FROM start_centers WHERE {_FINITE_XY}"
 _N_POINTS = "(SELECT count(*) FROM labelled WHERE centroid = c.id) AS n_points"
 
@@ -72,7 +79,9 @@ SELECT run_id, centroid AS id, avg(lon) AS lon, avg(lat) AS lat
 FROM plot_points WHERE centroid IS NOT NULL AND {FINITE} GROUP BY run_id, centroid
 """
 
-POINT_CENTROIDS = with_kmeans(_BLOB_POINTS, _START_CENTERS) + f"SELECT id, x, y, {_N_POINTS} FROM centroids c"
+POINT_CENTROIDS = with_kmeans(
+    _BLOB_POINTS, _START_CENTERS
+) + f"SELECT id, x, y, {_N_POINTS} FROM centroids c"
 
 TOWER_CENTROIDS = with_tower_kmeans(500) + "SELECT id, x, y FROM centroids"
 TOWER_CLUSTERS = with_tower_kmeans(500) + ASSIGNMENTS
@@ -80,7 +89,9 @@ COARSE_TOWER_CLUSTERS = with_tower_kmeans(50) + ASSIGNMENTS
 ALL_SEED_CLUSTERS = with_tower_kmeans(None) + ASSIGNMENTS
 
 CHOSEN_NETWORK_CLUSTERS = (
-    with_tower_kmeans(250, towers="(FROM towers WHERE contains('12,77', net::VARCHAR))") + ASSIGNMENTS
+    with_tower_kmeans(
+        250, towers="(FROM towers WHERE contains('12,77', net::VARCHAR))"
+    ) + ASSIGNMENTS
 )
 
 LONG_RUN_CENTROIDS = with_tower_kmeans(500, 50) + f"""
@@ -88,12 +99,18 @@ SELECT id AS centroid, x AS lon, y AS lat, {_N_POINTS} FROM centroids c
 """
 
 CLUSTERS_PER_NETWORK = (
-    with_tower_kmeans(50, towers="(FROM towers WHERE mcc IS NOT NULL AND net IS NOT NULL)", part="mcc || ' ' || net")
+    with_tower_kmeans(
+        50,
+        towers="(FROM towers WHERE mcc IS NOT NULL AND net IS NOT NULL)",
+        part="mcc || ' ' || net",
+    )
     + "SELECT row_id, mcc, net, centroid FROM labelled"
 )
 
 CLUSTERS_PER_REGION = (
-    with_tower_kmeans(None, towers=f"(FROM towers WHERE {ON_MAP})", part="1000 * floor(lon) + floor(lat)")
+    with_tower_kmeans(
+        None, towers=f"(FROM towers WHERE {ON_MAP})", part="1000 * floor(lon) + floor(lat)"
+    )
     + "SELECT row_id, floor(x)::INT AS region_x, floor(y)::INT AS region_y, centroid FROM labelled"
 )
 
@@ -142,7 +159,8 @@ SEED_TRIALS = with_kmeans(
 ) + """
 SELECT *, row_number() OVER (ORDER BY sse, trial) = 1 AS is_best
 FROM (
-    SELECT part::INT AS trial, count(DISTINCT centroid) AS n_clusters, sum(distance * distance) AS sse
+    SELECT part::INT AS trial, count(DISTINCT centroid) AS n_clusters,
+        sum(distance * distance) AS sse
     FROM labelled WHERE distance IS NOT NULL GROUP BY part
 )
 """

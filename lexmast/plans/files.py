@@ -20,7 +20,9 @@ _BLOBS = 8
 def cluster_tower_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole tower job: parse the raw exports, cluster them from 500 seeds and write CSV."""
     source = table_path(data_dir, "tower_csv_lines")
-    return cluster_towers.cluster_tower_files(spark, source, scratch_folder(spark, "clusters"), k=500)
+    return cluster_towers.cluster_tower_files(
+        spark, source, scratch_folder(spark, "clusters"), k=500
+    )
 
 
 def validate_tower_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,9 @@ def cluster_point_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plot_cluster_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A coloured plot grid for each raw cluster file."""
-    return plots.plot_cluster_files(spark, table_path(data_dir, "plot_csv_lines"), scratch_folder(spark, "grids"))
+    return plots.plot_cluster_files(
+        spark, table_path(data_dir, "plot_csv_lines"), scratch_folder(spark, "grids")
+    )
 
 
 def generate_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +66,11 @@ def generate_point_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_and_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate such a data set and cluster its files: each point with its label, each seed with its id."""
+    """Cluster the files of such a data set: each point with its label, each seed with its id."""
     files = _generate(spark, data_dir)
-    labelled = points.cluster_point_files(spark, files.points_path, files.centers_path, scratch_folder(spark, "clusters"))
+    labelled = points.cluster_point_files(
+        spark, files.points_path, files.centers_path, scratch_folder(spark, "clusters")
+    )
     seeds = read_centroids(spark, files.centers_path).good.withColumnRenamed("id", "centroid")
     return _lines_of(labelled.select("x", "y", "centroid"), seeds.select("x", "y", "centroid"))
 

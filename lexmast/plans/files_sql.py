@@ -22,8 +22,9 @@ FROM (SELECT *, string_split(line, ',') AS f FROM tower_csv_lines)
 """
 
 LOADED_TOWERS = f"""
-SELECT file_id, line_no, f[1] AS radio, n[2] AS mcc, n[3] AS net, n[4] AS area, n[5] AS cell, n[6] AS unit,
-    TRY_CAST(f[7] AS FLOAT) AS lon, TRY_CAST(f[8] AS FLOAT) AS lat, n[9] AS range_m, n[10] AS samples,
+SELECT file_id, line_no, f[1] AS radio, n[2] AS mcc, n[3] AS net, n[4] AS area, n[5] AS cell,
+    n[6] AS unit, TRY_CAST(f[7] AS FLOAT) AS lon, TRY_CAST(f[8] AS FLOAT) AS lat,
+    n[9] AS range_m, n[10] AS samples,
     n[11] AS changeable, n[12] AS created, n[13] AS updated, n[14] AS average_signal
 FROM (SELECT *, [TRY_CAST(v AS BIGINT) FOR v IN f] AS n FROM ({_TOWER_LINES}))
 WHERE line_no <> 1 AND is_good
@@ -31,7 +32,8 @@ WHERE line_no <> 1 AND is_good
 
 EXPORT_VALIDATION = f"""
 SELECT file_id,
-    bool_or(line_no = 1 AND line IN ('{TOWER_HEADER}', chr(65279) || '{TOWER_HEADER}')) AS has_header,
+    bool_or(line_no = 1 AND line IN ('{TOWER_HEADER}', chr(65279) || '{TOWER_HEADER}'))
+        AS has_header,
     count(*) FILTER (line_no <> 1) AS n_records,
     count(*) FILTER (line_no <> 1 AND len(f) <> 14) AS n_wrong_width,
     count(*) FILTER (line_no <> 1 AND len(f) = 14 AND NOT is_good) AS n_bad_values,
@@ -56,11 +58,14 @@ PARSED_ASSIGNMENTS = f"""
 SELECT file_id, line_no, TRY_CAST(f[1] AS INT) AS centroid,
     TRY_CAST(f[2] AS DOUBLE) AS lon, TRY_CAST(f[3] AS DOUBLE) AS lat
 FROM (SELECT *, [trim(v, ' ' || chr(9)) FOR v IN string_split(line, ',')] AS f FROM plot_csv_lines)
-WHERE line_no <> 1 AND {_is_integer("f[1]", "INT")} AND {_is_number("f[2]")} AND {_is_number("f[3]")}
+WHERE line_no <> 1
+    AND {_is_integer("f[1]", "INT")} AND {_is_number("f[2]")} AND {_is_number("f[3]")}
     AND {ON_MAP}
 """
 
-_IN_FILE_ORDER = f"(SELECT *, row_number() OVER (ORDER BY file_id, line_no) AS row_id FROM ({LOADED_TOWERS}))"
+_IN_FILE_ORDER = f"""
+(SELECT *, row_number() OVER (ORDER BY file_id, line_no) AS row_id FROM ({LOADED_TOWERS}))
+"""
 
 TOWER_FILE_CLUSTERS = with_tower_kmeans(500, towers=_IN_FILE_ORDER) + ASSIGNMENTS
 
@@ -73,6 +78,9 @@ PLOT_FILE_GRIDS = f"""
 SELECT file_id, centroid, floor(64 * lon)::INT AS gx, floor(64 * lat)::INT AS gy,
     ((dense_rank() OVER (PARTITION BY file_id ORDER BY first_line) - 1) % 16)::INT AS color_index,
     count(*) AS n_points
-FROM (SELECT *, min(line_no) OVER (PARTITION BY file_id, centroid) AS first_line FROM ({PARSED_ASSIGNMENTS}))
+FROM (
+    SELECT *, min(line_no) OVER (PARTITION BY file_id, centroid) AS first_line
+    FROM ({PARSED_ASSIGNMENTS})
+)
 GROUP BY file_id, centroid, first_line, gx, gy
 """

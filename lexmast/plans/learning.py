@@ -10,13 +10,20 @@ from lexmast.operators.joins import lookup_join
 from lexmast.operators.mixture import fit_blob_mixture
 from lexmast.operators.nearest import assign_nearest
 from lexmast.operators.seeding import farthest_first
-from lexmast.operators.towers import mapped_towers, points_to_cluster, seed_towers, towers_to_centroids
+from lexmast.operators.towers import (
+    mapped_towers,
+    points_to_cluster,
+    seed_towers,
+    towers_to_centroids,
+)
 from lexmast.plans.inputs import blob_points, first_seeds, start_centers, tower_table
 
 
 def approx_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centroids about as good as 50 iterations from the starting centres give, in a few passes."""
-    return learning.approx_kmeans(blob_points(spark, data_dir), start_centers(spark, data_dir), iterations=50)
+    return learning.approx_kmeans(
+        blob_points(spark, data_dir), start_centers(spark, data_dir), iterations=50
+    )
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +37,18 @@ def learn_blob_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_tower_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each non-LTE tower's centre among 50 learned ones, at least as tight as those from LTE seeds."""
+    """Each non-LTE tower's centre among 50 learned ones, no looser than those from LTE seeds."""
     export = tower_table(spark, data_dir)
     points = points_to_cluster(export, ["row_id"])
     centroids = learning.learn_centroids(points, 50, rival_seeds=first_seeds(export, 50))
-    labels = assign_nearest(points, centroids).select("row_id", "centroid").toDF("row_id", "cluster_no")
-    return lookup_join(labels, centroids.toDF("cluster_no", "center_lon", "center_lat"), ["cluster_no"])
+    labels = (
+        assign_nearest(points, centroids)
+        .select("row_id", "centroid")
+        .toDF("row_id", "cluster_no")
+    )
+    return lookup_join(
+        labels, centroids.toDF("cluster_no", "center_lon", "center_lat"), ["cluster_no"]
+    )
 
 
 def tower_cluster_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,5 +59,9 @@ def tower_cluster_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def farthest_first_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """50 LTE seeds that are spread over the whole map."""
-    candidates = towers_to_centroids(seed_towers(mapped_towers(tower_table(spark, data_dir))), ["row_id"])
-    return farthest_first(candidates, "row_id", 50).select("seed_no", "row_id", "id", "x", "y", "gap")
+    candidates = towers_to_centroids(
+        seed_towers(mapped_towers(tower_table(spark, data_dir))), ["row_id"]
+    )
+    return farthest_first(candidates, "row_id", 50).select(
+        "seed_no", "row_id", "id", "x", "y", "gap"
+    )

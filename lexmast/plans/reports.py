@@ -53,12 +53,18 @@ def plot_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return plotting.sample_clusters(_runs(spark, data_dir), "line_no", _RUN, size=100)
 
 
-def plot_zoom_levels(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+def plot_zoom_levels(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
     """The stored tiles of a zoomable cluster map for every run."""
-    return plots.write_zoom_tiles(_runs(spark, data_dir), output_path or scratch_folder(spark, "tiles"), _RUN)
+    return plots.write_zoom_tiles(
+        _runs(spark, data_dir), output_path or scratch_folder(spark, "tiles"), _RUN
+    )
 
 
-def render_cluster_map(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+def render_cluster_map(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
     """Draw every run as a PNG file, and list the files with the part of the map that they show."""
     output_path = output_path or scratch_folder(spark, "pictures")
     return plots.draw_pictures(_runs(spark, data_dir), "run_id", output_path, color_order="line_no")

@@ -54,7 +54,7 @@ pairs AS (
     FROM shared GROUP BY run_id, next_run_id HAVING count(*) > 1
 )
 SELECT * EXCLUDE (observed, expected, most),
-    CASE WHEN most = expected THEN 1 ELSE round((observed - expected) / (most - expected), 9) END AS adjusted_rand
+    if(most = expected, 1, round((observed - expected) / (most - expected), 9)) AS adjusted_rand
 FROM pairs
 """
 

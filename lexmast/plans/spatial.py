@@ -41,13 +41,17 @@ def lte_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def tower_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense areas, where five towers stand within 0.005 degrees, and the isolated towers."""
     points = towers_to_points(tower_table(spark, data_dir), ["row_id"])
-    return density_clusters(points, "row_id", radius=0.005, min_points=5).withColumnRenamed("role", "tower_role")
+    return density_clusters(
+        points, "row_id", radius=0.005, min_points=5
+    ).withColumnRenamed("role", "tower_role")
 
 
 def approx_cells_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cells per ten-degree region, over the export and its change feed."""
     updates = read_table(spark, data_dir, "tower_updates")
-    return cells_per_region(tower_table(spark, data_dir).unionByName(updates, allowMissingColumns=True))
+    return cells_per_region(
+        tower_table(spark, data_dir).unionByName(updates, allowMissingColumns=True)
+    )
 
 
 def split_map_regions(spark: SparkSession, data_dir: str) -> DataFrame:

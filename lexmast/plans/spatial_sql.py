@@ -18,13 +18,15 @@ WITH points AS (SELECT row_id, {X_Y} FROM towers WHERE {IS_POINT}),
 sites AS (SELECT row_id, {X_Y} FROM towers WHERE radio = 'LTE' AND {FINITE})
 SELECT row_id, lte_row_id, distance
 FROM points p, LATERAL (
-    SELECT arg_min(c.row_id, ({DISTANCE}, c.row_id)) AS lte_row_id, min({DISTANCE}) AS distance FROM sites c
+    SELECT arg_min(c.row_id, ({DISTANCE}, c.row_id)) AS lte_row_id, min({DISTANCE}) AS distance
+    FROM sites c
 )
 """
 
 NEAREST_LTE_IN_NETWORK = _WITH_NETWORKS + f"""
 SELECT row_id,
-    (row_number() OVER (PARTITION BY row_id ORDER BY round(1000 * distance_m), lte_row_id))::INT AS neighbour_no,
+    (row_number() OVER (PARTITION BY row_id ORDER BY round(1000 * distance_m), lte_row_id))::INT
+        AS neighbour_no,
     lte_row_id, distance_m
 FROM (
     SELECT p.row_id, c.row_id AS lte_row_id, {_METRES} AS distance_m

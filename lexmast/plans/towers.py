@@ -72,4 +72,6 @@ def upsert_tower_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_towers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the towers with one folder per ten-degree region, and describe what each holds."""
     path = scratch_folder(spark, "towers-by-region")
-    return tower_store.describe_regions(tower_store.write_towers_by_region(tower_table(spark, data_dir), path))
+    return tower_store.describe_regions(
+        tower_store.write_towers_by_region(tower_table(spark, data_dir), path)
+    )

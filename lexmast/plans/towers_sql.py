@@ -4,7 +4,9 @@ FINITE = "isfinite(lon) AND isfinite(lat)"
 ON_MAP = "abs(lon) <= 180 AND abs(lat) <= 90"
 IS_SEED = f"radio = 'LTE' AND cell IS NOT NULL AND {FINITE}"
 IS_POINT = f"radio NOT IN ('', 'LTE') AND {FINITE}"
-HAS_CELL_KEY = " AND ".join(f"{part} IS NOT NULL" for part in ("radio", "mcc", "net", "area", "cell"))
+HAS_CELL_KEY = " AND ".join(
+    f"{part} IS NOT NULL" for part in ("radio", "mcc", "net", "area", "cell")
+)
 SEED_ID = "((cell & 2147483647) - (cell & 2147483648))::INT"
 X_Y = "lon::DOUBLE AS x, lat::DOUBLE AS y"
 
@@ -31,7 +33,8 @@ FROM towers WHERE radio <> '' AND {FINITE} GROUP BY ROLLUP (net)
 
 SEED_ID_COLLISIONS = f"""
 SELECT id, count(*) AS n_seeds, count(DISTINCT cell) AS n_cell_numbers,
-    count(DISTINCT [mcc, net]) AS n_networks, max(x) - min(x) AS lon_span, max(y) - min(y) AS lat_span
+    count(DISTINCT [mcc, net]) AS n_networks,
+    max(x) - min(x) AS lon_span, max(y) - min(y) AS lat_span
 FROM (SELECT *, {SEED_ID} AS id, {X_Y} FROM towers WHERE {IS_SEED})
 GROUP BY id HAVING count(*) > 1
 """

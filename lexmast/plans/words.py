@@ -48,7 +48,9 @@ def write_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's count in the documents of a language, and how many of them hold it."""
-    return words.word_and_document_counts(spread(read_table(spark, data_dir, "documents")), ["lang"])
+    return words.word_and_document_counts(
+        spread(read_table(spark, data_dir, "documents")), ["lang"]
+    )
 
 
 def word_count_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +115,9 @@ def cluster_books_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words per day and to date, from one stored sketch per day."""
-    stored = merge_vocabulary_sketches(book_lines(spark, data_dir), scratch_folder(spark, "sketches"), "books")
+    stored = merge_vocabulary_sketches(
+        book_lines(spark, data_dir), scratch_folder(spark, "sketches"), "books"
+    )
     return sketches.vocabulary_by_day(stored.read())
 
 

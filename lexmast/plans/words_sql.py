@@ -6,7 +6,8 @@ _WORD = "regexp_replace(lower(token), '[^a-z]', '', 'g')"
 # Every token and every word of the books, with its place in its line.
 WITH_BOOK_WORDS = f"""
 WITH RECURSIVE tokens AS (
-    SELECT book_id, line_no, sent_at, unnest(pieces) AS token, generate_subscripts(pieces, 1) AS place
+    SELECT book_id, line_no, sent_at,
+        unnest(pieces) AS token, generate_subscripts(pieces, 1) AS place
     FROM (SELECT *, {_SPLIT} AS pieces FROM book_lines)
 ),
 normalized AS (SELECT *, {_WORD} AS word FROM tokens),
@@ -23,10 +24,14 @@ words AS (SELECT * FROM (SELECT *, {_WORD} AS word FROM tokens) WHERE word <> ''
 TOKENS = WITH_BOOK_WORDS + "SELECT book_id, line_no, token FROM tokens"
 NORMALIZED_TOKENS = WITH_BOOK_WORDS + "SELECT book_id, line_no, word FROM normalized"
 WORDS = WITH_BOOK_WORDS + "SELECT book_id, line_no, word FROM words"
-NORMALIZED_TOKEN_COUNTS = WITH_BOOK_WORDS + "SELECT word, count(*) AS occurences FROM normalized GROUP BY word"
+NORMALIZED_TOKEN_COUNTS = WITH_BOOK_WORDS + """
+SELECT word, count(*) AS occurences FROM normalized GROUP BY word
+"""
 WORD_COUNTS = WITH_BOOK_WORDS + "SELECT * FROM counts"
 
-DOCUMENT_WORD_COUNTS = _WITH_DOCUMENT_WORDS + "SELECT word, count(*) AS occurences FROM words GROUP BY word"
+DOCUMENT_WORD_COUNTS = _WITH_DOCUMENT_WORDS + """
+SELECT word, count(*) AS occurences FROM words GROUP BY word
+"""
 
 WORD_COUNTS_BY_LANGUAGE = _WITH_DOCUMENT_WORDS + """
 SELECT lang, word, count(*) AS occurences, count(DISTINCT doc_id) AS n_documents
@@ -102,7 +107,7 @@ scored AS (
     FROM (SELECT *, count(*) OVER (PARTITION BY word) AS n_books FROM book_counts)
 )
 SELECT book_id,
-    (row_number() OVER (PARTITION BY book_id ORDER BY round(score, 6) DESC, word))::INT AS word_rank,
+    row_number() OVER (PARTITION BY book_id ORDER BY round(score, 6) DESC, word)::INT AS word_rank,
     word, occurences, n_books, score
 FROM scored QUALIFY word_rank <= 10
 """
@@ -141,7 +146,8 @@ books AS (SELECT book_id, count(*) AS n_words FROM words GROUP BY book_id),
 shares AS MATERIALIZED (
     SELECT book_id, word, coalesce(occurences, 0) / n_words AS share
     FROM (
-        SELECT *, unnest((SELECT list(word ORDER BY occurences DESC, word)[:100] FROM counts)) AS word
+        SELECT *,
+            unnest((SELECT list(word ORDER BY occurences DESC, word)[:100] FROM counts)) AS word
         FROM books
     ) LEFT JOIN book_counts USING (book_id, word)
 ),

@@ -17,7 +17,9 @@ def _record(**fields) -> StructType:
 
 
 # The first line of a tower export. Its fields are bound by position, not by these names.
-TOWER_HEADER = "radio,mcc,net,area,cell,unit,lon,lat,range,samples,changeable,created,updated,averageSignal"
+TOWER_HEADER = (
+    "radio,mcc,net,area,cell,unit,lon,lat,range,samples,changeable,created,updated,averageSignal"
+)
 
 TOWER = _record(
     radio=StringType,

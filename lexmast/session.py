@@ -86,4 +86,6 @@ def materialize_columns(rows: DataFrame, *partition_by: str) -> DataFrame:
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few local rows as a DataFrame. Going through Arrow lets Spark see how small it is."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, r)) for r in rows], fields))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(fields.names, r)) for r in rows], fields)
+    )

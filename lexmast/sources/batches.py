@@ -34,12 +34,16 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self.batches = [self._batch(marker) for marker in Location(spark, f"{path}/{_MARKERS}").names()]
+        self.batches = [
+            self._batch(marker) for marker in Location(spark, f"{path}/{_MARKERS}").names()
+        ]
 
     def __contains__(self, name: str) -> bool:
         return any(batch.name == name for batch in self.batches)
 
-    def append(self, name: str, *, is_snapshot: bool = False, note: str = "", **tables: DataFrame) -> bool:
+    def append(
+        self, name: str, *, is_snapshot: bool = False, note: str = "", **tables: DataFrame
+    ) -> bool:
         """Commit a batch, unless there is one of that name. Returns whether it was new."""
         if name in self:
             return False
@@ -54,10 +58,16 @@ class BatchLog:
         self.batches.append(batch)
         return True
 
-    def read(self, table: str, schema: StructType | str, batches: Sequence[Batch] | None = None) -> DataFrame:
+    def read(
+        self, table: str, schema: StructType | str, batches: Sequence[Batch] | None = None
+    ) -> DataFrame:
         """One table of the given batches, or of all."""
-        paths = [f"{batch.folder}/{table}" for batch in (self.batches if batches is None else batches)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        paths = [
+            f"{batch.folder}/{table}" for batch in (self.batches if batches is None else batches)
+        ]
+        return self.spark.read.schema(
+            schema
+        ).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def note(self, batch: Batch) -> str:
         """The text that was committed with a batch."""
@@ -81,7 +91,9 @@ class MergedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, combine: Callable[[DataFrame], DataFrame]
+        self, spark: SparkSession, path: str, schema: StructType | str, combine: Callable[
+            [DataFrame], DataFrame
+        ]
     ):
         self.log, self.schema, self.combine = BatchLog(spark, path), schema, combine
         self._sizes: dict[Batch, int] = {}
@@ -95,7 +107,9 @@ class MergedTable:
         if name in self.log:
             return False
         live = self._live()
-        rewrite = not live or len(live) > _MAX_PENDING or self._bytes(live[1:]) >= self._bytes(live[:1])
+        rewrite = not live or len(live) > _MAX_PENDING or self._bytes(
+            live[1:]
+        ) >= self._bytes(live[:1])
         if rewrite and live:
             rows = rows.unionByName(self.log.read("rows", self.schema, live))
         return self.log.append(name, is_snapshot=rewrite, rows=self.combine(rows))
@@ -108,7 +122,9 @@ class MergedTable:
     def compact(self) -> None:
         """Rewrite the table now, so that reading it is a plain scan."""
         if len(self._live()) > 1:
-            self.log.append(f"compaction-{len(self.log.batches)}", is_snapshot=True, rows=self.read())
+            self.log.append(
+                f"compaction-{len(self.log.batches)}", is_snapshot=True, rows=self.read()
+            )
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to remove."""

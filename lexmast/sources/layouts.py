@@ -49,11 +49,18 @@ class Layout:
         # One match for the whole line spares good lines a match per field.
         whole = self.separator.join(self._pattern(field) for field in self.record)
         split = lines.withColumns(
-            {"_fields": F.split("line", self.separator), "_plain": F.col("line").rlike(rf"\A{whole}\z")}
+            {
+                "_fields": F.split("line", self.separator),
+                "_plain": F.col("line").rlike(rf"\A{whole}\z"),
+            }
+        )
+        typed = split.withColumns(
+            {field.name: self._value(place, field) for place, field in enumerate(self.record)}
         )
-        typed = split.withColumns({field.name: self._value(place, field) for place, field in enumerate(self.record)})
         return typed.withColumn("reason", self._reason()).select(
-            *others, *self.record.names, F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), "reason"
+            *others, *self.record.names, F.when(
+                F.col("reason").isNotNull(), F.col("line")
+            ).alias("line"), "reason"
         )
 
     def is_record(self) -> Column:
@@ -64,7 +71,9 @@ class Layout:
         if isinstance(field.dataType, IntegralType):
             pattern = INTEGER
         else:
-            pattern = DECIMAL if isinstance(field.dataType, FractionalType) else f"[^{self.separator}]+"
+            pattern = DECIMAL if isinstance(
+                field.dataType, FractionalType
+            ) else f"[^{self.separator}]+"
         return f"(?:{pattern})?" if field.name in self.optional else pattern
 
     def _text(self, place: int) -> Column:
@@ -89,7 +98,11 @@ class Layout:
 
 
 TOWERS = Layout(
-    schemas.TOWER, ",", has_header=True, optional=frozenset(schemas.TOWER.names) - {"radio", "lon", "lat"}
+    schemas.TOWER, ",", has_header=True, optional=frozenset(schemas.TOWER.names) - {
+        "radio",
+        "lon",
+        "lat",
+    }
 )
 POINTS = Layout(schemas.POINT, " ")
 CENTROIDS = Layout(schemas.CENTROID, " ")

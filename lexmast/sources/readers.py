@@ -1,7 +1,7 @@
 """Reads text, and delimited files as typed records that know their file and line.
 
-A delimited input is either text files, or an archive of them: a Parquet table, with a path that ends
-in ".parquet", of the columns ``file_id``, ``line_no`` and ``line``.
+A delimited input is either text files, or an archive of them: a Parquet table, with a path that
+ends in ".parquet", of the columns ``file_id``, ``line_no`` and ``line``.
 """
 
 from __future__ import annotations
@@ -81,8 +81,8 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
 def read_parsed(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Every line, headers included, parsed once and kept as a table in the shared folder.
 
-    A large text file is read in many splits. Lines are numbered within their split, and the sizes of
-    the splits before it supply the rest, so no file has to pass through one task.
+    A large text file is read in many splits. Lines are numbered within their split, and the sizes
+    of the splits before it supply the rest, so no file has to pass through one task.
     """
     if path.rstrip("/").endswith(".parquet"):
         lines = spark.read.parquet(path)

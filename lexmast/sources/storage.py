@@ -47,5 +47,7 @@ class Location:
 def require_apart(spark: SparkSession, output: str | None, *inputs: str) -> None:
     """Refuse an output path whose replacement would take one of the inputs with it."""
     for path in inputs if output else ():
-        if f"{Location(spark, path).uri}/".startswith(Location(spark, output).uri.rstrip("/") + "/"):
+        if f"{Location(spark, path).uri}/".startswith(
+            Location(spark, output).uri.rstrip("/") + "/"
+        ):
             raise ValueError(f"the output {output} would replace {path}")

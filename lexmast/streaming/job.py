@@ -28,7 +28,9 @@ class StreamJob(ABC):
         self.spark, self.folder = spark, folder
         self._rejects = BatchLog(spark, f"{folder}/rejects")
 
-    def watch(self, input_path: str, *, files_per_batch: int | None = None, available_now: bool = False) -> StreamingQuery:
+    def watch(
+        self, input_path: str, *, files_per_batch: int | None = None, available_now: bool = False
+    ) -> StreamingQuery:
         """Start on the Parquet files that arrive in a folder."""
         reader = self.spark.readStream.schema(self.schema)
         if files_per_batch:
@@ -37,7 +39,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, *, available_now: bool = False) -> StreamingQuery:
         """Start or resume on any stream of ``schema``; with ``available_now``, only to catch up."""
-        writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.prepare(stream).writeStream.option(
+            "checkpointLocation", f"{self.folder}/checkpoint"
+        )
         if available_now:
             writer = writer.trigger(availableNow=True)
         return writer.foreachBatch(self.handle).start()
@@ -85,7 +89,9 @@ class FeedJob(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.remember_for is None:
             return stream.dropDuplicates(["update_id"])
-        stamped = stream.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", self.remember_for)
+        stamped = stream.withColumn(
+            "_seen", F.current_timestamp()
+        ).withWatermark("_seen", self.remember_for)
         return stamped.dropDuplicatesWithinWatermark(["update_id"]).drop("_seen")
 
     def handle(self, batch: DataFrame, number: int) -> None:

@@ -30,22 +30,33 @@ class DailyKMeans(FeedJob):
     A report that turns up after its day has been closed joins the current one.
     """
 
-    _MODEL = "feed_day date, id int, x double, y double, n_new long, n_total long, sum_x double, sum_y double"
+    _MODEL = (
+        "feed_day date, id int, x double, y double, "
+        "n_new long, n_total long, sum_x double, sum_y double"
+    )
 
-    def __init__(self, spark: SparkSession, folder: str, seeds: DataFrame, remember_for: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, seeds: DataFrame, remember_for: str | None = None
+    ):
         super().__init__(spark, folder, remember_for)
         self.saves = BatchLog(spark, f"{folder}/centroids")
         self.saves.append(_SEEDS, model=seeds.select(F.col("id").cast("int"), *PLANE))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         day = utc_day("arrived_at")
-        closed = [self._day(save) for save in self.saves.batches[1:] if not save.name.endswith(f".{number}")]
+        closed = [
+            self._day(save)
+            for save in self.saves.batches[1:]
+            if not save.name.endswith(f".{number}")
+        ]
         if closed:
             day = F.greatest(day, F.lit(closed[-1]))
         points = points_to_cluster(batch, [day.alias("feed_day")])
         for (feed_day,) in sorted(points.select("feed_day").distinct().collect()):
             if (name := f"{feed_day}.{number}") not in self.saves:
-                self.saves.append(name, model=self._learn(points.where(F.col("feed_day") == feed_day), feed_day))
+                self.saves.append(
+                    name, model=self._learn(points.where(F.col("feed_day") == feed_day), feed_day)
+                )
 
     def centroids(self) -> DataFrame:
         """The current centroids (id, x, y)."""
@@ -58,7 +69,9 @@ class DailyKMeans(FeedJob):
         return as_lon_lat(moved.select("feed_day", "id", "n_new", "n_total", *PLANE))
 
     def _learn(self, points: DataFrame, day: datetime.date) -> DataFrame:
-        morning = [save for save in self.saves.batches if save.name == _SEEDS or self._day(save) < day][-1]
+        morning = [
+            save for save in self.saves.batches if save.name == _SEEDS or self._day(save) < day
+        ][-1]
         gains = assign_nearest(points, self._model(morning)).select(
             "feed_day",
             F.col("centroid").alias("id"),
@@ -74,7 +87,9 @@ class DailyKMeans(FeedJob):
                 *(F.sum(name).alias(name) for name in ("n_total", "sum_x", "sum_y")),
                 F.collect_set(F.when(F.isnull("n_total"), F.struct(*PLANE))).alias("seeds"),
             )
-            .select("*", F.inline(F.when(F.isnull("n_total"), F.col("seeds")).otherwise(F.array(mean))))
+            .select(
+                "*", F.inline(F.when(F.isnull("n_total"), F.col("seeds")).otherwise(F.array(mean)))
+            )
             .drop("seeds")
             .withColumn("feed_day", F.lit(day))
         )
@@ -123,21 +138,24 @@ class _Cluster:
         half = replace(self, weight=self.weight / 2, **{f"var_{axis}": variance - shift**2})
         return [
             replace(half, **{axis: getattr(self, axis) - shift}),
-            replace(half, id=new_id, n_new=0, split_from=self.id, **{axis: getattr(self, axis) + shift}),
+            replace(
+                half, id=new_id, n_new=0, split_from=self.id, **{axis: getattr(self, axis) + shift}
+            ),
         ]
 
 
 class AdaptiveKMeans(FeedJob):
-    """An online clustering that forgets old reports, and moves its clusters to where the feed is busy.
+    """An online clustering that forgets old reports, and moves clusters to where the feed is busy.
 
     A report's weight halves with every ``half_life_days`` of feed time. A cluster is dying once its
-    weight is below ``dying_share`` of the average. It is then dropped and the busiest cluster is split
-    in two, so that their number stays that of the distinct seed positions. Ids count from 1, and none
-    is used twice.
+    weight is below ``dying_share`` of the average. It is then dropped and the busiest cluster is
+    split in two, so that their number stays that of the distinct seed positions. Ids count from 1,
+    and none is used twice.
     """
 
     _MODEL = (
-        "as_of long, id int, x double, y double, weight double, var_x double, var_y double, n_new long, split_from int"
+        "as_of long, id int, x double, y double, weight double, var_x double, var_y double, "
+        "n_new long, split_from int"
     )
 
     def __init__(
@@ -155,7 +173,9 @@ class AdaptiveKMeans(FeedJob):
         if _SEEDS not in self.saves:
             positions = seeds.select(*PLANE).distinct().take(MAX_ADAPTIVE_CLUSTERS + 1)
             if len(positions) > MAX_ADAPTIVE_CLUSTERS:
-                raise ValueError(f"an adaptive clustering takes at most {MAX_ADAPTIVE_CLUSTERS} seeds")
+                raise ValueError(
+                    f"an adaptive clustering takes at most {MAX_ADAPTIVE_CLUSTERS} seeds"
+                )
             numbered = enumerate(sorted(positions) or [(0.0, 0.0)], 1)
             self._save(_SEEDS, None, [_Cluster(number, *position) for number, position in numbered])
 
@@ -172,10 +192,16 @@ class AdaptiveKMeans(FeedJob):
         weight, x, y = F.pow(0.5, (now - F.col("arrived")) / self.half_life), F.col("x"), F.col("y")
         terms = {"weight": F.lit(1), "x": x, "y": y, "xx": x * x, "yy": y * y}
         sums = assign_nearest(points, model).groupBy("centroid").agg(
-            F.count("*").alias("n_new"), *(F.sum(weight * term).alias(name) for name, term in terms.items())
+            F.count("*").alias("n_new"), *(
+                F.sum(weight * term).alias(name) for name, term in terms.items()
+            )
         )
-        gains, fading = {row.centroid: row for row in sums.collect()}, 0.5 ** ((now - then) / self.half_life)
-        clusters = [_Cluster(*row[1:]).faded(fading).with_reports(gains.get(row.id)) for row in saved]
+        gains, fading = {
+            row.centroid: row for row in sums.collect()
+        }, 0.5 ** ((now - then) / self.half_life)
+        clusters = [
+            _Cluster(*row[1:]).faded(fading).with_reports(gains.get(row.id)) for row in saved
+        ]
         self._save(str(number), now, self._replace_dying(clusters))
 
     def result(self) -> DataFrame:
@@ -201,7 +227,9 @@ class AdaptiveKMeans(FeedJob):
             if busy is None or busy.weight < 2 * floor:
                 break
             new_id += 1
-            clusters = [c for c in clusters if c.id not in (dying.id, busy.id)] + busy.halves(new_id)
+            clusters = [
+                c for c in clusters if c.id not in (dying.id, busy.id)
+            ] + busy.halves(new_id)
         return clusters
 
     def _save(self, name: str, as_of: int | None, clusters: list[_Cluster]) -> None:

@@ -72,7 +72,9 @@ class RegionActivity(FeedJob):
     Reports without a plausible time or a position on the map are set aside.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, degrees: float = 10, remember_for: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, degrees: float = 10, remember_for: str | None = None
+    ):
         super().__init__(spark, folder, remember_for)
         self.degrees = degrees
         self.counts = MergedTable(
@@ -85,14 +87,18 @@ class RegionActivity(FeedJob):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        usable = self.screen(batch, number, F.col("updated").between(0, LATEST_EVENT_TIME) & on_map())
+        usable = self.screen(
+            batch, number, F.col("updated").between(0, LATEST_EVENT_TIME) & on_map()
+        )
         observed = F.timestamp_seconds("updated")
         reports = usable.withColumns(region(self.degrees)).select(
             utc_day(observed).alias("event_day"),
             *REGION,
             F.lit(1).alias("n_reports"),
             is_lte().eqNullSafe(True).cast("int").alias("n_lte"),
-            (F.col("arrived_at") > plus_hours(observed, LATE_AFTER_HOURS)).cast("int").alias("n_late"),
+            (
+                F.col("arrived_at") > plus_hours(observed, LATE_AFTER_HOURS)
+            ).cast("int").alias("n_late"),
         )
         self.counts.merge(str(number), reports)
 
@@ -101,9 +107,11 @@ class RegionActivity(FeedJob):
 
 
 class TowerLabeller(FeedJob):
-    """Labels every new non-LTE report with its nearest centroid of the model saved at ``model_path``."""
+    """Labels every new non-LTE report with the nearest of the centroids at ``model_path``."""
 
-    def __init__(self, spark: SparkSession, folder: str, model_path: str, remember_for: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, model_path: str, remember_for: str | None = None
+    ):
         super().__init__(spark, folder, remember_for)
         self.centroids = spark.read.schema(schemas.CENTROID).parquet(model_path)
         self.labels = BatchLog(spark, f"{folder}/labels")

@@ -63,7 +63,9 @@ class WordWindows(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         timed = self.screen(batch, number, F.col("sent_at").isNotNull())
         windowed = timed.withColumn("window_start", slot_start("sent_at", self.hours))
-        self.counts.merge(str(number), split_words(windowed, ["window_start", F.lit(1).alias(COUNT)]))
+        self.counts.merge(
+            str(number), split_words(windowed, ["window_start", F.lit(1).alias(COUNT)])
+        )
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -76,10 +78,12 @@ class TopWords(WordWindows):
     windows that it touched are added up and ranked again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n: int = 20, hours: int = 6, slides: int = 4):
+    def __init__(
+        self, spark: SparkSession, folder: str, n: int = 20, hours: int = 6, slides: int = 4
+    ):
         super().__init__(spark, folder, hours)
         self.n, self.slides = n, slides
-        # Counts only grow, so a window's list never gets shorter and each place can be replaced alone.
+        # Counts only grow, so a list never gets shorter and each place can be replaced alone.
         self.lists = MergedTable(
             spark,
             f"{folder}/lists",
@@ -91,8 +95,14 @@ class TopWords(WordWindows):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         super().apply(batch, number)
-        steps = batch.select(slot_start("sent_at", self.hours).alias("window_start")).dropna().distinct()
-        first, last = steps.agg(*(end(F.unix_micros("window_start")) for end in (F.min, F.max))).collect()[0]
+        steps = (
+            batch.select(slot_start("sent_at", self.hours).alias("window_start"))
+            .dropna()
+            .distinct()
+        )
+        first, last = steps.agg(
+            *(end(F.unix_micros("window_start")) for end in (F.min, F.max))
+        ).collect()[0]
         if first is None:
             return
         reach = (self.slides - 1) * self.hours * MICROS_PER_HOUR

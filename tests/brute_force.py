@@ -139,10 +139,14 @@ def farthest_first(points: np.ndarray, k: int) -> list[tuple[int, float | None]]
 
 def mixture_densities(points, weights, means, deviation) -> np.ndarray:
     variance = deviation**2
-    return weights * np.exp(-(distances(points, means) ** 2) / (2 * variance)) / (2 * np.pi * variance)
+    return weights * np.exp(
+        -(distances(points, means) ** 2) / (2 * variance)
+    ) / (2 * np.pi * variance)
 
 
-def mixture_likelihood(points: np.ndarray, means: np.ndarray, deviation: float, steps: int) -> float:
+def mixture_likelihood(
+    points: np.ndarray, means: np.ndarray, deviation: float, steps: int
+) -> float:
     """The mean log density after that many expectation-maximisation steps from equal weights."""
     weights = np.full(len(means), 1 / len(means))
     for _ in range(steps):
@@ -154,7 +158,7 @@ def mixture_likelihood(points: np.ndarray, means: np.ndarray, deviation: float,
 
 
 def towns(seed: int, size: int) -> np.ndarray:
-    """Float positions in towns of very different widths; a third share one spot, a few are remote."""
+    """Float positions in towns of very different widths; a third coincide, a few are remote."""
     random = np.random.default_rng(seed)
     town = random.integers(6, size=size)
     spots = random.uniform(-60, 60, (6, 2))[town]

@@ -62,7 +62,9 @@ def filled_frame(spark: SparkSession, rows: list[dict], schema: StructType) -> D
 
 def lines_in(folder: Path) -> list[str]:
     """The lines of a Spark output folder's part files, in the order of the parts."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return [
+        line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()
+    ]
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -80,8 +82,10 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]) -> None:
-    """The same rows in any order, with doubles equal up to rounding; for tables also the same columns."""
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]
+) -> None:
+    """The same rows in any order, up to rounding; against a table, also the same columns."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     if isinstance(expected, pa.Table):
         assert _column_types(actual) == _column_types(expected), (actual.schema, expected.schema)
@@ -113,5 +117,7 @@ def _sort_key(row: tuple) -> tuple:
 
 def _is_same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, (int, float)):
-        return math.isclose(left, right, rel_tol=1e-7, abs_tol=1e-10) or (math.isnan(left) and math.isnan(right))
+        return math.isclose(
+            left, right, rel_tol=1e-7, abs_tol=1e-10
+        ) or (math.isnan(left) and math.isnan(right))
     return left == right

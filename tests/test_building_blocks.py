@@ -16,8 +16,12 @@ from tests.support import assert_same_rows, plan_of, settings
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_join_equals_a_plain_join(spark, either_path, how):
-    rows = small_frame(spark, [(7, 0)] * 200 + [(n % 9, n) for n in range(90)] + [(None, 1)], "key int, v long")
-    table = small_frame(spark, [(7, "a"), (7, "b"), (2, "c"), (None, "d"), (99, "e")], "key long, w string")
+    rows = small_frame(
+        spark, [(7, 0)] * 200 + [(n % 9, n) for n in range(90)] + [(None, 1)], "key int, v long"
+    )
+    table = small_frame(
+        spark, [(7, "a"), (7, "b"), (2, "c"), (None, "d"), (99, "e")], "key long, w string"
+    )
     assert_same_rows(lookup_join(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
@@ -65,7 +69,9 @@ def test_the_first_rows_of_a_group_are_chosen_before_the_shuffle(spark):
 
 def test_long_ranges_are_counted_out_without_gaps(spark):
     counted = count_up(spark.range(1), F.lit(5), F.lit(40_000), "n")
-    assert counted.agg(F.count("*"), F.count_distinct("n"), F.min("n")).first() == (39_996, 39_996, 5)
+    assert counted.agg(
+        F.count("*"), F.count_distinct("n"), F.min("n")
+    ).first() == (39_996, 39_996, 5)
 
 
 def test_components_of_chains_stars_and_loops(spark, either_path):

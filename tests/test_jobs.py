@@ -45,8 +45,18 @@ def export_folder(tmp_path):
     # Made up for the test, with one deliberately broken line.
     folder = tmp_path / "exports"
     folder.mkdir()
-    first = ["\N{ZERO WIDTH NO-BREAK SPACE}" + TOWER_HEADER, tower_line("LTE", 9, 13), tower_line("GSM", 1, 13.25)]
-    second = ["no header", tower_line("LTE", 2, 20), "cut off,262", tower_line("UMTS", 3, 21, net=7), tower_line("LTE", "", 5)]
+    first = [
+        "\N{ZERO WIDTH NO-BREAK SPACE}" + TOWER_HEADER,
+        tower_line("LTE", 9, 13),
+        tower_line("GSM", 1, 13.25),
+    ]
+    second = [
+        "no header",
+        tower_line("LTE", 2, 20),
+        "cut off,262",
+        tower_line("UMTS", 3, 21, net=7),
+        tower_line("LTE", "", 5),
+    ]
     (folder / "a.csv").write_text("\n".join(first) + "\n", encoding="utf-8")
     (folder / "b.csv").write_text("\n".join(second) + "\n")
     return folder
@@ -95,8 +105,15 @@ def test_a_strict_run_fails_at_the_first_bad_line(export_folder, tmp_path, capsy
 
 
 def test_validation_tells_the_files_apart(spark, export_folder):
-    report = exports.validate_tower_exports(spark, str(export_folder)).orderBy("file_id").drop("file_id")
-    assert [tuple(row) for row in report.collect()] == [(True, 2, 0, 0, None, True), (False, 4, 1, 0, 3, False)]
+    report = (
+        exports.validate_tower_exports(spark, str(export_folder))
+        .orderBy("file_id")
+        .drop("file_id")
+    )
+    assert [tuple(row) for row in report.collect()] == [
+        (True, 2, 0, 0, None, True),
+        (False, 4, 1, 0, 3, False),
+    ]
     assert run("validate-towers", input=export_folder) == 1
 
 
@@ -114,9 +131,16 @@ def test_generated_files_can_be_clustered(tmp_path):
     for count in (500, 90):
         run("generate", points=count, k=3, output=tmp_path / "set", stddev=0.001, range=10, seed=1)
     points, centers = lines_in(tmp_path / "set" / "points"), lines_in(tmp_path / "set" / "centers")
-    assert len(points) == 90 and all(re.fullmatch(r"-?\d\.\d\d -?\d\.\d\d", line) for line in points)
+    assert len(points) == 90 and all(
+        re.fullmatch(r"-?\d\.\d\d -?\d\.\d\d", line) for line in points
+    )
     assert [line.split()[0] for line in centers] == ["1", "2", "3"]
-    run("cluster-points", points=tmp_path / "set" / "points", centroids=tmp_path / "set" / "centers", output=tmp_path / "out")
+    run(
+        "cluster-points",
+        points=tmp_path / "set" / "points",
+        centroids=tmp_path / "set" / "centers",
+        output=tmp_path / "out",
+    )
     assert len(records_in(tmp_path / "out", "centroid,x,y")) == 90
 
 
@@ -124,7 +148,9 @@ def test_generated_blobs_are_independent_gaussians(spark, data_dir):
     lines = files.generate_point_files(spark, data_dir).toPandas()
     points, centers = (lines[lines["file_name"] == name] for name in ("points", "centers"))
     assert sorted(points["seq"]) == list(range(files.generate_points(spark, data_dir).count()))
-    assert sorted(centers["seq"]) == list(range(1, 9)) and centers[["x", "y"]].abs().max().max() <= 50
+    assert sorted(
+        centers["seq"]
+    ) == list(range(1, 9)) and centers[["x", "y"]].abs().max().max() <= 50
     assert lines["x"].equals(lines["x"].round(2))
     for _, blob in points.groupby(points["seq"] % 8):
         error = 1 / np.sqrt(len(blob))
@@ -142,7 +168,9 @@ def test_generated_centres_are_uniform(spark, data_dir):
 def test_generated_rows_depend_on_the_seed_but_not_on_the_split(spark):
     whole = rows_of(Blobs(3).points(spark, 300))
     with settings(spark, {ROWS_PER_TASK: "2"}):
-        assert rows_of(Blobs(3).points(spark, 300)) == whole != rows_of(Blobs(3, seed=1).points(spark, 300))
+        assert rows_of(Blobs(3).points(spark, 300)) == whole != rows_of(
+            Blobs(3, seed=1).points(spark, 300)
+        )
 
 
 def test_generated_labels_follow_from_the_returned_points_and_seeds(spark, tiny_data_dir):
@@ -170,7 +198,10 @@ def test_a_crashed_clustering_goes_on_from_its_last_save(spark, tmp_path, monkey
     monkeypatch.setattr(Lloyd, "step", crash_once)
     with pytest.raises(OSError, match="power cut"):
         job.run(towers, *paths, save_every=2)
-    for other_job, other_towers in ((replace(job, k=11), towers), (job, towers.where("cell != 99"))):
+    for other_job, other_towers in (
+        (replace(job, k=11), towers),
+        (job, towers.where("cell != 99")),
+    ):
         with pytest.raises(ValueError, match="was saved with"):
             other_job.run(other_towers, *paths)
     assert_same_rows(job.run(towers, *paths), unbroken)
@@ -180,7 +211,9 @@ def test_a_crashed_clustering_goes_on_from_its_last_save(spark, tmp_path, monkey
 
 def test_days_of_words_merge_in_any_order_and_only_once(spark, tmp_path):
     sent = [("a b", early_on(2)), ("a a", early_on(1)), ("a c", None)]
-    lines = filled_frame(spark, [{"text": text, "sent_at": at} for text, at in sent], schemas.BOOK_LINE)
+    lines = filled_frame(
+        spark, [{"text": text, "sent_at": at} for text, at in sent], schemas.BOOK_LINE
+    )
     words.merge_word_counts(lines.where("text != 'a a'"), str(tmp_path / "table"))
     lines.write.parquet(str(tmp_path / "lines"))
     run("merge-words", input=tmp_path / "lines", table=tmp_path / "table")
@@ -190,7 +223,12 @@ def test_days_of_words_merge_in_any_order_and_only_once(spark, tmp_path):
 
 
 def test_the_newest_version_of_a_cell_wins_in_any_order(spark, tmp_path):
-    export = [{"cell": 1, "updated": 50}, {"cell": 1, "updated": 40}, {"cell": 2, "updated": 50}, {"cell": None}]
+    export = [
+        {"cell": 1, "updated": 50},
+        {"cell": 1, "updated": 40},
+        {"cell": 2, "updated": 50},
+        {"cell": None},
+    ]
     updates = [
         {"update_id": 1, "arrived_at": early_on(1), "cell": 2, "updated": 50, "lon": None},
         {"update_id": 2, "arrived_at": early_on(1), "cell": 3, "updated": None},
@@ -200,9 +238,18 @@ def test_the_newest_version_of_a_cell_wins_in_any_order(spark, tmp_path):
     ]
     feed = filled_frame(spark, [{"radio": "GSM", **row} for row in updates], schemas.TOWER_UPDATE)
     feed.write.parquet(str(tmp_path / "feed"))
-    tower_frame(spark, [{"radio": "GSM", **row} for row in export]).write.parquet(str(tmp_path / "export"))
-    tower_store.CurrentTowers(spark, str(tmp_path / "table")).merge_days(feed.where("update_id > 2"))
-    run("upsert-towers", export=tmp_path / "export", updates=tmp_path / "feed", table=tmp_path / "table")
+    tower_frame(
+        spark, [{"radio": "GSM", **row} for row in export]
+    ).write.parquet(str(tmp_path / "export"))
+    tower_store.CurrentTowers(
+        spark, str(tmp_path / "table")
+    ).merge_days(feed.where("update_id > 2"))
+    run(
+        "upsert-towers",
+        export=tmp_path / "export",
+        updates=tmp_path / "feed",
+        table=tmp_path / "table",
+    )
     current = tower_store.CurrentTowers(spark, str(tmp_path / "table"))
     expected = [(1, 50, 1.0, None), (2, 50, None, 1), (3, None, 1.0, 4)]
     assert_same_rows(current.read().select("cell", "updated", "lon", "update_id"), expected)

@@ -81,7 +81,11 @@ def test_hull_sees_a_corner_that_rounding_would_hide():
 
 
 @settings(PROPERTY, max_examples=60)
-@given(st.sets(st.tuples(*[ON_A_GRID | st.integers(-4000, 4000).map(lambda v: v / 1000)] * 2), min_size=1))
+@given(
+    st.sets(
+        st.tuples(*[ON_A_GRID | st.integers(-4000, 4000).map(lambda v: v / 1000)] * 2), min_size=1
+    )
+)
 def test_voronoi_areas_match_exact_clipping(positions):
     positions, rectangle = sorted(positions), (-4.0, -4.0, 4.0, 4.0)
     sites = np.array(positions).T

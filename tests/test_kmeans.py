@@ -26,7 +26,13 @@ ON_A_LINE = {
     "no points": ([], [(1, 0)], 1, [], []),
     "last pass relabels": ([0, 2, 10], [(1, 0), (2, 3)], 1, [(1, 0.0), (2, 6.0)], [1, 1, 2]),
     "second iteration": ([0, 2, 10], [(1, 0), (2, 3)], 2, [(1, 1.0), (2, 10.0)], [1, 1, 2]),
-    "odd rows": ([4, None, math.nan, math.inf], [(1, 0), (2, None)], 1, [(1, 4.0)], [1, -1, -1, -1]),
+    "odd rows": (
+        [4, None, math.nan, math.inf],
+        [(1, 0), (2, None)],
+        1,
+        [(1, 4.0)],
+        [1, -1, -1, -1],
+    ),
 }
 
 
@@ -36,7 +42,9 @@ def test_on_a_line(spark, either_path, case):
     points = point_frame(spark, [(x, 0) for x in xs])
     trained = kmeans(points, seed_frame(spark, [(*seed, 0) for seed in seeds]), iterations)
     assert_same_rows(trained.select("id", "x"), centroids)
-    assert_same_rows(assign_nearest(points, trained).select("row_id", "centroid"), list(enumerate(labels)))
+    assert_same_rows(
+        assign_nearest(points, trained).select("row_id", "centroid"), list(enumerate(labels))
+    )
 
 
 def test_iterations_must_be_positive(spark):
@@ -53,7 +61,10 @@ def town_run(spark, n_seeds=60):
 
 def centroid_rows(iteration, labels=None):
     sizes = Counter((iteration.labels if labels is None else labels).tolist())
-    return [(i, *center, sizes[i]) for i, center in zip(iteration.ids.tolist(), iteration.centers.tolist())]
+    return [
+        (i, *center, sizes[i])
+        for i, center in zip(iteration.ids.tolist(), iteration.centers.tolist())
+    ]
 
 
 def test_centroids_move_to_the_broadcast_path_once_they_are_few(spark):
@@ -71,22 +82,32 @@ def test_partial_sums_can_be_added_up_on_the_cluster(spark):
 
 
 def test_skipping_settled_iterations_changes_nothing_and_leaves_no_cache(spark):
-    points, seeds = point_frame(spark, [(0, 0), (2, 0), (10, 0)]), seed_frame(spark, [(1, 0, 0), (2, 3, 0)])
+    points, seeds = point_frame(
+        spark, [(0, 0), (2, 0), (10, 0)]
+    ), seed_frame(spark, [(1, 0, 0), (2, 3, 0)])
     cached = len(spark.sparkContext._jsc.getPersistentRDDs())
-    assert rows_of(kmeans(points, seeds, 100_000)) == rows_of(kmeans(points, seeds, 6, skip_settled=False))
+    assert rows_of(kmeans(points, seeds, 100_000)) == rows_of(
+        kmeans(points, seeds, 6, skip_settled=False)
+    )
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) == cached
 
 
 def test_a_weight_pulls_like_that_many_points(spark, either_path):
     points = point_frame(spark, [(0, 0), (8, 4), (50, 50)]).withColumn("w", F.col("row_id") * 2 + 1)
-    trained = kmeans(points, seed_frame(spark, [(1, 0, 0), (2, 40, 40)]), 1, weight="w", relabel=True)
+    trained = kmeans(
+        points, seed_frame(spark, [(1, 0, 0), (2, 40, 40)]), 1, weight="w", relabel=True
+    )
     assert_same_rows(trained, [(1, 6.0, 3.0, 2, 4.0), (2, 50.0, 50.0, 1, 5.0)])
 
 
 def test_groups_do_not_affect_each_other(spark, either_path):
-    points = point_frame(spark, [(x, 0) for x in (0, 1, 2, 4, 5, 8)]).withColumn("g", F.col("row_id") % 3)
+    points = point_frame(
+        spark, [(x, 0) for x in (0, 1, 2, 4, 5, 8)]
+    ).withColumn("g", F.col("row_id") % 3)
     seeds = seed_frame(spark, [(9, 0, 0), (9, 1, 0)]).withColumn("g", F.col("x").cast("long"))
-    assert_same_rows(kmeans(points, seeds, 2, by=["g"]).select("g", "id", "x"), [(0, 9, 2.0), (1, 9, 3.0)])
+    assert_same_rows(
+        kmeans(points, seeds, 2, by=["g"]).select("g", "id", "x"), [(0, 9, 2.0), (1, 9, 3.0)]
+    )
 
 
 def test_a_cluster_on_the_globe_spans_the_date_line(spark, either_path):
@@ -106,11 +127,15 @@ def trace_rows(iterations):
 
 def test_the_trace_counts_changed_labels(spark, either_path):
     points, seeds, expected = town_run(spark)
-    assert_same_rows(diagnostics.convergence_trace(points, seeds, 3), trace_rows(list(islice(expected, 3))))
+    assert_same_rows(
+        diagnostics.convergence_trace(points, seeds, 3), trace_rows(list(islice(expected, 3)))
+    )
 
 
 def test_stopping_when_stable_or_at_the_limit(spark, either_path):
-    points, seeds = point_frame(spark, [(0, 0), (2, 0), (10, 0)]), seed_frame(spark, [(1, 0, 0), (2, 3, 0)])
+    points, seeds = point_frame(
+        spark, [(0, 0), (2, 0), (10, 0)]
+    ), seed_frame(spark, [(1, 0, 0), (2, 3, 0)])
     for limit, expected in ((9, (3, True)), (2, (2, False))):
         result = diagnostics.kmeans_until_stable(points, seeds, limit)
         assert_same_rows(result, [(1, 1.0, 0.0, 2, *expected), (2, 10.0, 0.0, 1, *expected)])
@@ -122,7 +147,9 @@ def test_diagnostics_without_points_or_seeds(spark):
     assert rows_of(diagnostics.convergence_trace(nothing, seeds, 3)) == []
     assert rows_of(diagnostics.settings_sweep(nothing, seeds, [(5, 2)])) == [(5, 2, 0, 0, 0.0)]
     assert diagnostics.seed_trials(nothing, seeds, 1, 2).best_centroids is None
-    assert rows_of(diagnostics.seed_drift(nothing, seeds).drop("x", "y", "seed_no")) == [(1, None, 0, 1)]
+    assert rows_of(
+        diagnostics.seed_drift(nothing, seeds).drop("x", "y", "seed_no")
+    ) == [(1, None, 0, 1)]
     unseeded = diagnostics.convergence_trace(one_point, seeds.limit(0), 2)
     assert rows_of(unseeded) == [(1, 1, None, None), (2, 1, 0.0, 0)]
 
@@ -130,10 +157,14 @@ def test_diagnostics_without_points_or_seeds(spark):
 def tower_run(data_dir, k, where="true", **metric):
     """The brute-force iterations over a tower table, until no label changes."""
     points = run_sql(f"SELECT {X_Y} FROM towers WHERE {IS_POINT} AND {where}", data_dir)
-    seeds = f"SELECT {SEED_ID}, {X_Y} FROM towers WHERE {IS_SEED} AND {where} ORDER BY row_id LIMIT {k}"
+    seeds = f"""
+    SELECT {SEED_ID}, {X_Y} FROM towers WHERE {IS_SEED} AND {where} ORDER BY row_id LIMIT {k}
+    """
     ids, *position = run_sql(seeds, data_dir).columns
     steps = []
-    for step in brute_force.lloyd(np.column_stack(points.columns), ids.to_numpy(), np.column_stack(position), **metric):
+    for step in brute_force.lloyd(
+        np.column_stack(points.columns), ids.to_numpy(), np.column_stack(position), **metric
+    ):
         steps.append(step)
         if len(steps) > 1 and np.array_equal(step.labels, steps[-2].labels):
             return steps
@@ -145,7 +176,9 @@ def first(steps, count):
 
 def test_tower_trace_and_sweep_match_brute_force(spark, data_dir):
     runs = {k: tower_run(data_dir, k) for k in (50, 250, 500)}
-    assert_same_rows(clustering.kmeans_convergence_trace(spark, data_dir), trace_rows(first(runs[500], 50)))
+    assert_same_rows(
+        clustering.kmeans_convergence_trace(spark, data_dir), trace_rows(first(runs[500], 50))
+    )
     expected = []
     for k, iterations in clustering.SWEEP_SETTINGS:
         final = first(runs[k], iterations + 1)[-1]
@@ -161,13 +194,21 @@ def test_towers_until_stable_match_brute_force(spark, data_dir):
 
 
 def test_towers_on_the_globe_match_haversine_brute_force(spark, data_dir):
-    steps = tower_run(data_dir, 50, ON_MAP, measure=brute_force.metres, mean=brute_force.mean_direction)
+    steps = tower_run(
+        data_dir, 50, ON_MAP, measure=brute_force.metres, mean=brute_force.mean_direction
+    )
     *_, trained, relabelled = first(steps, 11)
-    assert_same_rows(clustering.kmeans_great_circle(spark, data_dir), centroid_rows(trained, relabelled.labels))
+    assert_same_rows(
+        clustering.kmeans_great_circle(spark, data_dir), centroid_rows(trained, relabelled.labels)
+    )
 
 
 def test_the_best_trial_is_saved(spark, tiny_data_dir, tmp_path):
-    scores = clustering.kmeans_seed_sensitivity(spark, tiny_data_dir, str(tmp_path / "best")).collect()
+    scores = clustering.kmeans_seed_sensitivity(
+        spark, tiny_data_dir, str(tmp_path / "best")
+    ).collect()
     [best] = [row for row in scores if row.is_best]
     saved = spark.read.parquet(str(tmp_path / "best"))
-    assert saved.agg(F.sum("sse")).first()[0] == pytest.approx(best.sse) == min(row.sse for row in scores)
+    assert saved.agg(F.sum("sse")).first()[0] == pytest.approx(best.sse) == min(
+        row.sse for row in scores
+    )

@@ -79,7 +79,9 @@ def test_every_cluster_count_is_fitted_and_scored(spark, data_dir, blobs):
 def test_cluster_counts_stay_below_the_number_of_positions(spark):
     # The remote positions are too rare and too close together to get grid cells of their own.
     points = np.array([(0.0, 0.0)] * 3000 + [(1e6 + step**2, 0.0) for step in range(4)])
-    assert_fits_are_sound(learning.choose_cluster_count(point_frame(spark, points), 12).toPandas(), points, 4)
+    assert_fits_are_sound(
+        learning.choose_cluster_count(point_frame(spark, points), 12).toPandas(), points, 4
+    )
     assert rows_of(learning.choose_cluster_count(point_frame(spark, points[:3001]), 12)) == []
 
 
@@ -93,7 +95,9 @@ def test_three_clear_blobs_are_chosen_whatever_the_partitioning(spark):
 
 def test_the_mixture_is_as_likely_as_twenty_plain_steps(spark, data_dir, blobs):
     fit = plans.learn_blob_mixture(spark, data_dir).toPandas()
-    means, [deviation], [likelihood] = fit[["mean_x", "mean_y"]].to_numpy(), set(fit["deviation"]), set(fit["log_likelihood"])
+    means, [deviation], [likelihood] = fit[["mean_x", "mean_y"]].to_numpy(), set(
+        fit["deviation"]
+    ), set(fit["log_likelihood"])
     densities = brute_force.mixture_densities(blobs, fit["weight"].to_numpy(), means, deviation)
     assert sorted(fit["component"]) == list(range(1, 9)) and fit["weight"].sum() == pytest.approx(1)
     assert likelihood == pytest.approx(np.log(densities.sum(axis=1)).mean())
@@ -102,9 +106,17 @@ def test_the_mixture_is_as_likely_as_twenty_plain_steps(spark, data_dir, blobs):
 
 def test_the_mixture_recovers_overlapping_blobs(spark):
     truth = np.repeat([(0.0, 0.0), (5.0, 0.0)], [6000, 2000], axis=0)
-    points = point_frame(spark, [*(truth + np.random.default_rng(0).normal(0, 2, truth.shape)), (math.nan, 0)])
-    fit = fit_blob_mixture(points, 2).orderBy("mean_x").select("weight", "mean_x", "mean_y", "deviation")
-    assert np.array(fit.collect()) == pytest.approx(np.array([(0.75, 0, 0, 2), (0.25, 5, 0, 2)]), abs=0.15)
+    points = point_frame(
+        spark, [*(truth + np.random.default_rng(0).normal(0, 2, truth.shape)), (math.nan, 0)]
+    )
+    fit = (
+        fit_blob_mixture(points, 2)
+        .orderBy("mean_x")
+        .select("weight", "mean_x", "mean_y", "deviation")
+    )
+    assert np.array(fit.collect()) == pytest.approx(
+        np.array([(0.75, 0, 0, 2), (0.25, 5, 0, 2)]), abs=0.15
+    )
 
 
 def test_the_mixture_needs_more_positions_than_components(spark):
@@ -115,7 +127,9 @@ def test_the_mixture_needs_more_positions_than_components(spark):
 
 def test_learned_tower_clusters_beat_the_lte_seeds(spark, data_dir):
     points = array_of(f"SELECT {X_Y} FROM towers WHERE {IS_POINT} ORDER BY row_id", data_dir)
-    seeds = array_of(f"SELECT {SEED_ID}, {X_Y} FROM towers WHERE {IS_SEED} ORDER BY row_id LIMIT 50", data_dir)
+    seeds = array_of(
+        f"SELECT {SEED_ID}, {X_Y} FROM towers WHERE {IS_SEED} ORDER BY row_id LIMIT 50", data_dir
+    )
     labelled = plans.learn_tower_clusters(spark, data_dir).orderBy("row_id").toPandas()
     own = labelled[["center_lon", "center_lat"]].to_numpy()
     centers = np.unique(own, axis=0)
@@ -125,8 +139,14 @@ def test_learned_tower_clusters_beat_the_lte_seeds(spark, data_dir):
 
 
 def test_every_split_of_the_hierarchy_is_nearly_stable(spark, data_dir):
-    points = array_of(f"SELECT {X_Y} FROM towers WHERE {IS_POINT} AND {ON_MAP} ORDER BY row_id", data_dir)
-    paths = plans.tower_cluster_hierarchy(spark, data_dir).orderBy("row_id").toPandas()["cluster_path"]
+    points = array_of(
+        f"SELECT {X_Y} FROM towers WHERE {IS_POINT} AND {ON_MAP} ORDER BY row_id", data_dir
+    )
+    paths = (
+        plans.tower_cluster_hierarchy(spark, data_dir)
+        .orderBy("row_id")
+        .toPandas()["cluster_path"]
+    )
     for leaf in set(paths):
         assert len(leaf) == 6 or len(np.unique(points[paths == leaf], axis=0)) == 1
     for group in {path[:length] for path in set(paths) for length in range(len(path))}:
@@ -144,15 +164,23 @@ def test_the_hierarchy_splits_the_least_difference_and_nothing_less(spark):
 
 
 def test_farthest_first_seeds_match_brute_force(spark, data_dir):
-    candidates = array_of(f"SELECT row_id, {X_Y} FROM towers WHERE {IS_SEED} AND {ON_MAP} ORDER BY 1", data_dir)
+    candidates = array_of(
+        f"SELECT row_id, {X_Y} FROM towers WHERE {IS_SEED} AND {ON_MAP} ORDER BY 1", data_dir
+    )
     chosen = enumerate(brute_force.farthest_first(candidates[:, 1:], 50), 1)
     expected = [(number, int(candidates[row, 0]), gap) for number, (row, gap) in chosen]
-    assert_same_rows(plans.farthest_first_seeds(spark, data_dir).select("seed_no", "row_id", "gap"), expected)
+    assert_same_rows(
+        plans.farthest_first_seeds(spark, data_dir).select("seed_no", "row_id", "gap"), expected
+    )
 
 
 @pytest.mark.parametrize("k", [1, 30])
 def test_farthest_first_breaks_ties_by_key_and_stops_when_positions_run_out(spark, k):
     points = np.array([(x, y) for x in range(4) for y in range(4)] * 2 + [(1e6, 0)], float)
-    seeds = farthest_first(point_frame(spark, points), "row_id", k).orderBy("seed_no").select("row_id", "gap")
+    seeds = (
+        farthest_first(point_frame(spark, points), "row_id", k)
+        .orderBy("seed_no")
+        .select("row_id", "gap")
+    )
     assert [tuple(row) for row in seeds.collect()] == brute_force.farthest_first(points, k)
     assert rows_of(farthest_first(point_frame(spark, []), "row_id", k)) == []

@@ -32,7 +32,9 @@ def test_tiles_from_a_thin_sample_still_find_their_neighbours(spark, beyond_limi
     points = np.vstack([brute_force.towns(2, 600), brute_force.towns(3, 600)])
     sites = brute_force.towns(2, 20_000)
     with settings(spark, {ROWS_PER_TASK: "2500"}):
-        found = found_ids(nearest_sites(point_frame(spark, points), site_frame(spark, sites), search))
+        found = found_ids(
+            nearest_sites(point_frame(spark, points), site_frame(spark, sites), search)
+        )
     apart = brute_force.distances(points, sites)
     best = np.partition(apart, [0, 1], axis=1)[:, : search.k]
     assert (np.take_along_axis(apart, np.array(found), 1) <= (1 + search.tolerance) * best).all()
@@ -46,10 +48,15 @@ def test_points_match_only_their_own_group(spark, either_path):
     site_groups = [1, 1] + [None] * 10 + [0] * 288
     grouped = [
         frame.withColumn("group", F.lit(groups)[F.col(frame.columns[0]).cast("int")])
-        for frame, groups in ((point_frame(spark, points), point_groups), (site_frame(spark, sites), site_groups))
+        for frame, groups in (
+            (point_frame(spark, points), point_groups),
+            (site_frame(spark, sites), site_groups),
+        )
     ]
     order = np.argsort(brute_force.distances(points, sites), axis=1, kind="stable").tolist()
-    expected = [[s for s in row if site_groups[s] == group][:3] for row, group in zip(order, point_groups)]
+    expected = [
+        [s for s in row if site_groups[s] == group][:3] for row, group in zip(order, point_groups)
+    ]
     assert found_ids(nearest_sites(*grouped, Search(3), by=["group"])) == expected
 
 
@@ -57,7 +64,9 @@ def test_ties_repeats_and_missing_coordinates(spark, either_path):
     positions = [(0, 0), (0, 0), (None, 0), (math.nan, 0), (math.inf, 0), (1e200, 0), (-0.0, 9)]
     seeds = seed_frame(spark, [(5, -1, 0), (3, 1, 0), (1, None, 0), (2, 0, math.nan), (5, 0, 9)])
     labelled = assign_nearest(point_frame(spark, positions).drop("row_id"), seeds)
-    assert_same_rows(labelled.select("centroid", "distance"), [(3, 1.0)] * 2 + [(-1, None)] * 4 + [(5, 0.0)])
+    assert_same_rows(
+        labelled.select("centroid", "distance"), [(3, 1.0)] * 2 + [(-1, None)] * 4 + [(5, 0.0)]
+    )
 
 
 def test_without_sites_every_point_is_unassigned(spark):
@@ -66,7 +75,9 @@ def test_without_sites_every_point_is_unassigned(spark):
 
 
 def test_few_sites_never_shuffle_the_points(spark):
-    assert "Exchange" not in plan_of(assign_nearest(point_frame(spark, [(1, 2)]), seed_frame(spark, [(1, 0, 0)])))
+    assert "Exchange" not in plan_of(
+        assign_nearest(point_frame(spark, [(1, 2)]), seed_frame(spark, [(1, 0, 0)]))
+    )
 
 
 def test_many_sites_are_never_broadcast(spark, beyond_limits):

@@ -23,25 +23,56 @@ def labelled(spark, rows):
 
 @pytest.fixture(scope="module")
 def archive(data_dir):
-    return run_sql(f"FROM plot_points WHERE centroid IS NOT NULL AND {FINITE}", data_dir).to_pandas()
+    return run_sql(
+        f"FROM plot_points WHERE centroid IS NOT NULL AND {FINITE}", data_dir
+    ).to_pandas()
 
 
 def test_silhouette_of_lone_and_coinciding_clusters(spark, either_path):
-    rows = [(1, -1, 0, 0), (1, -1, 2, 0), (1, None, 5, 5)] + [(2, 1, 0.1, 0.1)] * 3 + [(2, 2, 0.1, 0.1)]
+    rows = [
+        (1, -1, 0, 0),
+        (1, -1, 2, 0),
+        (1, None, 5, 5),
+    ] + [(2, 1, 0.1, 0.1)] * 3 + [(2, 2, 0.1, 0.1)]
     rows += [(3, 1, 0, 0), (3, 1, 8, 0), (3, 2, 10, 0), (3, 2, math.nan, 0)]
-    expected = [(1, -1, 2, None, 0), (2, 1, 3, 0.0, 0), (2, 2, 1, 0.0, 0), (3, 1, 2, 0.05, 1), (3, 2, 1, 1.0, 0)]
+    expected = [
+        (1, -1, 2, None, 0),
+        (2, 1, 3, 0.0, 0),
+        (2, 2, 1, 0.0, 0),
+        (3, 1, 2, 0.05, 1),
+        (3, 2, 1, 1.0, 0),
+    ]
     assert_same_rows(reports.cluster_silhouette(labelled(spark, rows), ["run_id"]), expected)
 
 
 def test_an_outlier_needs_more_than_ten_points(spark, either_path):
-    rows = [(1, size, 0.1, 0.1) for size in (9, 10) for _ in range(size)] + [(1, 9, 5, 5), (1, 10, 5, 5)]
-    assert rows_of(reports.cluster_outliers(labelled(spark, rows), ["run_id"]).select("centroid", "lon")) == [(10, 5.0)]
+    rows = [
+        (1, size, 0.1, 0.1) for size in (9, 10) for _ in range(size)
+    ] + [(1, 9, 5, 5), (1, 10, 5, 5)]
+    assert rows_of(
+        reports.cluster_outliers(labelled(spark, rows), ["run_id"]).select("centroid", "lon")
+    ) == [(10, 5.0)]
 
 
 def test_runs_agree_whatever_their_ids(spark):
-    runs = {1: [1, 1, 2, 2], 90_000: [7, 7, -1, -1], 90_001: [1, 2, 1, 2], 90_002: [1], 90_003: [1, 1], 90_004: [5, 5]}
-    rows = [(run, label, place, -0.0 * (run % 2 - 0.5)) for run, labels in runs.items() for place, label in enumerate(labels)]
-    expected = [(1, 90_000, 4, 2, 2, 1.0), (90_000, 90_001, 4, 2, 2, -0.5), (90_003, 90_004, 2, 1, 1, 1.0)]
+    runs = {
+        1: [1, 1, 2, 2],
+        90_000: [7, 7, -1, -1],
+        90_001: [1, 2, 1, 2],
+        90_002: [1],
+        90_003: [1, 1],
+        90_004: [5, 5],
+    }
+    rows = [
+        (run, label, place, -0.0 * (run % 2 - 0.5))
+        for run, labels in runs.items()
+        for place, label in enumerate(labels)
+    ]
+    expected = [
+        (1, 90_000, 4, 2, 2, 1.0),
+        (90_000, 90_001, 4, 2, 2, -0.5),
+        (90_003, 90_004, 2, 1, 1, 1.0),
+    ]
     assert_same_rows(reports.compare_consecutive_runs(labelled(spark, rows)), expected)
 
 
@@ -54,7 +85,10 @@ def outline_rows(clusters):
 
 
 def test_outlines_of_the_archive_match_gift_wrapping(spark, data_dir, archive):
-    clusters = {tuple(map(int, key)): rows[["lon", "lat"]].to_numpy() for key, rows in archive.groupby(CLUSTER)}
+    clusters = {
+        tuple(map(int, key)): rows[["lon", "lat"]].to_numpy()
+        for key, rows in archive.groupby(CLUSTER)
+    }
     assert_same_rows(plans.cluster_outlines(spark, data_dir), outline_rows(clusters))
 
 
@@ -64,19 +98,30 @@ def test_outlines_merge_across_batches_and_many_partitions(spark):
         (1, 2): [(0.0, 0.0), (-0.0, 0.0)],
         (2, 2): [(step, 2.0 * step) for step in range(40)],
     }
-    points = labelled(spark, [(*cluster, *point) for cluster, rows in clusters.items() for point in rows])
+    points = labelled(
+        spark, [(*cluster, *point) for cluster, rows in clusters.items() for point in rows]
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert_same_rows(cluster_outlines(points.repartition(70), ["run_id"]), outline_rows(clusters))
+        assert_same_rows(
+            cluster_outlines(points.repartition(70), ["run_id"]), outline_rows(clusters)
+        )
 
 
 def test_radii_have_nearly_the_right_rank(spark, data_dir, archive):
-    found = {(row.run_id, row.centroid): row for row in plans.approx_cluster_radius(spark, data_dir).collect()}
+    found = {
+        (row.run_id, row.centroid): row
+        for row in plans.approx_cluster_radius(spark, data_dir).collect()
+    }
     for cluster, rows in archive.groupby(CLUSTER):
         row, n = found.pop(cluster), len(rows)
-        distances = np.sort(np.hypot(rows["lon"] - rows["lon"].mean(), rows["lat"] - rows["lat"].mean()))
+        distances = np.sort(
+            np.hypot(rows["lon"] - rows["lon"].mean(), rows["lat"] - rows["lat"].mean())
+        )
         assert row.n_points == n
         for share, radius in zip((0.5, 0.9, 0.99), row[3:]):
-            low, high = max(math.floor((share - 0.005) * n), 1), min(math.ceil((share + 0.005) * n) + 1, n)
+            low, high = max(math.floor((share - 0.005) * n), 1), min(
+                math.ceil((share + 0.005) * n) + 1, n
+            )
             assert distances[low - 1] - 1e-9 <= radius <= distances[high - 1] + 1e-9
     assert not found
 
@@ -90,7 +135,9 @@ def test_the_sample_keeps_small_clusters_whole_and_weighs_the_rest(spark, data_d
 
 
 def test_the_sample_is_even_and_the_same_for_any_partitioning(spark):
-    points = spark.range(40_000).select("id", (F.col("id") % 20).alias("centroid"), F.lit(0.0).alias("lon"), F.lit(0.0).alias("lat"))
+    points = spark.range(40_000).select(
+        "id", (F.col("id") % 20).alias("centroid"), F.lit(0.0).alias("lon"), F.lit(0.0).alias("lat")
+    )
     drawn = plotting.sample_clusters(points, "id")
     assert_same_rows(drawn, plotting.sample_clusters(points.repartition(7), "id"))
     assert drawn.where("id < 20000").count() == pytest.approx(1000, abs=90)
@@ -99,7 +146,9 @@ def test_the_sample_is_even_and_the_same_for_any_partitioning(spark):
 
 def test_a_zoom_level_can_be_read_alone(spark, tiny_data_dir, tmp_path):
     tiles = plans.plot_zoom_levels(spark, tiny_data_dir, str(tmp_path / "tiles"))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "tiles" / "zoom=3")), tiles.where("zoom = 3").drop("zoom"))
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "tiles" / "zoom=3")), tiles.where("zoom = 3").drop("zoom")
+    )
 
 
 def decode_png(data):
@@ -111,15 +160,30 @@ def decode_png(data):
         assert zlib.crc32(data[at + 4 : end]) == int.from_bytes(data[end : end + 4], "big")
         chunks[data[at + 4 : at + 8]], at = data[at + 8 : end], end + 4
     width, height = struct.unpack(">2I", chunks[b"IHDR"][:8])
-    palette = np.array([f"#{bytes(rgb).hex().upper()}" for rgb in np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)])
-    return palette[np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, width + 1)[:, 1:]]
+    palette = np.array(
+        [
+            f"#{bytes(rgb).hex().upper()}"
+            for rgb in np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)
+        ]
+    )
+    return palette[
+        np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, width + 1)[:, 1:]
+    ]
 
 
 def test_a_picture_has_north_up_and_later_clusters_on_top(spark):
     points = labelled(spark, [(1, 5, 0, 0), (1, 5, 4, 2), (1, 8, 4, 2), (2, 1, 7, 7)])
-    pictures = plotting.render_pictures(points, "run_id", width=21, height=11).orderBy("run_id").collect()
+    pictures = (
+        plotting.render_pictures(points, "run_id", width=21, height=11)
+        .orderBy("run_id")
+        .collect()
+    )
     spread, single = (decode_png(bytes(picture.png)) for picture in pictures)
-    assert (spread[-1, 0], spread[0, -1], spread[0, 0]) == (*plotting.PALETTE[:2], plotting.BACKGROUND)
+    assert (
+        spread[-1, 0],
+        spread[0, -1],
+        spread[0, 0],
+    ) == (*plotting.PALETTE[:2], plotting.BACKGROUND)
     assert single.shape == (11, 21) and single[5, 10] == plotting.PALETTE[0]
 
 
@@ -128,4 +192,6 @@ def test_every_run_is_drawn_to_a_file(spark, data_dir, archive, tmp_path):
     drawn = plans.render_cluster_map(spark, data_dir, str(folder)).orderBy("run_id").collect()
     assert [row.n_points for row in drawn] == archive.groupby("run_id").size().tolist()
     assert sorted(path.name for path in folder.iterdir()) == sorted(row.file_name for row in drawn)
-    assert all(len(np.unique(decode_png((folder / row.file_name).read_bytes()))) > 1 for row in drawn)
+    assert all(
+        len(np.unique(decode_png((folder / row.file_name).read_bytes()))) > 1 for row in drawn
+    )

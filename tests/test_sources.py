@@ -29,16 +29,34 @@ REASONS = {
         f"LTE,1,2,3,4,5,6,7,{REST}\r": "bad average_signal",
         TOWER_HEADER: "bad mcc",
     },
-    "POINTS": {"-0.00 1e2": None, "1  2": WRONG_WIDTH, "1\t2": WRONG_WIDTH, ".5 2": "bad x", "1 2d": "bad y"},
-    "CENTROIDS": {"-7 1 2": None, "2147483648 1 2": "bad id", "1.0 1 2": "bad id", "1 1 1e999": "bad y"},
-    "ASSIGNMENTS": {" -1 ,\t2,3 ,note": None, "1,2": WRONG_WIDTH, "1,2,91": OFF_MAP, "x,2,3": "bad centroid"},
+    "POINTS": {
+        "-0.00 1e2": None,
+        "1  2": WRONG_WIDTH,
+        "1\t2": WRONG_WIDTH,
+        ".5 2": "bad x",
+        "1 2d": "bad y",
+    },
+    "CENTROIDS": {
+        "-7 1 2": None,
+        "2147483648 1 2": "bad id",
+        "1.0 1 2": "bad id",
+        "1 1 1e999": "bad y",
+    },
+    "ASSIGNMENTS": {
+        " -1 ,\t2,3 ,note": None,
+        "1,2": WRONG_WIDTH,
+        "1,2,91": OFF_MAP,
+        "x,2,3": "bad centroid",
+    },
 }
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("layout", REASONS)
 def test_lines_are_judged_strictly(spark, layout, ansi):
-    lines = small_frame(spark, [(line, line) for line in REASONS[layout]], "written string, line string")
+    lines = small_frame(
+        spark, [(line, line) for line in REASONS[layout]], "written string, line string"
+    )
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         parsed = getattr(layouts, layout).parse(lines)
         assert_same_rows(parsed.select("written", "reason"), list(REASONS[layout].items()))
@@ -48,18 +66,26 @@ def test_lines_keep_their_numbers_across_splits_and_files(spark, either_path, tm
     text = "".join("\r\n" if number % 50 == 0 else f"{number} 0\r\n" for number in range(1, 401))
     (tmp_path / "plain").write_text(text, newline="")
     (tmp_path / "packed.gz").write_bytes(gzip.compress(text.encode()))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}):
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}
+    ):
         records = readers.read_points(spark, str(tmp_path))
-    assert_same_rows(records.good.select("line_no", "x"), [(n, float(n)) for n in range(1, 401) if n % 50] * 2)
+    assert_same_rows(
+        records.good.select("line_no", "x"), [(n, float(n)) for n in range(1, 401) if n % 50] * 2
+    )
     assert_same_rows(records.rejects.select("line_no"), [(n,) for n in range(50, 401, 50)] * 2)
     with pytest.raises(readers.BadLineError, match="line 50 of file .*packed.gz"):
         records.strict()
 
 
 def test_the_first_line_of_an_export_is_skipped_whatever_it_holds(spark, tmp_path):
-    (tmp_path / "export.csv").write_text(f"GSM,1,2,3,4,5,6,7,{REST}\n" f'"LTE",262,007,,4,-1,13.405,52.5,{REST}\n')
+    (tmp_path / "export.csv").write_text(
+        f"GSM,1,2,3,4,5,6,7,{REST}\n" f'"LTE",262,007,,4,-1,13.405,52.5,{REST}\n'
+    )
     towers = readers.read_towers(spark, str(tmp_path)).strict().drop("file_id")
-    assert rows_of(towers) == [(2, '"LTE"', 262, 7, None, 4, -1, 13.404999732971191, 52.5, 1, 2, 3, 4, 5, 6)]
+    assert rows_of(towers) == [
+        (2, '"LTE"', 262, 7, None, 4, -1, 13.404999732971191, 52.5, 1, 2, 3, 4, 5, 6)
+    ]
 
 
 def test_numbers_are_written_with_two_decimals(spark, tmp_path):
@@ -71,12 +97,21 @@ def test_numbers_are_written_with_two_decimals(spark, tmp_path):
 
 def test_assignments_survive_writing_and_reading_exactly(spark, tmp_path):
     rows = [(-1, 13.404999732971191, 1e-7), (2**31 - 1, -180.0, 90.0)]
-    writers.write_assignments(small_frame(spark, rows, "centroid int, lon double, lat double"), str(tmp_path / "out"))
-    assert rows_of(readers.read_assignments(spark, str(tmp_path / "out")).strict().drop(*readers.LINE_ORDER)) == rows
+    writers.write_assignments(
+        small_frame(spark, rows, "centroid int, lon double, lat double"), str(tmp_path / "out")
+    )
+    assert rows_of(
+        readers.read_assignments(spark, str(tmp_path / "out")).strict().drop(*readers.LINE_ORDER)
+    ) == rows
 
 
 def totals(spark, path):
-    return MergedTable(spark, str(path), "id long, n long", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    return MergedTable(
+        spark,
+        str(path),
+        "id long, n long",
+        lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")),
+    )
 
 
 def ones(spark, count):
@@ -85,7 +120,10 @@ def ones(spark, count):
 
 def test_each_batch_is_merged_once_even_after_reopening(spark, tmp_path):
     assert rows_of(totals(spark, tmp_path).read()) == []
-    merged = [totals(spark, tmp_path).merge(name, ones(spark, 2)) for name in ("a", "b_c/d: é", "a", "e", "b_c/d: é")]
+    merged = [
+        totals(spark, tmp_path).merge(name, ones(spark, 2))
+        for name in ("a", "b_c/d: é", "a", "e", "b_c/d: é")
+    ]
     assert merged == [True, True, False, True, False]
     assert rows_of(totals(spark, tmp_path).read()) == [(0, 3), (1, 3)]
 
@@ -94,7 +132,9 @@ def test_a_failed_merge_leaves_the_last_complete_table(spark, tmp_path):
     table = totals(spark, tmp_path)
     table.merge("first", ones(spark, 1))
     with pytest.raises(Exception, match="power cut"):
-        table.merge("second", ones(spark, 1).withColumn("n", F.raise_error("power cut").cast("long")))
+        table.merge(
+            "second", ones(spark, 1).withColumn("n", F.raise_error("power cut").cast("long"))
+        )
     assert rows_of(totals(spark, tmp_path).read()) == [(0, 1)]
     assert table.merge("second", ones(spark, 1)) and rows_of(table.read()) == [(0, 2)]
 

@@ -37,11 +37,16 @@ def test_neighbours_are_found_across_the_date_line_and_the_pole(spark, either_pa
 
 
 def test_without_lte_the_nearest_tower_is_null(spark):
-    assert rows_of(coverage.nearest_lte_tower(tower_frame(spark, [tower("GSM", 1, 1)]))) == [(1, None, None)]
+    assert rows_of(
+        coverage.nearest_lte_tower(tower_frame(spark, [tower("GSM", 1, 1)]))
+    ) == [(1, None, None)]
 
 
 def test_the_approximate_neighbour_is_within_ten_percent(spark, data_dir):
-    exact = {row_id: distance for row_id, _, distance in rows_of(run_sql(spatial_sql.NEAREST_LTE, data_dir))}
+    exact = {
+        row_id: distance
+        for row_id, _, distance in rows_of(run_sql(spatial_sql.NEAREST_LTE, data_dir))
+    }
     found = spatial.approx_nearest_lte_tower(spark, data_dir).collect()
     assert len(found) == len(exact)
     assert all(exact[row.row_id] <= row.distance <= 1.1 * exact[row.row_id] for row in found)
@@ -59,14 +64,23 @@ def test_coverage_with_ranges_from_one_metre_to_the_whole_globe(spark, either_pa
     ]
     covers = (brute_force.metres(positions, positions) <= ranges) & is_lte & (nets == nets[:, None])
     expected = [(int(row) + 1, not covers[row].any()) for row in np.flatnonzero(~is_lte)]
-    assert_same_rows(coverage.lte_coverage_gaps(tower_frame(spark, rows)).select("row_id", "in_gap"), expected)
+    assert_same_rows(
+        coverage.lte_coverage_gaps(tower_frame(spark, rows)).select("row_id", "in_gap"), expected
+    )
 
 
 def test_service_areas_match_exact_clipping(spark, either_path):
     positions = {tuple(position) for position in brute_force.towns(7, 200).tolist()}
-    positions |= {(-180.0, -90.0), (180.0, 3.0)} | {(100.0 + x, 1.0 * y) for x in range(5) for y in range(5)}
-    areas = service_areas.voronoi_areas(point_frame(spark, positions).drop("row_id"), service_areas.WORLD)
-    expected = [(*site, brute_force.voronoi_area(site, positions, service_areas.WORLD)) for site in positions]
+    positions |= {(-180.0, -90.0), (180.0, 3.0)} | {
+        (100.0 + x, 1.0 * y) for x in range(5) for y in range(5)
+    }
+    areas = service_areas.voronoi_areas(
+        point_frame(spark, positions).drop("row_id"), service_areas.WORLD
+    )
+    expected = [
+        (*site, brute_force.voronoi_area(site, positions, service_areas.WORLD))
+        for site in positions
+    ]
     assert_same_rows(areas, expected)
 
 
@@ -87,15 +101,29 @@ def test_density_clusters_match_brute_force(spark, either_path, min_points):
     clumps = np.repeat(random.uniform(-7, 7, (90, 2)), 6, axis=0) + random.normal(0, 0.08, (540, 2))
     at_the_limit = [(20.0 + step, 0.0) for step in range(4) for _ in range(5)]
     remote = [(1e30, 0.0)] * 5 + [(2e30, 0.0)] * 5 + [(3e30, 0.0)]
-    points = np.vstack([clumps, random.uniform(-9, 9, (150, 2)), [clumps[0]] * 300, at_the_limit, remote])
-    found = density_clusters(point_frame(spark, [*points, (math.nan, 0)]), "row_id", 1.0, min_points)
+    points = np.vstack(
+        [clumps, random.uniform(-9, 9, (150, 2)), [clumps[0]] * 300, at_the_limit, remote]
+    )
+    found = density_clusters(
+        point_frame(spark, [*points, (math.nan, 0)]), "row_id", 1.0, min_points
+    )
     assert_same_rows(found, brute_force.dbscan(points, 1.0, min_points))
 
 
 def test_boxes_split_at_midlines_and_stop_at_the_greatest_depth(spark):
-    rows = [tower("GSM", 0, 0)] * 3 + [tower(None, -1e-30, 0), tower("", 180, -90), tower("GSM", 181, 0)]
-    expected = [("1", 0.0, 180.0, -90.0, 0.0, 1), ("2", -180.0, 0.0, 0.0, 90.0, 1), ("300", 0.0, 45.0, 0.0, 22.5, 3)]
-    assert_same_rows(regions.split_map_regions(tower_frame(spark, rows), parts=4, max_depth=3), expected)
+    rows = [tower("GSM", 0, 0)] * 3 + [
+        tower(None, -1e-30, 0),
+        tower("", 180, -90),
+        tower("GSM", 181, 0),
+    ]
+    expected = [
+        ("1", 0.0, 180.0, -90.0, 0.0, 1),
+        ("2", -180.0, 0.0, 0.0, 90.0, 1),
+        ("300", 0.0, 45.0, 0.0, 22.5, 3),
+    ]
+    assert_same_rows(
+        regions.split_map_regions(tower_frame(spark, rows), parts=4, max_depth=3), expected
+    )
 
 
 def test_stitching_joins_a_town_on_a_corner_but_not_its_neighbours(spark):
@@ -104,11 +132,15 @@ def test_stitching_joins_a_town_on_a_corner_but_not_its_neighbours(spark):
     towers = as_lon_lat(point_frame(spark, middles + random.normal(0, 0.02, middles.shape)))
     labelled = towers.withColumns({**region(1), "centroid": F.floor(F.col("row_id") / 100)})
     stitched = regions.stitch_region_clusters(labelled).select("row_id", "cluster_id", "n_pieces")
-    assert_same_rows(stitched, [(row, row // 100 * 100, 4 if row < 100 else 1) for row in range(500)])
+    assert_same_rows(
+        stitched, [(row, row // 100 * 100, 4 if row < 100 else 1) for row in range(500)]
+    )
 
 
 def test_stitched_towers_all_go_to_their_nearest_centre(spark, data_dir):
-    points = run_sql(f"SELECT {X_Y} FROM towers WHERE {IS_POINT} AND {ON_MAP} ORDER BY row_id", data_dir)
+    points = run_sql(
+        f"SELECT {X_Y} FROM towers WHERE {IS_POINT} AND {ON_MAP} ORDER BY row_id", data_dir
+    )
     points = np.column_stack(points.columns)
     stitched = spatial.stitch_region_clusters(spark, data_dir).orderBy("row_id").toPandas()
     centres = stitched[["center_lon", "center_lat"]].to_numpy()
@@ -125,6 +157,8 @@ def test_cell_estimates_are_within_five_percent(spark, data_dir):
         WHERE {ON_MAP} AND {HAS_CELL_KEY} GROUP BY GROUPING SETS ((x, y), ())""",
         data_dir,
     )
-    for found, wanted in zip(rows_of(spatial.approx_cells_per_region(spark, data_dir)), rows_of(exact), strict=True):
+    for found, wanted in zip(
+        rows_of(spatial.approx_cells_per_region(spark, data_dir)), rows_of(exact), strict=True
+    ):
         assert found[:3] == wanted[:3] and found[3] == pytest.approx(wanted[3], rel=0.05)
     assert rows_of(cells_per_region(tower_frame(spark, []))) == [(None, None, 0, 0)]

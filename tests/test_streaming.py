@@ -58,19 +58,31 @@ def follow(spark, tmp_path):
 
 
 def test_running_counts(follow):
-    job = follow(RunningWordCount, [line("a b", 5), line(None, 1)], [line("A", 2), line("a c", None)])
-    assert rows_of(job.result()) == [("a", 3, at(2), at(5)), ("b", 1, at(5), at(5)), ("c", 1, None, None)]
+    job = follow(
+        RunningWordCount, [line("a b", 5), line(None, 1)], [line("A", 2), line("a c", None)]
+    )
+    assert rows_of(job.result()) == [
+        ("a", 3, at(2), at(5)),
+        ("b", 1, at(5), at(5)),
+        ("c", 1, None, None),
+    ]
 
 
 def test_a_very_late_line_corrects_its_hour(follow):
-    job = follow(WordWindows, [line("a", 0), line("a", 1), line("a", 9000)], [line("a", 0.99), line("b", None)])
+    job = follow(
+        WordWindows,
+        [line("a", 0), line("a", 1), line("a", 9000)],
+        [line("a", 0.99), line("b", None)],
+    )
     assert rows_of(job.result()) == [(at(0), "a", 2), (at(1), "a", 1), (at(9000), "a", 1)]
     assert rows_of(job.rejects().select("text")) == [("b",)]
 
 
 def test_a_late_line_reorders_only_its_own_windows(follow):
     job = follow(partial(TopWords, n=1), [line("b b a", 0)], [line("a", 17)])
-    expected = [(at(hours), 1, "b", 2) for hours in (-18, -12)] + [(at(hours), 1, "a", 2) for hours in (-6, 0)]
+    expected = [
+        (at(hours), 1, "b", 2) for hours in (-18, -12)
+    ] + [(at(hours), 1, "a", 2) for hours in (-6, 0)]
     assert_same_rows(job.result(), expected + [(at(hours), 1, "a", 1) for hours in (6, 12)])
 
 
@@ -78,8 +90,14 @@ def test_a_late_line_reorders_only_its_own_windows(follow):
 def test_late_and_repeated_reports_never_move_a_cell(follow, remember_for):
     newest = report(2, updated=9, lon=5)
     first = [report(1, updated=9, lon=4), newest, report(3, lon=math.nan), report(4, updated=None)]
-    job = follow(partial(TowerState, remember_for=remember_for), first, [newest, report(5, updated=3, lon=1.5)])
-    assert rows_of(job.result().drop("radio", "mcc", "net", "area", "cell")) == [(2, 9, 5.0, 0.0, 3, 3.5, 0.0)]
+    job = follow(
+        partial(TowerState, remember_for=remember_for),
+        first,
+        [newest, report(5, updated=3, lon=1.5)],
+    )
+    assert rows_of(
+        job.result().drop("radio", "mcc", "net", "area", "cell")
+    ) == [(2, 9, 5.0, 0.0, 3, 3.5, 0.0)]
     assert rows_of(job.rejects().select("update_id")) == [(3,), (4,)]
 
 
@@ -87,7 +105,9 @@ def test_region_activity_counts_late_reports_on_their_own_day(follow):
     seen = int(at(0).timestamp())
     on_time = report(1, 24, updated=seen, radio="LTE", lon=-0.5)
     late = report(2, 24.01, updated=seen, radio=None, lon=-10)
-    job = follow(RegionActivity, [on_time, report(3, updated=2**62)], [on_time, late, report(4, lon=181)])
+    job = follow(
+        RegionActivity, [on_time, report(3, updated=2**62)], [on_time, late, report(4, lon=181)]
+    )
     assert rows_of(job.result()) == [(date(2024, 3, 1), -1, 0, 2, 1, 1)]
     assert job.rejects().count() == 2
 
@@ -95,23 +115,39 @@ def test_region_activity_counts_late_reports_on_their_own_day(follow):
 def test_each_report_is_labelled_once(spark, follow, tmp_path):
     seed_frame(spark, [(7, 0, 0), (8, 10, 0)]).write.parquet(str(tmp_path / "model"))
     labeller = partial(TowerLabeller, model_path=str(tmp_path / "model"))
-    job = follow(labeller, [report(1, lon=5), report(2, radio="LTE")], [report(1, lon=5), report(3, lon=9)])
+    job = follow(
+        labeller, [report(1, lon=5), report(2, radio="LTE")], [report(1, lon=5), report(3, lon=9)]
+    )
     assert rows_of(job.result()) == [(1, 7, 5.0), (3, 8, 1.0)]
 
 
 def test_a_day_is_labelled_by_its_morning_centroids_however_it_is_cut(spark, follow):
-    daily = partial(DailyKMeans, seeds=seed_frame(spark, [(1, 0, 0), (2, 10, 0), (3, 50, 0), (3, 90, 0)]))
+    daily = partial(
+        DailyKMeans, seeds=seed_frame(spark, [(1, 0, 0), (2, 10, 0), (3, 50, 0), (3, 90, 0)])
+    )
     # After the first report, centroid 1 would be the nearer one for the second.
-    second = [report(2, 2, lon=6), report(3, 25, lon=5.5), report(4, 26, lon=88), report(5, 27, lon=48)]
+    second = [
+        report(2, 2, lon=6),
+        report(3, 25, lon=5.5),
+        report(4, 26, lon=88),
+        report(5, 27, lon=48),
+    ]
     job = follow(daily, [report(1, 1, lon=4)], second)
     friday, saturday = date(2024, 3, 1), date(2024, 3, 2)
-    expected = [(friday, 1, 1, 1, 4.0), (friday, 2, 1, 1, 6.0), (saturday, 2, 1, 2, 5.75), (saturday, 3, 2, 2, 68.0)]
+    expected = [
+        (friday, 1, 1, 1, 4.0),
+        (friday, 2, 1, 1, 6.0),
+        (saturday, 2, 1, 2, 5.75),
+        (saturday, 3, 2, 2, 68.0),
+    ]
     assert rows_of(job.result().drop("lat")) == expected
     assert rows_of(job.centroids().drop("y")) == [(1, 4.0), (2, 5.75), (3, 68.0)]
 
 
 def test_an_abandoned_cluster_is_replaced_by_splitting_the_busy_one(spark, follow):
-    adaptive = partial(AdaptiveKMeans, seeds=seed_frame(spark, [(1, -100, 0), (2, 50, 0)]), half_life_days=1)
+    adaptive = partial(
+        AdaptiveKMeans, seeds=seed_frame(spark, [(1, -100, 0), (2, 50, 0)]), half_life_days=1
+    )
     job = follow(
         adaptive,
         [report(1, 0, lon=-100), report(2, 0, lon=50)],
@@ -119,11 +155,31 @@ def test_an_abandoned_cluster_is_replaced_by_splitting_the_busy_one(spark, follo
         [report(5, 480, lon=40), report(6, 480, lon=60)],
     )
     history = rows_of(job.result().select("as_of", "centroid", "split_from", "lon", "weight"))
-    assert [row[1:3] for row in history] == [(1, None), (2, None), (2, None), (3, 2), (2, None), (3, None)]
-    assert [row[3:] for row in history[-2:]] == [pytest.approx((40, 1), rel=1e-2), pytest.approx((60, 1), rel=1e-2)]
+    assert [row[1:3] for row in history] == [
+        (1, None),
+        (2, None),
+        (2, None),
+        (3, 2),
+        (2, None),
+        (3, None),
+    ]
+    assert [row[3:] for row in history[-2:]] == [
+        pytest.approx((40, 1), rel=1e-2),
+        pytest.approx((60, 1), rel=1e-2),
+    ]
 
 
 def test_a_stream_can_catch_up_from_the_command_line(spark, tmp_path, capsys):
-    filled_frame(spark, [line("tower", 0)], schemas.BOOK_LINE).write.parquet(str(tmp_path / "inbox"))
-    main(["stream", "word-count", f"--input={tmp_path / 'inbox'}", f"--state={tmp_path / 'job'}", "--catch-up"])
+    filled_frame(
+        spark, [line("tower", 0)], schemas.BOOK_LINE
+    ).write.parquet(str(tmp_path / "inbox"))
+    main(
+        [
+            "stream",
+            "word-count",
+            f"--input={tmp_path / 'inbox'}",
+            f"--state={tmp_path / 'job'}",
+            "--catch-up",
+        ]
+    )
     assert "|tower|1" in capsys.readouterr().out

@@ -19,7 +19,12 @@ TOWN = [
         ("lte", 1, 205, 13.125, 52.25),
     ]
 ]
-UNFIT = [{"radio": ""}, {"radio": None}, {"radio": "GSM", "lon": math.nan}, {"radio": "LTE", "cell": None}]
+UNFIT = [
+    {"radio": ""},
+    {"radio": None},
+    {"radio": "GSM", "lon": math.nan},
+    {"radio": "LTE", "cell": None},
+]
 
 
 @pytest.mark.parametrize(
@@ -38,7 +43,9 @@ def test_cluster_towers(spark, arguments, clusters):
     assert_same_rows(labelled.select("cell", "centroid"), expected)
 
 
-@pytest.mark.parametrize("arguments", [{"mnc": "3"}, {"k": 0}, {"iterations": 0}, {"mnc": "1", "match": "fuzzy"}])
+@pytest.mark.parametrize(
+    "arguments", [{"mnc": "3"}, {"k": 0}, {"iterations": 0}, {"mnc": "1", "match": "fuzzy"}]
+)
 def test_impossible_settings_are_refused(spark, arguments):
     with pytest.raises(ValueError):
         towers.cluster_towers(tower_frame(spark, TOWN), **arguments)
@@ -54,22 +61,37 @@ def test_the_network_filter_reaches_the_scan(spark, data_dir):
 
 
 def test_ids_wrap_and_positions_pass_through_floats(spark):
-    rows = [{"radio": "LTE", "cell": cell, "lon": 13.405, "lat": 52.52} for cell in (4294967297, 2147483648)]
+    rows = [
+        {"radio": "LTE", "cell": cell, "lon": 13.405, "lat": 52.52}
+        for cell in (4294967297, 2147483648)
+    ]
     position = (13.404999732971191, 52.52000045776367)
-    assert rows_of(towers.towers_to_centroids(tower_frame(spark, rows))) == [(-(2**31), *position), (1, *position)]
+    assert rows_of(
+        towers.towers_to_centroids(tower_frame(spark, rows))
+    ) == [(-(2**31), *position), (1, *position)]
 
 
 def test_the_first_seeds_do_not_depend_on_how_they_are_found(spark, either_path):
     export = tower_frame(spark, [{"radio": "LTE", "cell": cell * 37 % 101} for cell in range(101)])
-    assert_same_rows(towers.first_k_seeds(export, 60).select("cell"), [(cell,) for cell in range(60)])
+    assert_same_rows(
+        towers.first_k_seeds(export, 60).select("cell"), [(cell,) for cell in range(60)]
+    )
 
 
 def test_unfit_towers_get_a_reason(spark):
-    export = tower_frame(spark, [*UNFIT, {"radio": "GSM", "net": None}, {"radio": "", "net": 5}, *TOWN])
+    export = tower_frame(
+        spark, [*UNFIT, {"radio": "GSM", "net": None}, {"radio": "", "net": 5}, *TOWN]
+    )
     reasons = [(1, "no radio"), (2, "no radio"), (3, "no position"), (4, "LTE without cell")]
-    assert_same_rows(towers.unfit_towers(export).select("row_id", "reason"), [*reasons, (6, "no radio")])
-    assert_same_rows(towers.unfit_towers(export, "1").select("row_id", "reason"), [*reasons, (5, "no network")])
+    assert_same_rows(
+        towers.unfit_towers(export).select("row_id", "reason"), [*reasons, (6, "no radio")]
+    )
+    assert_same_rows(
+        towers.unfit_towers(export, "1").select("row_id", "reason"), [*reasons, (5, "no network")]
+    )
 
 
 def test_an_empty_table_still_has_a_total(spark):
-    assert rows_of(tower_checks.count_seed_towers(tower_frame(spark, []))) == [(True, None, 0, 0, 0)]
+    assert rows_of(
+        tower_checks.count_seed_towers(tower_frame(spark, []))
+    ) == [(True, None, 0, 0, 0)]

@@ -40,18 +40,28 @@ def texts_of(data_dir):
 def test_every_way_to_count_agrees_on_what_a_word_is(spark):
     lines = books(spark, [(number, 1, text) for number, text in enumerate(CASES)])
     expected = [(number, *entry) for number, c in enumerate(CASES.values()) for entry in c.items()]
-    stepwise = words.count_words(words.normalize_words(words.tokenize(lines, ["book_id"])), ["book_id"])
+    stepwise = words.count_words(
+        words.normalize_words(words.tokenize(lines, ["book_id"])), ["book_id"]
+    )
     assert_same_rows(words.drop_empty_words(stepwise), expected)
     assert_same_rows(words.word_count(lines, ["book_id"]), expected)
-    assert_same_rows(words.count_words(words.word_positions(lines, ["book_id"]), ["book_id"]), expected)
-    assert_same_rows(words.word_count(lines), list(sum(map(Counter, CASES.values()), Counter()).items()))
+    assert_same_rows(
+        words.count_words(words.word_positions(lines, ["book_id"]), ["book_id"]), expected
+    )
+    assert_same_rows(
+        words.word_count(lines), list(sum(map(Counter, CASES.values()), Counter()).items())
+    )
 
 
 def test_no_other_character_lower_cases_into_a_letter(spark):
     characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
-    texts = [" ".join(characters[start : start + 4096]) for start in range(0, len(characters), 4096)]
+    texts = [
+        " ".join(characters[start : start + 4096]) for start in range(0, len(characters), 4096)
+    ]
     lines = books(spark, [(1, number, text) for number, text in enumerate(texts)])
-    assert_same_rows(words.word_count(lines), list(Counter(brute_force.words(" ".join(texts))).items()))
+    assert_same_rows(
+        words.word_count(lines), list(Counter(brute_force.words(" ".join(texts))).items())
+    )
 
 
 def test_word_count_reads_only_the_text_and_counts_before_it_shuffles(spark, data_dir):
@@ -84,7 +94,14 @@ def test_all_scripts_count_joins_spellings_and_splits_at_unicode_spaces(spark):
 
 
 def test_pairs_reach_across_empty_lines_and_huge_gaps_but_not_across_books(spark):
-    rows = [(1, -5, "a b"), (1, 7, "12 --"), (1, 20_000, None), (1, 2**40, "c"), (2, 1, "d"), (2, 2, "a b")]
+    rows = [
+        (1, -5, "a b"),
+        (1, 7, "12 --"),
+        (1, 20_000, None),
+        (1, 2**40, "c"),
+        (2, 1, "d"),
+        (2, 2, "a b"),
+    ]
     expected = [("a", "b", 2), ("b", "c", 1), ("d", "a", 1)]
     assert_same_rows(reading.word_pair_counts(books(spark, rows)), expected)
 
@@ -104,13 +121,19 @@ def test_growth_keeps_blocks_without_a_new_word(spark):
 
 def test_a_book_without_words_still_has_a_profile(spark):
     lines = books(spark, [(1, 1, "a a b 7"), (2, 1, "12 13"), (2, 2, None), (3, 1, "a")])
-    expected = [(1, 1, 3, 2, 1, 1, 1, 2 / 3), (2, 2, 0, 0, 0, 0, 2, None), (3, 1, 1, 1, 1, 0, 0, 1.0)]
+    expected = [
+        (1, 1, 3, 2, 1, 1, 1, 2 / 3),
+        (2, 2, 0, 0, 0, 0, 2, None),
+        (3, 1, 1, 1, 1, 0, 0, 1.0),
+    ]
     assert_same_rows(vocabulary.vocabulary_richness(lines), expected)
 
 
 def test_an_exact_power_law_is_recovered(spark):
     text = " ".join(word for rank, word in enumerate("abcd", 1) for _ in range(12 // rank))
-    [fit] = vocabulary.fit_word_frequency_law(books(spark, [(1, 1, text), (2, 1, "all once")])).collect()
+    [fit] = vocabulary.fit_word_frequency_law(
+        books(spark, [(1, 1, text), (2, 1, "all once")])
+    ).collect()
     assert (fit.n_distinct, fit.slope, fit.r_squared) == pytest.approx((4, -1, 1))
 
 
@@ -132,7 +155,10 @@ def test_frequent_words_stay_within_their_bounds(spark, data_dir):
     counts = Counter(word for row in texts_of(data_dir) for word in brute_force.words(row["text"]))
     total = counts.total()
     lines = spark.read.parquet(f"{data_dir}/book_lines.parquet")
-    for result in (plans.approx_frequent_words(spark, data_dir), sketches.frequent_words(lines.coalesce(1))):
+    for result in (
+        plans.approx_frequent_words(spark, data_dir),
+        sketches.frequent_words(lines.coalesce(1)),
+    ):
         found = {row.word: row for row in result.collect()}
         assert {word for word, count in counts.items() if count >= total / 1000} <= found.keys()
         for word, row in found.items():
@@ -144,9 +170,13 @@ def test_vocabulary_estimates_are_within_five_percent(spark, data_dir):
     by_day = {}
     for row in texts_of(data_dir):
         if row["sent_at"] and (found := brute_force.words(row["text"])):
-            by_day.setdefault(row["sent_at"].astimezone(datetime.timezone.utc).date(), []).extend(found)
+            by_day.setdefault(
+                row["sent_at"].astimezone(datetime.timezone.utc).date(), []
+            ).extend(found)
     days, known = sorted(by_day), set()
-    for day, row in zip(days, sorted(plans.approx_vocabulary_size(spark, data_dir).collect()), strict=True):
+    for day, row in zip(
+        days, sorted(plans.approx_vocabulary_size(spark, data_dir).collect()), strict=True
+    ):
         known.update(by_day[day])
         assert (row.sent_day, row.n_words) == (day, len(by_day[day]))
         assert row[2:] == pytest.approx((len(set(by_day[day])), len(known)), rel=0.05)
