@@ -6,6 +6,8 @@ deleted from it. Punctuation therefore never separates words: "well-known" gives
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +19,7 @@ WHITE_SPACE = r"\s"
 # The only characters outside ASCII whose lower case holds one of a-z.
 _DOTTED_I = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
 _KELVIN = "\N{KELVIN SIGN}"
-_LETTERS = f"A-Za-z{_DOTTED_I}{_KELVIN}"
-_TOKEN_WITH_LETTER = rf"(?<!\S)[^\s{_LETTERS}]*+[{_LETTERS}]\S*+"
+_TOKEN_WITH_LETTER = rf"(?<!\S)\S*?[A-Za-z{_DOTTED_I}{_KELVIN}]\S*"
 
 
 def tokens(text: Column | str) -> Column:
@@ -28,7 +29,7 @@ def tokens(text: Column | str) -> Column:
 
 def normalized(token: Column | str) -> Column:
     """The word that a token stands for; empty if it has no letter."""
-    return _lower_without(token, "[^A-Za-z]+")
+    return _lower_letters(token)
 
 
 def word_tokens(text: Column | str) -> Column:
@@ -38,12 +39,13 @@ def word_tokens(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The words of a text in reading order, cleaned in one go rather than token by token."""
-    return F.regexp_extract_all(_lower_without(text, r"[^A-Za-z\s]+"), F.lit("[a-z]+"), 0)
+    return F.regexp_extract_all(_lower_letters(text, also=string.whitespace), F.lit("[a-z]+"), 0)
 
 
-def _lower_without(text: Column | str, unwanted: str) -> Column:
+def _lower_letters(text: Column | str, also: str = "") -> Column:
     """Deleting first leaves pure ASCII, which Spark lower-cases without its Unicode tables."""
     text = as_column(text)
     is_special = text.contains(_DOTTED_I) | text.contains(_KELVIN)
     plain = F.when(is_special, F.translate(text, _DOTTED_I + _KELVIN, "ik")).otherwise(text)
-    return F.lower(F.regexp_replace(plain, unwanted, ""))
+    # Java matches a class that is spelled out by table lookup, many times faster than ranges.
+    return F.lower(F.regexp_replace(plain, f"[^{string.ascii_letters}{also}]+", ""))

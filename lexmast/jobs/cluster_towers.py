@@ -172,7 +172,6 @@ class ResumableClustering:
 
 def _fingerprint(rows: DataFrame) -> str:
     """A digest of the rows that does not depend on their order."""
-    count, digest = rows.agg(
-        F.count("*"), F.sum(F.hash(*rows.columns).cast("decimal(10,0)"))
-    ).collect()[0]
+    hashes = F.hash(*rows.columns).cast("decimal(10,0)")
+    count, digest = rows.agg(F.count("*"), F.sum(hashes)).collect()[0]
     return f"{count}:{digest}"

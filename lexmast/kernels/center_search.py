@@ -76,9 +76,7 @@ class CenterSearch:
         drawn = self.points[
             :, np.searchsorted(shares, self.random.random(_CANDIDATES) * shares[-1])
         ]
-        left = (
-            np.minimum(errors, squared_distances(self.points, drawn)) * self.weights
-        ).sum(axis=1)
+        left = np.sum(np.minimum(errors, squared_distances(self.points, drawn)) * self.weights, 1)
         return Guess(
             np.append(guess.ids, new_id), np.column_stack([guess.centers, drawn[:, left.argmin()]])
         )

@@ -71,9 +71,10 @@ def _split_level(
                 cuts[number], errors[number] = cut, first.sse + second.sse
                 halves.update({2 * number: first, 2 * number + 1: second})
                 trying[number] = _Cut(
-                    (
-                        first.x + second.x
-                    ) / 2, (first.y + second.y) / 2, second.x - first.x, second.y - first.y
+                    x=(first.x + second.x) / 2,
+                    y=(first.y + second.y) / 2,
+                    dx=second.x - first.x,
+                    dy=second.y - first.y,
                 )
     return cuts, halves
 
@@ -81,9 +82,8 @@ def _split_level(
 def _first_cut(group: Row) -> _Cut:
     """Across the axis with the greater variance, and always with points on both sides."""
     x, y = (
-        min(
-            max(group[axis], group.low[axis]), math.nextafter(group.high[axis], -math.inf)
-        ) for axis in PLANE
+        min(max(group[axis], group.low[axis]), math.nextafter(group.high[axis], -math.inf))
+        for axis in PLANE
     )
     along_x = group.low.y == group.high.y or (group.low.x < group.high.x and group.is_wide)
     return _Cut(x, y, 1.0, 0.0) if along_x else _Cut(x, y, 0.0, 1.0)

@@ -61,9 +61,11 @@ class Lookup:
         self.size = measure(self.table)
 
     def join(
-        self, rows: DataFrame, keys: Sequence[
-            str
-        ], how: str = "inner", condition: Column | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        condition: Column | None = None,
     ) -> DataFrame:
         """Join the rows with the table on equal ``keys``.
 

@@ -146,9 +146,9 @@ class Lloyd:
 
     def frame(self, centroids: Centroids) -> DataFrame:
         """Centroids as a DataFrame, wherever they are held."""
-        return centroids if isinstance(
-            centroids, DataFrame
-        ) else self.points.spark.createDataFrame(centroids)
+        if isinstance(centroids, DataFrame):
+            return centroids
+        return self.points.spark.createDataFrame(centroids)
 
     def labelling(self, model: Model) -> DataFrame:
         """The centroids that gave the last labels, with ``n_points``, ``weight`` and ``sse``."""

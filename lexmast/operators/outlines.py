@@ -34,9 +34,8 @@ def cluster_outlines(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     if partitions > _MAX_DIRECT_MERGES:
         salt = F.pmod(F.xxhash64(*POSITION), math.isqrt(partitions))
         corners = _outline_partitions(corners.repartition(*cluster, salt), cluster)
-    return _outline_partitions(
-        corners.repartition(*cluster), cluster
-    ).select(*cluster, "corner_no", *POSITION)
+    outlines = _outline_partitions(corners.repartition(*cluster), cluster)
+    return outlines.select(*cluster, "corner_no", *POSITION)
 
 
 def _outline_partitions(rows: DataFrame, cluster: list[str]) -> DataFrame:

@@ -35,9 +35,10 @@ _MAX_PIXELS = 1 << 24
 
 
 def cluster_plot_grid(
-    points: DataFrame, cell_size: float = 1 / 64, by: Sequence[
-        str
-    ] = (), color_order: str = "centroid"
+    points: DataFrame,
+    cell_size: float = 1 / 64,
+    by: Sequence[str] = (),
+    color_order: str = "centroid",
 ) -> DataFrame:
     """Count each cluster's points on the map per grid cell (gx, gy), with its ``color_index``.
 
@@ -103,7 +104,11 @@ def sample_clusters(
 
 
 def render_pictures(
-    points: DataFrame, picture: str, color_order: str = "centroid", width: int = 800, height: int = 600
+    points: DataFrame,
+    picture: str,
+    color_order: str = "centroid",
+    width: int = 800,
+    height: int = 600,
 ) -> DataFrame:
     """Draw one scatter picture for each value of the column ``picture``.
 
@@ -196,6 +201,5 @@ def _pixel(axis: str, start: str, end: str, pixels: int) -> Column:
     along = F.coalesce(
         F.try_divide(F.col(axis) - F.col(start), F.col(end) - F.col(start)), F.lit(0.5)
     )
-    return F.rint(
-        F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0)) * (pixels - _DOT_PIXELS)
-    ).cast("int")
+    framed = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+    return F.rint(framed * (pixels - _DOT_PIXELS)).cast("int")

@@ -57,9 +57,7 @@ def split_map_regions(towers: DataFrame, parts: int = 200, max_depth: int = 16)
         boxes.withColumn("was_made", (depth == 0) | (F.sum(n_towers).over(siblings) > capacity))
         .where(F.col("was_made") & ((n_towers <= capacity) | (depth == max_depth)))
         .select(
-            F.when(
-                depth > 0, F.array_join(digits.cast("array<string>"), "")
-            ).otherwise("").alias("box_path"),
+            F.concat_ws("", F.when(depth > 0, digits.cast("array<string>"))).alias("box_path"),
             (F.col("x") * width - 180).alias("west"),
             ((F.col("x") + 1) * width - 180).alias("east"),
             (F.col("y") * height - 90).alias("south"),
@@ -117,9 +115,8 @@ def stitch_region_clusters(labelled: DataFrame, degrees: float = 1) -> DataFrame
             F.sqrt(F.var_pop("x") + F.var_pop("y")).alias("radius"),
         )
     )
-    joined = label_components(
-        pieces, "id", _cut_pairs(pieces, degrees)
-    ).withColumnRenamed("component", "centroid")
+    joined = label_components(pieces, "id", _cut_pairs(pieces, degrees))
+    joined = joined.withColumnRenamed("component", "centroid")
     centres = materialize(
         update_centroids(joined, F.count("*").alias("n_pieces"), weight="n_towers")
     )
@@ -149,11 +146,8 @@ def _cut_pairs(pieces: DataFrame, degrees: float) -> DataFrame:
         .where(other.isNotNull())
         .groupBy(F.least("id", other).alias("a"), F.greatest("id", other).alias("b"))
         .agg(
-            (
-                (F.count("*") == 2) & (
-                    F.max(neighbour()["distance"]) <= _CUT_DISTANCE * F.sum("radius")
-                )
-            ).alias("is_cut")
+            (F.count("*") == 2).alias("is_mutual"),
+            (F.max(neighbour()["distance"]) <= _CUT_DISTANCE * F.sum("radius")).alias("is_close"),
         )
-        .where("is_cut")
+        .where("is_mutual and is_close")
     )

@@ -79,9 +79,8 @@ def cluster_silhouette(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     sites = centres.withColumnsRenamed({"centroid": "id", "mean_lon": "lon", "mean_lat": "lat"})
     measured = _with_distance(points, centres, by).select(*by, "centroid", *POSITION, "distance")
     own = F.col("distance")
-    other = F.when(
-        neighbour()["id"] == F.col("centroid"), neighbour(1)
-    ).otherwise(neighbour())["distance"]
+    own_is_nearest = neighbour(0)["id"] == F.col("centroid")
+    other = F.when(own_is_nearest, neighbour(1)).otherwise(neighbour(0))["distance"]
     score = F.when(other == own, 0.0).otherwise(F.try_divide(other - own, F.greatest(own, other)))
     searched = nearest_sites(measured, sites, Search(k=2), coords=POSITION, by=by)
     return searched.groupBy(*by, "centroid").agg(

@@ -91,9 +91,8 @@ def _keep_heaviest(counts: pa.Table, counters: int) -> pa.Table:
     estimates = merged["estimate_sum"].to_numpy()
     if len(estimates) > counters:
         estimates = estimates - np.partition(estimates, -counters - 1)[-counters - 1]
-    return pa.table(
-        [merged["word"], estimates], schema=counts.schema
-    ).filter(pa.array(estimates > 0))
+    lowered = pa.table([merged["word"], estimates], schema=counts.schema)
+    return lowered.filter(pa.array(estimates > 0))
 
 
 def cells_per_region(towers: DataFrame, degrees: float = 10) -> DataFrame:

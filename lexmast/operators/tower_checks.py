@@ -46,9 +46,8 @@ def count_seed_towers(towers: DataFrame) -> DataFrame:
         .agg(F.count(seed_id).alias("k"), F.count_if(~is_lte()).alias("n_points"))
     )
     sums = [sum_or_zero(name).alias(name) for name in ("k", "n_points")]
-    per_net = per_id.groupBy(
-        F.lit(False).alias("is_total"), "net"
-    ).agg(*sums, F.count("id").alias("n_ids"))
+    nets = per_id.groupBy(F.lit(False).alias("is_total"), "net")
+    per_net = nets.agg(*sums, F.count("id").alias("n_ids"))
     total = per_id.agg(F.lit(True).alias("is_total"), *sums, F.count_distinct("id").alias("n_ids"))
     return per_net.unionByName(total, allowMissingColumns=True)
 

@@ -74,9 +74,10 @@ def word_positions(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A concordance: each word with its place in the line (``word_no``) and its ``token``."""
     tokens = lines.select(*keep, F.posexplode(text.word_tokens("text")).alias("place", "token"))
     return tokens.select(
-        *keep, (
-            F.col("place") + 1
-        ).alias("word_no"), "token", text.normalized("token").alias("word")
+        *keep,
+        (F.col("place") + 1).alias("word_no"),
+        "token",
+        text.normalized("token").alias("word"),
     )
 
 

@@ -37,9 +37,8 @@ def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroids of the points, trained from the starting centres, with their cluster sizes."""
-    return kmeans.kmeans(
-        blob_points(spark, data_dir), start_centers(spark, data_dir), relabel=True
-    ).drop("weight")
+    points, seeds = blob_points(spark, data_dir), start_centers(spark, data_dir)
+    return kmeans.kmeans(points, seeds, relabel=True).drop("weight")
 
 
 def tower_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +82,8 @@ def cluster_towers_resumed(spark: SparkSession, data_dir: str, stop_after: int =
 def cluster_towers_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster every network on its own from its first 50 seeds, all in the same passes."""
     known = tower_table(spark, data_dir).dropna(subset=list(NETWORK))
-    return towers.cluster_towers(
-        known, 50, order_by=EXPORT_ORDER, by=NETWORK, keep=["row_id"]
-    ).drop("lon", "lat")
+    labelled = towers.cluster_towers(known, 50, order_by=EXPORT_ORDER, by=NETWORK, keep=["row_id"])
+    return labelled.drop("lon", "lat")
 
 
 def cluster_towers_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,17 +121,15 @@ def recluster_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path, output = scratch_folder(spark, "centroids"), scratch_folder(spark, "refreshed")
     save_table(tower_centroids(spark, data_dir), model_path)
     updates = read_table(spark, data_dir, "tower_updates")
-    return as_lon_lat(
-        refresh_centroids(tower_table(spark, data_dir), updates, model_path, output, 5)
-    ).drop("weight")
+    refreshed = refresh_centroids(tower_table(spark, data_dir), updates, model_path, output, 5)
+    return as_lon_lat(refreshed).drop("weight")
 
 
 def cluster_border_towers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The towers that have a second of the 500 centroids nearly as close as their own."""
     points = points_to_cluster(tower_table(spark, data_dir), ["row_id"])
-    return reports.border_points(
-        points, tower_centroids(spark, data_dir), ratio=1.25
-    ).drop("x", "y")
+    centroids = tower_centroids(spark, data_dir)
+    return reports.border_points(points, centroids, ratio=1.25).drop("x", "y")
 
 
 def cluster_radio_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,9 +41,8 @@ def lte_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def tower_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense areas, where five towers stand within 0.005 degrees, and the isolated towers."""
     points = towers_to_points(tower_table(spark, data_dir), ["row_id"])
-    return density_clusters(
-        points, "row_id", radius=0.005, min_points=5
-    ).withColumnRenamed("role", "tower_role")
+    clustered = density_clusters(points, "row_id", radius=0.005, min_points=5)
+    return clustered.withColumnRenamed("role", "tower_role")
 
 
 def approx_cells_per_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,9 +65,9 @@ class BatchLog:
         paths = [
             f"{batch.folder}/{table}" for batch in (self.batches if batches is None else batches)
         ]
-        return self.spark.read.schema(
-            schema
-        ).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def note(self, batch: Batch) -> str:
         """The text that was committed with a batch."""
@@ -107,9 +107,8 @@ class MergedTable:
         if name in self.log:
             return False
         live = self._live()
-        rewrite = not live or len(live) > _MAX_PENDING or self._bytes(
-            live[1:]
-        ) >= self._bytes(live[:1])
+        snapshot, pending = live[:1], live[1:]
+        rewrite = len(pending) >= _MAX_PENDING or self._bytes(pending) >= self._bytes(snapshot)
         if rewrite and live:
             rows = rows.unionByName(self.log.read("rows", self.schema, live))
         return self.log.append(name, is_snapshot=rewrite, rows=self.combine(rows))

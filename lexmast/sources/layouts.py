@@ -58,9 +58,10 @@ class Layout:
             {field.name: self._value(place, field) for place, field in enumerate(self.record)}
         )
         return typed.withColumn("reason", self._reason()).select(
-            *others, *self.record.names, F.when(
-                F.col("reason").isNotNull(), F.col("line")
-            ).alias("line"), "reason"
+            *others,
+            *self.record.names,
+            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+            "reason",
         )
 
     def is_record(self) -> Column:
@@ -70,10 +71,10 @@ class Layout:
     def _pattern(self, field: StructField) -> str:
         if isinstance(field.dataType, IntegralType):
             pattern = INTEGER
+        elif isinstance(field.dataType, FractionalType):
+            pattern = DECIMAL
         else:
-            pattern = DECIMAL if isinstance(
-                field.dataType, FractionalType
-            ) else f"[^{self.separator}]+"
+            pattern = f"[^{self.separator}]+"
         return f"(?:{pattern})?" if field.name in self.optional else pattern
 
     def _text(self, place: int) -> Column:

@@ -22,7 +22,6 @@ def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     Rebalancing gives a small folder one file, and spreads a huge one over many tasks.
     """
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    balanced.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        *partition_by
-    ).parquet(path)
+    writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)

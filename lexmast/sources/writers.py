@@ -38,9 +38,8 @@ def write_assignments(labelled: DataFrame, path: str) -> DataFrame:
 
 def write_points(points: DataFrame, path: str) -> None:
     """Write "x y" lines with two decimals."""
-    points.select(
-        F.concat_ws(" ", two_decimals("x"), two_decimals("y"))
-    ).write.mode("overwrite").text(path)
+    line = F.concat_ws(" ", two_decimals("x"), two_decimals("y"))
+    points.select(line).write.mode("overwrite").text(path)
 
 
 def write_centroids(centroids: DataFrame, path: str) -> None:

@@ -89,9 +89,8 @@ class FeedJob(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.remember_for is None:
             return stream.dropDuplicates(["update_id"])
-        stamped = stream.withColumn(
-            "_seen", F.current_timestamp()
-        ).withWatermark("_seen", self.remember_for)
+        stamped = stream.withColumn("_seen", F.current_timestamp())
+        stamped = stamped.withWatermark("_seen", self.remember_for)
         return stamped.dropDuplicatesWithinWatermark(["update_id"]).drop("_seen")
 
     def handle(self, batch: DataFrame, number: int) -> None:

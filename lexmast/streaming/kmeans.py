@@ -69,9 +69,8 @@ class DailyKMeans(FeedJob):
         return as_lon_lat(moved.select("feed_day", "id", "n_new", "n_total", *PLANE))
 
     def _learn(self, points: DataFrame, day: datetime.date) -> DataFrame:
-        morning = [
-            save for save in self.saves.batches if save.name == _SEEDS or self._day(save) < day
-        ][-1]
+        seeds, *saves = self.saves.batches
+        morning = next((save for save in reversed(saves) if self._day(save) < day), seeds)
         gains = assign_nearest(points, self._model(morning)).select(
             "feed_day",
             F.col("centroid").alias("id"),
@@ -196,9 +195,8 @@ class AdaptiveKMeans(FeedJob):
                 F.sum(weight * term).alias(name) for name, term in terms.items()
             )
         )
-        gains, fading = {
-            row.centroid: row for row in sums.collect()
-        }, 0.5 ** ((now - then) / self.half_life)
+        gains = {row.centroid: row for row in sums.collect()}
+        fading = 0.5 ** ((now - then) / self.half_life)
         clusters = [
             _Cluster(*row[1:]).faded(fading).with_reports(gains.get(row.id)) for row in saved
         ]
@@ -227,9 +225,8 @@ class AdaptiveKMeans(FeedJob):
             if busy is None or busy.weight < 2 * floor:
                 break
             new_id += 1
-            clusters = [
-                c for c in clusters if c.id not in (dying.id, busy.id)
-            ] + busy.halves(new_id)
+            others = [c for c in clusters if c.id not in (dying.id, busy.id)]
+            clusters = others + busy.halves(new_id)
         return clusters
 
     def _save(self, name: str, as_of: int | None, clusters: list[_Cluster]) -> None:

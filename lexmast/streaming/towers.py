@@ -91,14 +91,13 @@ class RegionActivity(FeedJob):
             batch, number, F.col("updated").between(0, LATEST_EVENT_TIME) & on_map()
         )
         observed = F.timestamp_seconds("updated")
+        is_late = F.col("arrived_at") > plus_hours(observed, LATE_AFTER_HOURS)
         reports = usable.withColumns(region(self.degrees)).select(
             utc_day(observed).alias("event_day"),
             *REGION,
             F.lit(1).alias("n_reports"),
             is_lte().eqNullSafe(True).cast("int").alias("n_lte"),
-            (
-                F.col("arrived_at") > plus_hours(observed, LATE_AFTER_HOURS)
-            ).cast("int").alias("n_late"),
+            is_late.cast("int").alias("n_late"),
         )
         self.counts.merge(str(number), reports)
 

@@ -100,9 +100,8 @@ class TopWords(WordWindows):
             .dropna()
             .distinct()
         )
-        first, last = steps.agg(
-            *(end(F.unix_micros("window_start")) for end in (F.min, F.max))
-        ).collect()[0]
+        start = F.unix_micros("window_start")
+        first, last = steps.agg(F.min(start), F.max(start)).collect()[0]
         if first is None:
             return
         reach = (self.slides - 1) * self.hours * MICROS_PER_HOUR

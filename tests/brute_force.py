@@ -139,9 +139,8 @@ def farthest_first(points: np.ndarray, k: int) -> list[tuple[int, float | None]]
 
 def mixture_densities(points, weights, means, deviation) -> np.ndarray:
     variance = deviation**2
-    return weights * np.exp(
-        -(distances(points, means) ** 2) / (2 * variance)
-    ) / (2 * np.pi * variance)
+    bells = np.exp(-(distances(points, means) ** 2) / (2 * variance))
+    return weights * bells / (2 * np.pi * variance)
 
 
 def mixture_likelihood(

@@ -117,7 +117,6 @@ def _sort_key(row: tuple) -> tuple:
 
 def _is_same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, (int, float)):
-        return math.isclose(
-            left, right, rel_tol=1e-7, abs_tol=1e-10
-        ) or (math.isnan(left) and math.isnan(right))
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=1e-7, abs_tol=1e-10)
     return left == right

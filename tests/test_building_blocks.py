@@ -69,9 +69,7 @@ def test_the_first_rows_of_a_group_are_chosen_before_the_shuffle(spark):
 
 def test_long_ranges_are_counted_out_without_gaps(spark):
     counted = count_up(spark.range(1), F.lit(5), F.lit(40_000), "n")
-    assert counted.agg(
-        F.count("*"), F.count_distinct("n"), F.min("n")
-    ).first() == (39_996, 39_996, 5)
+    assert sorted(row.n for row in counted.collect()) == list(range(5, 40_001))
 
 
 def test_components_of_chains_stars_and_loops(spark, either_path):

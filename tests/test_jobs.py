@@ -148,9 +148,8 @@ def test_generated_blobs_are_independent_gaussians(spark, data_dir):
     lines = files.generate_point_files(spark, data_dir).toPandas()
     points, centers = (lines[lines["file_name"] == name] for name in ("points", "centers"))
     assert sorted(points["seq"]) == list(range(files.generate_points(spark, data_dir).count()))
-    assert sorted(
-        centers["seq"]
-    ) == list(range(1, 9)) and centers[["x", "y"]].abs().max().max() <= 50
+    assert sorted(centers["seq"]) == list(range(1, 9))
+    assert centers[["x", "y"]].abs().max().max() <= 50
     assert lines["x"].equals(lines["x"].round(2))
     for _, blob in points.groupby(points["seq"] % 8):
         error = 1 / np.sqrt(len(blob))
@@ -238,12 +237,10 @@ def test_the_newest_version_of_a_cell_wins_in_any_order(spark, tmp_path):
     ]
     feed = filled_frame(spark, [{"radio": "GSM", **row} for row in updates], schemas.TOWER_UPDATE)
     feed.write.parquet(str(tmp_path / "feed"))
-    tower_frame(
-        spark, [{"radio": "GSM", **row} for row in export]
-    ).write.parquet(str(tmp_path / "export"))
-    tower_store.CurrentTowers(
-        spark, str(tmp_path / "table")
-    ).merge_days(feed.where("update_id > 2"))
+    towers = tower_frame(spark, [{"radio": "GSM", **row} for row in export])
+    towers.write.parquet(str(tmp_path / "export"))
+    second_day = feed.where("update_id > 2")
+    tower_store.CurrentTowers(spark, str(tmp_path / "table")).merge_days(second_day)
     run(
         "upsert-towers",
         export=tmp_path / "export",

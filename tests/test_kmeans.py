@@ -82,9 +82,8 @@ def test_partial_sums_can_be_added_up_on_the_cluster(spark):
 
 
 def test_skipping_settled_iterations_changes_nothing_and_leaves_no_cache(spark):
-    points, seeds = point_frame(
-        spark, [(0, 0), (2, 0), (10, 0)]
-    ), seed_frame(spark, [(1, 0, 0), (2, 3, 0)])
+    points = point_frame(spark, [(0, 0), (2, 0), (10, 0)])
+    seeds = seed_frame(spark, [(1, 0, 0), (2, 3, 0)])
     cached = len(spark.sparkContext._jsc.getPersistentRDDs())
     assert rows_of(kmeans(points, seeds, 100_000)) == rows_of(
         kmeans(points, seeds, 6, skip_settled=False)
@@ -101,9 +100,8 @@ def test_a_weight_pulls_like_that_many_points(spark, either_path):
 
 
 def test_groups_do_not_affect_each_other(spark, either_path):
-    points = point_frame(
-        spark, [(x, 0) for x in (0, 1, 2, 4, 5, 8)]
-    ).withColumn("g", F.col("row_id") % 3)
+    points = point_frame(spark, [(x, 0) for x in (0, 1, 2, 4, 5, 8)])
+    points = points.withColumn("g", F.col("row_id") % 3)
     seeds = seed_frame(spark, [(9, 0, 0), (9, 1, 0)]).withColumn("g", F.col("x").cast("long"))
     assert_same_rows(
         kmeans(points, seeds, 2, by=["g"]).select("g", "id", "x"), [(0, 9, 2.0), (1, 9, 3.0)]
@@ -133,9 +131,8 @@ def test_the_trace_counts_changed_labels(spark, either_path):
 
 
 def test_stopping_when_stable_or_at_the_limit(spark, either_path):
-    points, seeds = point_frame(
-        spark, [(0, 0), (2, 0), (10, 0)]
-    ), seed_frame(spark, [(1, 0, 0), (2, 3, 0)])
+    points = point_frame(spark, [(0, 0), (2, 0), (10, 0)])
+    seeds = seed_frame(spark, [(1, 0, 0), (2, 3, 0)])
     for limit, expected in ((9, (3, True)), (2, (2, False))):
         result = diagnostics.kmeans_until_stable(points, seeds, limit)
         assert_same_rows(result, [(1, 1.0, 0.0, 2, *expected), (2, 10.0, 0.0, 1, *expected)])
@@ -147,9 +144,8 @@ def test_diagnostics_without_points_or_seeds(spark):
     assert rows_of(diagnostics.convergence_trace(nothing, seeds, 3)) == []
     assert rows_of(diagnostics.settings_sweep(nothing, seeds, [(5, 2)])) == [(5, 2, 0, 0, 0.0)]
     assert diagnostics.seed_trials(nothing, seeds, 1, 2).best_centroids is None
-    assert rows_of(
-        diagnostics.seed_drift(nothing, seeds).drop("x", "y", "seed_no")
-    ) == [(1, None, 0, 1)]
+    drifted = diagnostics.seed_drift(nothing, seeds)
+    assert rows_of(drifted.drop("x", "y", "seed_no")) == [(1, None, 0, 1)]
     unseeded = diagnostics.convergence_trace(one_point, seeds.limit(0), 2)
     assert rows_of(unseeded) == [(1, 1, None, None), (2, 1, 0.0, 0)]
 

@@ -95,9 +95,8 @@ def test_three_clear_blobs_are_chosen_whatever_the_partitioning(spark):
 
 def test_the_mixture_is_as_likely_as_twenty_plain_steps(spark, data_dir, blobs):
     fit = plans.learn_blob_mixture(spark, data_dir).toPandas()
-    means, [deviation], [likelihood] = fit[["mean_x", "mean_y"]].to_numpy(), set(
-        fit["deviation"]
-    ), set(fit["log_likelihood"])
+    means = fit[["mean_x", "mean_y"]].to_numpy()
+    [deviation], [likelihood] = set(fit["deviation"]), set(fit["log_likelihood"])
     densities = brute_force.mixture_densities(blobs, fit["weight"].to_numpy(), means, deviation)
     assert sorted(fit["component"]) == list(range(1, 9)) and fit["weight"].sum() == pytest.approx(1)
     assert likelihood == pytest.approx(np.log(densities.sum(axis=1)).mean())

@@ -23,17 +23,13 @@ def labelled(spark, rows):
 
 @pytest.fixture(scope="module")
 def archive(data_dir):
-    return run_sql(
-        f"FROM plot_points WHERE centroid IS NOT NULL AND {FINITE}", data_dir
-    ).to_pandas()
+    statement = f"FROM plot_points WHERE centroid IS NOT NULL AND {FINITE}"
+    return run_sql(statement, data_dir).to_pandas()
 
 
 def test_silhouette_of_lone_and_coinciding_clusters(spark, either_path):
-    rows = [
-        (1, -1, 0, 0),
-        (1, -1, 2, 0),
-        (1, None, 5, 5),
-    ] + [(2, 1, 0.1, 0.1)] * 3 + [(2, 2, 0.1, 0.1)]
+    rows = [(1, -1, 0, 0), (1, -1, 2, 0), (1, None, 5, 5)]
+    rows += [(2, 1, 0.1, 0.1)] * 3 + [(2, 2, 0.1, 0.1)]
     rows += [(3, 1, 0, 0), (3, 1, 8, 0), (3, 2, 10, 0), (3, 2, math.nan, 0)]
     expected = [
         (1, -1, 2, None, 0),
@@ -46,12 +42,10 @@ def test_silhouette_of_lone_and_coinciding_clusters(spark, either_path):
 
 
 def test_an_outlier_needs_more_than_ten_points(spark, either_path):
-    rows = [
-        (1, size, 0.1, 0.1) for size in (9, 10) for _ in range(size)
-    ] + [(1, 9, 5, 5), (1, 10, 5, 5)]
-    assert rows_of(
-        reports.cluster_outliers(labelled(spark, rows), ["run_id"]).select("centroid", "lon")
-    ) == [(10, 5.0)]
+    rows = [(1, size, 0.1, 0.1) for size in (9, 10) for _ in range(size)]
+    rows += [(1, 9, 5, 5), (1, 10, 5, 5)]
+    outliers = reports.cluster_outliers(labelled(spark, rows), ["run_id"])
+    assert rows_of(outliers.select("centroid", "lon")) == [(10, 5.0)]
 
 
 def test_runs_agree_whatever_their_ids(spark):
@@ -179,11 +173,8 @@ def test_a_picture_has_north_up_and_later_clusters_on_top(spark):
         .collect()
     )
     spread, single = (decode_png(bytes(picture.png)) for picture in pictures)
-    assert (
-        spread[-1, 0],
-        spread[0, -1],
-        spread[0, 0],
-    ) == (*plotting.PALETTE[:2], plotting.BACKGROUND)
+    assert (spread[-1, 0], spread[0, -1]) == plotting.PALETTE[:2]
+    assert spread[0, 0] == plotting.BACKGROUND
     assert single.shape == (11, 21) and single[5, 10] == plotting.PALETTE[0]
 
 

@@ -100,9 +100,8 @@ def test_assignments_survive_writing_and_reading_exactly(spark, tmp_path):
     writers.write_assignments(
         small_frame(spark, rows, "centroid int, lon double, lat double"), str(tmp_path / "out")
     )
-    assert rows_of(
-        readers.read_assignments(spark, str(tmp_path / "out")).strict().drop(*readers.LINE_ORDER)
-    ) == rows
+    read_back = readers.read_assignments(spark, str(tmp_path / "out")).strict()
+    assert rows_of(read_back.drop(*readers.LINE_ORDER)) == rows
 
 
 def totals(spark, path):

@@ -37,9 +37,8 @@ def test_neighbours_are_found_across_the_date_line_and_the_pole(spark, either_pa
 
 
 def test_without_lte_the_nearest_tower_is_null(spark):
-    assert rows_of(
-        coverage.nearest_lte_tower(tower_frame(spark, [tower("GSM", 1, 1)]))
-    ) == [(1, None, None)]
+    alone = tower_frame(spark, [tower("GSM", 1, 1)])
+    assert rows_of(coverage.nearest_lte_tower(alone)) == [(1, None, None)]
 
 
 def test_the_approximate_neighbour_is_within_ten_percent(spark, data_dir):

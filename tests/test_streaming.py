@@ -80,9 +80,8 @@ def test_a_very_late_line_corrects_its_hour(follow):
 
 def test_a_late_line_reorders_only_its_own_windows(follow):
     job = follow(partial(TopWords, n=1), [line("b b a", 0)], [line("a", 17)])
-    expected = [
-        (at(hours), 1, "b", 2) for hours in (-18, -12)
-    ] + [(at(hours), 1, "a", 2) for hours in (-6, 0)]
+    expected = [(at(hours), 1, "b", 2) for hours in (-18, -12)]
+    expected += [(at(hours), 1, "a", 2) for hours in (-6, 0)]
     assert_same_rows(job.result(), expected + [(at(hours), 1, "a", 1) for hours in (6, 12)])
 
 
@@ -95,9 +94,8 @@ def test_late_and_repeated_reports_never_move_a_cell(follow, remember_for):
         first,
         [newest, report(5, updated=3, lon=1.5)],
     )
-    assert rows_of(
-        job.result().drop("radio", "mcc", "net", "area", "cell")
-    ) == [(2, 9, 5.0, 0.0, 3, 3.5, 0.0)]
+    state = job.result().drop("radio", "mcc", "net", "area", "cell")
+    assert rows_of(state) == [(2, 9, 5.0, 0.0, 3, 3.5, 0.0)]
     assert rows_of(job.rejects().select("update_id")) == [(3,), (4,)]
 
 
@@ -170,9 +168,8 @@ def test_an_abandoned_cluster_is_replaced_by_splitting_the_busy_one(spark, follo
 
 
 def test_a_stream_can_catch_up_from_the_command_line(spark, tmp_path, capsys):
-    filled_frame(
-        spark, [line("tower", 0)], schemas.BOOK_LINE
-    ).write.parquet(str(tmp_path / "inbox"))
+    lines = filled_frame(spark, [line("tower", 0)], schemas.BOOK_LINE)
+    lines.write.parquet(str(tmp_path / "inbox"))
     main(
         [
             "stream",

@@ -66,9 +66,8 @@ def test_ids_wrap_and_positions_pass_through_floats(spark):
         for cell in (4294967297, 2147483648)
     ]
     position = (13.404999732971191, 52.52000045776367)
-    assert rows_of(
-        towers.towers_to_centroids(tower_frame(spark, rows))
-    ) == [(-(2**31), *position), (1, *position)]
+    centroids = towers.towers_to_centroids(tower_frame(spark, rows))
+    assert rows_of(centroids) == [(-(2**31), *position), (1, *position)]
 
 
 def test_the_first_seeds_do_not_depend_on_how_they_are_found(spark, either_path):
@@ -92,6 +91,5 @@ def test_unfit_towers_get_a_reason(spark):
 
 
 def test_an_empty_table_still_has_a_total(spark):
-    assert rows_of(
-        tower_checks.count_seed_towers(tower_frame(spark, []))
-    ) == [(True, None, 0, 0, 0)]
+    counts = tower_checks.count_seed_towers(tower_frame(spark, []))
+    assert rows_of(counts) == [(True, None, 0, 0, 0)]

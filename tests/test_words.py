@@ -131,9 +131,8 @@ def test_a_book_without_words_still_has_a_profile(spark):
 
 def test_an_exact_power_law_is_recovered(spark):
     text = " ".join(word for rank, word in enumerate("abcd", 1) for _ in range(12 // rank))
-    [fit] = vocabulary.fit_word_frequency_law(
-        books(spark, [(1, 1, text), (2, 1, "all once")])
-    ).collect()
+    lines = books(spark, [(1, 1, text), (2, 1, "all once")])
+    [fit] = vocabulary.fit_word_frequency_law(lines).collect()
     assert (fit.n_distinct, fit.slope, fit.r_squared) == pytest.approx((4, -1, 1))
 
 
@@ -170,9 +169,8 @@ def test_vocabulary_estimates_are_within_five_percent(spark, data_dir):
     by_day = {}
     for row in texts_of(data_dir):
         if row["sent_at"] and (found := brute_force.words(row["text"])):
-            by_day.setdefault(
-                row["sent_at"].astimezone(datetime.timezone.utc).date(), []
-            ).extend(found)
+            day = row["sent_at"].astimezone(datetime.timezone.utc).date()
+            by_day.setdefault(day, []).extend(found)
     days, known = sorted(by_day), set()
     for day, row in zip(
         days, sorted(plans.approx_vocabulary_size(spark, data_dir).collect()), strict=True
