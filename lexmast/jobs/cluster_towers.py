@@ -57,7 +57,7 @@ def cluster_tower_files(
     """
     require_positive(k=k, iterations=iterations)
     require_apart(spark, output_path, input_path)
-    records = read_towers(spark, input_path)
+    records = read_towers(spark, input_path, keep=["radio", "net", "cell", "lon", "lat"])
     towers = records.strict() if strict else records.good
     labelled = cluster_tower_table(
         towers, output_path, mnc=mnc, k=k, iterations=iterations, match=match, order_by=LINE_ORDER

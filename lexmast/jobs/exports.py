@@ -19,7 +19,7 @@ def validate_tower_exports(spark: SparkSession, input_path: str) -> DataFrame:
     is_record, reason = TOWERS.is_record(), F.col("reason")
     is_header = ~is_record & F.col("line").isin(TOWER_HEADER, BYTE_ORDER_MARK + TOWER_HEADER)
     return (
-        read_parsed(spark, input_path, TOWERS)
+        read_parsed(spark, input_path, TOWERS, keep=())
         .groupBy("file_id")
         .agg(
             (F.count_if(is_header) > 0).alias("has_header"),

@@ -12,7 +12,7 @@ from lexmast.operators.generate import Blobs
 from lexmast.operators.kmeans import DEFAULT_ITERATIONS, kmeans, require_positive
 from lexmast.operators.nearest import assign_nearest
 from lexmast.session import scratch_folder
-from lexmast.sources.readers import read_centroids, read_points
+from lexmast.sources.readers import Records, read_centroids, read_points
 from lexmast.sources.storage import require_apart
 from lexmast.sources.writers import (
     CENTERS_FOLDER,
@@ -74,6 +74,13 @@ def cluster_point_files(
     require_positive(iterations=iterations)
     require_apart(spark, output_path, points_path, centroids_path)
     points, seeds = read_points(spark, points_path), read_centroids(spark, centroids_path)
+    return cluster_point_records(points, seeds, output_path, iterations)
+
+
+def cluster_point_records(
+    points: Records, seeds: Records, output_path: str, iterations: int = DEFAULT_ITERATIONS
+) -> DataFrame:
+    """The same job for files that have been read already."""
     positions = points.good.select(*PLANE)
     labelled = assign_nearest(positions, kmeans(positions, seeds.good, iterations))
     written = write_csv(labelled.select("centroid", *PLANE), output_path)

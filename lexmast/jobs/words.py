@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexmast.functions.times import utc_day
 from lexmast.jobs.days import day_name, split_by_day
-from lexmast.operators.joins import spread
+from lexmast.operators.sizes import spread
 from lexmast.operators.sketches import daily_vocabulary_sketches
 from lexmast.operators.words import COUNT, word_count
 from lexmast.sources.batches import MergedTable

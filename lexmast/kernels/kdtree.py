@@ -16,6 +16,8 @@ EARTH_RADIUS_M = 6_371_000.0
 NO_SITE = -1
 
 _FARTHEST = np.finfo(np.float64).max
+# Two numbers packed into one integer sort several times faster than by an argsort.
+_LOW = (1 << 32) - 1
 _POINTS_AT_ONCE = 16384
 _MAX_OPEN_NODES = 1 << 19
 
@@ -136,9 +138,11 @@ class KdTree:
         """Halve all nodes of a level along their widest axis; returns the sites in leaf order."""
         size = len(groups)
         order = np.arange(size)
-        ranks = np.empty(self.coords.shape, np.int64)
-        for rank, values in zip(ranks, self.coords):
-            rank[np.lexsort((values, groups))] = order
+        by_rank = np.argsort(self.coords, axis=1)
+        if len(self.keys) > 1:
+            by_rank = np.take_along_axis(by_rank, np.sort(groups[by_rank] << 32 | order) & _LOW, 1)
+        ranks = np.empty_like(by_rank)
+        np.put_along_axis(ranks, by_rank, order, axis=1)
         self.axis = np.zeros(1 << self.depth, np.int64)
         middle = np.zeros(1 << self.depth, np.int64)
         for level in range(self.depth):
@@ -148,7 +152,8 @@ class KdTree:
             extent = np.maximum.reduceat(placed, starts, 1) - np.minimum.reduceat(placed, starts, 1)
             axis = self.axis[count : 2 * count] = extent.argmax(axis=0)
             node = np.repeat(np.arange(count), np.diff(halves[::2]))
-            order = order[np.argsort(node * size + ranks[axis[node], order])]
+            row = axis[node] * size
+            order = by_rank.take(row + (np.sort(node << 32 | ranks.take(row + order)) & _LOW))
             middle[count : 2 * count] = order[halves[1::2]]
         self.split_value, self.split_group = self.coords[self.axis, middle], groups[middle]
         return order

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmast.functions.geo import GLOBE, unit_vector
 from lexmast.kernels.kdtree import EARTH_RADIUS_M, Search
-from lexmast.operators.joins import Lookup, lookup_join, spread
+from lexmast.operators.joins import Lookup, lookup_join
 from lexmast.operators.nearest import nearest_sites, neighbour
+from lexmast.operators.sizes import spread
 from lexmast.operators.towers import (
     NETWORK,
     lte_towers,

@@ -15,7 +15,7 @@ from lexmast.functions.geo import PLANE, grid_steps, planar_distance
 from lexmast.functions.numbers import all_finite
 from lexmast.kernels.kdtree import Search
 from lexmast.operators.components import label_components
-from lexmast.operators.joins import lookup_join
+from lexmast.operators.joins import Lookup, lookup_join
 from lexmast.operators.nearest import nearest_sites, neighbour
 from lexmast.session import materialize
 
@@ -131,15 +131,17 @@ def _connect(
     known = links.union(pairs.where("is_sure").select("a", "b"))
     parts = materialize(label_components(cores, "node", known).toDF("node", "part"))
     # A square has at most 24 partners, so these joins have no hot keys.
-    open_pairs = materialize(
+    open_pairs = Lookup(
         pairs.where("not is_sure")
         .join(parts.toDF("a", "part_a"), "a")
         .join(parts.toDF("b", "part_b"), "b")
         .where("part_a != part_b")
         .select("a", "b", "part_a", "part_b")
     )
-    probes = lookup_join(points.select(*PLANE, F.col("node").alias("a")), open_pairs, ["a"])
-    sites = lookup_join(points.select(*PLANE, F.col("node").alias("b")), open_pairs, ["b"], "semi")
+    if not open_pairs.size.rows:
+        return parts.toDF("node", "cluster_id")
+    probes = open_pairs.join(points.select(*PLANE, F.col("node").alias("a")), ["a"])
+    sites = open_pairs.join(points.select(*PLANE, F.col("node").alias("b")), ["b"], "semi")
     sites = materialize(sites.withColumn("id", F.lit(0)))
     bridges = nearest_sites(probes, sites, Search(within=radius), by=["b"])
     bridges = bridges.where(neighbour().isNotNull()).select("part_a", "part_b").toDF("a", "b")

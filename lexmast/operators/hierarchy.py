@@ -19,6 +19,14 @@ from lexmast.functions.numbers import all_finite
 MAX_DEPTH = 14
 
 _MIN_GAIN = 0.015
+_DESCRIPTION = (
+    "avg(x) AS x",
+    "avg(y) AS y",
+    "struct(min(x) AS x, min(y) AS y) AS low",
+    "struct(max(x) AS x, max(y) AS y) AS high",
+    "(var_pop(x) + var_pop(y)) * count(*) AS sse",
+    "var_pop(x) >= var_pop(y) AS is_wide",
+)
 
 
 class _Cut(NamedTuple):
@@ -38,18 +46,17 @@ def cluster_hierarchy(points: DataFrame, depth: int = 6) -> DataFrame:
     """
     if not 1 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 1 to {MAX_DEPTH}, not {depth}")
-    points = points.where(all_finite(*PLANE))
-    positions = points.select(*PLANE).persist()
+    placed = points.where(all_finite(*PLANE)).withColumn("_group", F.lit(1))
+    grouped = positions = placed.select(*PLANE, "_group").persist()
     try:
-        levels: list[dict[int, _Cut]] = []
-        groups = _describe(_descend(positions, levels))
+        groups = _describe(grouped)
         for _ in range(depth):
-            cuts, groups = _split_level(_descend(positions, levels), groups)
-            levels.append(cuts)
+            cuts, groups = _split_level(grouped, groups)
+            if cuts:
+                grouped, placed = _descend(grouped, cuts), _descend(placed, cuts)
     finally:
         positions.unpersist()
-    path = F.substr(F.bin("_group"), F.lit(2))
-    return _descend(points, levels).select(*points.columns, path.alias("cluster_path"))
+    return placed.select(*points.columns, F.substr(F.bin("_group"), F.lit(2)).alias("cluster_path"))
 
 
 def _split_level(
@@ -61,7 +68,7 @@ def _split_level(
         number: _first_cut(group) for number, group in groups.items() if group.low != group.high
     }
     while trying:
-        found = _describe(_descend(grouped, [trying]))
+        found = _describe(_descend(grouped, trying))
         tried, trying = trying, {}
         for number, cut in tried.items():
             first, second = found.get(2 * number), found.get(2 * number + 1)
@@ -89,27 +96,19 @@ def _first_cut(group: Row) -> _Cut:
     return _Cut(x, y, 1.0, 0.0) if along_x else _Cut(x, y, 0.0, 1.0)
 
 
-def _descend(points: DataFrame, levels: list[dict[int, _Cut]]) -> DataFrame:
-    """Move each point's ``_group`` down through the cuts of the given levels."""
-    group, cut = F.col("_group"), F.col("_cut")
-    if "_group" not in points.columns:
-        points = points.withColumn("_group", F.lit(1))
-    ahead = (F.col("x") - cut[0]) * cut[2] + (F.col("y") - cut[1]) * cut[3] > 0
-    half = F.coalesce(2 * group + ahead.cast("int"), group)
-    for cuts in filter(None, levels):
-        # One folded constant instead of a literal per number, so Spark reuses its generated code.
-        listed = json.dumps([cuts.get(number) for number in range(max(cuts) + 1)])
-        table = F.from_json(F.lit(listed), "array<array<double>>")
-        points = points.withColumn("_cut", F.get(table, group)).withColumn("_group", half)
-    return points.drop("_cut")
+def _descend(points: DataFrame, cuts: dict[int, _Cut]) -> DataFrame:
+    """Move each point to the half of its ``_group`` that it lies in, if the group has a cut."""
+    # One folded constant instead of a literal per number, so Spark reuses its generated code.
+    listed = json.dumps([cuts.get(number) for number in range(max(cuts) + 1)])
+    cut = F.get(F.from_json(F.lit(listed), "array<array<double>>"), "_group")
+    is_beyond = "(x - _cut[0]) * _cut[2] + (y - _cut[1]) * _cut[3] > 0"
+    half = F.expr(f"coalesce(2 * _group + int({is_beyond}), _group)")
+    # Unlike a plain column, a generated one is never inlined, which would multiply level by level.
+    looked_up = points.withColumn("_cut", F.explode(F.array(cut)))
+    return looked_up.withColumn("_group", half).drop("_cut")
 
 
 def _describe(grouped: DataFrame) -> dict[int, Row]:
-    described = grouped.groupBy("_group").agg(
-        *(F.avg(axis).alias(axis) for axis in PLANE),
-        F.struct(*(F.min(axis).alias(axis) for axis in PLANE)).alias("low"),
-        F.struct(*(F.max(axis).alias(axis) for axis in PLANE)).alias("high"),
-        ((F.var_pop("x") + F.var_pop("y")) * F.count("*")).alias("sse"),
-        (F.var_pop("x") >= F.var_pop("y")).alias("is_wide"),
-    )
+    """One row for each group, of which there are at most 2^depth."""
+    described = grouped.groupBy("_group").agg(*map(F.expr, _DESCRIPTION))
     return {row["_group"]: row for row in described.collect()}

@@ -1,53 +1,20 @@
-"""Size checks, and an equi-join that stays balanced when one key holds many of the rows."""
+"""An equi-join that stays balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from lexmast.session import materialize, max_broadcast_bytes, rows_per_task
+from lexmast.operators.sizes import measure
+from lexmast.session import materialize, rows_per_task
 
 # A key that is not among this many commonest ones holds less than that fraction of the rows.
 _MAX_HOT_KEYS = 100_000
 _SAMPLES_PER_SLICE = 50
 
 
-class Size(NamedTuple):
-    rows: int
-    fits_broadcast: bool
-
-
-def measure(table: DataFrame) -> Size:
-    """Count a table's rows, and tell whether its raw bytes are within the broadcast limit."""
-    varying = [field for field in table.schema if not isinstance(field.dataType, NumericType)]
-    width = 8 * (len(table.columns) - len(varying))
-    width += sum(_width(table[field.name], field.dataType) for field in varying)
-    rows, size = table.agg(F.count("*"), F.sum(F.lit(width))).collect()[0]
-    return Size(rows, (size or 0) <= max_broadcast_bytes(table.sparkSession))
-
-
-def _width(value: Column, data_type: DataType) -> Column | int:
-    nothing = F.lit(0).cast("long")
-    if isinstance(data_type, (StringType, BinaryType)):
-        return 8 + F.coalesce(F.octet_length(value), nothing)
-    if isinstance(data_type, StructType):
-        return sum(_width(value[field.name], field.dataType) for field in data_type)
-    if isinstance(data_type, ArrayType):
-        items = F.aggregate(value, nothing, lambda n, item: n + _width(item, data_type.elementType))
-        return 8 + F.coalesce(items, nothing)
-    return 8
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that has too few splits; large inputs pass unchanged."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 class Lookup:
     """A table of any size, computed once and measured, for joins with heavily skewed rows.
 

@@ -13,6 +13,7 @@ MLlib's k-means numbers clusters by position and keeps empty ones, so it cannot
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -28,9 +29,9 @@ from lexmast.functions.numbers import all_finite
 from lexmast.kernels.anchors import ANCHOR_SEARCH
 from lexmast.kernels.arrays import column, matrix, site_tree
 from lexmast.kernels.kdtree import NO_SITE, KdTree, Search
-from lexmast.operators.joins import measure
 from lexmast.operators.nearest import NO_CLUSTER, nearest_label, neighbour
 from lexmast.operators.point_cache import Block, PointCache
+from lexmast.operators.sizes import measure
 from lexmast.operators.tiled_search import TiledSearch
 from lexmast.session import materialize
 
@@ -209,11 +210,12 @@ class Lloyd:
             yield self._from_tallies(model, tree, share, counted=earlier is not None)
 
     def _tree(self, centroids: pa.Table | None) -> KdTree | None:
-        return None if centroids is None else site_tree(
-            centroids, self.coords, self.by, ANCHOR_SEARCH
-        )
+        if centroids is None:
+            return None
+        return site_tree(centroids, self.coords, self.by, ANCHOR_SEARCH)
 
     def _from_tallies(self, model: Model, tree: KdTree, sums: np.ndarray, counted: bool) -> Model:
+        """Merge the sums of sites that share an id, and turn those with points into centroids."""
         key, old = [*self.by, "id"], model.centroids
         labels = old.select(key).take(tree.rows)
         if not self.by:
@@ -239,7 +241,7 @@ class Lloyd:
             previous=old,
             n_clusters=len(sizes),
             largest=int(sizes.max(initial=0)),
-            sse=float(tallies["sse"].sum()) if tallies["n_points"][: len(tree.ids)].any() else None,
+            sse=math.fsum(tallies["sse"]) if tallies["n_points"][: len(tree.ids)].any() else None,
             n_changed=int(tallies["n_changed"].sum()) if counted else None,
             settled=all(new[name].equals(old[name]) for name in key + self.coords),
         )

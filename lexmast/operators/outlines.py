@@ -14,8 +14,11 @@ from pyspark.sql.types import StructType
 from lexmast.kernels.arrays import group_keys, matrix
 from lexmast.kernels.hull import hull_corners
 from lexmast.operators.reports import POSITION, labelled_points
+from lexmast.operators.sizes import estimated_bytes
+from lexmast.session import rows_per_task
 
-_MAX_DIRECT_MERGES = 64
+_MAX_DIRECT_MERGES = 16
+_MAX_SALTS = 4096
 
 
 def cluster_outlines(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -29,10 +32,10 @@ def cluster_outlines(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     rows = labelled_points(points).select(
         *cluster, *((F.col(axis) + 0.0).alias(axis) for axis in POSITION)
     )
-    partitions = rows.rdd.getNumPartitions()
+    tasks = estimated_bytes(rows) // (8 * len(rows.columns) * rows_per_task(rows.sparkSession))
     corners = _outline_partitions(rows, cluster)
-    if partitions > _MAX_DIRECT_MERGES:
-        salt = F.pmod(F.xxhash64(*POSITION), math.isqrt(partitions))
+    if tasks > _MAX_DIRECT_MERGES:
+        salt = F.pmod(F.xxhash64(*POSITION), min(math.isqrt(tasks), _MAX_SALTS))
         corners = _outline_partitions(corners.repartition(*cluster, salt), cluster)
     outlines = _outline_partitions(corners.repartition(*cluster), cluster)
     return outlines.select(*cluster, "corner_no", *POSITION)

@@ -17,7 +17,7 @@ from lexmast.functions.draws import uniform
 from lexmast.functions.geo import on_map
 from lexmast.kernels.arrays import column
 from lexmast.kernels.png import encode_png
-from lexmast.operators.joins import lookup_join
+from lexmast.operators.joins import Lookup, lookup_join
 from lexmast.operators.ordered import Ordering, first_per_group
 from lexmast.operators.reports import POSITION, labelled_points
 from lexmast.session import materialize
@@ -122,17 +122,12 @@ def render_pictures(
     if min(width, height) < _DOT_PIXELS or width * height > _MAX_PIXELS:
         raise ValueError(f"cannot draw {width} by {height} pixels")
     points = labelled_points(points)
-    frames = materialize(
-        points.groupBy(picture).agg(
-            *_frame("lon", "west", "east"), *_frame("lat", "south", "north")
-        )
-    )
+    edges = [*_frame("lon", "west", "east"), *_frame("lat", "south", "north")]
+    frames = Lookup(points.groupBy(picture).agg(*edges))
     layered = lookup_join(points, _layers(points, [picture], color_order), [picture, "centroid"])
-    is_framed = F.col("lon").between(F.col("west"), F.col("east")) & F.col("lat").between(
-        F.col("south"), F.col("north")
-    )
+    is_framed = F.expr("lon BETWEEN west AND east AND lat BETWEEN south AND north")
     pixels = (
-        lookup_join(layered, frames, [picture])
+        frames.join(layered, [picture])
         .groupBy(
             picture,
             _pixel("lon", "west", "east", width).alias("px"),
@@ -170,7 +165,7 @@ def render_pictures(
         .add("n_strays", "long")
         .add("png", "binary")
     )
-    return frames.join(pixels.groupBy(picture).applyInArrow(paint, schema), picture)
+    return frames.table.join(pixels.groupBy(picture).applyInArrow(paint, schema), picture)
 
 
 def _layers(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:

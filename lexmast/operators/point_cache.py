@@ -18,7 +18,7 @@ from lexmast.kernels.anchors import Anchors
 from lexmast.kernels.arrays import column, group_keys, matrix
 from lexmast.kernels.kdtree import KdTree
 from lexmast.kernels.worker import warm_up
-from lexmast.operators.joins import spread
+from lexmast.operators.sizes import spread
 from lexmast.session import materialize_columns, max_broadcast_bytes
 
 _COORDINATES_PER_BLOCK = 1 << 20
@@ -94,7 +94,8 @@ class PointCache:
             partial = partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in names))
         fetched = partial.toArrow()
         slots = column(fetched, "slot", np.int64)
-        return np.stack([np.bincount(slots, column(fetched, name), shape[1]) for name in names])
+        sums = [np.bincount(slots, column(fetched, name), shape[1]) for name in names]
+        return np.array(sums, np.float64)
 
     @cached_property
     def _blocks(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexmast.functions.geo import PLANE, grid_steps, on_map, plane_position
 from lexmast.functions.numbers import sum_or_zero
 from lexmast.operators.components import label_components
-from lexmast.operators.joins import lookup_join
+from lexmast.operators.joins import Lookup, lookup_join
 from lexmast.operators.kmeans import update_centroids
 from lexmast.operators.nearest import assign_nearest, nearest_sites, neighbour
 from lexmast.session import materialize
@@ -117,17 +117,15 @@ def stitch_region_clusters(labelled: DataFrame, degrees: float = 1) -> DataFrame
     )
     joined = label_components(pieces, "id", _cut_pairs(pieces, degrees))
     joined = joined.withColumnRenamed("component", "centroid")
-    centres = materialize(
-        update_centroids(joined, F.count("*").alias("n_pieces"), weight="n_towers")
+    centres = Lookup(
+        update_centroids(joined, F.count("*").alias("n_pieces"), weight="n_towers").toDF(
+            "cluster_id", "center_lon", "center_lat", "n_pieces"
+        )
     )
-    relabelled = assign_nearest(points, centres).select(
+    relabelled = assign_nearest(points, centres.table.toDF("id", *PLANE, "n_pieces")).select(
         "row_id", *REGION, "region_centroid", F.col("centroid").alias("cluster_id")
     )
-    return lookup_join(
-        relabelled,
-        centres.toDF("cluster_id", "center_lon", "center_lat", "n_pieces"),
-        ["cluster_id"],
-    )
+    return centres.join(relabelled, ["cluster_id"])
 
 
 def _cut_pairs(pieces: DataFrame, degrees: float) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexmast.functions.geo import planar_distance
 from lexmast.functions.numbers import all_finite, sum_or_zero
 from lexmast.kernels.kdtree import Search
-from lexmast.operators.joins import lookup_join
+from lexmast.operators.joins import Lookup, lookup_join
 from lexmast.operators.nearest import nearest_sites, neighbour
 from lexmast.operators.ordered import Ordering
 from lexmast.operators.towers import NETWORK
@@ -75,8 +75,8 @@ def cluster_silhouette(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     This is the simplified silhouette, which needs no distances between points. It is null in a run
     with one cluster. ``n_misplaced`` counts the points that are nearer to another mean.
     """
-    centres = materialize(_centres(points, by))
-    sites = centres.withColumnsRenamed({"centroid": "id", "mean_lon": "lon", "mean_lat": "lat"})
+    centres = _centres(points, by)
+    sites = centres.table.toDF(*by, "id", *POSITION)
     measured = _with_distance(points, centres, by).select(*by, "centroid", *POSITION, "distance")
     own = F.col("distance")
     own_is_nearest = neighbour(0)["id"] == F.col("centroid")
@@ -191,10 +191,10 @@ def _means() -> list[Column]:
     ]
 
 
-def _centres(points: DataFrame, by: Sequence[str], *extras: Column) -> DataFrame:
-    return labelled_points(points).groupBy(*by, "centroid").agg(*_means(), *extras)
+def _centres(points: DataFrame, by: Sequence[str], *extras: Column) -> Lookup:
+    return Lookup(labelled_points(points).groupBy(*by, "centroid").agg(*_means(), *extras))
 
 
-def _with_distance(points: DataFrame, centres: DataFrame, by: Sequence[str]) -> DataFrame:
-    joined = lookup_join(labelled_points(points), centres, [*by, "centroid"])
+def _with_distance(points: DataFrame, centres: Lookup, by: Sequence[str]) -> DataFrame:
+    joined = centres.join(labelled_points(points), [*by, "centroid"])
     return joined.withColumn("distance", planar_distance(*POSITION, "mean_lon", "mean_lat"))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from lexmast.functions.geo import PLANE
 from lexmast.functions.numbers import all_finite
 from lexmast.kernels.arrays import column, matrix
-from lexmast.operators.joins import spread
 from lexmast.operators.ordered import first_per_group
+from lexmast.operators.sizes import spread
 from lexmast.session import small_frame
 
 MAX_SEEDS = 1000

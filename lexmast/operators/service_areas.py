@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from lexmast.functions.geo import PLANE
 from lexmast.kernels.arrays import group_keys, matrix
 from lexmast.kernels.kdtree import KdTree, Search
 from lexmast.kernels.voronoi import Cells, Rectangle
-from lexmast.operators.tiles import TILE, Tiling
+from lexmast.kernels.worker import warm_up
+from lexmast.operators.tiles import TILE, Tiling, by_tile
 from lexmast.operators.towers import as_lon_lat, lte_towers, mapped_towers, towers_to_points
 from lexmast.session import materialize
 
 WORLD = (-180.0, -90.0, 180.0, 90.0)
 
 _FIRST_CUTS = Search(k=8)
+_AREA = StructField("area", DoubleType())
+_VISITS = StructField("_visits", ArrayType(LongType()))
 
 
 def lte_service_areas(towers: DataFrame) -> DataFrame:
@@ -36,66 +41,84 @@ def voronoi_areas(sites: DataFrame, rectangle: Rectangle) -> DataFrame:
     where its cell is built once more.
     """
     sites = materialize(sites)
-    tiling = Tiling.of(sites.withColumn("id", F.lit(0)), sites.count(), PLANE, (), _FIRST_CUTS)
+    count = sites.count()
+    tiling = Tiling.of(sites.withColumn("id", F.lit(0)), count, PLANE, (), _FIRST_CUTS)
+    tasks = _TileTasks(tiling, rectangle)
+    first = materialize(
+        by_tile(tiling.label(sites), count).applyInArrow(
+            lambda tile: tasks.build_at_home(tile), StructType(
+                [*sites.schema, TILE, _AREA, _VISITS]
+            )
+        )
+    )
+    is_settled = F.array_size(_VISITS.name) == 0
+
+    home, visited = F.col(TILE.name).alias("_home"), F.explode(_VISITS.name).alias(TILE.name)
+    residents = first.select(*PLANE, TILE.name).toDF(*PLANE, TILE.name)
+    neighbours = (
+        by_tile(first.select(*PLANE, home, visited), count)
+        .cogroup(by_tile(residents, count))
+        .applyInArrow(
+            lambda visitors, tile: tasks.find_neighbours(visitors, tile),
+            f"{TILE.name} long, x double, y double",
+        )
+    )
+    rebuilt = (
+        by_tile(first.where(~is_settled).select(*sites.columns, TILE.name), count)
+        .cogroup(by_tile(neighbours, count))
+        .applyInArrow(
+            lambda unsure, found: tasks.build_again(unsure, found), StructType(
+                [*sites.schema, _AREA]
+            )
+        )
+    )
+    return first.where(is_settled).select(rebuilt.columns).union(rebuilt)
+
+
+@dataclass(frozen=True)
+class _TileTasks:
+    """The steps that run on executors, each for one tile."""
+
+    tiling: Tiling
+    rectangle: Rectangle
 
-    def build_at_home(tile: pa.Table) -> pa.Table:
-        positions, tree = matrix(tile, PLANE), _tree(tile)
-        cells = Cells.whole(positions, rectangle).cut_by(tree)
-        unsure = np.flatnonzero(np.bincount(_tiles_in_reach(cells, tiling)[0]) > 1)
+    def build_at_home(self, tile: pa.Table) -> pa.Table:
+        """Add each site's area within the tile, and the tiles to visit if that may be wrong."""
+        tree = _tree(tile)
+        cells = self._cells(tile, tree)
+        unsure = np.flatnonzero(np.bincount(self._tiles_in_reach(cells)[0]) > 1)
         # Cells on the rim reach to the rectangle's edge until the sampled sites rein them in.
-        reined = Cells.whole(positions[:, unsure], rectangle).cut_by(tree).cut_by(tiling.sample)
-        owners, tiles = _tiles_in_reach(reined, tiling)
+        reined = self._cells(tile.take(unsure), tree).cut_by(self.tiling.sample)
+        owners, tiles = self._tiles_in_reach(reined)
         offsets = np.searchsorted(unsure[owners], np.arange(tile.num_rows + 1)).astype(np.int32)
-        tile = tile.append_column("area", pa.array(cells.areas()))
-        return tile.append_column("_visits", pa.ListArray.from_arrays(offsets, tiles))
+        tile = tile.append_column(_AREA.name, pa.array(cells.areas()))
+        return tile.append_column(_VISITS.name, pa.ListArray.from_arrays(offsets, tiles))
 
-    def find_neighbours(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        cells = Cells.whole(matrix(visitors, PLANE), rectangle).cut_by(_tree(residents))
+    def find_neighbours(self, visitors: pa.Table, tile: pa.Table) -> pa.Table:
+        """The tile's sites that border on a visitor's cell, addressed to the visitor's own tile."""
+        cells = self._cells(visitors, _tree(tile))
         cells = cells.corners_where(~np.isnan(cells.across[0]))
         found = pa.table([visitors["_home"].take(cells.owner), *cells.across], [TILE.name, *PLANE])
         return found.group_by(found.column_names, use_threads=False).aggregate([])
 
-    def build_again(unsure: pa.Table, neighbours: pa.Table) -> pa.Table:
-        cells = Cells.whole(matrix(unsure, PLANE), rectangle).cut_by(_tree(neighbours))
-        return unsure.drop_columns(TILE.name).append_column("area", pa.array(cells.areas()))
+    def build_again(self, unsure: pa.Table, neighbours: pa.Table) -> pa.Table:
+        """Add each site's area among the neighbours from all tiles."""
+        areas = self._cells(unsure, _tree(neighbours)).areas()
+        return unsure.drop_columns(TILE.name).append_column(_AREA.name, pa.array(areas))
 
-    result = StructType([*sites.schema]).add("area", "double")
-    first_schema = (
-        StructType([*sites.schema, TILE])
-        .add("area", "double")
-        .add("_visits", ArrayType(LongType()))
-    )
-    first = materialize(
-        tiling.label(sites).groupBy(TILE.name).applyInArrow(build_at_home, first_schema)
-    )
-    is_settled = F.array_size("_visits") == 0
-    visitors = first.select(
-        *PLANE, F.col(TILE.name).alias("_home"), F.explode("_visits").alias(TILE.name)
-    )
-    residents = first.select(*(F.col(name).alias(name) for name in (*PLANE, TILE.name)))
-    neighbours = (
-        visitors.groupBy(TILE.name)
-        .cogroup(residents.groupBy(TILE.name))
-        .applyInArrow(find_neighbours, f"{TILE.name} long, x double, y double")
-    )
-    rebuilt = (
-        first.where(~is_settled)
-        .select(*sites.columns, TILE.name)
-        .groupBy(TILE.name)
-        .cogroup(neighbours.groupBy(TILE.name))
-        .applyInArrow(build_again, result)
-    )
-    return first.where(is_settled).select(*result.names).union(rebuilt)
+    def _cells(self, sites: pa.Table, tree: KdTree) -> Cells:
+        warm_up()
+        return Cells.whole(matrix(sites, PLANE), self.rectangle).cut_by(tree)
+
+    def _tiles_in_reach(self, cells: Cells) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted pairs of a site and a tile that could cut its cell, its own included."""
+        centres, radii = cells.circles()
+        corners, tiles = self.tiling.within(centres, np.zeros(len(radii), np.int8), radii)
+        size = self.tiling.size
+        return np.divmod(np.unique(cells.owner[corners] * size + tiles), size)
 
 
 def _tree(sites: pa.Table) -> KdTree:
     return KdTree(
         np.arange(sites.num_rows), matrix(sites, PLANE), group_keys(sites, ()), _FIRST_CUTS
     )
-
-
-def _tiles_in_reach(cells: Cells, tiling: Tiling) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of a site and a tile that could cut its cell, its own included, by site."""
-    centres, radii = cells.circles()
-    corners, tiles = tiling.within(centres, np.zeros(len(radii), np.int8), radii)
-    return np.divmod(np.unique(cells.owner[corners] * tiling.size + tiles), tiling.size)

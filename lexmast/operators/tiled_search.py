@@ -7,7 +7,7 @@ to the points' own tile. Every point is thus answered once, exactly, and in one
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,7 @@ from lexmast.kernels.kdtree import NO_SITE, KdTree, Search
 from lexmast.kernels.worker import warm_up
 from lexmast.operators.joins import salt
 from lexmast.operators.ordered import first_per_group
-from lexmast.operators.tiles import TILE, Tiling, bounded_sample
+from lexmast.operators.tiles import TILE, Tiling, bounded_sample, by_tile
 from lexmast.session import rows_per_task
 
 NEAREST = StructField(
@@ -42,10 +42,10 @@ class TiledSearch:
 
     def __init__(self, points: DataFrame, coords: Sequence[str], by: Sequence[str]):
         self.coords, self.by = coords, by
-        count = points.count()
-        self.tasks = count / rows_per_task(points.sparkSession)
+        self.count = points.count()
+        self.tasks = self.count / rows_per_task(points.sparkSession)
         wanted = int(_SAMPLES_PER_SLICE * (self.tasks + 1))
-        self.sample = bounded_sample(points.select(*coords, *by), count, wanted)
+        self.sample = bounded_sample(points.select(*coords, *by), self.count, wanted)
 
     def join(self, points: DataFrame, sites: DataFrame, n_sites: int, search: Search) -> DataFrame:
         """Add ``nearest`` to the points."""
@@ -59,26 +59,21 @@ class TiledSearch:
 
         site_schema = StructType([*sites.schema, _COPY, TILE, _SLICE])
         sites = sites.withColumn(_COPY.name, F.lit(None).cast("long"))
-        asking = points.select(position)
-        questions = asking.withColumn("_salt", salt(asking)).mapInArrow(
-            tasks.send_questions, StructType([*asking.schema, _HOME, TILE, _SLICE])
-        )
-        copies = (
-            questions.groupBy(_ADDRESS)
-            .cogroup(sites.mapInArrow(tasks.send_sites, site_schema).groupBy(_ADDRESS))
-            .applyInArrow(lambda asked, held: tasks.lend_sites(asked, held), site_schema)
-        )
-        return (
-            points.withColumn("_salt", salt(points))
-            .mapInArrow(tasks.send_points, StructType([*points.schema, TILE, _SLICE]))
-            .groupBy(_ADDRESS)
-            .cogroup(
-                sites.mapInArrow(tasks.send_sites, site_schema).union(copies).groupBy(_ADDRESS)
-            )
-            .applyInArrow(
-                lambda asked, held: tasks.answer(asked, held), StructType([*points.schema, NEAREST])
-            )
-        )
+
+        def send(rows: DataFrame, task: Callable, *extras: StructField) -> DataFrame:
+            schema = StructType([*rows.schema, *extras, TILE, _SLICE])
+            return rows.withColumn("_salt", salt(rows)).mapInArrow(task, schema)
+
+        def meet(sides: list[DataFrame], task: Callable, schema: StructType) -> DataFrame:
+            left, right = (by_tile(side, self.count + n_sites, _SLICE.name) for side in sides)
+            # Spark counts a function's parameters, and would take a method's ``self`` for one.
+            return left.cogroup(right).applyInArrow(lambda one, other: task(one, other), schema)
+
+        residents = sites.mapInArrow(tasks.send_sites, site_schema)
+        questions = send(points.select(position), tasks.send_questions, _HOME)
+        copies = meet([questions, residents], tasks.lend_sites, site_schema)
+        sides = [send(points, tasks.send_points), residents.union(copies)]
+        return meet(sides, tasks.answer, StructType([*points.schema, NEAREST]))
 
     def _slices_per_tile(self, tiling: Tiling) -> np.ndarray:
         """A tile that draws more points than one task should take is searched by several."""

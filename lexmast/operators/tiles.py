@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lexmast.kernels.arrays import ArrowRows, column, group_keys, matrix, site_tree
@@ -29,6 +29,16 @@ def bounded_sample(rows: DataFrame, count: int, size: int) -> pa.Table:
     return rows.sample(min(1.0, min(size, _MAX_SAMPLES) / max(count, 1)), seed=0).toArrow()
 
 
+def by_tile(rows: DataFrame, count: int, *slices: str) -> GroupedData:
+    """Group rows by tile, in enough tasks for ``count`` rows and for every core.
+
+    Left to itself, Spark would size the tasks by their bytes, which are few for the work they take.
+    """
+    spark = rows.sparkSession
+    tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(count / rows_per_task(spark)))
+    return rows.repartition(min(tasks, _MAX_TILES), TILE.name, *slices).groupBy(TILE.name, *slices)
+
+
 @dataclass(frozen=True)
 class Tiling:
     """The regions at one depth of a k-d tree over a sample of the sites.

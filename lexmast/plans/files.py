@@ -10,7 +10,7 @@ from lexmast.operators.generate import Blobs
 from lexmast.operators.towers import seed_towers
 from lexmast.plans.inputs import blob_points, tower_table
 from lexmast.session import scratch_folder
-from lexmast.sources.readers import read_centroids
+from lexmast.sources.readers import read_centroids, read_points
 from lexmast.sources.tables import table_path
 from lexmast.sources.writers import CENTERS_FOLDER, POINTS_FOLDER
 
@@ -68,11 +68,9 @@ def generate_point_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_and_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the files of such a data set: each point with its label, each seed with its id."""
     files = _generate(spark, data_dir)
-    labelled = points.cluster_point_files(
-        spark, files.points_path, files.centers_path, scratch_folder(spark, "clusters")
-    )
-    seeds = read_centroids(spark, files.centers_path).good.withColumnRenamed("id", "centroid")
-    return _lines_of(labelled.select("x", "y", "centroid"), seeds.select("x", "y", "centroid"))
+    read, seeds = read_points(spark, files.points_path), read_centroids(spark, files.centers_path)
+    labelled = points.cluster_point_records(read, seeds, scratch_folder(spark, "clusters"))
+    return _lines_of(labelled.select("x", "y", "centroid"), seeds.good.select("x", "y", "id"))
 
 
 def _generate(spark: SparkSession, data_dir: str) -> points.PointFiles:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexmast.operators.joins import spread
+from lexmast.operators.sizes import spread
 from lexmast.operators.towers import first_k_seeds, towers_to_centroids
 from lexmast.sources.tables import read_table
 

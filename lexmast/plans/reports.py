@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexmast.jobs import plots
 from lexmast.operators import outlines, plotting, reports
-from lexmast.operators.joins import spread
+from lexmast.operators.sizes import spread
 from lexmast.session import scratch_folder
 from lexmast.sources.tables import read_table
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexmast.jobs.words import merge_vocabulary_sketches
 from lexmast.operators import reading, sketches, vocabulary, words
-from lexmast.operators.joins import spread
+from lexmast.operators.sizes import spread
 from lexmast.plans.inputs import book_lines
 from lexmast.session import scratch_folder
 from lexmast.sources import writers

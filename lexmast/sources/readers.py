@@ -6,13 +6,14 @@ ends in ".parquet", of the columns ``file_id``, ``line_no`` and ``line``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexmast import schemas
-from lexmast.operators.joins import lookup_join, spread
+from lexmast.operators.joins import lookup_join
+from lexmast.operators.sizes import spread
 from lexmast.session import materialize_columns
 from lexmast.sources.layouts import ASSIGNMENTS, CENTROIDS, POINTS, TOWERS, Layout
 
@@ -36,8 +37,9 @@ class Records(NamedTuple):
     def of(cls, parsed: DataFrame, layout: Layout) -> Records:
         """Sort parsed lines into good and bad, leaving out the headers."""
         records, is_good = parsed.where(layout.is_record()), F.isnull("reason")
+        fields = [name for name in layout.record.names if name in parsed.columns]
         return cls(
-            records.where(is_good).select(*LINE_ORDER, *layout.record.names),
+            records.where(is_good).select(*LINE_ORDER, *fields),
             records.where(~is_good).select(*LINE_ORDER, "line", "reason"),
         )
 
@@ -53,9 +55,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("text")
 
 
-def read_towers(spark: SparkSession, path: str) -> Records:
-    """Tower exports: a header line, then 14 comma-separated fields."""
-    return Records.of(read_parsed(spark, path, TOWERS), TOWERS)
+def read_towers(spark: SparkSession, path: str, keep: Sequence[str] | None = None) -> Records:
+    """Tower exports: a header line, then 14 comma-separated fields, of which to ``keep`` some."""
+    return Records.of(read_parsed(spark, path, TOWERS, keep), TOWERS)
 
 
 def read_points(spark: SparkSession, path: str) -> Records:
@@ -73,22 +75,24 @@ def read_assignments(spark: SparkSession, path: str) -> Records:
     return Records.of(read_parsed(spark, path, ASSIGNMENTS), ASSIGNMENTS)
 
 
-def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The output of the word count."""
-    return spark.read.csv(path, schemas.WORD_COUNT, header=True, mode="FAILFAST")
-
-
-def read_parsed(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def read_parsed(
+    spark: SparkSession, path: str, layout: Layout, keep: Sequence[str] | None = None
+) -> DataFrame:
     """Every line, headers included, parsed once and kept as a table in the shared folder.
 
     A large text file is read in many splits. Lines are numbered within their split, and the sizes
     of the splits before it supply the rest, so no file has to pass through one task.
+
+    Args:
+        keep: The fields to store, if not all. Every field is checked in any case.
     """
+    unwanted = [] if keep is None else set(layout.record.names) - set(keep)
     if path.rstrip("/").endswith(".parquet"):
         lines = spark.read.parquet(path)
         if "file_id" not in lines.columns:
             lines = lines.withColumn("file_id", F.lit(1).cast("long"))
-        return materialize_columns(layout.parse(spread(lines.select(*LINE_ORDER, "line"))))
+        lines = spread(lines.select(*LINE_ORDER, "line"))
+        return materialize_columns(layout.parse(lines).drop(*unwanted))
 
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_id"),
@@ -96,7 +100,7 @@ def read_parsed(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
-    parsed = materialize_columns(layout.parse(lines))
+    parsed = materialize_columns(layout.parse(lines).drop(*unwanted))
     up_to_here = Window.partitionBy("file_id").orderBy("split")
     shifts = parsed.groupBy("file_id", "split").agg(
         (F.sum(F.count("*")).over(up_to_here) - F.max("serial")).alias("shift")

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexmast.operators.components import connected_components
-from lexmast.operators.joins import lookup_join, measure
+from lexmast.operators.joins import lookup_join
 from lexmast.operators.ordered import Ordering, count_up, first_per_group, running_totals
+from lexmast.operators.sizes import measure
 from lexmast.session import MAX_BROADCAST_BYTES, small_frame
 from tests import brute_force
 from tests.support import assert_same_rows, plan_of, settings

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from lexmast.functions.geo import GLOBE, direction, unit_vector
 from lexmast.operators import diagnostics
-from lexmast.operators.kmeans import kmeans
+from lexmast.operators.kmeans import Lloyd, kmeans
 from lexmast.operators.nearest import assign_nearest
+from lexmast.operators.point_cache import PointCache
 from lexmast.plans import clustering
 from lexmast.plans.towers_sql import IS_POINT, IS_SEED, ON_MAP, SEED_ID, X_Y
 from lexmast.session import MAX_BROADCAST_BYTES
@@ -74,6 +75,18 @@ def test_centroids_move_to_the_broadcast_path_once_they_are_few(spark):
     assert_same_rows(trained.drop("weight"), centroid_rows(next(islice(expected, 2, None))))
 
 
+def test_lost_cache_blocks_are_computed_again(spark):
+    points, seeds, expected = town_run(spark)
+    with PointCache(points) as cache:
+        lloyd = Lloyd(cache)
+        models = lloyd.step([lloyd.start(seeds)])
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        [model] = lloyd.step(models)
+    trained = lloyd.frame(model.centroids).drop("weight", "sse")
+    assert_same_rows(trained, centroid_rows(next(islice(expected, 1, None))))
+
+
 def test_partial_sums_can_be_added_up_on_the_cluster(spark):
     points, seeds, expected = town_run(spark)
     with settings(spark, {MAX_BROADCAST_BYTES: "2000"}):

@@ -13,7 +13,7 @@ from lexmast.operators.seeding import farthest_first
 from lexmast.plans import learning as plans
 from lexmast.plans.towers_sql import IS_POINT, IS_SEED, ON_MAP, SEED_ID, X_Y
 from tests import brute_force
-from tests.support import assert_same_rows, point_frame, rows_of, run_sql
+from tests.support import assert_same_rows, plan_of, point_frame, rows_of, run_sql
 
 FINITE_XY = "isfinite(x) AND isfinite(y)"
 
@@ -155,6 +155,13 @@ def test_every_split_of_the_hierarchy_is_nearly_stable(spark, data_dir):
         assert scatter_around_nearest(np.vstack(halves), means) >= 0.98 * sum(map(scatter, halves))
 
 
+def test_filtering_by_path_keeps_the_plan_small(spark):
+    paths = cluster_hierarchy(point_frame(spark, [(x, 0) for x in range(32)]), 5)
+    branch = paths.where("cluster_path LIKE '01%'")
+    assert plan_of(branch).count("_cut") < 100
+    assert sorted(row.x for row in branch.collect()) == list(range(8, 16))
+
+
 def test_the_hierarchy_splits_the_least_difference_and_nothing_less(spark):
     positions = [(0.1, 0.1)] * 500 + [(0.1, math.nextafter(0.1, 0)), (None, 0)]
     split = cluster_hierarchy(point_frame(spark, positions), 3).groupBy("cluster_path").count()

@@ -86,7 +86,7 @@ def test_outlines_of_the_archive_match_gift_wrapping(spark, data_dir, archive):
     assert_same_rows(plans.cluster_outlines(spark, data_dir), outline_rows(clusters))
 
 
-def test_outlines_merge_across_batches_and_many_partitions(spark):
+def test_outlines_merge_across_batches_and_many_partitions(spark, either_path):
     clusters = {
         (1, 1): np.random.default_rng(0).integers(-9, 10, (1500, 2)).astype(float).tolist(),
         (1, 2): [(0.0, 0.0), (-0.0, 0.0)],
