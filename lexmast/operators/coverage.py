@@ -26,6 +26,8 @@ from lexmast.session import materialize
 # Longer than any chord of the unit sphere, and longer than any rounding error in one.
 _WHOLE_GLOBE = 2.5
 _MARGIN = 1e-12
+# Patches along a cube's side. A patch is no wider than the least reach in its grid.
+_PATCHES = 8
 
 
 def nearest_lte_tower(towers: DataFrame, tolerance: float = 0.0) -> DataFrame:
@@ -62,28 +64,27 @@ def lte_coverage_gaps(towers: DataFrame) -> DataFrame:
     LTE tower enters the grid whose cubes are just wider than its reach, in the at most eight cubes
     that it touches. Any tower found in a point's cube is therefore likely to cover the point, and
     the semi join stops at the first that does. Cubes know no date line and no poles.
+
+    In a city, a cube holds far more towers than it takes to cover it. So the points first try one
+    tower per patch of their network's fullest grid, and only those still uncovered try all towers.
     """
     towers = _in_networks(towers)
     reaches = materialize(_reaches(towers))
-    # Most points are covered by the grid with the most area in it. Only the rest try the others.
-    levels = (
+    levels = Lookup(
         reaches.groupBy(*NETWORK, "level")
-        .agg(F.sum(F.col("reach") ** 2).alias("area"))
+        .count()
         .groupBy(*NETWORK)
-        .agg(F.max_by("level", "area").alias("level"), F.collect_list("level").alias("levels"))
+        .agg(F.max_by("level", "count").alias("main"), F.collect_list("level").alias("levels"))
     )
     points = non_lte_towers(towers).withColumns(unit_vector()).select("row_id", *NETWORK, *GLOBE)
-    cubes = Lookup(_touched_cubes(reaches))
-
-    def probe(rows: DataFrame, how: str) -> DataFrame:
-        place = {f"cube_{axis}": _cube(F.col(axis)) for axis in GLOBE}
-        chord = F.sqrt(sum((F.col(axis) - F.col(f"lte_{axis}")) ** 2 for axis in GLOBE))
-        keys = [*NETWORK, "level", *place]
-        return cubes.join(rows.withColumns(place), keys, how, chord <= F.col("reach"))
 
-    left = materialize(probe(lookup_join(points, levels, NETWORK, "left"), "anti"))
-    others = F.explode(F.array_except("levels", F.array("level")))
-    gaps = left.join(probe(left.withColumn("level", others), "semi"), "row_id", "anti")
+    main = levels.join(reaches, NETWORK, "semi", F.col("level") == F.col("main"))
+    patch = F.xxhash64(*(_cube(F.col(f"lte_{axis}") * _PATCHES) for axis in GLOBE))
+    thinned = main.withColumn("patch", patch).dropDuplicates([*NETWORK, "patch"])
+    on_main_grid = levels.join(points, NETWORK, "left").withColumnRenamed("main", "level")
+    rest = materialize(_probe(on_main_grid, thinned.drop("patch"), "anti"))
+    covered = _probe(rest.withColumn("level", F.explode("levels")).drop("levels"), reaches, "semi")
+    gaps = rest.join(covered, "row_id", "anti")
     return (
         points.select("row_id", *NETWORK)
         .join(gaps.select("row_id", F.lit(True).alias("in_gap")), "row_id", "left")
@@ -106,14 +107,18 @@ def _reaches(towers: DataFrame) -> DataFrame:
     )
 
 
-def _touched_cubes(reaches: DataFrame) -> DataFrame:
+def _probe(points: DataFrame, reaches: DataFrame, how: str) -> DataFrame:
+    """Join the points with the towers that cover them, each in the grid of its ``level``."""
     reach = F.col("reach") + _MARGIN
     for axis in GLOBE:
-        touched = F.sequence(
-            _cube(F.col(f"lte_{axis}") - reach), _cube(F.col(f"lte_{axis}") + reach)
-        )
+        middle = F.col(f"lte_{axis}")
+        touched = F.sequence(_cube(middle - reach), _cube(middle + reach))
         reaches = reaches.withColumn(f"cube_{axis}", F.explode(touched))
-    return reaches
+    cube = {f"cube_{axis}": _cube(F.col(axis)) for axis in GLOBE}
+    offsets = (F.col(axis) - F.col(f"lte_{axis}") for axis in GLOBE)
+    chord = F.sqrt(sum(offset * offset for offset in offsets))
+    keys = [*NETWORK, "level", *cube]
+    return lookup_join(points.withColumns(cube), reaches, keys, how, chord <= F.col("reach"))
 
 
 def _cube(coordinate: Column) -> Column:

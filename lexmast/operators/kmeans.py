@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 
 from lexmast.functions.geo import PLANE
 from lexmast.functions.numbers import all_finite
-from lexmast.kernels.anchors import ANCHOR_SEARCH
-from lexmast.kernels.arrays import column, matrix, site_tree
-from lexmast.kernels.kdtree import NO_SITE, KdTree, Search
-from lexmast.operators.nearest import NO_CLUSTER, nearest_label, neighbour
-from lexmast.operators.point_cache import Block, PointCache
+from lexmast.kernels.arrays import column, matrix
+from lexmast.kernels.kdtree import Search
+from lexmast.kernels.tally import Tally
+from lexmast.operators.nearest import nearest_label, neighbour
+from lexmast.operators.point_cache import PointCache
 from lexmast.operators.sizes import measure
 from lexmast.operators.tiled_search import TiledSearch
 from lexmast.session import materialize
@@ -40,7 +40,6 @@ DEFAULT_ITERATIONS = 10
 Centroids = pa.Table | DataFrame
 
 _FIGURES = ["n_points", "weight", "sse"]
-_TALLIES = [*_FIGURES, "n_changed"]
 
 
 @dataclass(frozen=True)
@@ -198,53 +197,28 @@ class Lloyd:
         return centroids.toArrow() if size.fits_broadcast else centroids
 
     def _broadcast_step(self, work: list[tuple[Model, pa.Table | None]]) -> Iterator[Model]:
-        trees = [(self._tree(model.centroids), self._tree(earlier)) for model, earlier in work]
-        ends = np.cumsum([len(tree.ids) + 1 for tree, _ in trees])
+        tallies = [Tally(model.centroids, self.coords, self.by, earlier) for model, earlier in work]
+        ends = np.cumsum([tally.shape[1] for tally in tallies])
 
         def add(block, sums):
-            for (tree, earlier_tree), share in zip(trees, np.hsplit(sums, ends)):
-                _tally(block, tree, earlier_tree, share)
-
-        sums = self.points.total(add, (len(_TALLIES) + len(self.coords), ends[-1]))
-        for (model, earlier), (tree, _), share in zip(work, trees, np.hsplit(sums, ends)):
-            yield self._from_tallies(model, tree, share, counted=earlier is not None)
-
-    def _tree(self, centroids: pa.Table | None) -> KdTree | None:
-        if centroids is None:
-            return None
-        return site_tree(centroids, self.coords, self.by, ANCHOR_SEARCH)
-
-    def _from_tallies(self, model: Model, tree: KdTree, sums: np.ndarray, counted: bool) -> Model:
-        """Merge the sums of sites that share an id, and turn those with points into centroids."""
-        key, old = [*self.by, "id"], model.centroids
-        labels = old.select(key).take(tree.rows)
-        if not self.by:
-            labels = pa.concat_tables([labels, pa.table([[NO_CLUSTER]], schema=labels.schema)])
-        tallies = dict(zip(_TALLIES + self.coords, sums[:, : labels.num_rows]))
-        clusters = (
-            pa.table({**dict(zip(key, labels.columns)), **tallies})
-            .filter(pa.array(tallies["n_points"] > 0))
-            .group_by(key, use_threads=False)
-            .aggregate([(name, "sum") for name in tallies])
-            .sort_by([(name, "ascending") for name in key])
-        )
-        sizes = column(clusters, "n_points_sum", np.int64)
-        totals = matrix(clusters, [f"{axis}_sum" for axis in self.coords])
-        scale = np.linalg.norm(totals, axis=0) if self.on_globe else column(clusters, "weight_sum")
-        means = dict(zip(self.coords, totals / np.where(scale > 0, scale, np.nan)))
-        figures = {"n_points": sizes, "weight": clusters["weight_sum"], "sse": clusters["sse_sum"]}
-        new = pa.table({**{name: clusters[name] for name in key}, **means, **figures})
-        new = new.filter(pa.array(np.isfinite(matrix(new, self.coords)).all(axis=0)))
-        return Model(
-            centroids=new,
-            iteration=model.iteration + 1,
-            previous=old,
-            n_clusters=len(sizes),
-            largest=int(sizes.max(initial=0)),
-            sse=math.fsum(tallies["sse"]) if tallies["n_points"][: len(tree.ids)].any() else None,
-            n_changed=int(tallies["n_changed"].sum()) if counted else None,
-            settled=all(new[name].equals(old[name]) for name in key + self.coords),
-        )
+            for tally, share in zip(tallies, np.hsplit(sums, ends)):
+                tally.add(block, share)
+
+        shares = np.hsplit(self.points.total(add, (tallies[0].shape[0], ends[-1])), ends)
+        for (model, earlier), tally, share in zip(work, tallies, shares):
+            old, clusters = model.centroids, tally.clusters(share, self.on_globe)
+            is_placed = np.isfinite(matrix(clusters, self.coords)).all(axis=0)
+            new = clusters.drop_columns("n_changed").filter(is_placed)
+            yield Model(
+                centroids=new,
+                iteration=model.iteration + 1,
+                previous=old,
+                n_clusters=clusters.num_rows,
+                largest=int(column(clusters, "n_points").max(initial=0)),
+                sse=math.fsum(column(clusters, "sse")) if len(old) and len(clusters) else None,
+                n_changed=None if earlier is None else int(column(clusters, "n_changed").sum()),
+                settled=all(new[name].equals(old[name]) for name in (*self.by, "id", *self.coords)),
+            )
 
     @cached_property
     def _tiles(self) -> TiledSearch:
@@ -293,24 +267,3 @@ class Lloyd:
             sse=sse,
             n_changed=None if earlier is None else n_changed or 0,
         )
-
-
-def _tally(block: Block, tree: KdTree, earlier_tree: KdTree | None, sums: np.ndarray) -> None:
-    """Add a block to each site's tallies and coordinate sums; the last slot is for no site."""
-    sites, distances = block.nearest(tree)
-    n_points, weight, sse, n_changed, *axes = sums
-    np.add.at(n_points, sites, 1.0)
-    np.add.at(weight, sites, block.weights)
-    np.add.at(sse, sites, block.weights * np.where(sites == NO_SITE, 0, distances) ** 2)
-    for total, values in zip(axes, block.coords):
-        np.add.at(total, sites, block.weights * values)
-    if earlier_tree is not None:
-        earlier_sites, _ = block.nearest(earlier_tree)
-        changed = _labels(tree, sites) != _labels(earlier_tree, earlier_sites)
-        np.add.at(n_changed, sites[changed], 1.0)
-
-
-def _labels(tree: KdTree, sites: np.ndarray) -> np.ndarray:
-    labels = np.full(len(sites), NO_CLUSTER)
-    labels[sites != NO_SITE] = tree.ids[sites[sites != NO_SITE]]
-    return labels

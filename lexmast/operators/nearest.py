@@ -17,12 +17,11 @@ from lexmast.functions.geo import PLANE
 from lexmast.functions.numbers import all_finite
 from lexmast.kernels.arrays import group_keys, matrix, nearest_lists, site_tree
 from lexmast.kernels.kdtree import Search
+from lexmast.kernels.tally import NO_CLUSTER
 from lexmast.kernels.worker import warm_up
 from lexmast.operators.sizes import measure
 from lexmast.operators.tiled_search import NEAREST, TiledSearch
 
-NO_CLUSTER = -1
-
 
 def nearest_sites(
     points: DataFrame,

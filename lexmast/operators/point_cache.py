@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +12,8 @@ from pyspark.sql import functions as F
 
 from lexmast.functions.geo import PLANE
 from lexmast.functions.numbers import all_finite
-from lexmast.kernels.anchors import Anchors
-from lexmast.kernels.arrays import column, group_keys, matrix
-from lexmast.kernels.kdtree import KdTree
+from lexmast.kernels.arrays import column
+from lexmast.kernels.blocks import Block
 from lexmast.kernels.worker import warm_up
 from lexmast.operators.sizes import spread
 from lexmast.session import materialize_columns, max_broadcast_bytes
@@ -24,19 +21,6 @@ from lexmast.session import materialize_columns, max_broadcast_bytes
 _COORDINATES_PER_BLOCK = 1 << 20
 
 
-class Block(NamedTuple):
-    """One batch of points: coordinates as (axes, points), their weights and their group keys."""
-
-    coords: np.ndarray
-    weights: np.ndarray
-    keys: np.ndarray
-    anchors: Anchors
-
-    def nearest(self, tree: KdTree) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's nearest site and its distance."""
-        return self.anchors.nearest(tree, self.coords, self.keys)
-
-
 class PointCache:
     """The points with finite coordinates, cached as packed arrays. Use it in a ``with`` block.
 
@@ -83,8 +67,9 @@ class PointCache:
         def sum_partition(batches):
             warm_up()
             sums = np.zeros(shape)
-            for block in _unpack(batches):
-                add(block, sums)
+            for batch in batches:
+                for packed in batch["block"]:
+                    add(Block.unpack(packed.as_buffer()), sums)
             used = np.flatnonzero(sums.any(axis=0))
             yield pa.record_batch([used, *sums[:, used]], ["slot", *names])
 
@@ -104,9 +89,7 @@ class PointCache:
         def pack(batches):
             warm_up()
             for table in _gather(batches, _COORDINATES_PER_BLOCK // len(coords)):
-                weights = column(table, weight) if weight else 1.0
-                block = _pack(matrix(table, coords), weights, group_keys(table, by))
-                yield pa.record_batch({"block": [block]})
+                yield pa.record_batch({"block": [Block.of(table, coords, by, weight).pack()]})
 
         return spread(self.rows).mapInArrow(pack, "block binary").persist()
 
@@ -126,26 +109,3 @@ def _gather(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
             held, count = [], 0
     if count:
         yield pa.Table.from_batches(held)
-
-
-def _pack(points: np.ndarray, weights: np.ndarray | float, keys: np.ndarray) -> bytes:
-    """A block in as few bytes as lose nothing: 11 per point for positions that came as floats."""
-    with np.errstate(over="ignore"):
-        narrow = points.astype(np.float32)
-    groups, places = np.unique(keys, return_inverse=True)
-    arrays = (
-        narrow if np.array_equal(narrow, points) else points,
-        weights,
-        groups,
-        places.astype(np.min_scalar_type(len(groups))),
-        *Anchors.of(points, keys),
-    )
-    return pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for packed in batch["block"]:
-            points, weights, groups, places, *anchors = pickle.loads(packed.as_buffer())
-            weights = np.full(len(places), weights)
-            yield Block(points.astype(np.float64), weights, groups[places], Anchors(*anchors))

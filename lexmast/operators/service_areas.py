@@ -54,10 +54,9 @@ def voronoi_areas(sites: DataFrame, rectangle: Rectangle) -> DataFrame:
     is_settled = F.array_size(_VISITS.name) == 0
 
     home, visited = F.col(TILE.name).alias("_home"), F.explode(_VISITS.name).alias(TILE.name)
-    residents = first.select(*PLANE, TILE.name).toDF(*PLANE, TILE.name)
     neighbours = (
         by_tile(first.select(*PLANE, home, visited), count)
-        .cogroup(by_tile(residents, count))
+        .cogroup(by_tile(first.select(*PLANE, TILE.name), count))
         .applyInArrow(
             lambda visitors, tile: tasks.find_neighbours(visitors, tile),
             f"{TILE.name} long, x double, y double",

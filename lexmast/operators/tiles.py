@@ -36,7 +36,9 @@ def by_tile(rows: DataFrame, count: int, *slices: str) -> GroupedData:
     """
     spark = rows.sparkSession
     tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(count / rows_per_task(spark)))
-    return rows.repartition(min(tasks, _MAX_TILES), TILE.name, *slices).groupBy(TILE.name, *slices)
+    # Renaming gives the columns new identities, so two views of one table can be cogrouped.
+    placed = rows.toDF(*rows.columns).repartition(min(tasks, _MAX_TILES), TILE.name, *slices)
+    return placed.groupBy(TILE.name, *slices)
 
 
 @dataclass(frozen=True)

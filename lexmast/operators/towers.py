@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lexmast.functions.geo import on_map, plane_position
 from lexmast.functions.numbers import all_finite, low_32_bits
+from lexmast.operators.grouped_kmeans import kmeans_by_group
 from lexmast.operators.kmeans import DEFAULT_ITERATIONS, kmeans, require_positive
 from lexmast.operators.nearest import assign_nearest
 from lexmast.operators.ordered import first_per_group, running_totals
@@ -148,11 +149,12 @@ def train_tower_centroids(
         ValueError: If ``k`` or ``iterations`` is below 1, or there is neither a ``k`` nor a seed.
     """
     seeds = towers_to_centroids(first_k_seeds(towers, k, order_by, by), by)
-    if k is None and not by and seeds.isEmpty():
+    points = points_to_cluster(towers, by)
+    if k is None and by:
+        return kmeans_by_group(points, seeds, iterations, by)
+    if k is None and seeds.isEmpty():
         raise ValueError("k must be at least 1, but there is no LTE tower to take it from")
-    return kmeans(
-        points_to_cluster(towers, by), seeds, iterations, by=by, skip_settled=skip_settled
-    )
+    return kmeans(points, seeds, iterations, by=by, skip_settled=skip_settled)
 
 
 def cluster_towers(

@@ -72,12 +72,12 @@ def word_and_document_counts(documents: DataFrame, by: Sequence[str] = ()) -> Da
 
 def word_positions(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A concordance: each word with its place in the line (``word_no``) and its ``token``."""
-    tokens = lines.select(*keep, F.posexplode(text.word_tokens("text")).alias("place", "token"))
-    return tokens.select(
-        *keep,
-        (F.col("place") + 1).alias("word_no"),
-        "token",
-        text.normalized("token").alias("word"),
+    tokens = F.posexplode(text.word_tokens("text")).alias("place", "token")
+    word_no, word = F.col("place") + 1, F.get("words", "place")
+    return (
+        lines.withColumn("words", text.words("text"))
+        .select(*keep, "words", tokens)
+        .select(*keep, word_no.alias("word_no"), "token", word.alias("word"))
     )
 
 
@@ -123,11 +123,8 @@ def _fold_tokens(tokens: pa.Array) -> pa.Array:
 
 
 def _fold_token(token: str) -> str:
-    lowered = (
-        unicodedata.normalize("NFC", token)
-        .lower()
-        .replace("\N{GREEK SMALL LETTER FINAL SIGMA}", "σ")
-    )
+    lowered = unicodedata.normalize("NFC", token).lower()
+    lowered = lowered.replace("\N{GREEK SMALL LETTER FINAL SIGMA}", "\N{GREEK SMALL LETTER SIGMA}")
     if not lowered.isalpha():
         lowered = "".join(char for char in lowered if unicodedata.category(char)[0] in "LM")
     return unicodedata.normalize("NFC", lowered)

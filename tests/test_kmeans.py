@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lexmast.functions.geo import GLOBE, direction, unit_vector
 from lexmast.operators import diagnostics
+from lexmast.operators.grouped_kmeans import kmeans_by_group
 from lexmast.operators.kmeans import Lloyd, kmeans
 from lexmast.operators.nearest import assign_nearest
 from lexmast.operators.point_cache import PointCache
@@ -121,6 +122,14 @@ def test_groups_do_not_affect_each_other(spark, either_path):
     )
 
 
+def test_small_groups_iterate_in_their_task_and_a_hot_one_on_the_cluster(spark):
+    points, seeds, _ = town_run(spark)
+    # A third of the rows are in group 0, and some groups have only points or only seeds.
+    points = points.withColumn("g", F.expr("if(row_id % 3 = 0, 0, nullif(row_id % 40, 7))"))
+    seeds = seeds.withColumn("g", F.expr("bigint(if(id % 3 = 0, 0, nullif(id div 2 * 3 + 1, 7)))"))
+    assert_same_rows(kmeans_by_group(points, seeds, 3, ["g"]), kmeans(points, seeds, 3, by=["g"]))
+
+
 def test_a_cluster_on_the_globe_spans_the_date_line(spark, either_path):
     points = point_frame(spark, [(179, 0), (-177, 0), (100, 0)]).withColumns(unit_vector("x", "y"))
     seeds = seed_frame(spark, [(1, 170, 0), (2, 90, 0)]).withColumns(unit_vector("x", "y"))
