@@ -12,7 +12,8 @@ from lexmast.jobs import cluster_towers, exports, plots, points, tower_store, wo
 from lexmast.operators.generate import Blobs
 from lexmast.operators.kmeans import DEFAULT_ITERATIONS
 from lexmast.session import build_session
-from lexmast.streaming.kmeans import AdaptiveKMeans, DailyKMeans
+from lexmast.streaming.adaptive_kmeans import AdaptiveKMeans
+from lexmast.streaming.daily_kmeans import DailyKMeans
 from lexmast.streaming.towers import RegionActivity, TowerLabeller, TowerState
 from lexmast.streaming.words import RunningWordCount, TopWords, WordWindows
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lexmast.functions.numbers import floor_div
 
-SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 

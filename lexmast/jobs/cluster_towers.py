@@ -20,9 +20,8 @@ from lexmast.operators.towers import (
     as_lon_lat,
     cluster_towers,
     filter_networks,
-    first_k_seeds,
     points_to_cluster,
-    towers_to_centroids,
+    seed_centroids,
     unfit_towers,
 )
 from lexmast.session import materialize
@@ -137,13 +136,14 @@ class ResumableClustering:
         require_apart(towers.sparkSession, output_path, state_path)
         towers = filter_networks(towers, self.mnc, self.match)
         points = points_to_cluster(towers)
-        start = towers_to_centroids(first_k_seeds(towers, self.k, self.order_by))
+        start = materialize(seed_centroids(towers, self.k, self.order_by))
         settings = json.dumps(
             {**asdict(self), "seeds": _fingerprint(start), "points": _fingerprint(points)}
         )
 
         saves, done = BatchLog(towers.sparkSession, state_path), 0
-        for save in saves.batches[-1:]:
+        if saves.batches:
+            save = saves.batches[-1]
             if saves.note(save) != settings:
                 raise ValueError(
                     f"{state_path} was saved with {saves.note(save)}, not with {settings}"

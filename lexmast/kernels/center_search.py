@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 _CANDIDATES = 6
 
@@ -48,9 +49,9 @@ class CenterSearch:
                 break
         return Guess(ids, centers, cost)
 
-    def grow(self, guess: Guess, k: int) -> Guess:
-        """Add centres with new ids until there are ``k``, or one on every point."""
-        for new_id in range(guess.ids.max() + 1, guess.ids.max() + 1 + k - len(guess.ids)):
+    def grow(self, guess: Guess, ids: ArrayLike) -> Guess:
+        """Add a centre for each of the ``ids`` that has none, while there are points left."""
+        for new_id in np.setdiff1d(ids, guess.ids):
             guess = self._with_center(guess, new_id)
         return self.settle(guess, 30)
 

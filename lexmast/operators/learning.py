@@ -28,13 +28,18 @@ MAX_LEARNED_K = 1000
 
 _SWAPS = 8
 _MIN_GAIN = 1e-3
+_SCORED_FITS = (
+    "k int, cluster_no int, x double, y double, n_points long, sse double, "
+    "score double, chosen boolean"
+)
 
 
 def approx_kmeans(points: DataFrame, seeds: DataFrame, iterations: int, seed: int = 0) -> DataFrame:
-    """Centroids about as good as ``iterations`` iterations from the seeds give, in four passes.
+    """Centroids about as good as ``iterations`` iterations from the seeds give, in five passes.
 
-    The iterations run on the summary. A few swaps follow, in case it led to a poorer local optimum,
-    and then one exact iteration. More seeds than a summary can serve are iterated exactly.
+    The first iteration is exact, because it decides which seeds survive, and so is the last. Those
+    between run on the summary, followed by a few swaps in case it led to a poorer local optimum.
+    More clusters than a summary can serve are iterated exactly throughout.
 
     Returns:
         The centroids, with the exact ``n_points`` and ``sse`` of the points nearest to each.
@@ -43,16 +48,16 @@ def approx_kmeans(points: DataFrame, seeds: DataFrame, iterations: int, seed: in
     summary = grid_summary(points, seed)
     with PointCache(points) as cache:
         lloyd = Lloyd(cache)
-        model = lloyd.start(seeds)
-        start = model.centroids
-        if len(summary.counts) and isinstance(start, pa.Table) and 0 < len(start) <= MAX_LEARNED_K:
+        [model] = lloyd.step([lloyd.start(seeds)])
+        if isinstance(model.centroids, pa.Table) and 0 < len(model.centroids) <= MAX_LEARNED_K:
+            start = model.centroids.select(["id", *PLANE])
+            ids = column(start, "id", np.int64)
             search = CenterSearch(summary.means, summary.counts, seed)
-            guess = search.settle(
-                Guess(column(start, "id", np.int64), matrix(start, PLANE)), iterations, 0
-            )
-            guess = search.improve(guess, _SWAPS)
-            model, iterations = Model(pa.table([guess.ids, *guess.centers], schema=start.schema)), 1
-        [model] = lloyd.advance([model], iterations + 1)
+            guess = search.settle(Guess(ids, matrix(start, PLANE)), iterations, min_gain=0)
+            guess = search.improve(search.grow(guess, ids), _SWAPS)
+            found = pa.table([guess.ids, *guess.centers], schema=start.schema)
+            model = Model(found, iteration=iterations - 1)
+        [model] = lloyd.advance([model], iterations + 1 - model.iteration)
     return lloyd.labelling(model).where(F.col("n_points") > 0).drop("weight")
 
 
@@ -73,7 +78,7 @@ def learn_centroids(
     if not len(summary.counts):
         return small_frame(points.sparkSession, [], "id int, x double, y double")
     search = CenterSearch(summary.means, summary.counts, seed)
-    guess = search.improve(search.grow(search.mean(), k), 3 * _SWAPS)
+    guess = search.improve(search.grow(search.mean(), range(1, k + 1)), 3 * _SWAPS)
     with PointCache(points) as cache:
         lloyd = Lloyd(cache)
         rivals = [] if rival_seeds is None else [lloyd.start(rival_seeds)]
@@ -91,34 +96,19 @@ def choose_cluster_count(points: DataFrame, max_k: int, seed: int = 0) -> DataFr
     _require_learnable(max_k)
     summary = grid_summary(points, seed)
     max_k = distinct_positions(points, summary, max_k + 1) - 1
-    rows = []
-    if max_k > 1:
-        with PointCache(points) as cache:
-            whole, *fits = fit_every_k(Lloyd(cache), summary, max_k, seed)
-        n = summary.counts.sum()
-        scores = [
-            (whole.sse - fit.sse) * (n - k) / (fit.sse * (k - 1)) for k, fit in enumerate(fits, 2)
-        ]
-        for k, (fit, score) in enumerate(zip(fits, scores), 2):
-            is_best = k == 2 + scores.index(max(scores))
-            for center, cluster in zip(fit.previous.to_pylist(), fit.centroids.to_pylist()):
-                rows.append(
-                    (
-                        k,
-                        center["id"],
-                        center["x"],
-                        center["y"],
-                        cluster["n_points"],
-                        cluster["sse"],
-                        score,
-                        is_best,
-                    )
-                )
-    schema = (
-        "k int, cluster_no int, x double, y double, n_points long, sse double, "
-        "score double, chosen boolean"
-    )
-    return small_frame(points.sparkSession, rows, schema)
+    if max_k < 2:
+        return small_frame(points.sparkSession, [], _SCORED_FITS)
+    with PointCache(points) as cache:
+        whole, *fits = fit_every_k(Lloyd(cache), summary, max_k, seed)
+
+    n, rows = summary.counts.sum(), []
+    scores = {k: (whole.sse / fit.sse - 1) * (n - k) / (k - 1) for k, fit in enumerate(fits, 2)}
+    chosen = max(scores, key=scores.get)
+    for k, fit in enumerate(fits, 2):
+        centers = fit.previous.select(["id", *PLANE]).to_pydict().values()
+        figures = fit.centroids.select(["n_points", "sse"]).to_pydict().values()
+        rows += [(k, *cluster, scores[k], k == chosen) for cluster in zip(*centers, *figures)]
+    return small_frame(points.sparkSession, rows, _SCORED_FITS)
 
 
 def fit_every_k(lloyd: Lloyd, summary: GridSummary, max_k: int, seed: int) -> list[Model]:
@@ -130,7 +120,7 @@ def fit_every_k(lloyd: Lloyd, summary: GridSummary, max_k: int, seed: int) -> li
     search = CenterSearch(summary.means, summary.counts, seed)
     guesses = [search.mean()]
     for k in range(2, max_k + 1):
-        guesses.append(search.improve(search.grow(guesses[-1], k), _SWAPS))
+        guesses.append(search.improve(search.grow(guesses[-1], range(1, k + 1)), _SWAPS))
     fits = _refine(lloyd, [_numbered(guess.centers) for guess in guesses])
     for k in range(2, max_k + 1):
         fit, smaller = fits[k - 1], fits[k - 2]

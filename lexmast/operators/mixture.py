@@ -7,18 +7,20 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
 from lexmast.functions.geo import PLANE
 from lexmast.kernels.arrays import matrix
 from lexmast.kernels.center_search import CenterSearch, squared_distances
+from lexmast.kernels.kdtree import chunks
 from lexmast.operators.grid_summary import GridSummary, distinct_positions, grid_summary
 from lexmast.operators.kmeans import Lloyd, require_positive
 from lexmast.operators.learning import fit_every_k
 from lexmast.operators.point_cache import PointCache
 from lexmast.session import small_frame
 
-_STARTS = 6
+_STARTS = 5
 _SUMMARY_STEPS = 150
 _STATISTICS = 5
 _SCHEMA = (
@@ -35,7 +37,7 @@ class Mixture(NamedTuple):
     variance: float
 
     def expect(
-        self, points: np.ndarray, counts: np.ndarray, scatter: np.ndarray | float = 0.0
+        self, points: np.ndarray, counts: ArrayLike = 1.0, scatter: ArrayLike = 0.0
     ) -> np.ndarray:
         """Per component, its share of the points' count, offsets, squared distance and log density.
 
@@ -81,7 +83,8 @@ def fit_blob_mixture(points: DataFrame, k: int, max_steps: int = 50, seed: int =
 
         def expect_all(mixture: Mixture) -> np.ndarray:
             def add(block, sums):
-                sums += mixture.expect(block.coords, block.weights)
+                for part in chunks(len(block.keys)):
+                    sums += mixture.expect(block.coords[:, part])
 
             return cache.total(add, (_STATISTICS, k))
 
@@ -99,10 +102,16 @@ def fit_blob_mixture(points: DataFrame, k: int, max_steps: int = 50, seed: int =
 
 
 def _starts(cache: PointCache, summary: GridSummary, k: int, seed: int) -> list[Mixture]:
+    """Starts at k-means centres, and at random cells for the optima that k-means never leads to."""
     search = CenterSearch(summary.means, summary.counts, seed)
-    guesses = [search.improve(search.grow(search.mean(), k), swaps) for swaps in range(_STARTS)]
+    grown = (search.grow(search.mean(), range(1, k + 1)) for _ in range(_STARTS))
+    guesses = [search.improve(guess, swaps) for swaps, guess in enumerate(grown)]
     centers = [guess.centers for guess in guesses if len(guess.ids) == k]
-    if not centers:
+    if centers:
+        shares = summary.counts / summary.counts.sum()
+        drawn = (search.random.choice(len(shares), k, False, shares) for _ in range(_STARTS))
+        centers += [summary.means[:, cells] for cells in drawn]
+    else:
         centers = [matrix(fit_every_k(Lloyd(cache), summary, k, seed)[-1].previous, PLANE)]
     errors = (
         squared_distances(summary.means, means).min(axis=0) + summary.variances for means in centers

@@ -34,14 +34,12 @@ def word_count_by_chapter(lines: DataFrame, heading: str = CHAPTER_HEADING) -> D
 def word_pair_counts(lines: DataFrame) -> DataFrame:
     """Count pairs of consecutive words. Pairs reach across lines, but never into the next book."""
     worded = lines.select("book_id", "line_no", text.words("text").alias("words"))
-    linked = reading_order(lines).last_before(
-        worded, F.try_element_at("words", F.lit(-1)), "lead_in"
-    )
-    before = F.coalesce(F.get("words", F.col("place") - 1), F.col("lead_in"))
+    last_word = F.try_element_at("words", F.lit(-1))
+    linked = reading_order(lines).last_before(worded, last_word, "lead_in")
+    pairs = F.arrays_zip(F.concat(F.array("lead_in"), "words"), "words")
     return (
-        linked.select("words", "lead_in", F.posexplode("words").alias("place", "second_word"))
-        .select(before.alias("first_word"), "second_word")
-        .where(F.col("first_word").isNotNull())
+        linked.select(F.inline(pairs).alias("first_word", "second_word"))
+        .dropna()
         .groupBy("first_word", "second_word")
         .agg(F.count("*").alias(COUNT))
     )

@@ -60,7 +60,7 @@ def frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
     counters = math.ceil(4 / share)
 
     def summarize(batches):
-        kept, n_words = _NO_COUNTS, 0
+        kept, n_words = pa.schema({"word": pa.string(), "estimate": pa.int64()}).empty_table(), 0
         for batch in batches:
             words = batch.column("words").flatten()
             n_words += len(words)
@@ -82,9 +82,6 @@ def frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
     )
 
 
-_NO_COUNTS = pa.schema({"word": pa.string(), "estimate": pa.int64()}).empty_table()
-
-
 def _keep_heaviest(counts: pa.Table, counters: int) -> pa.Table:
     """Add up the counts, and lower them all until no more than ``counters`` stay positive."""
     merged = counts.group_by("word", use_threads=False).aggregate([("estimate", "sum")])

@@ -134,6 +134,20 @@ def as_lon_lat(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({"id": "centroid", "x": "lon", "y": "lat"})
 
 
+def seed_centroids(
+    towers: DataFrame, k: int | None, order_by: Sequence[str] = SEED_ORDER, by: Sequence[str] = ()
+) -> DataFrame:
+    """The centroids that a tower clustering starts from.
+
+    Raises:
+        ValueError: If ``k`` is below 1, or is left to an ungrouped input that has no seed.
+    """
+    seeds = towers_to_centroids(first_k_seeds(towers, k, order_by, by), by)
+    if k is None and not by and seeds.isEmpty():
+        raise ValueError("k must be at least 1, but there is no LTE tower to take it from")
+    return seeds
+
+
 def train_tower_centroids(
     towers: DataFrame,
     k: int | None = None,
@@ -143,17 +157,10 @@ def train_tower_centroids(
     by: Sequence[str] = (),
     skip_settled: bool = True,
 ) -> DataFrame:
-    """The centroids of the non-LTE towers, started from the first ``k`` LTE towers or from all.
-
-    Raises:
-        ValueError: If ``k`` or ``iterations`` is below 1, or there is neither a ``k`` nor a seed.
-    """
-    seeds = towers_to_centroids(first_k_seeds(towers, k, order_by, by), by)
-    points = points_to_cluster(towers, by)
+    """The centroids of the non-LTE towers, started from the first ``k`` LTE towers or from all."""
+    points, seeds = points_to_cluster(towers, by), seed_centroids(towers, k, order_by, by)
     if k is None and by:
         return kmeans_by_group(points, seeds, iterations, by)
-    if k is None and seeds.isEmpty():
-        raise ValueError("k must be at least 1, but there is no LTE tower to take it from")
     return kmeans(points, seeds, iterations, by=by, skip_settled=skip_settled)
 
 

@@ -72,13 +72,9 @@ def word_and_document_counts(documents: DataFrame, by: Sequence[str] = ()) -> Da
 
 def word_positions(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A concordance: each word with its place in the line (``word_no``) and its ``token``."""
-    tokens = F.posexplode(text.word_tokens("text")).alias("place", "token")
-    word_no, word = F.col("place") + 1, F.get("words", "place")
-    return (
-        lines.withColumn("words", text.words("text"))
-        .select(*keep, "words", tokens)
-        .select(*keep, word_no.alias("word_no"), "token", word.alias("word"))
-    )
+    both = F.arrays_zip(text.word_tokens("text").alias("token"), text.words("text").alias("word"))
+    placed = lines.select(*keep, F.posexplode(both).alias("place", "both"))
+    return placed.select(*keep, (F.col("place") + 1).alias("word_no"), "both.*")
 
 
 def word_spellings(lines: DataFrame) -> DataFrame:

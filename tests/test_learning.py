@@ -13,7 +13,7 @@ from lexmast.operators.seeding import farthest_first
 from lexmast.plans import learning as plans
 from lexmast.plans.towers_sql import IS_POINT, IS_SEED, ON_MAP, SEED_ID, X_Y
 from tests import brute_force
-from tests.support import assert_same_rows, plan_of, point_frame, rows_of, run_sql
+from tests.support import assert_same_rows, plan_of, point_frame, rows_of, run_sql, seed_frame
 
 FINITE_XY = "isfinite(x) AND isfinite(y)"
 
@@ -58,6 +58,13 @@ def test_approximate_kmeans_is_nearly_as_tight_as_fifty_iterations(spark, data_d
     assert clusters["sse"].sum() <= 1.05 * baseline_error(blobs, seeds, 50)
 
 
+def test_approximate_kmeans_keeps_a_seed_that_attracts_a_single_point(spark):
+    points = point_frame(spark, [(step / 1000, 0.0) for step in range(3001)])
+    seeds = seed_frame(spark, [(1, 0, 0), (2, 5.999, 0), (3, 900, 0)])
+    clusters = learning.approx_kmeans(points, seeds, 50).select("id", "x")
+    assert rows_of(clusters) == [pytest.approx(row, abs=0.1) for row in [(1, 0.75), (2, 2.25)]]
+
+
 def assert_fits_are_sound(fits, points, max_k):
     errors = []
     for k in range(2, max_k + 1):

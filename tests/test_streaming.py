@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from lexmast import schemas
 from lexmast.cli import main
-from lexmast.streaming.kmeans import AdaptiveKMeans, DailyKMeans
+from lexmast.streaming.adaptive_kmeans import AdaptiveKMeans
+from lexmast.streaming.daily_kmeans import DailyKMeans
 from lexmast.streaming.towers import RegionActivity, TowerLabeller, TowerState
 from lexmast.streaming.words import RunningWordCount, TopWords, WordWindows
 from tests.support import assert_same_rows, filled_frame, rows_of, seed_frame
@@ -152,7 +153,9 @@ def test_an_abandoned_cluster_is_replaced_by_splitting_the_busy_one(spark, follo
         [report(3, 240, lon=40), report(4, 240, lon=60)],
         [report(5, 480, lon=40), report(6, 480, lon=60)],
     )
-    history = rows_of(job.result().select("as_of", "centroid", "split_from", "lon", "weight"))
+    assert rows_of(job.result().where("dropped").select("as_of", "centroid")) == [(at(240), 1)]
+    alive = job.result().where("not dropped")
+    history = rows_of(alive.select("as_of", "centroid", "split_from", "lon", "weight"))
     assert [row[1:3] for row in history] == [
         (1, None),
         (2, None),
