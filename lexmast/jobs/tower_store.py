@@ -32,25 +32,29 @@ class CurrentTowers:
 
     def merge(self, name: str, rows: DataFrame) -> None:
         """Merge a named export or batch of updates; a second one of that name changes nothing."""
-        versions = as_versions(rows)
-        self._rejects.append(name, rows=versions.where(~has_cell_key()))
-        self.table.merge(name, versions)
+        if name not in self.table.names():
+            self._set_aside(rows)
+            self.table.merge(name, as_versions(rows))
 
     def merge_days(self, updates: DataFrame) -> None:
         """Merge whole UTC days of ``arrived_at`` one by one, skipping those merged before."""
-        fresh = updates.withColumn("day", utc_day("arrived_at"))
-        for name, rows in split_by_day(
-            fresh.where(~day_name(F.col("day")).isin(self.table.names()))
-        ):
-            self.merge(name, rows)
+        dated = updates.withColumn("day", utc_day("arrived_at"))
+        fresh = dated.where(~day_name(F.col("day")).isin(self.table.names()))
+        self._set_aside(fresh)
+        for name, rows in split_by_day(fresh):
+            self.table.merge(name, as_versions(rows))
 
     def read(self) -> DataFrame:
         """The tower columns of every cell, and the ``update_id`` that last changed it, if any."""
         return self.table.read().drop("row_id")
 
     def rejects(self) -> DataFrame:
-        """The rows that were set aside."""
-        return self._rejects.read("rows", _VERSION)
+        """The rows that were set aside, each once however often it was offered."""
+        return self._rejects.read("rows", _VERSION).distinct()
+
+    def _set_aside(self, rows: DataFrame) -> None:
+        incomplete = as_versions(rows).where(~has_cell_key())
+        self._rejects.append(f"offer-{len(self._rejects.batches) + 1}", rows=incomplete)
 
 
 def write_towers_by_region(towers: DataFrame, path: str, degrees: float = 10) -> DataFrame:

@@ -12,7 +12,8 @@ from tests.support import SMALL_LIMITS, settings
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4]",
+            # Four cores, and a second attempt for a failed task.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",

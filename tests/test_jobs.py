@@ -208,6 +208,16 @@ def test_a_crashed_clustering_goes_on_from_its_last_save(spark, tmp_path, monkey
     assert sorted(lines_in(tmp_path / "resumed")) == sorted(lines_in(tmp_path / "unbroken"))
 
 
+def test_a_clustering_can_be_run_in_two_sittings(spark, tmp_path):
+    rows = [{"radio": "LTE", "cell": 7}, {"radio": "GSM", "lon": 3}]
+    tower_frame(spark, rows).write.parquet(str(tmp_path / "input"))
+    paths = {name: tmp_path / name for name in ("input", "state", "output")}
+    run("cluster-resumably", stop_after=1, **paths)
+    assert not paths["output"].exists()
+    run("cluster-resumably", **paths)
+    assert records_in(paths["output"], "centroid,lon,lat") == ["7,3.0,1.0"]
+
+
 def test_days_of_words_merge_in_any_order_and_only_once(spark, tmp_path):
     sent = [("a b", early_on(2)), ("a a", early_on(1)), ("a c", None)]
     lines = filled_frame(

@@ -4,6 +4,7 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lexmast.functions.geo import GLOBE, direction, unit_vector
@@ -88,6 +89,19 @@ def test_lost_cache_blocks_are_computed_again(spark):
     assert_same_rows(trained, centroid_rows(next(islice(expected, 1, None))))
 
 
+def test_a_failed_task_in_every_scan_changes_nothing(spark, either_path):
+    def fail_once(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.partitionId() == 1 and task.attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    points, seeds, expected = town_run(spark)
+    points = points.mapInArrow(fail_once, points.schema)
+    labelled = assign_nearest(points, kmeans(points, seeds, 1)).select("row_id", "centroid")
+    assert_same_rows(labelled, list(enumerate(next(islice(expected, 1, None)).labels.tolist())))
+
+
 def test_partial_sums_can_be_added_up_on_the_cluster(spark):
     points, seeds, expected = town_run(spark)
     with settings(spark, {MAX_BROADCAST_BYTES: "2000"}):
