@@ -53,11 +53,8 @@ def generate_point_files(
     tables = blobs.points(spark, points), blobs.centers(spark)
     write_generated(*tables, folder)
     as_written = {axis: two_decimals(axis).cast("double") for axis in PLANE}
-    return PointFiles(
-        f"{folder}/{POINTS_FOLDER}", f"{folder}/{CENTERS_FOLDER}", *(
-            rows.withColumns(as_written) for rows in tables
-        )
-    )
+    written = (rows.withColumns(as_written) for rows in tables)
+    return PointFiles(f"{folder}/{POINTS_FOLDER}", f"{folder}/{CENTERS_FOLDER}", *written)
 
 
 def cluster_point_files(

@@ -190,6 +190,7 @@ class KdTree:
     def _candidates(self, points, groups):
         """Triples (point, site, distance) that include the answer; None if they are too many."""
         search, first_leaf = self.search, 1 << self.depth
+        # Each point's own leaf gives a first bound on its distances.
         home, path = np.ones(len(groups), np.int64), []
         for _ in range(self.depth):
             gap = self._gap(home, points, groups)
@@ -199,6 +200,7 @@ class KdTree:
         bound = np.minimum(_kth_least(at_home, search.k), min(search.within, _FARTHEST))
         radius = search.widen(bound) / (1 + search.tolerance)
 
+        # Go down once more, opening the far side of every split that lies within the bound.
         rows = nodes = np.empty(0, np.int64)
         for taken, gap in path:
             crossing = np.flatnonzero(gap <= radius)

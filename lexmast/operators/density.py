@@ -2,7 +2,7 @@
 
 The plane is cut into squares so small that the points of one are all neighbours. A square with
 enough points is dense: they are all cores of one cluster, and count as a single node. Only the
-points of the other squares, of which there are few in any place, are compared with their
+"loose" points of the other squares, of which there are few in any place, are compared with their
 surroundings one by one.
 """
 
@@ -58,6 +58,7 @@ def density_clusters(points: DataFrame, key: str, radius: float, min_points: int
     is_core = F.sum("count").over(Window.partitionBy("a")) >= min_points
     contacts = materialize(_loose_contacts(points, radius).withColumn("is_core", is_core))
     core_contacts, fringe_contacts = contacts.where("is_core"), contacts.where("not is_core")
+    # Every loose point is its own neighbour, so "a = b" picks one row for each.
     cores = dense.select("node").union(core_contacts.where("a = b").select("a"))
     fringe = fringe_contacts.where("a = b").select("b")
     links = lookup_join(core_contacts.select("a", "b"), fringe, ["b"], "anti")

@@ -31,6 +31,7 @@ def kmeans_by_group(
     """
     require_positive(iterations=iterations)
     spark, position = points.sparkSession, [F.col(axis).cast("double") for axis in PLANE]
+    # The hash only places a group. Within a task, groups are told apart by their own columns.
     group = F.xxhash64(*by)
     points = points.where(all_finite(*PLANE)).select(*by, *position, group.alias("_group"))
     seeds = seeds.where(all_finite(*PLANE)).select(*by, "id", *position, group.alias("_group"))

@@ -72,10 +72,10 @@ def _split_level(
         tried, trying = trying, {}
         for number, cut in tried.items():
             first, second = found.get(2 * number), found.get(2 * number + 1)
-            if first and second and first.sse + second.sse < (1 - _MIN_GAIN) * errors.get(
-                number, math.inf
-            ):
-                cuts[number], errors[number] = cut, first.sse + second.sse
+            error = first.sse + second.sse if first and second else math.inf
+            # A cut that gains too little proves the one before it stable, and that one is kept.
+            if error < (1 - _MIN_GAIN) * errors.get(number, math.inf):
+                cuts[number], errors[number] = cut, error
                 halves.update({2 * number: first, 2 * number + 1: second})
                 trying[number] = _Cut(
                     x=(first.x + second.x) / 2,

@@ -36,5 +36,6 @@ def start_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_seeds(towers: DataFrame, k: int, order_by: Sequence[str] = EXPORT_ORDER) -> DataFrame:
     """The first ``k`` seed towers as centroids, with ``seed_no`` from 1 and their ``row_id``."""
+    # The window sees only the k rows that are left after the limit.
     seed_no = F.row_number().over(Window.orderBy(*order_by)).alias("seed_no")
     return towers_to_centroids(first_k_seeds(towers, k, order_by), [seed_no, "row_id"])

@@ -113,9 +113,8 @@ def test_skipping_settled_iterations_changes_nothing_and_leaves_no_cache(spark):
     points = point_frame(spark, [(0, 0), (2, 0), (10, 0)])
     seeds = seed_frame(spark, [(1, 0, 0), (2, 3, 0)])
     cached = len(spark.sparkContext._jsc.getPersistentRDDs())
-    assert rows_of(kmeans(points, seeds, 100_000)) == rows_of(
-        kmeans(points, seeds, 6, skip_settled=False)
-    )
+    every_pass = kmeans(points, seeds, 6, skip_settled=False)
+    assert rows_of(kmeans(points, seeds, 100_000)) == rows_of(every_pass)
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) == cached
 
 
@@ -241,6 +240,5 @@ def test_the_best_trial_is_saved(spark, tiny_data_dir, tmp_path):
     ).collect()
     [best] = [row for row in scores if row.is_best]
     saved = spark.read.parquet(str(tmp_path / "best"))
-    assert saved.agg(F.sum("sse")).first()[0] == pytest.approx(best.sse) == min(
-        row.sse for row in scores
-    )
+    assert best.sse == min(row.sse for row in scores)
+    assert saved.agg(F.sum("sse")).first()[0] == pytest.approx(best.sse)
