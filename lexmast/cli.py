@@ -11,7 +11,10 @@ from pyspark.sql import SparkSession
 from lexmast.jobs import cluster_towers, exports, plots, points, tower_store, words
 from lexmast.operators.generate import Blobs
 from lexmast.operators.kmeans import DEFAULT_ITERATIONS
+from lexmast.plans.catalog import analyses
 from lexmast.session import build_session
+from lexmast.sources.storage import require_apart
+from lexmast.sources.tables import save_table
 from lexmast.streaming.adaptive_kmeans import AdaptiveKMeans
 from lexmast.streaming.daily_kmeans import DailyKMeans
 from lexmast.streaming.towers import RegionActivity, TowerLabeller, TowerState
@@ -111,6 +114,7 @@ def upsert_towers(spark: SparkSession, args: Arguments) -> None:
 
 def store_by_region(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a Parquet table of towers with one folder per map region."""
+    require_apart(spark, args.output, args.input)
     tower_store.write_towers_by_region(spark.read.parquet(args.input), args.output)
 
 
@@ -128,6 +132,16 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     job.result().show(args.show, truncate=False)
 
 
+def analyse(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made analysis on a folder of Parquet tables."""
+    require_apart(spark, args.output, args.data)
+    result = args.analysis(spark, args.data)
+    if args.output:
+        save_table(result, args.output)
+    else:
+        result.show(args.show, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("lexmast", description="Word counts and tower clustering.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -181,4 +195,12 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=[*_PLAIN_STREAMS, "label-towers", *_SEEDED_STREAMS])
     options.add_argument("--centroids", metavar="PATH", help="a Parquet table of id, x and y")
     options.add_argument("--catch-up", action="store_true", help="stop when no file is left")
+
+    choices = command("analyse", analyse).add_subparsers(required=True, metavar="analysis")
+    for name, analysis in analyses().items():
+        purpose = analysis.__doc__.replace("%", "%%")
+        options = choices.add_parser(name, help=purpose, parents=[showing])
+        options.add_argument("--data", required=True, metavar="PATH", help="the folder of tables")
+        options.add_argument("--output", metavar="PATH", help="where to save the result as Parquet")
+        options.set_defaults(analysis=analysis)
     return parser

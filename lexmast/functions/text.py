@@ -43,7 +43,7 @@ def words(text: Column | str) -> Column:
 
 
 def _lower_letters(text: Column | str, also: str = "") -> Column:
-    """Deleting first leaves pure ASCII, which Spark lower-cases without its Unicode tables."""
+    """Deleting first leaves pure ASCII, whose lower case depends on no locale or setting."""
     text = as_column(text)
     is_special = text.contains(_DOTTED_I) | text.contains(_KELVIN)
     plain = F.when(is_special, F.translate(text, _DOTTED_I + _KELVIN, "ik")).otherwise(text)

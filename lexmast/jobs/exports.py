@@ -15,7 +15,7 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def validate_tower_exports(spark: SparkSession, input_path: str) -> DataFrame:
-    """One row per file: its header, its bad lines by kind, and whether a strict read accepts it."""
+    """For each non-empty file: its header, its bad lines, and whether a strict read accepts it."""
     is_record, reason = TOWERS.is_record(), F.col("reason")
     is_header = ~is_record & F.col("line").isin(TOWER_HEADER, BYTE_ORDER_MARK + TOWER_HEADER)
     return (

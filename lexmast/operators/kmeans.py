@@ -258,6 +258,8 @@ class Lloyd:
         if self.on_globe:
             length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in self.coords))
             new = new.withColumns({axis: F.try_divide(axis, length) for axis in self.coords})
+        # Comparing all centroids costs a shuffle, so it waits until the error has stopped falling.
+        is_flat = None not in (sse, model.sse) and math.isclose(sse, model.sse, rel_tol=1e-12)
         return Model(
             centroids=self._fetch_if_small(new),
             iteration=model.iteration + 1,
@@ -266,4 +268,10 @@ class Lloyd:
             largest=largest or 0,
             sse=sse,
             n_changed=None if earlier is None else n_changed or 0,
+            settled=is_flat and self._are_equal(new, self.frame(model.centroids)),
         )
+
+    def _are_equal(self, new: DataFrame, old: DataFrame) -> bool:
+        """There are never more new centroids than old ones, so one difference is enough."""
+        columns = [*self.by, "id", *self.coords]
+        return old.select(columns).exceptAll(new.select(columns)).isEmpty()

@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows iterative jobs down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Words are lower-cased as pure ASCII, so no JVM needs to spend seconds on Unicode case tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # The ids that a feed job has seen can outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

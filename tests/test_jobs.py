@@ -272,3 +272,11 @@ def test_one_region_is_read_alone_and_a_rerun_replaces_all(spark, tmp_path):
     assert_same_rows(spark.read.parquet(path).select("region_x"), [(-1,), (0,), (None,), (None,)])
     west = tower_store.read_region(spark, path, -1, 0)
     assert rows_of(west.select("lon", "region_x")) == [(-0.5, -1)] and len(west.inputFiles()) == 1
+
+
+def test_analyses_are_listed_and_run_by_name(spark, tiny_data_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("analyse", "--help")
+    assert "top-words-per-book" in capsys.readouterr().out
+    run("analyse", "count-seed-towers", data=tiny_data_dir, output=tmp_path / "counts")
+    assert spark.read.parquet(str(tmp_path / "counts")).where("is_total").count() == 1

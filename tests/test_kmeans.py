@@ -118,6 +118,11 @@ def test_skipping_settled_iterations_changes_nothing_and_leaves_no_cache(spark):
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) == cached
 
 
+def test_centroids_on_the_cluster_also_stop_once_they_have_settled(spark, beyond_limits):
+    points, seeds = point_frame(spark, [(0, 0), (2, 0)]), seed_frame(spark, [(1, 1, 0)])
+    assert rows_of(kmeans(points, seeds, 100_000)) == [(1, 1.0, 0.0, 2, 2.0)]
+
+
 def test_a_weight_pulls_like_that_many_points(spark, either_path):
     points = point_frame(spark, [(0, 0), (8, 4), (50, 50)]).withColumn("w", F.col("row_id") * 2 + 1)
     trained = kmeans(
