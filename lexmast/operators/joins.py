@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmast.operators.sizes import measure
+from lexmast.operators.sizes import measure, store_measured
 from lexmast.session import materialize, rows_per_task
 
 # A key that is not among this many commonest ones holds less than that fraction of the rows.
@@ -21,11 +21,13 @@ class Lookup:
     If it is small, it is broadcast and the rows stay where they are. Otherwise both sides are
     shuffled, with the rows of each hot key cut into slices and the table's rows for that key copied
     to every slice.
+
+    Args:
+        stored: Whether the table is only a view of stored rows, and so needs no copy.
     """
 
-    def __init__(self, table: DataFrame):
-        self.table = materialize(table)
-        self.size = measure(self.table)
+    def __init__(self, table: DataFrame, stored: bool = False):
+        self.table, self.size = (table, measure(table)) if stored else store_measured(table)
 
     def join(
         self,

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from lexmast.session import max_broadcast_bytes
+from lexmast.session import materialize, max_broadcast_bytes
 
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT = 4 << 20
@@ -21,22 +21,31 @@ class Size(NamedTuple):
     fits_broadcast: bool
 
 
-def measure(table: DataFrame) -> Size:
-    """Check a table's raw bytes against the broadcast limit.
+def measure(table: DataFrame, expansion: float = 1.0) -> Size:
+    """Check a table's bytes against the broadcast limit.
 
     That takes a pass over the table, unless its plan proves it small, as a ``limit`` does.
+
+    Args:
+        expansion: How many times larger than the raw columns the shipped form is.
     """
-    limit = max_broadcast_bytes(table.sparkSession)
-    varying = [field for field in table.schema if not isinstance(field.dataType, NumericType)]
-    fixed = 8 * (len(table.columns) - len(varying))
-    most_rows = _plan(table).maxRows()
-    if not varying and most_rows.isDefined() and most_rows.get() * fixed <= limit:
+    limit = max_broadcast_bytes(table.sparkSession) / expansion
+    most_rows, width = _plan(table).maxRows(), _row_width(table)
+    if isinstance(width, int) and most_rows.isDefined() and most_rows.get() * width <= limit:
         return Size(most_rows.get(), True)
-    width = fixed + sum(_width(table[field.name], field.dataType) for field in varying)
     rows, size = table.agg(F.count("*"), F.sum(F.lit(width))).collect()[0]
     return Size(rows, (size or 0) <= limit)
 
 
+def store_measured(table: DataFrame) -> tuple[DataFrame, Size]:
+    """Materialize a table and measure it in the same pass."""
+    seen = Observation()
+    totals = F.count("*").alias("rows"), F.sum(F.lit(_row_width(table))).alias("bytes")
+    stored = materialize(table.observe(seen, *totals))
+    fits = (seen.get["bytes"] or 0) <= max_broadcast_bytes(table.sparkSession)
+    return stored, Size(seen.get["rows"], fits)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's guess, which costs no job. It is far too high after a join."""
     return int(_plan(rows).stats().sizeInBytes())
@@ -52,6 +61,10 @@ def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
 
 
+def _row_width(table: DataFrame) -> Column | int:
+    return sum(_width(table[field.name], field.dataType) for field in table.schema)
+
+
 def _width(value: Column, data_type: DataType) -> Column | int:
     nothing = F.lit(0).cast("long")
     if isinstance(data_type, (StringType, BinaryType)):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,11 @@ class Location:
     def uri(self) -> str:
         return self._path.toUri().toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The same place as PyArrow names it, for tasks that open files themselves."""
+        return re.sub("^s3[an]:", "s3:", self.uri)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self._files.exists(self._path):

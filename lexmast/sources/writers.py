@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +66,7 @@ def write_files(rows: DataFrame, folder: str, name: str, content: str) -> DataFr
     Returns:
         The rows without their content, once all files are complete.
     """
-    uri = re.sub("^s3[an]:", "s3:", Location(rows.sparkSession, folder).uri)
+    uri = Location(rows.sparkSession, folder).arrow_uri
 
     def write(batches):
         files, root = FileSystem.from_uri(uri)
