@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmast.operators.joins import lookup_join
 from lexmast.schemas import TOWER_HEADER
 from lexmast.sources.batches import BatchLog
 from lexmast.sources.layouts import TOWERS, WRONG_WIDTH
-from lexmast.sources.readers import Records, read_parsed
+from lexmast.sources.readers import Records, is_archive, read_parsed, text_file_ids
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def validate_tower_exports(spark: SparkSession, input_path: str) -> DataFrame:
-    """For each non-empty file: its header, its bad lines, and whether a strict read accepts it."""
+    """For each file: its header, its bad lines, and whether a strict read accepts it."""
     is_record, reason = TOWERS.is_record(), F.col("reason")
     is_header = ~is_record & F.col("line").isin(TOWER_HEADER, BYTE_ORDER_MARK + TOWER_HEADER)
+    lines = read_parsed(spark, input_path, TOWERS, keep=(), store=False)
+    if not is_archive(input_path):
+        lines = lines.unionByName(text_file_ids(spark, input_path), allowMissingColumns=True)
     return (
-        read_parsed(spark, input_path, TOWERS, keep=())
-        .groupBy("file_id")
+        lines.groupBy("file_id")
         .agg(
             (F.count_if(is_header) > 0).alias("has_header"),
             F.count_if(is_record).alias("n_records"),
@@ -35,32 +37,54 @@ def validate_tower_exports(spark: SparkSession, input_path: str) -> DataFrame:
 def load_tower_exports(spark: SparkSession, input_path: str, table_path: str) -> Records:
     """Append the good lines of the exports to a table, and quarantine the bad ones.
 
-    The table records how far it has read each file, in the same commit as the rows. Loading the
-    same files again therefore adds nothing, and loading a file that has grown adds only its new
-    lines.
+    The table records a digest of what it has read of each file, in the same commit as the rows.
+    Loading the same files again therefore adds nothing, and a file that has grown adds only its new
+    lines. A file whose content was replaced is loaded in full, beside the rows of its predecessor.
 
     Returns:
         The whole stored table and its whole quarantine.
     """
-    parsed, loads = read_parsed(spark, input_path, TOWERS), BatchLog(spark, table_path)
-    progress = parsed.groupBy("file_id").agg(F.max("line_no").alias("last_line"))
+    loads = BatchLog(spark, table_path)
+    fresh = parsed = read_parsed(spark, input_path, TOWERS, with_hash=True, store=False)
+    versions = _file_versions(parsed).withColumn("load", F.lit(len(loads.batches) + 1))
     if loads.batches:
-        known = (
-            loads.read("files", progress.schema)
-            .groupBy("file_id")
-            .agg(F.max("last_line").alias("last_line"))
-        )
-        parsed = lookup_join(
-            parsed, known, ["file_id"], "anti", F.col("line_no") <= F.col("last_line")
-        )
-    fresh = Records.of(parsed, TOWERS)
-    if not parsed.isEmpty():
+        loaded = _loaded_lines(parsed, loads.read("files", versions.schema))
+        fresh = lookup_join(parsed, loaded, ["file_id"], "anti", _is_covered())
+
+    kind = F.when(F.isnull("reason"), "towers").otherwise("quarantine")
+    records = fresh.where(TOWERS.is_record()).drop("line_hash")
+    if not records.isEmpty():
         loads.append(
             f"load-{len(loads.batches) + 1}",
-            towers=fresh.good,
-            quarantine=fresh.rejects,
-            files=progress,
+            partition_by={"lines": "kind"},
+            lines=records.withColumn("kind", kind),
+            files=versions,
         )
-    return Records(
-        loads.read("towers", fresh.good.schema), loads.read("quarantine", fresh.rejects.schema)
+    towers, quarantine = (
+        Records.of(loads.read(f"lines/kind={name}", records.schema), TOWERS)
+        for name in ("towers", "quarantine")
     )
+    return Records(towers.good, quarantine.rejects)
+
+
+def _file_versions(lines: DataFrame) -> DataFrame:
+    """Each file's ``last_line``, and a ``digest`` of its lines and their numbers."""
+    digest = F.bit_xor(F.xxhash64("line_no", "line_hash"))
+    return lines.groupBy("file_id").agg(F.max("line_no").alias("last_line"), digest.alias("digest"))
+
+
+def _loaded_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``last_line`` loaded of each file that is a known version, or extends the latest one."""
+    latest = known.groupBy("file_id").agg(F.max_by("last_line", "load").alias("last_line"))
+    beginnings = lookup_join(lines, latest, ["file_id"], "semi", _is_covered())
+    return (
+        _file_versions(lines)
+        .union(_file_versions(beginnings))
+        .join(known, ["file_id", "last_line", "digest"], "semi")
+        .groupBy("file_id")
+        .agg(F.max("last_line").alias("last_line"))
+    )
+
+
+def _is_covered() -> Column:
+    return F.col("line_no") <= F.col("last_line")

@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 from lexmast import schemas
 from lexmast.functions.geo import on_map, region
 from lexmast.functions.times import utc_day
-from lexmast.jobs.days import day_name, split_by_day
+from lexmast.jobs.days import split_by_day
 from lexmast.operators.regions import REGION
 from lexmast.operators.tower_versions import as_versions, has_cell_key, latest_versions
-from lexmast.operators.towers import is_lte
+from lexmast.operators.towers import CELL_KEY, is_lte
 from lexmast.sources.batches import BatchLog, MergedTable
 from lexmast.sources.tables import save_table
 
@@ -27,22 +27,19 @@ class CurrentTowers:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergedTable(spark, f"{path}/cells", _VERSION, latest_versions)
+        self.table = MergedTable(spark, f"{path}/cells", _VERSION, CELL_KEY, latest_versions)
         self._rejects = BatchLog(spark, f"{path}/rejects")
 
     def merge(self, name: str, rows: DataFrame) -> None:
-        """Merge a named export or batch of updates; a second one of that name changes nothing."""
-        if name not in self.table.names():
-            self._set_aside(rows)
-            self.table.merge(name, as_versions(rows))
+        """Merge an export or a batch of updates. The name only labels it, and may be used again."""
+        self._set_aside(rows)
+        self._store(name, rows)
 
     def merge_days(self, updates: DataFrame) -> None:
-        """Merge whole UTC days of ``arrived_at`` one by one, skipping those merged before."""
-        dated = updates.withColumn("day", utc_day("arrived_at"))
-        fresh = dated.where(~day_name(F.col("day")).isin(self.table.names()))
-        self._set_aside(fresh)
-        for name, rows in split_by_day(fresh):
-            self.table.merge(name, as_versions(rows))
+        """Merge updates one UTC day of ``arrived_at`` at a time, be it a whole day or a part."""
+        self._set_aside(updates)
+        for name, rows in split_by_day(updates.withColumn("day", utc_day("arrived_at"))):
+            self._store(name, rows)
 
     def read(self) -> DataFrame:
         """The tower columns of every cell, and the ``update_id`` that last changed it, if any."""
@@ -52,6 +49,9 @@ class CurrentTowers:
         """The rows that were set aside, each once however often it was offered."""
         return self._rejects.read("rows", _VERSION).distinct()
 
+    def _store(self, name: str, rows: DataFrame) -> None:
+        self.table.merge(f"{name}.{len(self.table.names()) + 1}", as_versions(rows))
+
     def _set_aside(self, rows: DataFrame) -> None:
         incomplete = as_versions(rows).where(~has_cell_key())
         self._rejects.append(f"offer-{len(self._rejects.batches) + 1}", rows=incomplete)

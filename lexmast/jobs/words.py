@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmast import schemas
 from lexmast.functions.times import utc_day
-from lexmast.jobs.days import day_name, split_by_day
+from lexmast.jobs.days import day_name
 from lexmast.operators.sizes import spread
 from lexmast.operators.sketches import daily_vocabulary_sketches
 from lexmast.operators.words import COUNT, word_count
 from lexmast.sources.batches import MergedTable
 from lexmast.sources.readers import read_lines
-from lexmast.sources.storage import require_apart
+from lexmast.sources.storage import Location, require_apart
+from lexmast.sources.tables import read_folders
 from lexmast.sources.writers import write_word_counts
 
 _STORED_COUNTS = f"word string, {COUNT} long, n_days long, first_day date, last_day date"
+# What a delivery brought for one day: rows with the digest of a line, and rows with a word count.
+_DELIVERED = f"day string, line binary, word string, {COUNT} long, n_days long"
 _STORED_SKETCHES = "sent_day date, n_words long, sketch binary"
 
 
@@ -31,6 +37,7 @@ def stored_word_counts(spark: SparkSession, path: str) -> MergedTable:
         spark,
         path,
         _STORED_COUNTS,
+        ["word"],
         lambda rows: rows.groupBy("word").agg(
             F.sum(COUNT).alias(COUNT),
             F.sum("n_days").alias("n_days"),
@@ -41,19 +48,33 @@ def stored_word_counts(spark: SparkSession, path: str) -> MergedTable:
 
 
 def merge_word_counts(lines: DataFrame, path: str) -> MergedTable:
-    """Merge whole UTC days of ``sent_at`` into the stored counts, skipping days merged before.
+    """Merge a delivery of lines into the stored counts, one UTC day of ``sent_at`` at a time.
 
-    The lines without a time are a batch of their own, which belongs to no day.
+    A delivery may repeat earlier ones, overlap them, or bring late lines for any day. Each batch
+    keeps a digest of its lines, so exactly the lines that were not merged before are counted; only
+    the batches of the delivery's own days are consulted. Lines without a time belong to no day.
     """
-    table, day = stored_word_counts(lines.sparkSession, path), F.col("day")
-    fresh = lines.withColumn("day", utc_day("sent_at")).where(~day_name(day).isin(table.names()))
-    for name, counts in split_by_day(word_count(fresh, ["day"])):
-        days = [
-            day.isNotNull().cast("long").alias("n_days"),
-            day.alias("first_day"),
-            day.alias("last_day"),
-        ]
-        table.merge(name, counts.select("word", COUNT, *days))
+    spark, delivery = lines.sparkSession, uuid.uuid4().hex
+    table = stored_word_counts(spark, path)
+
+    def delivered(*batches: str) -> DataFrame:
+        parts = (name.split(".") for name in batches)
+        folders = [f"{path}/deliveries/{source}/part={day}" for day, source in parts]
+        return read_folders(spark, _DELIVERED, folders)
+
+    dated = lines.select(day_name(utc_day("sent_at")).alias("day"), _line_digest(lines), "text")
+    days = {row.day for row in dated.select("day").distinct().collect()} if table.names() else ()
+    news = _news(dated, delivered(*(name for name in table.names() if name.split(".")[0] in days)))
+    folder = f"{path}/deliveries/{delivery}"
+    news.withColumn("part", F.col("day")).hint("rebalance", "part").write.parquet(
+        folder, partitionBy="part"
+    )
+    for part in Location(spark, folder).names():
+        if part.startswith("part="):
+            batch, date = f"{part.removeprefix('part=')}.{delivery}", F.col("day").try_cast("date")
+            counts = delivered(batch).where(F.col("word").isNotNull())
+            dates = (date.alias(name) for name in ("first_day", "last_day"))
+            table.merge(batch, counts.select("word", COUNT, "n_days", *dates))
     return table
 
 
@@ -63,6 +84,7 @@ def stored_vocabulary_sketches(spark: SparkSession, path: str) -> MergedTable:
         spark,
         path,
         _STORED_SKETCHES,
+        ["sent_day"],
         lambda rows: rows.groupBy("sent_day").agg(
             F.sum("n_words").alias("n_words"), F.hll_union_agg("sketch").alias("sketch")
         ),
@@ -74,3 +96,23 @@ def merge_vocabulary_sketches(lines: DataFrame, path: str, delivery: str) -> Mer
     table = stored_vocabulary_sketches(lines.sparkSession, path)
     table.merge(delivery, daily_vocabulary_sketches(lines))
     return table
+
+
+def _line_digest(lines: DataFrame) -> Column:
+    """What tells one line from another: its book, number, text and time."""
+    exact = {"sent_at": F.unix_micros("sent_at").alias("sent_at")}
+    fields = [exact.get(name, name) for name in schemas.BOOK_LINE.names if name in lines.columns]
+    return F.unhex(F.md5(F.to_json(F.struct(*fields)))).alias("line")
+
+
+def _news(lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The lines that are not among the earlier ones, and their counts, as ``_DELIVERED`` rows."""
+    fresh = lines.join(earlier.select("line").dropna(), "line", "anti")
+    counted = earlier.where(F.col("n_days") > 0).select("day", "word", F.lit(0).alias("repeat"))
+    is_dated = F.col("day").try_cast("date").isNotNull()
+    counts = (
+        word_count(fresh, ["day"])
+        .join(counted, ["day", "word"], "left")
+        .select("day", "word", COUNT, F.coalesce("repeat", is_dated.cast("long")).alias("n_days"))
+    )
+    return counts.unionByName(fresh.select("day", "line"), allowMissingColumns=True)

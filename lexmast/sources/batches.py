@@ -7,19 +7,25 @@ readers always see a complete state. A table has one writer at a time.
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lexmast.operators.joins import Lookup
 from lexmast.sources.storage import Location
+from lexmast.sources.tables import read_folders
 
 _MARKERS = "_committed"
 _MAX_PENDING = 64
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class Batch(NamedTuple):
     """A committed batch. A snapshot contains everything that came before it."""
@@ -42,16 +48,28 @@ class BatchLog:
         return any(batch.name == name for batch in self.batches)
 
     def append(
-        self, name: str, *, is_snapshot: bool = False, note: str = "", **tables: DataFrame
+        self,
+        name: str,
+        *,
+        is_snapshot: bool = False,
+        note: str = "",
+        partition_by: Mapping[str, str] | None = None,
+        **tables: DataFrame,
     ) -> bool:
-        """Commit a batch, unless there is one of that name. Returns whether it was new."""
+        """Commit a batch, unless there is one of that name. Returns whether it was new.
+
+        Args:
+            partition_by: For some tables, a column whose values each get a folder. Such a folder
+                is then read as the table "<table>/<column>=<value>".
+        """
         if name in self:
             return False
         kind = "snapshot" if is_snapshot else "batch"
         marker = f"{len(self.batches):010d}_{kind}_{uuid.uuid4().hex[:8]}_{quote(name, safe='')}"
         batch = self._batch(marker)
         for table, rows in tables.items():
-            rows.write.parquet(f"{batch.folder}/{table}")
+            column = (partition_by or {}).get(table)
+            rows.write.parquet(f"{batch.folder}/{table}", partitionBy=column)
         if note:
             Location(self.spark, f"{batch.folder}/note").create(note)
         Location(self.spark, f"{self.path}/{_MARKERS}/{marker}").create()
@@ -62,12 +80,8 @@ class BatchLog:
         self, table: str, schema: StructType | str, batches: Sequence[Batch] | None = None
     ) -> DataFrame:
         """One table of the given batches, or of all."""
-        paths = [
-            f"{batch.folder}/{table}" for batch in (self.batches if batches is None else batches)
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        chosen = self.batches if batches is None else batches
+        return read_folders(self.spark, schema, (f"{batch.folder}/{table}" for batch in chosen))
 
     def note(self, batch: Batch) -> str:
         """The text that was committed with a batch."""
@@ -91,11 +105,14 @@ class MergedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, combine: Callable[
-            [DataFrame], DataFrame
-        ]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        combine: Combine,
     ):
-        self.log, self.schema, self.combine = BatchLog(spark, path), schema, combine
+        self.log, self.schema, self.key, self.combine = BatchLog(spark, path), schema, key, combine
         self._sizes: dict[Batch, int] = {}
 
     def names(self) -> list[str]:
@@ -114,9 +131,23 @@ class MergedTable:
         return self.log.append(name, is_snapshot=rewrite, rows=self.combine(rows))
 
     def read(self) -> DataFrame:
-        """The table with all batches merged so far."""
-        rows = self.log.read("rows", self.schema, self._live())
-        return self.combine(rows) if len(self._live()) > 1 else rows
+        """The table with all batches merged so far.
+
+        While the pending keys are few enough to broadcast, only their rows are shuffled.
+        """
+        live = self._live()
+        snapshot = self.log.read("rows", self.schema, live[:1])
+        if len(live) <= 1:
+            return snapshot
+        pending, key_hash = self.log.read("rows", self.schema, live[1:]), F.xxhash64(*self.key)
+        touched = Lookup(pending.select(key_hash.alias("_key")), stored=True)
+        if not touched.size.fits_broadcast:
+            return self.combine(snapshot.union(pending))
+        unchanged, changed = (
+            touched.join(snapshot.withColumn("_key", key_hash), ["_key"], how).drop("_key")
+            for how in ("anti", "semi")
+        )
+        return unchanged.unionByName(self.combine(changed.union(pending)))
 
     def compact(self) -> None:
         """Rewrite the table now, so that reading it is a plain scan."""
@@ -137,3 +168,39 @@ class MergedTable:
         for batch in set(batches) - self._sizes.keys():
             self._sizes[batch] = Location(self.log.spark, batch.folder).size()
         return sum(self._sizes[batch] for batch in batches)
+
+
+class PartedTable:
+    """A table with one row per key, in numbered parts that are rewritten and read one by one.
+
+    A batch costs only the parts that it touches. Its note lists the batch that holds each part.
+
+    Args:
+        part: The number of a row's part, which all rows of one key must share.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column, combine: Combine):
+        self.log = BatchLog(spark, path)
+        self.schema, self.part, self.combine = schema, part, combine
+        listed = json.loads(self.log.note(self.log.batches[-1])) if self.log.batches else []
+        self._holders: dict[int, int] = dict(listed)
+
+    def merge(self, name: str, rows: DataFrame, parts: Sequence[int]) -> None:
+        """Merge a batch whose rows lie in the given parts, unless one of that name has been."""
+        if name in self.log:
+            return
+        merged = self.combine(rows.unionByName(self.read(parts))).withColumn("part", self.part)
+        holders = self._holders | dict.fromkeys(parts, len(self.log.batches))
+        self.log.append(
+            name,
+            note=json.dumps(sorted(holders.items())),
+            partition_by={"rows": "part"},
+            rows=merged.hint("rebalance", "part"),
+        )
+        self._holders = holders
+
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """Some parts, without so much as listing the others; by default all."""
+        chosen = self._holders.keys() if parts is None else self._holders.keys() & parts
+        folders = (f"{self.log.batches[self._holders[n]].folder}/rows/part={n}" for n in chosen)
+        return read_folders(self.log.spark, self.schema, folders)

@@ -98,13 +98,9 @@ class Layout:
         return reason.when(~on_map(), OFF_MAP) if self.on_map_only else reason
 
 
-TOWERS = Layout(
-    schemas.TOWER, ",", has_header=True, optional=frozenset(schemas.TOWER.names) - {
-        "radio",
-        "lon",
-        "lat",
-    }
-)
+_OPTIONAL_TOWER_FIELDS = frozenset(schemas.TOWER.names) - {"radio", "lon", "lat"}
+
+TOWERS = Layout(schemas.TOWER, ",", has_header=True, optional=_OPTIONAL_TOWER_FIELDS)
 POINTS = Layout(schemas.POINT, " ")
 CENTROIDS = Layout(schemas.CENTROID, " ")
-ASSIGNMENTS = Layout(schemas.ASSIGNMENT, ",", has_header=True, forgiving=True, on_map_only=True)
+ASSIGNMENTS = Layout(schemas.ASSIGNMENT, ",", has_header=True, forgiving=True)

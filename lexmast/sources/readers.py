@@ -7,6 +7,7 @@ ends in ".parquet", of the columns ``file_id``, ``line_no`` and ``line``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lexmast.operators.joins import lookup_join
 from lexmast.operators.sizes import spread
-from lexmast.session import materialize_columns
+from lexmast.session import materialize_columns, small_frame
 from lexmast.sources.layouts import ASSIGNMENTS, CENTROIDS, POINTS, TOWERS, Layout
 
 LINE_ORDER = ("file_id", "line_no")
@@ -70,13 +71,34 @@ def read_centroids(spark: SparkSession, path: str) -> Records:
     return Records.of(read_parsed(spark, path, CENTROIDS), CENTROIDS)
 
 
-def read_assignments(spark: SparkSession, path: str) -> Records:
-    """Clustering outputs: a header line, then "centroid,lon,lat" lines."""
-    return Records.of(read_parsed(spark, path, ASSIGNMENTS), ASSIGNMENTS)
+def read_assignments(spark: SparkSession, path: str, on_map_only: bool = False) -> Records:
+    """Clustering outputs: a header line, then "centroid,lon,lat" lines.
+
+    Args:
+        on_map_only: Also reject the well-formed lines whose position is no place on Earth.
+    """
+    layout = replace(ASSIGNMENTS, on_map_only=on_map_only)
+    return Records.of(read_parsed(spark, path, layout), layout)
+
+
+def is_archive(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def text_file_ids(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_id`` of every text file at a path, also of those without a line."""
+    uris = spark.read.text(path).inputFiles()
+    return small_frame(spark, [(uri.replace(":///", ":/", 1),) for uri in uris], "file_id string")
 
 
 def read_parsed(
-    spark: SparkSession, path: str, layout: Layout, keep: Sequence[str] | None = None
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    keep: Sequence[str] | None = None,
+    *,
+    with_hash: bool = False,
+    store: bool = True,
 ) -> DataFrame:
     """Every line, headers included, parsed once and kept as a table in the shared folder.
 
@@ -85,14 +107,22 @@ def read_parsed(
 
     Args:
         keep: The fields to store, if not all. Every field is checked in any case.
+        with_hash: Add ``line_hash``, a hash of the line's text.
+        store: If false, an archive is parsed on every use instead. Text files are stored anyway,
+            because that is what fixes their line numbers.
     """
     unwanted = [] if keep is None else set(layout.record.names) - set(keep)
-    if path.rstrip("/").endswith(".parquet"):
+
+    def parse(lines: DataFrame) -> DataFrame:
+        hashed = lines.withColumn("line_hash", F.xxhash64("line")) if with_hash else lines
+        return layout.parse(hashed).drop(*unwanted)
+
+    if is_archive(path):
         lines = spark.read.parquet(path)
         if "file_id" not in lines.columns:
             lines = lines.withColumn("file_id", F.lit(1).cast("long"))
-        lines = spread(lines.select(*LINE_ORDER, "line"))
-        return materialize_columns(layout.parse(lines).drop(*unwanted))
+        parsed = parse(spread(lines.select(*LINE_ORDER, "line")))
+        return materialize_columns(parsed) if store else parsed
 
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_id"),
@@ -100,7 +130,7 @@ def read_parsed(
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
-    parsed = materialize_columns(layout.parse(lines).drop(*unwanted))
+    parsed = materialize_columns(parse(lines))
     up_to_here = Window.partitionBy("file_id").orderBy("split")
     shifts = parsed.groupBy("file_id", "split").agg(
         (F.sum(F.count("*")).over(up_to_here) - F.max("serial")).alias("shift")

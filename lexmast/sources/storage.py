@@ -24,9 +24,12 @@ class Location:
         """The same place as PyArrow names it, for tasks that open files themselves."""
         return re.sub("^s3[an]:", "s3:", self.uri)
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 

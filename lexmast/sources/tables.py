@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from lexmast.sources.storage import Location
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,6 +20,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_folders(spark: SparkSession, schema: StructType | str, paths: Iterable[str]) -> DataFrame:
+    """Parquet folders of one schema as one table. A folder that does not exist has no rows."""
+    paths = [path for path in paths if Location(spark, path).exists()]
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at ``path``, and return it as stored.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -21,22 +20,6 @@ SMALL_LIMITS = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Change session settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def point_frame(spark: SparkSession, positions) -> DataFrame:
     """Points (row_id, x, y), numbered from 0."""
     rows = [(number, *position) for number, position in enumerate(positions)]

@@ -11,13 +11,15 @@ from lexmast import schemas
 from lexmast.cli import main
 from lexmast.jobs import exports, tower_store, words
 from lexmast.jobs.cluster_towers import ResumableClustering
+from lexmast.jobs.points import generate_point_files
 from lexmast.operators.generate import Blobs
 from lexmast.operators.kmeans import Lloyd
 from lexmast.plans import files
+from lexmast.plans.inputs import blob_points
 from lexmast.schemas import TOWER_HEADER
-from lexmast.session import ROWS_PER_TASK
+from lexmast.session import ROWS_PER_TASK, settings
 from tests import brute_force
-from tests.support import assert_same_rows, filled_frame, lines_in, rows_of, settings, tower_frame
+from tests.support import assert_same_rows, filled_frame, lines_in, rows_of, tower_frame
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -105,6 +107,8 @@ def test_a_strict_run_fails_at_the_first_bad_line(export_folder, tmp_path, capsy
 
 
 def test_validation_tells_the_files_apart(spark, export_folder):
+    (export_folder / "c has no bytes.csv").touch()
+    (export_folder / "d has a header.csv").write_text(TOWER_HEADER)
     report = (
         exports.validate_tower_exports(spark, str(export_folder))
         .orderBy("file_id")
@@ -113,6 +117,8 @@ def test_validation_tells_the_files_apart(spark, export_folder):
     assert [tuple(row) for row in report.collect()] == [
         (True, 2, 0, 0, None, True),
         (False, 4, 1, 0, 3, False),
+        (False, 0, 0, 0, None, True),
+        (True, 0, 0, 0, None, True),
     ]
     assert run("validate-towers", input=export_folder) == 1
 
@@ -127,6 +133,34 @@ def test_loading_again_adds_only_new_lines(spark, export_folder, tmp_path):
     assert (grown.good.count(), grown.rejects.count()) == (6, 1)
 
 
+def test_a_replaced_export_is_loaded_in_full_and_only_once(spark, tmp_path):
+    def load(*cells):
+        lines = [TOWER_HEADER, *(tower_line("GSM", cell, 1) for cell in cells)]
+        (tmp_path / "export.csv").write_text("\n".join(lines))
+        paths = (str(tmp_path / name) for name in ("export.csv", "table"))
+        stored = exports.load_tower_exports(spark, *paths)
+        return sorted(row.cell for row in stored.good.collect())
+
+    load(1, 2, 3)
+    assert load(11, 12, 13, 14) == load(1, 2, 3) == [1, 2, 3, 11, 12, 13, 14]
+
+
+def test_a_clustering_beyond_the_map_can_be_plotted(tmp_path, capsys):
+    (tmp_path / "run.csv").write_text("centroid,lon,lat\n1,179,0\n2,184,1\n")
+    run("plot", input=tmp_path / "run.csv", output=tmp_path / "picture")
+    assert re.search(r"\|179.0 *\|184.0 *\|0.0 *\|1.0 *\|2 ", capsys.readouterr().out)
+    with pytest.raises(SystemExit):
+        run("plot", input=tmp_path / "run.csv", output=tmp_path)
+
+
+def test_the_generator_returns_the_rows_that_it_wrote(spark, tmp_path):
+    generated = generate_point_files(spark, 500, 3, str(tmp_path))
+    returned = {"points": generated.points.select("x", "y"), "centers": generated.centers}
+    for name, rows in returned.items():
+        written = (tuple(map(float, line.split())) for line in lines_in(tmp_path / name))
+        assert sorted(written) == sorted(map(tuple, rows.collect()))
+
+
 def test_generated_files_can_be_clustered(tmp_path):
     for count in (500, 90):
         run("generate", points=count, k=3, output=tmp_path / "set", stddev=0.001, range=10, seed=1)
@@ -147,7 +181,7 @@ def test_generated_files_can_be_clustered(tmp_path):
 def test_generated_blobs_are_independent_gaussians(spark, data_dir):
     lines = files.generate_point_files(spark, data_dir).toPandas()
     points, centers = (lines[lines["file_name"] == name] for name in ("points", "centers"))
-    assert sorted(points["seq"]) == list(range(files.generate_points(spark, data_dir).count()))
+    assert sorted(points["seq"]) == list(range(blob_points(spark, data_dir).count()))
     assert sorted(centers["seq"]) == list(range(1, 9))
     assert centers[["x", "y"]].abs().max().max() <= 50
     assert lines["x"].equals(lines["x"].round(2))
@@ -158,8 +192,8 @@ def test_generated_blobs_are_independent_gaussians(spark, data_dir):
         assert np.hypot(centers["x"] - blob["x"].mean(), centers["y"] - blob["y"].mean()).min() > 1
 
 
-def test_generated_centres_are_uniform(spark, data_dir):
-    centers = files.generate_centers(spark, data_dir).toPandas()
+def test_generated_centres_are_uniform(spark):
+    centers = Blobs(4500).centers(spark).toPandas()
     counts, *_ = np.histogram2d(centers["x"], centers["y"], bins=3, range=[(-50, 50)] * 2)
     assert counts.sum() == len(centers) and counts.std() < 0.1 * counts.mean()
 
@@ -231,6 +265,34 @@ def test_days_of_words_merge_in_any_order_and_only_once(spark, tmp_path):
     assert rows_of(words.stored_word_counts(spark, str(tmp_path / "table")).read()) == expected
 
 
+def test_late_lines_and_overlapping_deliveries_lose_and_repeat_nothing(spark, tmp_path):
+    def deliver(*lines):
+        rows = [dict(zip(("line_no", "text", "sent_at"), line)) for line in lines]
+        return words.merge_word_counts(filled_frame(spark, rows, schemas.BOOK_LINE), str(tmp_path))
+
+    morning, undated = (1, "a b", early_on(1)), (2, "a", None)
+    later = [(3, "a b", early_on(1)), (4, "c", early_on(1)), (5, "a", None), (6, "a", early_on(2))]
+    deliver(morning, undated)
+    batches = deliver(morning, *later).names()
+    replayed = deliver(undated, *later)
+    first, second = date(2024, 3, 1), date(2024, 3, 2)
+    expected = [("a", 5, 2, first, second), ("b", 2, 1, first, first), ("c", 1, 1, first, first)]
+    assert rows_of(replayed.read()) == expected and replayed.names() == batches
+
+
+def test_a_second_export_and_the_rest_of_a_day_are_merged(spark, tmp_path):
+    report = {"arrived_at": early_on(1), "radio": "GSM"}
+    updates = [{"update_id": cell, "cell": cell, **report} for cell in (8, 9)]
+    for name, cell, count in (("morning", 1, 1), ("evening", 2, 2), ("replay", 2, 2)):
+        paths = {kind: tmp_path / name / kind for kind in ("export", "updates")}
+        tower_frame(spark, [{"radio": "GSM", "cell": cell}]).write.parquet(str(paths["export"]))
+        feed = filled_frame(spark, updates[:count], schemas.TOWER_UPDATE)
+        feed.write.parquet(str(paths["updates"]))
+        run("upsert-towers", table=tmp_path / "table", **paths)
+    current = tower_store.CurrentTowers(spark, str(tmp_path / "table"))
+    assert rows_of(current.read().select("cell")) == [(1,), (2,), (8,), (9,)]
+
+
 def test_the_newest_version_of_a_cell_wins_in_any_order(spark, tmp_path):
     export = [
         {"cell": 1, "updated": 50},

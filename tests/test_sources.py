@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexmast.schemas import TOWER_HEADER
-from lexmast.session import small_frame
+from lexmast.session import settings, small_frame
 from lexmast.sources import layouts, readers, writers
 from lexmast.sources.batches import BatchLog, MergedTable
-from lexmast.sources.layouts import OFF_MAP, WRONG_WIDTH
-from tests.support import assert_same_rows, lines_in, point_frame, rows_of, seed_frame, settings
+from lexmast.sources.layouts import WRONG_WIDTH
+from tests.support import assert_same_rows, lines_in, point_frame, rows_of, seed_frame
 
 REST = "1,2,3,4,5,6"
 
@@ -45,7 +45,7 @@ REASONS = {
     "ASSIGNMENTS": {
         " -1 ,\t2,3 ,note": None,
         "1,2": WRONG_WIDTH,
-        "1,2,91": OFF_MAP,
+        "1,184,91": None,
         "x,2,3": "bad centroid",
     },
 }
@@ -109,6 +109,7 @@ def totals(spark, path):
         spark,
         str(path),
         "id long, n long",
+        ["id"],
         lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")),
     )
 
@@ -148,6 +149,16 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
     assert rows_of(table.read().where("id < 2")) == [(0, 3), (1, 1)]
 
 
+def test_reading_combines_only_the_keys_of_pending_batches(spark, tmp_path):
+    table = totals(spark, tmp_path)
+    table.merge("export", ones(spark, 5000))
+    table.merge("monday", ones(spark, 2))
+    combined, add_up = [], table.combine
+    table.combine = lambda rows: combined.append(rows.count()) or add_up(rows)
+    assert_same_rows(table.read(), [(n, 2 if n < 2 else 1) for n in range(5000)])
+    assert combined == [4]
+
+
 def test_a_batch_without_its_marker_does_not_count(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path))
     log.append("done", note="settings", rows=spark.range(2))
