@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lexmast.functions.geo import PLANE
 from lexmast.functions.times import MICROS_PER_DAY
+from lexmast.kernels.tally import NO_CLUSTER
 from lexmast.operators.nearest import assign_nearest
 from lexmast.operators.towers import as_lon_lat, points_to_cluster
 from lexmast.session import small_frame
@@ -30,7 +31,7 @@ class AdaptiveKMeans(FeedJob):
     A report's weight halves with every ``half_life_days`` of feed time. A cluster is dying once its
     weight is below ``dying_share`` of the average. It is then dropped and the busiest cluster is
     split in two, so that their number stays that of the distinct seed positions. Ids count from 1,
-    and none is used twice.
+    and none is used twice. Without any seed, the first reports found a single cluster.
     """
 
     def __init__(
@@ -40,16 +41,15 @@ class AdaptiveKMeans(FeedJob):
         seeds: DataFrame,
         half_life_days: float = 3,
         dying_share: float = 0.1,
-        remember_for: str | None = None,
     ):
-        super().__init__(spark, folder, remember_for)
+        super().__init__(spark, folder)
         self.half_life, self.dying_share = half_life_days * MICROS_PER_DAY, dying_share
         self.saves = BatchLog(spark, f"{folder}/clusters")
         if not self.saves.batches:
             positions = seeds.select(*PLANE).distinct().take(MAX_CLUSTERS + 1)
             if len(positions) > MAX_CLUSTERS:
                 raise ValueError(f"an adaptive clustering takes at most {MAX_CLUSTERS} seeds")
-            numbered = enumerate(sorted(positions) or [(0.0, 0.0)], 1)
+            numbered = enumerate(sorted(positions), 1)
             self._save("seeds", None, [_Cluster(number, *xy) for number, xy in numbered])
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -59,11 +59,13 @@ class AdaptiveKMeans(FeedJob):
             return
         last_save = self.saves.read("model", _MODEL, self.saves.batches[-1:])
         saved = sorted(last_save.where("not dropped").collect(), key=lambda row: row.id)
-        then = newest if saved[0].as_of is None else saved[0].as_of
+        then = saved[0].as_of if len(self.saves.batches) > 1 else newest
         now = max(then, newest)
         gains = self._sums(assign_nearest(points, small_frame(self.spark, saved, _MODEL)), now)
         fading = 0.5 ** ((now - then) / self.half_life)
         moved = [_Cluster(*row[1:]).faded(fading).with_reports(gains.get(row.id)) for row in saved]
+        if not saved:
+            moved = [_Cluster(1).with_reports(gains[NO_CLUSTER])]
         self._save(str(number), now, self._replace_dying(moved))
 
     def result(self) -> DataFrame:
@@ -104,8 +106,8 @@ class AdaptiveKMeans(FeedJob):
 @dataclass(frozen=True)
 class _Cluster:
     id: int
-    x: float
-    y: float
+    x: float = 0.0
+    y: float = 0.0
     weight: float = 0.0
     var_x: float = 0.0
     var_y: float = 0.0

@@ -25,28 +25,24 @@ class DailyKMeans(FeedJob):
 
     A centroid is the mean of all points that its id was ever given; until the first of them, an id
     stays at its seeds. Batches need not match days: one may hold several, and a day may take many.
-    A report that turns up after its day has been closed joins the current one.
+    Labels never change, so a report that turns up after a later day has begun is set aside.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, seeds: DataFrame, remember_for: str | None = None
-    ):
-        super().__init__(spark, folder, remember_for)
+    def __init__(self, spark: SparkSession, folder: str, seeds: DataFrame):
+        super().__init__(spark, folder)
         self.saves = BatchLog(spark, f"{folder}/centroids")
         # The first save holds the seeds, and the later ones are named "<day>.<batch number>".
         self.saves.append("seeds", model=seeds.select(F.col("id").cast("int"), *PLANE))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         day = utc_day("arrived_at")
-        closed = [
-            self._day(save)
-            for save in self.saves.batches[1:]
-            if not save.name.endswith(f".{number}")
-        ]
-        if closed:
-            day = F.greatest(day, F.lit(closed[-1]))
+        earlier = (save for save in self.saves.batches[1:] if not save.name.endswith(f".{number}"))
+        today = max(map(self._day, earlier), default=datetime.date.min)
         points = points_to_cluster(batch, [day.alias("feed_day")])
-        for (feed_day,) in sorted(points.select("feed_day").distinct().collect()):
+        days = {feed_day for (feed_day,) in points.select("feed_day").distinct().collect()}
+        if min(days, default=today) < today:
+            self.screen(batch, number, day >= today)
+        for feed_day in sorted(feed_day for feed_day in days if feed_day >= today):
             if (name := f"{feed_day}.{number}") not in self.saves:
                 reports = points.where(F.col("feed_day") == feed_day)
                 self.saves.append(name, model=self._learn(reports, feed_day))

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lexmast import schemas
-from lexmast.sources.batches import BatchLog
+from lexmast.session import settings
+from lexmast.sources.batches import BatchLog, Combine, MergedTable
 
 
 class StreamJob(ABC):
@@ -23,10 +24,12 @@ class StreamJob(ABC):
     """
 
     schema: ClassVar[StructType]
+    stream_settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self._rejects = BatchLog(spark, f"{folder}/rejects")
+        self._tables: list[MergedTable] = []
 
     def watch(
         self, input_path: str, *, files_per_batch: int | None = None, available_now: bool = False
@@ -38,13 +41,30 @@ class StreamJob(ABC):
         return self.start(reader.parquet(input_path), available_now=available_now)
 
     def start(self, stream: DataFrame, *, available_now: bool = False) -> StreamingQuery:
-        """Start or resume on any stream of ``schema``; with ``available_now``, only to catch up."""
-        writer = self.prepare(stream).writeStream.option(
-            "checkpointLocation", f"{self.folder}/checkpoint"
-        )
+        """Start or resume on any stream of ``schema``.
+
+        With ``available_now``, this only catches up, compacts the tables, and then returns.
+        """
+        writer = self.prepare(stream).writeStream.foreachBatch(self.handle)
         if available_now:
             writer = writer.trigger(availableNow=True)
-        return writer.foreachBatch(self.handle).start()
+        # A stream keeps the settings that its session has at the start.
+        with settings(stream.sparkSession, self.stream_settings):
+            query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        if available_now:
+            query.awaitTermination()
+            self.compact()
+        return query
+
+    def compact(self) -> None:
+        """Leave every stored table with one row per key. Call it while no batch is running."""
+        for table in self._tables:
+            table.compact()
+
+    def table(self, name: str, schema: str, key: Sequence[str], combine: Combine) -> MergedTable:
+        """Open one of the job's tables."""
+        self._tables.append(MergedTable(self.spark, f"{self.folder}/{name}", schema, key, combine))
+        return self._tables[-1]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming steps that precede the batches."""
@@ -75,23 +95,20 @@ class StreamJob(ABC):
 class FeedJob(StreamJob):
     """A job on the tower change feed, which may deliver a message more than once.
 
-    Args:
-        remember_for: How long to recognise a message, such as "30 days", counted from when it was
-            processed. That bounds the state store. Without it, no ``update_id`` is ever forgotten.
+    A redelivery may come at any time, so no ``update_id`` is ever forgotten. The ids are kept on
+    disk, in RocksDB, whatever state store the session has otherwise.
     """
 
     schema = schemas.TOWER_UPDATE
-
-    def __init__(self, spark: SparkSession, folder: str, remember_for: str | None = None):
-        super().__init__(spark, folder)
-        self.remember_for = remember_for
+    stream_settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if self.remember_for is None:
-            return stream.dropDuplicates(["update_id"])
-        stamped = stream.withColumn("_seen", F.current_timestamp())
-        stamped = stamped.withWatermark("_seen", self.remember_for)
-        return stamped.dropDuplicatesWithinWatermark(["update_id"]).drop("_seen")
+        return stream.dropDuplicates(["update_id"])
 
     def handle(self, batch: DataFrame, number: int) -> None:
         # The state store must see every partition exactly once, even of a batch that is skipped.

@@ -13,7 +13,7 @@ from lexmast.operators.nearest import assign_nearest
 from lexmast.operators.regions import REGION
 from lexmast.operators.tower_versions import has_cell_key
 from lexmast.operators.towers import CELL_KEY, is_lte, points_to_cluster
-from lexmast.sources.batches import BatchLog, MergedTable
+from lexmast.sources.batches import BatchLog
 from lexmast.streaming.job import FeedJob
 
 # The start of the year 2100, in seconds since 1970.
@@ -27,14 +27,14 @@ class TowerState(FeedJob):
     Reports without a complete cell key, a time or a finite position are set aside.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, remember_for: str | None = None):
-        super().__init__(spark, folder, remember_for)
-        self.cells = MergedTable(
-            spark,
-            f"{folder}/cells",
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.cells = self.table(
+            "cells",
             "radio string, mcc long, net long, area long, cell long, "
             "latest struct<updated: long, update_id: long, lon: float, lat: float>, "
             "n_reports long, west float, east float, south float, north float",
+            CELL_KEY,
             lambda rows: rows.groupBy(*CELL_KEY).agg(
                 F.max("latest").alias("latest"),
                 F.sum("n_reports").alias("n_reports"),
@@ -72,15 +72,13 @@ class RegionActivity(FeedJob):
     Reports without a plausible time or a position on the map are set aside.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, degrees: float = 10, remember_for: str | None = None
-    ):
-        super().__init__(spark, folder, remember_for)
+    def __init__(self, spark: SparkSession, folder: str, degrees: float = 10):
+        super().__init__(spark, folder)
         self.degrees = degrees
-        self.counts = MergedTable(
-            spark,
-            f"{folder}/counts",
+        self.counts = self.table(
+            "counts",
             "event_day date, region_x int, region_y int, n_reports long, n_lte long, n_late long",
+            ["event_day", *REGION],
             lambda rows: rows.groupBy("event_day", *REGION).agg(
                 *(F.sum(name).alias(name) for name in ("n_reports", "n_lte", "n_late"))
             ),
@@ -108,10 +106,8 @@ class RegionActivity(FeedJob):
 class TowerLabeller(FeedJob):
     """Labels every new non-LTE report with the nearest of the centroids at ``model_path``."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, model_path: str, remember_for: str | None = None
-    ):
-        super().__init__(spark, folder, remember_for)
+    def __init__(self, spark: SparkSession, folder: str, model_path: str):
+        super().__init__(spark, folder)
         self.centroids = spark.read.schema(schemas.CENTROID).parquet(model_path)
         self.labels = BatchLog(spark, f"{folder}/labels")
 

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmast import schemas
+from lexmast.functions.numbers import floor_div
 from lexmast.functions.times import MICROS_PER_HOUR, plus_hours, slot_start
-from lexmast.operators.joins import lookup_join
 from lexmast.operators.ordered import first_per_group
 from lexmast.operators.vocabulary import by_frequency
 from lexmast.operators.words import COUNT, split_words
-from lexmast.sources.batches import MergedTable
+from lexmast.sources.batches import PartedTable
 from lexmast.streaming.job import StreamJob
 
+_WINDOW_COUNTS = f"window_start timestamp, word string, {COUNT} long"
+
 
 class RunningWordCount(StreamJob):
     """Every word's count so far, and when it was first and last sent."""
@@ -22,10 +24,10 @@ class RunningWordCount(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.counts = MergedTable(
-            spark,
-            f"{folder}/counts",
+        self.counts = self.table(
+            "counts",
             f"word string, {COUNT} long, first_sent_at timestamp, last_sent_at timestamp",
+            ["word"],
             lambda rows: rows.groupBy("word").agg(
                 F.sum(COUNT).alias(COUNT),
                 F.min("first_sent_at").alias("first_sent_at"),
@@ -53,10 +55,10 @@ class WordWindows(StreamJob):
         super().__init__(spark, folder)
         self.hours = hours
         # Files sorted by time let a reader of a few windows skip the pages of all others.
-        self.counts = MergedTable(
-            spark,
-            f"{folder}/counts",
-            f"window_start timestamp, word string, {COUNT} long",
+        self.counts = self.table(
+            "counts",
+            _WINDOW_COUNTS,
+            ["window_start", "word"],
             lambda rows: _add_up(rows).sortWithinPartitions("window_start"),
         )
 
@@ -71,53 +73,56 @@ class WordWindows(StreamJob):
         return self.counts.read()
 
 
-class TopWords(WordWindows):
+class TopWords(StreamJob):
     """The ``n`` commonest words of sliding windows, each ``slides`` steps of ``hours`` long.
 
-    A word is counted once, for its step, rather than once per window. After a batch, only the
-    windows that it touched are added up and ranked again.
+    A word is counted once, for its step, and every step is stored on its own. A batch reads only
+    the steps of the windows that it touches, however far apart those are, and ranks them again.
+    Lines without ``sent_at`` are set aside.
     """
 
+    schema = schemas.BOOK_LINE
+
     def __init__(
         self, spark: SparkSession, folder: str, n: int = 20, hours: int = 6, slides: int = 4
     ):
-        super().__init__(spark, folder, hours)
-        self.n, self.slides = n, slides
+        super().__init__(spark, folder)
+        self.n, self.hours, self.slides = n, hours, slides
+        self._step = floor_div(F.unix_micros("window_start"), hours * MICROS_PER_HOUR)
+        self.counts = PartedTable(spark, f"{folder}/counts", _WINDOW_COUNTS, self._step, _add_up)
         # Counts only grow, so a list never gets shorter and each place can be replaced alone.
-        self.lists = MergedTable(
-            spark,
-            f"{folder}/lists",
+        self.lists = self.table(
+            "lists",
             f"window_start timestamp, word_rank int, batch long, word string, {COUNT} long",
+            ["window_start", "word_rank"],
             lambda rows: rows.groupBy("window_start", "word_rank")
             .agg(F.max(F.struct("batch", "word", COUNT)).alias("latest"))
             .select("window_start", "word_rank", "latest.*"),
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        super().apply(batch, number)
-        steps = (
-            batch.select(slot_start("sent_at", self.hours).alias("window_start"))
-            .dropna()
-            .distinct()
-        )
-        start = F.unix_micros("window_start")
-        first, last = steps.agg(F.min(start), F.max(start)).collect()[0]
-        if first is None:
+        timed = self.screen(batch, number, F.col("sent_at").isNotNull())
+        lines = timed.withColumn("window_start", slot_start("sent_at", self.hours))
+        steps = [step for (step,) in lines.select(self._step).distinct().collect()]
+        if not steps:
             return
-        reach = (self.slides - 1) * self.hours * MICROS_PER_HOUR
-        span = (F.timestamp_micros(F.lit(micros)) for micros in (first - reach, last + reach))
-        nearby = self._in_windows(self.counts.read().where(F.col("window_start").between(*span)))
-        touched = _add_up(lookup_join(nearby, self._in_windows(steps), ["window_start"], "semi"))
-        ranked = first_per_group(touched, ["window_start"], by_frequency(), self.n, "word_rank")
+        words = split_words(lines, ["window_start", F.lit(1).alias(COUNT)])
+        self.counts.merge(str(number), words, steps)
+
+        windows = {step - back for step in steps for back in range(self.slides)}
+        needed = {window + ahead for window in windows for ahead in range(self.slides)}
+        starts = (plus_hours("window_start", -back * self.hours) for back in range(self.slides))
+        totals = _add_up(
+            self.counts.read(needed)
+            .withColumn("window_start", F.explode(F.array(*starts)))
+            .where(self._step.isin(*windows))
+        )
+        ranked = first_per_group(totals, ["window_start"], by_frequency(), self.n, "word_rank")
         self.lists.merge(str(number), ranked.withColumn("batch", F.lit(number).cast("long")))
 
     def result(self) -> DataFrame:
         return self.lists.read().drop("batch")
 
-    def _in_windows(self, steps: DataFrame) -> DataFrame:
-        starts = (plus_hours("window_start", -back * self.hours) for back in range(self.slides))
-        return steps.withColumn("window_start", F.explode(F.array(*starts)))
-
 
 def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("window_start", "word").agg(F.sum(COUNT).alias(COUNT))

@@ -1,6 +1,7 @@
 """The streaming jobs on real file streams, with a restart between any two deliveries."""
 
 import math
+import re
 from datetime import date, datetime, timedelta, timezone
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from lexmast import schemas
 from lexmast.cli import main
+from lexmast.sources.batches import PartedTable
 from lexmast.streaming.adaptive_kmeans import AdaptiveKMeans
 from lexmast.streaming.daily_kmeans import DailyKMeans
 from lexmast.streaming.towers import RegionActivity, TowerLabeller, TowerState
@@ -86,20 +88,43 @@ def test_a_late_line_reorders_only_its_own_windows(follow):
     assert_same_rows(job.result(), expected + [(at(hours), 1, "a", 1) for hours in (6, 12)])
 
 
-@pytest.mark.parametrize("remember_for", [None, "1 day"])
-def test_late_and_repeated_reports_never_move_a_cell(follow, remember_for):
+def test_late_and_repeated_reports_never_move_a_cell(follow):
     newest = report(2, updated=9, lon=5)
     first = [report(1, updated=9, lon=4), newest, report(3, lon=math.nan), report(4, updated=None)]
-    job = follow(
-        partial(TowerState, remember_for=remember_for),
-        first,
-        [newest, report(5, updated=3, lon=1.5)],
-    )
+    job = follow(TowerState, first, [newest, report(5, updated=3, lon=1.5)])
     state = job.result().drop("radio", "mcc", "net", "area", "cell")
     assert rows_of(state) == [(2, 9, 5.0, 0.0, 3, 3.5, 0.0)]
     assert rows_of(job.rejects().select("update_id")) == [(3,), (4,)]
 
 
+def test_a_caught_up_feed_stores_one_row_per_cell_and_its_ids_on_disk(spark, follow, tmp_path):
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    job = follow(TowerState, [report(n, cell=n) for n in range(300)], [report(300, cell=0)])
+    stored = job.cells.log.batches[-1]
+    assert stored.is_snapshot and spark.read.parquet(f"{stored.folder}/rows").count() == 300
+    assert list((tmp_path / "job" / "checkpoint" / "state").rglob("*.changelog"))
+
+
+def test_a_year_old_line_reads_only_the_steps_of_its_own_windows(follow, monkeypatch):
+    steps_read, read = set(), PartedTable.read
+
+    def recorded(table, parts=None):
+        rows = read(table, parts)
+        if table.log.batches[1:]:
+            steps_read.update(int(re.search(r"part=(\d+)", f)[1]) for f in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(PartedTable, "read", recorded)
+    year = 365 * 24
+    history = [line("a", hours) for hours in (0, 18, 24, 500, 4000, year - 24, year)]
+    job = follow(partial(TopWords, n=1), history, [line("b b", 1), line("c", year)])
+    first_step = at(0).timestamp() // (6 * 3600)
+    assert {6 * (step - first_step) for step in steps_read} == {0, 18, year}
+    assert rows_of(job.result().where("word = 'b'").select("window_start")) == [
+        (at(hours),) for hours in (-18, -12, -6)
+    ]
+
+
 def test_region_activity_counts_late_reports_on_their_own_day(follow):
     seen = int(at(0).timestamp())
     on_time = report(1, 24, updated=seen, radio="LTE", lon=-0.5)
@@ -143,6 +168,20 @@ def test_a_day_is_labelled_by_its_morning_centroids_however_it_is_cut(spark, fol
     assert rows_of(job.centroids().drop("y")) == [(1, 4.0), (2, 5.75), (3, 68.0)]
 
 
+def test_a_report_for_a_closed_day_is_set_aside(spark, follow):
+    daily = partial(DailyKMeans, seeds=seed_frame(spark, [(1, 0, 0)]))
+    job = follow(daily, [report(1, 25, lon=4)], [report(2, 1, lon=9), report(3, 26, lon=6)])
+    assert rows_of(job.result()) == [(date(2024, 3, 2), 1, 2, 2, 5.0, 0.0)]
+    assert rows_of(job.rejects().select("update_id")) == [(2,)]
+
+
+def test_without_seeds_the_first_reports_found_a_cluster(spark, follow):
+    adaptive = partial(AdaptiveKMeans, seeds=seed_frame(spark, []))
+    job = follow(adaptive, [report(1, lon=40), report(2, lon=60)])
+    assert rows_of(job.result().select("centroid", "lon", "n_new")) == [(1, 50.0, 2)]
+    assert job.saves.read("model", "id int", job.saves.batches[:1]).isEmpty()
+
+
 def test_an_abandoned_cluster_is_replaced_by_splitting_the_busy_one(spark, follow):
     adaptive = partial(
         AdaptiveKMeans, seeds=seed_frame(spark, [(1, -100, 0), (2, 50, 0)]), half_life_days=1
