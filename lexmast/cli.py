@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from lexmast.jobs import cluster_towers, exports, plots, points, tower_store, words
 from lexmast.operators.generate import Blobs
 from lexmast.operators.kmeans import DEFAULT_ITERATIONS
+from lexmast.operators.plotting import Frame
 from lexmast.plans.catalog import analyses
 from lexmast.session import build_session
 from lexmast.sources.storage import require_apart
@@ -50,7 +51,7 @@ def word_count(spark: SparkSession, args: Arguments) -> None:
 
 
 def merge_words(spark: SparkSession, args: Arguments) -> None:
-    """Merge the new days of a Parquet table of lines into stored word counts."""
+    """Merge the new lines of a Parquet table into stored word counts."""
     words.merge_word_counts(spark.read.parquet(args.input), args.table)
 
 
@@ -83,7 +84,8 @@ def generate(spark: SparkSession, args: Arguments) -> None:
 
 def plot(spark: SparkSession, args: Arguments) -> None:
     """Draw the output of a tower clustering as a PNG picture."""
-    plots.draw_cluster_files(spark, args.input, args.output).show(truncate=False)
+    crop = Frame(*args.crop) if args.crop else None
+    plots.draw_cluster_files(spark, args.input, args.output, crop).show(truncate=False)
 
 
 def plot_grid(spark: SparkSession, args: Arguments) -> None:
@@ -106,7 +108,7 @@ def load_towers(spark: SparkSession, args: Arguments) -> None:
 
 
 def upsert_towers(spark: SparkSession, args: Arguments) -> None:
-    """Merge a Parquet export and the new days of its updates into a table of current cells."""
+    """Merge a Parquet export and its updates into a table of current cells."""
     current = tower_store.CurrentTowers(spark, args.table)
     current.merge("export", spark.read.parquet(args.export))
     current.merge_days(spark.read.parquet(args.updates))
@@ -184,7 +186,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--range", type=float, default=Blobs.value_range)
     options.add_argument("--seed", type=int, default=Blobs.seed)
 
-    command("plot", plot, "input", "output")
+    options = command("plot", plot, "input", "output")
+    edges = tuple(map(str.upper, Frame._fields))
+    options.add_argument("--crop", nargs=4, type=float, metavar=edges, help="show only this part")
+
     command("plot-grid", plot_grid, "input", "output")
     command("validate-towers", validate_towers, "input", shared=[showing])
     command("load-towers", load_towers, "input", "table")

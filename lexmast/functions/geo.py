@@ -32,6 +32,12 @@ def region(degrees: float) -> dict[str, Column]:
     }
 
 
+def grid_cell(axis: str, side: float) -> Column:
+    """A cell's number. Where it would overflow, only equal coordinates are neighbours anyway."""
+    scaled, by_value = F.col(axis) / side, F.shiftright(F.xxhash64(axis), 1)
+    return F.when(F.abs(scaled) < 2.0**60, F.floor(scaled)).otherwise(by_value)
+
+
 def grid_steps(steps: Iterable[tuple[int, int]]) -> Column:
     """Repeats a row for each of the given steps to another grid cell, as ``dx`` and ``dy``."""
     listed = ", ".join(f"named_struct('dx', {dx}, 'dy', {dy})" for dx, dy in steps)

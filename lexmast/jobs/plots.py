@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmast.operators.plotting import cluster_plot_grid, render_pictures, zoom_tiles
+from lexmast.operators.plotting import Frame, cluster_plot_grid, render_pictures, zoom_tiles
+from lexmast.operators.reports import labelled_points
+from lexmast.session import small_frame
 from lexmast.sources.readers import read_assignments
-from lexmast.sources.storage import require_apart
+from lexmast.sources.storage import Location, require_apart
 from lexmast.sources.tables import save_table
 from lexmast.sources.writers import write_files, write_rejects
 
@@ -19,33 +21,48 @@ def plot_cluster_files(
 ) -> DataFrame:
     """Save a plot grid for each "centroid,lon,lat" file, coloured in order of first appearance.
 
-    Bad lines are set aside in the output's ``_rejects`` folder.
+    Bad lines, and those off the map, are set aside in the output's ``_rejects`` folder.
     """
     require_apart(spark, output_path, input_path)
-    records = read_assignments(spark, input_path)
-    grid = save_table(
-        cluster_plot_grid(records.good, cell_size, ["file_id"], "line_no"), output_path
-    )
+    records = read_assignments(spark, input_path, on_map_only=True)
+    cells = cluster_plot_grid(records.good, cell_size, ["file_id"], "line_no")
+    narrowed = cells.withColumns({axis: F.col(axis).cast("int") for axis in ("gx", "gy")})
+    grid = save_table(narrowed, output_path)
     write_rejects(output_path, lines=records.rejects)
     return grid
 
 
-def draw_cluster_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def draw_cluster_files(
+    spark: SparkSession, input_path: str, output_path: str, crop: Frame | None = None
+) -> DataFrame:
     """Draw all part files of one clustering output as a single picture, "clusters.png"."""
+    require_apart(spark, output_path, input_path)
     records = read_assignments(spark, input_path)
-    drawn = draw_pictures(
-        records.good.withColumn("picture", F.lit("clusters")), "picture", output_path
-    )
+    points = records.good.withColumn("picture", F.lit("clusters"))
+    drawn = draw_pictures(points, "picture", output_path, crop=crop)
     write_rejects(output_path, lines=records.rejects)
     return drawn
 
 
 def draw_pictures(
-    points: DataFrame, picture: str, output_path: str, color_order: str = "centroid"
+    points: DataFrame,
+    picture: str,
+    output_path: str,
+    color_order: str = "centroid",
+    crop: Frame | None = None,
 ) -> DataFrame:
-    """Write one PNG file for each value of the column ``picture``, and list what was drawn."""
+    """Write one PNG file for each value of the column ``picture``, and list what was drawn.
+
+    Pictures of the same names are drawn over. If the folder holds any other picture, which would
+    pass for one of this run, nothing is written: it is not this job's to delete.
+    """
+    spark = points.sparkSession
     file_name = F.concat(F.url_encode(F.col(picture).cast("string")), F.lit(".png"))
-    pictures = render_pictures(points, picture, color_order).withColumns(
+    if present := [(name,) for name in Location(spark, output_path).names() if name[-4:] == ".png"]:
+        wanted = labelled_points(points).select(file_name.alias("name")).distinct()
+        for (stale,) in small_frame(spark, present, "name string").subtract(wanted).take(1):
+            raise ValueError(f"{output_path} holds {stale} of an earlier run; name another folder")
+    pictures = render_pictures(points, picture, color_order, crop=crop).withColumns(
         {"file_name": file_name, "n_bytes": F.octet_length("png")}
     )
     return write_files(pictures, output_path, "file_name", "png")

@@ -8,10 +8,10 @@ surroundings one by one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmast.functions.geo import PLANE, grid_steps, planar_distance
+from lexmast.functions.geo import PLANE, grid_cell, grid_steps, planar_distance
 from lexmast.functions.numbers import all_finite
 from lexmast.kernels.kdtree import Search
 from lexmast.operators.components import label_components
@@ -38,7 +38,7 @@ def density_clusters(points: DataFrame, key: str, radius: float, min_points: int
     """
     if radius <= 0:
         raise ValueError(f"radius must be positive, not {radius}")
-    squares = {name: _square(axis, _SIDE * radius) for name, axis in zip(_SQUARE, PLANE)}
+    squares = {name: grid_cell(axis, _SIDE * radius) for name, axis in zip(_SQUARE, PLANE)}
     points = points.where(all_finite(*PLANE)).select(key, *PLANE).withColumns(squares)
     extent = {"west": F.min("x"), "east": F.max("x"), "south": F.min("y"), "north": F.max("y")}
     dense = materialize(
@@ -51,7 +51,8 @@ def density_clusters(points: DataFrame, key: str, radius: float, min_points: int
         .where(F.col("count") >= min_points)
         .drop("count")
     )
-    points = lookup_join(points, dense.drop("box"), _SQUARE, "left").withColumns(
+    nodes = Lookup(dense.drop("box"), stored=True)
+    points = nodes.join(points, _SQUARE, "left").withColumns(
         {"is_loose": F.isnull("node"), "node": F.coalesce("node", key)}
     )
 
@@ -60,8 +61,8 @@ def density_clusters(points: DataFrame, key: str, radius: float, min_points: int
     core_contacts, fringe_contacts = contacts.where("is_core"), contacts.where("not is_core")
     # Every loose point is its own neighbour, so "a = b" picks one row for each.
     cores = dense.select("node").union(core_contacts.where("a = b").select("a"))
-    fringe = fringe_contacts.where("a = b").select("b")
-    links = lookup_join(core_contacts.select("a", "b"), fringe, ["b"], "anti")
+    fringe = Lookup(fringe_contacts.where("a = b").select("b"), stored=True)
+    links = fringe.join(core_contacts.select("a", "b"), ["b"], "anti")
     clusters = _connect(points, cores, links, _square_pairs(dense, radius), radius)
 
     borders = (
@@ -75,12 +76,6 @@ def density_clusters(points: DataFrame, key: str, radius: float, min_points: int
     )
 
 
-def _square(axis: str, side: float) -> Column:
-    """A square's number. Where it would overflow, only equal coordinates are in reach anyway."""
-    scaled, by_value = F.col(axis) / side, F.shiftright(F.xxhash64(axis), 1)
-    return F.when(F.abs(scaled) < 2.0**60, F.floor(scaled)).otherwise(by_value)
-
-
 def _loose_contacts(points: DataFrame, radius: float) -> DataFrame:
     """For each point ``a`` outside the dense squares, its ``count`` of neighbours in node ``b``.
 

@@ -6,6 +6,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from colorsys import hsv_to_rgb
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,11 @@ from lexmast.operators.ordered import Ordering, first_per_group
 from lexmast.operators.reports import POSITION, labelled_points
 from lexmast.session import materialize
 
-# The colours that clusters cycle through: four oranges and four purples, then green, blue, red,
-# yellow, orange, black, cyan and light blue.
-PALETTE = (
-    "#E95420", "#EB6536", "#ED764D", "#F08763", "#772953", "#843E64", "#925375", "#9F6986",
-    "#008000", "#0000FF", "#FF0000", "#FFFF00", "#FFA500", "#000000", "#00FFFF", "#ADD8E6",
+# The colours that clusters cycle through: sixteen hues, with neighbours in the cycle far apart and
+# alternately bright and dark.
+PALETTE = tuple(
+    "#" + bytes(round(255 * part) for part in rgb).hex().upper()
+    for rgb in (hsv_to_rgb(n * 7 % 16 / 16, 0.85, (0.9, 0.6)[n % 2]) for n in range(16))
 )
 BACKGROUND = "#FFFFFF"
 
@@ -34,26 +36,36 @@ _DOT_PIXELS = 3
 _MAX_PIXELS = 1 << 24
 
 
+class Frame(NamedTuple):
+    """The part of the plane that a picture shows."""
+
+    west: float
+    east: float
+    south: float
+    north: float
+
+
 def cluster_plot_grid(
     points: DataFrame,
     cell_size: float = 1 / 64,
     by: Sequence[str] = (),
     color_order: str = "centroid",
 ) -> DataFrame:
-    """Count each cluster's points on the map per grid cell (gx, gy), with its ``color_index``.
+    """Count each cluster's points per grid cell (gx, gy), with its ``color_index``.
+
+    Every labelled point with a finite position counts, also one that is off the map.
 
     Args:
         color_order: An integer column; clusters take the colours in the order of their least value
             in it, which must differ between the clusters of a picture.
     """
-    gx, gy = (F.floor(F.col(axis) / cell_size).cast("int") for axis in POSITION)
+    gx, gy = (F.floor(F.col(axis) / cell_size) for axis in POSITION)
     cells = materialize(
         labelled_points(points)
-        .where(on_map())
         .groupBy(*by, "centroid", gx.alias("gx"), gy.alias("gy"))
         .agg(F.count("*").alias("n_points"), F.min(color_order).alias("_order"))
     )
-    return lookup_join(cells, _layers(cells, by, "_order"), [*by, "centroid"]).select(
+    return lookup_join(cells, number_clusters(cells, by, "_order"), [*by, "centroid"]).select(
         *by, "centroid", "gx", "gy", _color_index("layer").alias("color_index"), "n_points"
     )
 
@@ -109,22 +121,28 @@ def render_pictures(
     color_order: str = "centroid",
     width: int = 800,
     height: int = 600,
+    crop: Frame | None = None,
 ) -> DataFrame:
     """Draw one scatter picture for each value of the column ``picture``.
 
     Spark reduces the points to pixels, so the task that paints a picture gets at most ``width``
-    times ``height`` rows. Later clusters cover earlier ones. The frame is fitted to the bulk of the
-    points, and strays such as (0, 0) are drawn on its edge instead of shrinking the rest to a dot.
+    times ``height`` rows. Later clusters cover earlier ones. The frame is the extent of the
+    picture's points, so that each is drawn where it is.
+
+    Args:
+        crop: Show this frame instead, and leave the points outside it undrawn.
 
     Returns:
-        Per picture, its frame, ``n_points``, the ``n_strays`` among them, and the image as ``png``.
+        Per picture, its frame, ``n_points``, the ``n_outside`` among them, and the ``png`` image.
     """
     if min(width, height) < _DOT_PIXELS or width * height > _MAX_PIXELS:
         raise ValueError(f"cannot draw {width} by {height} pixels")
     points = labelled_points(points)
-    edges = [*_frame("lon", "west", "east"), *_frame("lat", "south", "north")]
-    frames = Lookup(points.groupBy(picture).agg(*edges))
-    layered = lookup_join(points, _layers(points, [picture], color_order), [picture, "centroid"])
+    extent = [end(axis) for axis in POSITION for end in (F.min, F.max)]
+    edges = extent if crop is None else [F.lit(float(edge)) for edge in crop]
+    frames = Lookup(points.groupBy(picture).agg(*edges).toDF(picture, *Frame._fields))
+    layers = number_clusters(points, [picture], color_order)
+    layered = lookup_join(points, layers, [picture, "centroid"])
     is_framed = F.expr("lon BETWEEN west AND east AND lat BETWEEN south AND north")
     pixels = (
         frames.join(layered, [picture])
@@ -134,14 +152,14 @@ def render_pictures(
             _pixel("lat", "north", "south", height).alias("py"),
         )
         .agg(
-            F.max("layer").alias("layer"),
+            F.max(F.when(is_framed, F.col("layer")).otherwise(-1)).alias("layer"),
             F.count("*").alias("n_points"),
-            F.count_if(~is_framed).alias("n_strays"),
+            F.count_if(~is_framed).alias("n_outside"),
         )
     )
 
     def paint(dots: pa.Table) -> pa.Table:
-        px, py, layer, n_points, n_strays = (
+        px, py, layer, n_points, n_outside = (
             column(dots, name, np.int64) for name in dots.column_names[1:]
         )
         top = np.full((height, width), -1)
@@ -154,7 +172,7 @@ def render_pictures(
             {
                 picture: dots[picture][:1],
                 "n_points": [n_points.sum()],
-                "n_strays": [n_strays.sum()],
+                "n_outside": [n_outside.sum()],
                 "png": [png],
             }
         )
@@ -162,13 +180,13 @@ def render_pictures(
     schema = (
         StructType([points.schema[picture]])
         .add("n_points", "long")
-        .add("n_strays", "long")
+        .add("n_outside", "long")
         .add("png", "binary")
     )
     return frames.table.join(pixels.groupBy(picture).applyInArrow(paint, schema), picture)
 
 
-def _layers(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+def number_clusters(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Number each picture's clusters from 0, as ``layer``."""
     clusters = materialize(rows.groupBy(*by, "centroid").agg(F.min(order).alias("_first")))
     return (
@@ -182,19 +200,9 @@ def _color_index(layer: str) -> Column:
     return (F.col(layer) % len(PALETTE)).cast("int")
 
 
-def _frame(axis: str, low: str, high: str) -> list[Column]:
-    """The extremes of an axis, but no farther from its middle 80% than twice their width."""
-    bulk = F.percentile_approx(axis, [0.1, 0.9])
-    margin = 2 * F.nullif(bulk[1] - bulk[0], F.lit(0.0))
-    return [
-        F.greatest(F.min(axis), bulk[0] - margin).alias(low),
-        F.least(F.max(axis), bulk[1] + margin).alias(high),
-    ]
-
-
 def _pixel(axis: str, start: str, end: str, pixels: int) -> Column:
-    along = F.coalesce(
-        F.try_divide(F.col(axis) - F.col(start), F.col(end) - F.col(start)), F.lit(0.5)
-    )
+    """Halving the coordinates first keeps the distance between any two of them finite."""
+    at, first, last = (F.col(name) / 2 for name in (axis, start, end))
+    along = F.coalesce(F.try_divide(at - first, last - first), F.lit(0.5))
     framed = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
     return F.rint(framed * (pixels - _DOT_PIXELS)).cast("int")

@@ -60,7 +60,6 @@ SELECT file_id, line_no, TRY_CAST(f[1] AS INT) AS centroid,
 FROM (SELECT *, [trim(v, ' ' || chr(9)) FOR v IN string_split(line, ',')] AS f FROM plot_csv_lines)
 WHERE line_no <> 1
     AND {_is_integer("f[1]", "INT")} AND {_is_number("f[2]")} AND {_is_number("f[3]")}
-    AND {ON_MAP}
 """
 
 _IN_FILE_ORDER = f"""
@@ -80,7 +79,7 @@ SELECT file_id, centroid, floor(64 * lon)::INT AS gx, floor(64 * lat)::INT AS gy
     count(*) AS n_points
 FROM (
     SELECT *, min(line_no) OVER (PARTITION BY file_id, centroid) AS first_line
-    FROM ({PARSED_ASSIGNMENTS})
+    FROM ({PARSED_ASSIGNMENTS}) WHERE {ON_MAP}
 )
 GROUP BY file_id, centroid, first_line, gx, gy
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexmast.jobs import plots
-from lexmast.operators import outlines, plotting, reports
+from lexmast.operators import map_colors, outlines, plotting, reports
 from lexmast.operators.sizes import spread
 from lexmast.session import scratch_folder
 from lexmast.sources.tables import read_table
@@ -48,6 +48,11 @@ def cluster_plot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return plotting.cluster_plot_grid(_runs(spark, data_dir), 1 / 64, _RUN)
 
 
+def color_touching_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A colour for each cluster that the fewest of the clusters touching it on the map have."""
+    return map_colors.color_touching_clusters(_runs(spark, data_dir), _RUN, "line_no")
+
+
 def plot_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 towers of each cluster, so that a scatter plot also shows the small ones."""
     return plotting.sample_clusters(_runs(spark, data_dir), "line_no", _RUN, size=100)

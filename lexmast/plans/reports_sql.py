@@ -58,11 +58,11 @@ SELECT * EXCLUDE (observed, expected, most),
 FROM pairs
 """
 
-PLOT_GRID = _WITH_CLUSTERS + f"""
-SELECT run_id, centroid, floor(64 * lon)::INT AS gx, floor(64 * lat)::INT AS gy,
+PLOT_GRID = _WITH_CLUSTERS + """
+SELECT run_id, centroid, floor(64 * lon)::BIGINT AS gx, floor(64 * lat)::BIGINT AS gy,
     ((dense_rank() OVER (PARTITION BY run_id ORDER BY centroid) - 1) % 16)::INT AS color_index,
     count(*) AS n_points
-FROM points WHERE {ON_MAP} GROUP BY run_id, centroid, gx, gy
+FROM points GROUP BY run_id, centroid, gx, gy
 """
 
 ZOOM_TILES = _WITH_CLUSTERS + f""",

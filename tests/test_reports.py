@@ -1,18 +1,22 @@
 import math
 import struct
 import zlib
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lexmast.jobs.plots import draw_pictures
 from lexmast.operators import plotting, reports
+from lexmast.operators.map_colors import color_touching_clusters
 from lexmast.operators.outlines import cluster_outlines
 from lexmast.plans import reports as plans
 from lexmast.plans.towers_sql import FINITE
-from lexmast.session import small_frame
+from lexmast.session import settings, small_frame
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, run_sql, settings
+from tests.support import assert_same_rows, rows_of, run_sql
 
 CLUSTER = ["run_id", "centroid"]
 
@@ -186,3 +190,55 @@ def test_every_run_is_drawn_to_a_file(spark, data_dir, archive, tmp_path):
     assert all(
         len(np.unique(decode_png((folder / row.file_name).read_bytes()))) > 1 for row in drawn
     )
+
+
+def test_a_far_cluster_is_drawn_in_place_unless_it_is_cropped(spark):
+    near = [(1, 1, step / 100, step / 100) for step in range(92)]
+    points = labelled(spark, [*near, *[(1, 2, 50, 25)] * 7, (1, 2, 100, 100)])
+    [whole] = plotting.render_pictures(points, "run_id", width=103, height=103).collect()
+    assert decode_png(bytes(whole.png))[76, 51] == plotting.PALETTE[1] and whole.n_outside == 0
+    [part] = plotting.render_pictures(points, "run_id", crop=plotting.Frame(0, 1, 0, 1)).collect()
+    assert plotting.PALETTE[1] not in decode_png(bytes(part.png))
+    assert (part.n_points, part.n_outside) == (100, 8)
+
+
+def test_new_pictures_never_lie_among_old_ones(spark, tmp_path):
+    points = labelled(spark, [(1, 5, 0, 0), (2, 5, 0, 0)])
+    for _ in range(2):
+        assert draw_pictures(points, "run_id", str(tmp_path)).count() == 2
+    with pytest.raises(ValueError, match="2.png of an earlier run"):
+        draw_pictures(points.where("run_id = 1"), "run_id", str(tmp_path))
+
+
+def greedy_colors(rows):
+    """Rows of (run_id, centroid, lon, lat), in the order in which clusters are coloured."""
+    cells = defaultdict(set)
+    for run, centroid, lon, lat in rows:
+        cells[run, centroid].add((run, math.floor(64 * lon), math.floor(64 * lat)))
+    touching, colors, numbers = {}, {}, Counter()
+    for cluster, own in cells.items():
+        steps = list(product((-1, 0, 1), repeat=2))
+        reach = {(run, x + dx, y + dy) for run, x, y in own for dx, dy in steps}
+        touching[cluster] = [other for other in cells if other != cluster and reach & cells[other]]
+        held, turn = Counter(map(colors.get, touching[cluster])), numbers[cluster[0]]
+        colors[cluster] = min(((turn + step) % 16 for step in range(16)), key=held.__getitem__)
+        numbers[cluster[0]] += 1
+    return [
+        (*cluster, colors[cluster], len(others), [colors[o] for o in others].count(colors[cluster]))
+        for cluster, others in touching.items()
+    ]
+
+
+def test_colours_of_the_archive_match_the_greedy_choice(spark, data_dir, archive):
+    rows = archive.sort_values("line_no")[[*CLUSTER, "lon", "lat"]].itertuples(index=False)
+    assert_same_rows(plans.color_touching_clusters(spark, data_dir), greedy_colors(rows))
+
+
+def test_colours_clash_only_in_crowds_and_in_blocks_of_any_size(spark, either_path):
+    rows = [(1, -n, 0.0, 0.0) for n in range(19)]
+    rows += [(2, 7, 184.0, 0.0), (2, 3, 184 + 1 / 64, -0.001), (2, 5, 184 + 3 / 64, 0.0)]
+    numbered = [(*row, number) for number, row in enumerate([(1, None, 0, 0), *rows])]
+    schema = "run_id long, centroid long, lon double, lat double, n int"
+    points = small_frame(spark, numbered, schema)
+    assert_same_rows(color_touching_clusters(points, ["run_id"], "n"), greedy_colors(rows))
+    assert color_touching_clusters(points.limit(0), ["run_id"], "n").count() == 0
