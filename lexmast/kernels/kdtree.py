@@ -14,6 +14,8 @@ import numpy as np
 
 EARTH_RADIUS_M = 6_371_000.0
 NO_SITE = -1
+# A tree takes at most this many times the bytes of its sites' ids, coordinates and keys.
+TREE_EXPANSION = 5
 
 _FARTHEST = np.finfo(np.float64).max
 # Two numbers packed into one integer sort several times faster than by an argsort.
@@ -75,6 +77,14 @@ class KdTree:
         narrowed.search = replace(self.search, k=1)
         return narrowed
 
+    def top(self, depth: int) -> KdTree:
+        """Only the splits above ``depth``: enough to place points in regions, but not to search."""
+        top = object.__new__(KdTree)
+        top.search, top.keys, top.depth = self.search, self.keys, depth
+        for name in ("axis", "split_value", "split_group") if depth else ():
+            setattr(top, name, getattr(self, name)[: 1 << depth])
+        return top
+
     def groups_of(self, keys: np.ndarray) -> np.ndarray:
         """Number the keys in order: odd for those that have sites, even for those in between."""
         places = np.searchsorted(self.keys, keys)
@@ -113,6 +123,16 @@ class KdTree:
                     node += node + (self._gap(node, at, groups) >= 0)
         return nodes - (1 << depth)
 
+    def clearance(self, points: np.ndarray, keys: np.ndarray, depth: int) -> np.ndarray:
+        """Each point's distance from the nearest split on its way down to ``depth``."""
+        groups, nodes = self.groups_of(keys), np.ones(len(keys), np.int64)
+        least = np.full(len(keys), np.inf)
+        with np.errstate(over="ignore", invalid="ignore"):
+            for _ in range(depth):
+                gap = self._gap(nodes, points, groups)
+                least, nodes = np.minimum(least, length([gap])), 2 * nodes + (gap >= 0)
+        return least
+
     def regions_within(self, points, keys, radius, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point and a node at ``depth`` (from 0) whose region lies within its radius.
 

@@ -16,23 +16,22 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lexmast.functions.geo import PLANE
 from lexmast.functions.numbers import all_finite
 from lexmast.kernels.arrays import column, matrix
-from lexmast.kernels.kdtree import Search
+from lexmast.kernels.kdtree import TREE_EXPANSION
 from lexmast.kernels.tally import Tally
-from lexmast.operators.nearest import nearest_label, neighbour
+from lexmast.operators.nearest import assign_nearest
 from lexmast.operators.point_cache import PointCache
 from lexmast.operators.sizes import measure
-from lexmast.operators.tiled_search import TiledSearch
+from lexmast.operators.tiled_points import TiledPoints
 from lexmast.session import materialize
 
 DEFAULT_ITERATIONS = 10
@@ -108,6 +107,22 @@ def kmeans(
         return (lloyd.labelling(model) if relabel else lloyd.frame(model.centroids)).drop("sse")
 
 
+def weighted_kmeans(
+    points: DataFrame, seeds: DataFrame, weight: str, iterations: int = DEFAULT_ITERATIONS
+) -> DataFrame:
+    """Centroids for whole-number weights, with the exact ``n_points`` and ``total_weight`` of each.
+
+    The totals are summed as integers, which doubles could not hold beyond 2^53.
+    """
+    centroids = kmeans(points, seeds, iterations, weight=weight).select("id", *PLANE)
+    totals = (
+        assign_nearest(points.where(all_finite(*PLANE)), centroids)
+        .groupBy(F.col("centroid").alias("id"))
+        .agg(F.count("*").alias("n_points"), F.sum(weight).alias("total_weight"))
+    )
+    return centroids.join(totals, "id", "left").fillna(0, ["n_points", "total_weight"])
+
+
 def update_centroids(
     labelled: DataFrame,
     *extras: Column,
@@ -124,14 +139,15 @@ def update_centroids(
 class Lloyd:
     """Runs iterations over cached points, for one model or for several in the same passes.
 
-    Centroids within the broadcast limit go out to the tasks, and an iteration is one pass with no
-    shuffle of the points. Beyond it they stay on the cluster, and an iteration is a tiled
-    nearest-neighbour join whose result is checkpointed.
+    Centroids whose index is within the broadcast limit go out to the tasks, and the points are
+    never shuffled. Beyond it the points are shuffled into tiles once, and each iteration brings the
+    centroids to them and checkpoints the result.
     """
 
     def __init__(self, points: PointCache, *, on_globe: bool = False, skip_settled: bool = True):
         self.points, self.on_globe, self.skip_settled = points, on_globe, skip_settled
         self.coords, self.by = points.coords, points.by
+        self._tiles: TiledPoints | None = None
 
     def start(self, seeds: DataFrame, iteration: int = 0) -> Model:
         """The model of the seeds, or of centroids that were saved after an ``iteration``."""
@@ -191,9 +207,9 @@ class Lloyd:
         seeds = seeds.withColumns({axis: F.col(axis).cast("double") for axis in narrow})
         return self._fetch_if_small(seeds.select(*keep, *self.by, "id", *self.coords))
 
-    def _fetch_if_small(self, centroids: DataFrame) -> Centroids:
+    def _fetch_if_small(self, centroids: DataFrame, most_rows: int | None = None) -> Centroids:
         centroids = centroids.where(all_finite(*self.coords))
-        size = measure(centroids.select(*self.by, "id", *self.coords))
+        size = measure(centroids.select(*self.by, "id", *self.coords), TREE_EXPANSION, most_rows)
         return centroids.toArrow() if size.fits_broadcast else centroids
 
     def _broadcast_step(self, work: list[tuple[Model, pa.Table | None]]) -> Iterator[Model]:
@@ -220,55 +236,36 @@ class Lloyd:
                 settled=all(new[name].equals(old[name]) for name in (*self.by, "id", *self.coords)),
             )
 
-    @cached_property
-    def _tiles(self) -> TiledSearch:
-        return TiledSearch(self.points.stored_rows, self.coords, self.by)
-
-    def _tiled_labels(self, points: DataFrame, centroids: Centroids, name: str) -> DataFrame:
-        sites = self.frame(centroids)
-        joined = self._tiles.join(points, sites, sites.count(), Search())
-        return joined.withColumn(name, nearest_label(sites))
-
     def _tiled_step(self, model: Model, earlier: Centroids | None) -> Model:
-        points, changed = self.points.stored_rows, F.lit(False)
-        if earlier is not None:
-            points = materialize(self._tiled_labels(points, earlier, "_earlier").drop("nearest"))
-            changed = F.col("centroid") != F.col("_earlier")
-        labelled = self._tiled_labels(points, model.centroids, "centroid")
-        if self.by:
-            labelled = labelled.where(neighbour().isNotNull())
-        distance = neighbour()["distance"]
-        weight = F.col(self.points.weight).cast("double") if self.points.weight else F.lit(1.0)
-        clusters = materialize(
-            update_centroids(
-                labelled,
-                F.count("*").alias("n_points"),
-                F.sum(weight).alias("weight"),
-                F.sum(weight * distance * distance).alias("sse"),
-                F.count_if(changed).alias("n_changed"),
-                coords=self.coords,
-                by=self.by,
-                weight=self.points.weight,
+        versions = [self.frame(held) for held in (model.centroids, earlier) if held is not None]
+        n_sites = model.n_clusters or versions[0].count()
+        self._tiles = self._tiles or TiledPoints(self.points, versions[0], n_sites)
+        length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in self.coords))
+        scale = length if self.on_globe else F.col("weight")
+        means = {axis: F.try_divide(axis, scale) for axis in self.coords}
+        label = F.col("id").cast(versions[0].schema["id"].dataType)
+        seen = Observation()
+        with self._tiles.sums(versions, n_sites) as sums:
+            observed = sums.observe(
+                seen,
+                F.count("*").alias("n_clusters"),
+                F.max("n_points").alias("largest"),
+                *(F.sum(name).alias(name) for name in ("sse", "n_changed")),
             )
-        )
-        n_clusters, largest, sse, n_changed = clusters.agg(
-            F.count("*"), F.max("n_points"), F.sum("sse"), F.sum("n_changed")
-        ).collect()[0]
-        new = clusters.drop("n_changed")
-        if self.on_globe:
-            length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in self.coords))
-            new = new.withColumns({axis: F.try_divide(axis, length) for axis in self.coords})
+            new = materialize(observed.withColumns({"id": label, **means}).drop("n_changed"))
+        figures = seen.get
+        n_clusters, sse = figures["n_clusters"], figures["sse"]
         # Comparing all centroids costs a shuffle, so it waits until the error has stopped falling.
         is_flat = None not in (sse, model.sse) and math.isclose(sse, model.sse, rel_tol=1e-12)
         return Model(
-            centroids=self._fetch_if_small(new),
+            centroids=self._fetch_if_small(new, n_clusters),
             iteration=model.iteration + 1,
             previous=model.centroids,
             n_clusters=n_clusters,
-            largest=largest or 0,
+            largest=figures["largest"] or 0,
             sse=sse,
-            n_changed=None if earlier is None else n_changed or 0,
-            settled=is_flat and self._are_equal(new, self.frame(model.centroids)),
+            n_changed=None if earlier is None else figures["n_changed"] or 0,
+            settled=is_flat and self._are_equal(new, versions[0]),
         )
 
     def _are_equal(self, new: DataFrame, old: DataFrame) -> bool:

@@ -1,6 +1,6 @@
 """The exact nearest-neighbour join, for sites of any number.
 
-Sites within the broadcast limit are indexed once and sent to every task, and the points are never
+Sites whose index is within the broadcast limit are sent to every task, and the points are never
 shuffled. Beyond the limit, both sides are cut into tiles.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from lexmast.functions.geo import PLANE
 from lexmast.functions.numbers import all_finite
 from lexmast.kernels.arrays import group_keys, matrix, nearest_lists, site_tree
-from lexmast.kernels.kdtree import Search
+from lexmast.kernels.kdtree import TREE_EXPANSION, Search
 from lexmast.kernels.tally import NO_CLUSTER
 from lexmast.kernels.worker import warm_up
 from lexmast.operators.sizes import measure
@@ -42,7 +42,7 @@ def nearest_sites(
         by: Integer columns of both sides; a point matches only sites of its own group.
     """
     sites = sites.select("id", *coords, *by).where(all_finite(*coords))
-    size = measure(sites)
+    size = measure(sites, TREE_EXPANSION)
     if not size.fits_broadcast:
         # The choice of tiles, the lending and the final search may each use a third of the slack.
         search = replace(search, tolerance=(1 + search.tolerance) ** (1 / 3) - 1)

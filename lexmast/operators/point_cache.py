@@ -16,7 +16,7 @@ from lexmast.kernels.arrays import column
 from lexmast.kernels.blocks import Block
 from lexmast.kernels.worker import warm_up
 from lexmast.operators.sizes import spread
-from lexmast.session import materialize_columns, max_broadcast_bytes
+from lexmast.session import max_broadcast_bytes
 
 _COORDINATES_PER_BLOCK = 1 << 20
 
@@ -43,18 +43,19 @@ class PointCache:
         self.coords, self.by, self.weight = list(coords), list(by), weight
         weights = [weight] if weight else []
         self.rows = points.where(all_finite(*coords)).select(*by, *coords, *weights)
+        self._kept: list[DataFrame] = []
 
     def __enter__(self) -> PointCache:
         return self
 
     def __exit__(self, *_) -> None:
-        if "_blocks" in vars(self):
-            self._blocks.unpersist()
+        for rows in self._kept:
+            rows.unpersist()
 
-    @cached_property
-    def stored_rows(self) -> DataFrame:
-        """The same points as a table in the shared folder, for joins."""
-        return materialize_columns(spread(self.rows))
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Cache a form of the points until the ``with`` block ends."""
+        self._kept.append(rows.persist())
+        return rows
 
     def total(self, add: Callable[[Block, np.ndarray], None], shape: tuple[int, int]) -> np.ndarray:
         """One pass that sums statistics per slot, in an array of shape (statistics, slots).
@@ -91,7 +92,7 @@ class PointCache:
             for table in _gather(batches, _COORDINATES_PER_BLOCK // len(coords)):
                 yield pa.record_batch({"block": [Block.of(table, coords, by, weight).pack()]})
 
-        return spread(self.rows).mapInArrow(pack, "block binary").persist()
+        return self.keep(spread(self.rows).mapInArrow(pack, "block binary"))
 
     @cached_property
     def _partitions(self) -> int:

@@ -21,18 +21,23 @@ class Size(NamedTuple):
     fits_broadcast: bool
 
 
-def measure(table: DataFrame, expansion: float = 1.0) -> Size:
+def measure(table: DataFrame, expansion: float = 1.0, most_rows: int | None = None) -> Size:
     """Check a table's bytes against the broadcast limit.
 
     That takes a pass over the table, unless its plan proves it small, as a ``limit`` does.
 
     Args:
         expansion: How many times larger than the raw columns the shipped form is.
+        most_rows: A bound on the rows, if one is known. For fixed-width columns it saves the pass.
     """
     limit = max_broadcast_bytes(table.sparkSession) / expansion
-    most_rows, width = _plan(table).maxRows(), _row_width(table)
-    if isinstance(width, int) and most_rows.isDefined() and most_rows.get() * width <= limit:
-        return Size(most_rows.get(), True)
+    width = _row_width(table)
+    if isinstance(width, int):
+        if most_rows is not None:
+            return Size(most_rows, most_rows * width <= limit)
+        planned = _plan(table).maxRows()
+        if planned.isDefined() and planned.get() * width <= limit:
+            return Size(planned.get(), True)
     rows, size = table.agg(F.count("*"), F.sum(F.lit(width))).collect()[0]
     return Size(rows, (size or 0) <= limit)
 

@@ -29,11 +29,11 @@ NEAREST = StructField(
     ArrayType(StructType().add("rank", "double").add("id", "long").add("distance", "double")),
 )
 
-_SLICE = StructField("_slice", LongType())
+SLICE = StructField("_slice", LongType())
 _HOME = StructField("_home", LongType())
 # Names a site that was copied from another tile, so that a second copy can be told from a twin.
 _COPY = StructField("_copy", LongType())
-_ADDRESS = [TILE.name, _SLICE.name]
+ADDRESS = [TILE.name, SLICE.name]
 _SAMPLES_PER_SLICE = 32
 
 
@@ -55,17 +55,17 @@ class TiledSearch:
         if tiling.largest_crowd > rows_per_task(sites.sparkSession) / 10:
             # Of many sites at one position, only the k lowest ids can be anyone's answer.
             sites = first_per_group(sites, position, ["id"], search.k, "_place").drop("_place")
-        tasks = _TileTasks(tiling, self._slices_per_tile(tiling))
+        tasks = TileTasks(tiling, self.slices_per_tile(tiling))
 
-        site_schema = StructType([*sites.schema, _COPY, TILE, _SLICE])
+        site_schema = StructType([*sites.schema, _COPY, TILE, SLICE])
         sites = sites.withColumn(_COPY.name, F.lit(None).cast("long"))
 
         def send(rows: DataFrame, task: Callable, *extras: StructField) -> DataFrame:
-            schema = StructType([*rows.schema, *extras, TILE, _SLICE])
+            schema = StructType([*rows.schema, *extras, TILE, SLICE])
             return rows.withColumn("_salt", salt(rows)).mapInArrow(task, schema)
 
         def meet(sides: list[DataFrame], task: Callable, schema: StructType) -> DataFrame:
-            left, right = (by_tile(side, self.count + n_sites, _SLICE.name) for side in sides)
+            left, right = (by_tile(side, self.count + n_sites, SLICE.name) for side in sides)
             # Spark counts a function's parameters, and would take a method's ``self`` for one.
             return left.cogroup(right).applyInArrow(lambda one, other: task(one, other), schema)
 
@@ -75,7 +75,7 @@ class TiledSearch:
         sides = [send(points, tasks.send_points), residents.union(copies)]
         return meet(sides, tasks.answer, StructType([*points.schema, NEAREST]))
 
-    def _slices_per_tile(self, tiling: Tiling) -> np.ndarray:
+    def slices_per_tile(self, tiling: Tiling) -> np.ndarray:
         """A tile that draws more points than one task should take is searched by several."""
         _, _, asked = _questions(tiling, self.sample)
         tiles = np.concatenate([tiling.of_rows(self.sample), asked])
@@ -84,7 +84,7 @@ class TiledSearch:
 
 
 @dataclass(frozen=True)
-class _TileTasks:
+class TileTasks:
     """The steps that run on executors. A point goes to one slice of a tile, a site to all."""
 
     tiling: Tiling
@@ -92,7 +92,7 @@ class _TileTasks:
 
     def send_points(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield self._to_one_slice(batch, self.tiling.of_rows(batch))
+            yield self.to_one_slice(batch, self.tiling.of_rows(batch))
 
     def send_sites(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,18 +103,18 @@ class _TileTasks:
         for batch in batches:
             rows, homes, asked = _questions(self.tiling, batch)
             questions = batch.take(rows).append_column(_HOME.name, pa.array(homes))
-            yield self._to_one_slice(questions, asked)
+            yield self.to_one_slice(questions, asked)
 
     def lend_sites(self, questions: pa.Table, sites: pa.Table) -> pa.Table:
         """Address the sites that are nearest to any asking point to that point's tile."""
         if not questions.num_rows or not sites.num_rows:
             return sites.slice(0, 0)
-        tree = self._tree(sites)
-        found, _ = tree.nearest(*self._arrays(questions))
+        tree = self.tree(sites)
+        found, _ = tree.nearest(*self.arrays(questions))
         wanted = (column(questions, _HOME.name, np.int64) << 32 | found)[found != NO_SITE]
         homes, places = np.divmod(np.unique(wanted), 1 << 32)
         names = pa.array(sites[TILE.name][0].as_py() << 32 | places)
-        lent = sites.take(tree.rows[places]).drop_columns([_COPY.name, *_ADDRESS])
+        lent = sites.take(tree.rows[places]).drop_columns([_COPY.name, *ADDRESS])
         addressed = self._to_all_slices(lent.append_column(_COPY.name, names), homes)
         return pa.concat_tables(addressed)
 
@@ -123,17 +123,17 @@ class _TileTasks:
         names = sites[_COPY.name].fill_null(-1).to_numpy()
         keep = names < 0
         keep[np.unique(names, return_index=True)[1]] = True
-        found = nearest_lists(self._tree(sites.filter(keep)), *self._arrays(points))
-        return points.drop_columns(_ADDRESS).append_column(NEAREST.name, found)
+        found = nearest_lists(self.tree(sites.filter(keep)), *self.arrays(points))
+        return points.drop_columns(ADDRESS).append_column(NEAREST.name, found)
 
-    def _tree(self, sites: pa.Table) -> KdTree:
+    def tree(self, sites: pa.Table) -> KdTree:
         warm_up()
         return site_tree(sites, self.tiling.coords, self.tiling.by, self.tiling.sample.search)
 
-    def _arrays(self, rows: ArrowRows) -> tuple[np.ndarray, np.ndarray]:
+    def arrays(self, rows: ArrowRows) -> tuple[np.ndarray, np.ndarray]:
         return matrix(rows, self.tiling.coords), group_keys(rows, self.tiling.by)
 
-    def _to_one_slice(self, rows: ArrowRows, tiles: np.ndarray) -> ArrowRows:
+    def to_one_slice(self, rows: ArrowRows, tiles: np.ndarray) -> ArrowRows:
         slices = column(rows, "_salt", np.int64) % self.slices[tiles]
         return _addressed(rows.drop_columns("_salt"), tiles, slices)
 
@@ -145,7 +145,7 @@ class _TileTasks:
 
 def _addressed(rows: ArrowRows, tiles: np.ndarray, slices: np.ndarray) -> ArrowRows:
     rows = rows.append_column(TILE.name, pa.array(tiles))
-    return rows.append_column(_SLICE.name, pa.array(slices))
+    return rows.append_column(SLICE.name, pa.array(slices))
 
 
 def _questions(tiling: Tiling, rows: ArrowRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

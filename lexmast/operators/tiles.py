@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +29,20 @@ def bounded_sample(rows: DataFrame, count: int, size: int) -> pa.Table:
     return rows.sample(min(1.0, min(size, _MAX_SAMPLES) / max(count, 1)), seed=0).toArrow()
 
 
-def by_tile(rows: DataFrame, count: int, *slices: str) -> GroupedData:
-    """Group rows by tile, in enough tasks for ``count`` rows and for every core.
+def to_tiles(rows: DataFrame, count: int, *slices: str) -> DataFrame:
+    """Shuffle rows by tile, into enough tasks for ``count`` rows and for every core.
 
     Left to itself, Spark would size the tasks by their bytes, which are few for the work they take.
     """
     spark = rows.sparkSession
     tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(count / rows_per_task(spark)))
     # Renaming gives the columns new identities, so two views of one table can be cogrouped.
-    placed = rows.toDF(*rows.columns).repartition(min(tasks, _MAX_TILES), TILE.name, *slices)
-    return placed.groupBy(TILE.name, *slices)
+    return rows.toDF(*rows.columns).repartition(min(tasks, _MAX_TILES), TILE.name, *slices)
+
+
+def by_tile(rows: DataFrame, count: int, *slices: str) -> GroupedData:
+    """The rows of ``to_tiles``, grouped."""
+    return to_tiles(rows, count, *slices).groupBy(TILE.name, *slices)
 
 
 @dataclass(frozen=True)
@@ -81,6 +85,14 @@ class Tiling:
     def size(self) -> int:
         return 1 << self.depth
 
+    def outline(self) -> Tiling:
+        """The same tiles without the sampled sites, which is far less to send to every task."""
+        return replace(self, sample=self.sample.top(self.depth))
+
+    def clearance(self, points: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """How far each point lies from the rim of its tile."""
+        return self.sample.clearance(points, keys, self.depth)
+
     def within(self, points: np.ndarray, keys: np.ndarray, radius) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point and a tile that may hold sites of its group within its radius.
 

@@ -96,12 +96,7 @@ def kmeans_weighted_towers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centroids from 500 seeds, with every tower weighing as much as its measurements."""
     export = tower_table(spark, data_dir)
     points = points_to_cluster(export, [F.greatest("samples", F.lit(1)).alias("samples")])
-    clusters = kmeans.kmeans(points, first_seeds(export, 500), weight="samples", relabel=True)
-    return (
-        as_lon_lat(clusters)
-        .withColumn("total_weight", F.col("weight").cast("long"))
-        .drop("weight")
-    )
+    return as_lon_lat(kmeans.weighted_kmeans(points, first_seeds(export, 500), "samples"))
 
 
 def kmeans_great_circle(spark: SparkSession, data_dir: str) -> DataFrame:

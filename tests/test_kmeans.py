@@ -1,23 +1,27 @@
 import math
+import pickle
 from collections import Counter
 from itertools import islice, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lexmast.functions.geo import GLOBE, direction, unit_vector
+from lexmast.kernels.kdtree import TREE_EXPANSION
+from lexmast.kernels.tally import Tally
 from lexmast.operators import diagnostics
 from lexmast.operators.grouped_kmeans import kmeans_by_group
-from lexmast.operators.kmeans import Lloyd, kmeans
+from lexmast.operators.kmeans import Lloyd, kmeans, weighted_kmeans
 from lexmast.operators.nearest import assign_nearest
 from lexmast.operators.point_cache import PointCache
 from lexmast.plans import clustering
 from lexmast.plans.towers_sql import IS_POINT, IS_SEED, ON_MAP, SEED_ID, X_Y
-from lexmast.session import MAX_BROADCAST_BYTES
+from lexmast.session import MAX_BROADCAST_BYTES, settings
 from tests import brute_force
-from tests.support import assert_same_rows, point_frame, rows_of, run_sql, seed_frame, settings
+from tests.support import assert_same_rows, point_frame, rows_of, run_sql, seed_frame
 
 # Points and seeds (id, x) on a line, iterations, the centroids left, and the final labels.
 ON_A_LINE = {
@@ -72,12 +76,18 @@ def centroid_rows(iteration, labels=None):
 
 def test_centroids_move_to_the_broadcast_path_once_they_are_few(spark):
     points, seeds, expected = town_run(spark)
-    with settings(spark, {MAX_BROADCAST_BYTES: str(24 * 55)}):
+    with settings(spark, {MAX_BROADCAST_BYTES: str(24 * 55 * TREE_EXPANSION)}):
         trained = kmeans(points, seeds, 3)
     assert_same_rows(trained.drop("weight"), centroid_rows(next(islice(expected, 2, None))))
 
 
-def test_lost_cache_blocks_are_computed_again(spark):
+@pytest.mark.parametrize("k", [4096, 4097, 6000])
+def test_the_size_check_covers_the_index_that_is_shipped(k):
+    centroids = pa.table([np.arange(k), *np.random.default_rng(0).random((2, k))], ["id", "x", "y"])
+    assert len(pickle.dumps(Tally(centroids, ["x", "y"], []))) <= TREE_EXPANSION * centroids.nbytes
+
+
+def test_lost_cache_blocks_are_computed_again(spark, either_path):
     points, seeds, expected = town_run(spark)
     with PointCache(points) as cache:
         lloyd = Lloyd(cache)
@@ -104,7 +114,7 @@ def test_a_failed_task_in_every_scan_changes_nothing(spark, either_path):
 
 def test_partial_sums_can_be_added_up_on_the_cluster(spark):
     points, seeds, expected = town_run(spark)
-    with settings(spark, {MAX_BROADCAST_BYTES: "2000"}):
+    with settings(spark, {MAX_BROADCAST_BYTES: str(2000 * TREE_EXPANSION)}):
         trained = kmeans(points.repartition(7), seeds, 2)
     assert_same_rows(trained.drop("weight"), centroid_rows(next(islice(expected, 1, None))))
 
@@ -131,6 +141,12 @@ def test_a_weight_pulls_like_that_many_points(spark, either_path):
     assert_same_rows(trained, [(1, 6.0, 3.0, 2, 4.0), (2, 50.0, 50.0, 1, 5.0)])
 
 
+def test_whole_weights_are_summed_exactly(spark):
+    points = point_frame(spark, [(0, 0), (0, 0)]).withColumn("w", F.col("row_id") * (2**53 - 1) + 1)
+    trained = weighted_kmeans(points, seed_frame(spark, [(1, 0, 0)]), "w", 1)
+    assert rows_of(trained) == [(1, 0.0, 0.0, 2, 2**53 + 1)]
+
+
 def test_groups_do_not_affect_each_other(spark, either_path):
     points = point_frame(spark, [(x, 0) for x in (0, 1, 2, 4, 5, 8)])
     points = points.withColumn("g", F.col("row_id") % 3)
