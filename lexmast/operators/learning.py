@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmast.functions.geo import PLANE
-from lexmast.kernels.arrays import column, matrix
-from lexmast.kernels.center_search import CenterSearch, Guess
+from lexmast.kernels.arrays import matrix
+from lexmast.kernels.center_search import CenterSearch
 from lexmast.operators.grid_summary import GridSummary, distinct_positions, grid_summary
 from lexmast.operators.kmeans import DEFAULT_ITERATIONS, Lloyd, Model, require_positive
 from lexmast.operators.nearest import assign_nearest
 from lexmast.operators.point_cache import PointCache
+from lexmast.operators.summary_search import search_centroids
 from lexmast.session import small_frame
 
 # A summary has too few cells to say anything about more clusters than this.
@@ -37,27 +38,17 @@ _SCORED_FITS = (
 def approx_kmeans(points: DataFrame, seeds: DataFrame, iterations: int, seed: int = 0) -> DataFrame:
     """Centroids about as good as ``iterations`` iterations from the seeds give, in five passes.
 
-    The first iteration is exact, because it decides which seeds survive, and so is the last. Those
-    between run on the summary, followed by a few swaps in case it led to a poorer local optimum.
-    More clusters than a summary can serve are iterated exactly throughout.
+    The first iteration and the last two are exact. Those between run on a summary of the points
+    around each centroid, in the same way for any number of points and of seeds.
 
     Returns:
         The centroids, with the exact ``n_points`` and ``sse`` of the points nearest to each.
     """
     require_positive(iterations=iterations)
-    summary = grid_summary(points, seed)
     with PointCache(points) as cache:
         lloyd = Lloyd(cache)
-        [model] = lloyd.step([lloyd.start(seeds)])
-        if isinstance(model.centroids, pa.Table) and 0 < len(model.centroids) <= MAX_LEARNED_K:
-            start = model.centroids.select(["id", *PLANE])
-            ids = column(start, "id", np.int64)
-            search = CenterSearch(summary.means, summary.counts, seed)
-            guess = search.settle(Guess(ids, matrix(start, PLANE)), iterations, min_gain=0)
-            guess = search.improve(search.grow(guess, ids), _SWAPS)
-            found = pa.table([guess.ids, *guess.centers], schema=start.schema)
-            model = Model(found, iteration=iterations - 1)
-        [model] = lloyd.advance([model], iterations + 1 - model.iteration)
+        start = lloyd.start(search_centroids(cache.rows, seeds, iterations, seed))
+        [model] = lloyd.advance([start], 3)
     return lloyd.labelling(model).where(F.col("n_points") > 0).drop("weight")
 
 

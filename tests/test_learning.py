@@ -8,12 +8,22 @@ import pytest
 
 from lexmast.operators import learning
 from lexmast.operators.hierarchy import cluster_hierarchy
+from lexmast.operators.kmeans import Lloyd
 from lexmast.operators.mixture import fit_blob_mixture
 from lexmast.operators.seeding import farthest_first
 from lexmast.plans import learning as plans
 from lexmast.plans.towers_sql import IS_POINT, IS_SEED, ON_MAP, SEED_ID, X_Y
+from lexmast.session import settings
 from tests import brute_force
-from tests.support import assert_same_rows, plan_of, point_frame, rows_of, run_sql, seed_frame
+from tests.support import (
+    SMALL_LIMITS,
+    assert_same_rows,
+    plan_of,
+    point_frame,
+    rows_of,
+    run_sql,
+    seed_frame,
+)
 
 FINITE_XY = "isfinite(x) AND isfinite(y)"
 
@@ -65,6 +75,28 @@ def test_approximate_kmeans_keeps_a_seed_that_attracts_a_single_point(spark):
     assert rows_of(clusters) == [pytest.approx(row, abs=0.1) for row in [(1, 0.75), (2, 2.25)]]
 
 
+def test_approximate_kmeans_is_the_same_beyond_the_size_limits(spark, tiny_data_dir):
+    within = rows_of(plans.approx_kmeans(spark, tiny_data_dir))
+    with settings(spark, SMALL_LIMITS):
+        assert_same_rows(plans.approx_kmeans(spark, tiny_data_dir), within)
+
+
+def test_approximate_kmeans_needs_few_passes_for_many_seeds(spark, blobs, monkeypatch):
+    passes, step = [], Lloyd.step
+    monkeypatch.setattr(Lloyd, "step", lambda *given: passes.append(1) or step(*given))
+    seeds = np.column_stack([np.arange(1100), blobs[:1100]])
+    frames = point_frame(spark, blobs), seed_frame(spark, [(int(n), x, y) for n, x, y in seeds])
+    clusters = learning.approx_kmeans(*frames, 50).orderBy("id").toPandas()
+    assert_figures_fit(clusters, blobs)
+    assert clusters["sse"].sum() <= 1.05 * baseline_error(blobs, seeds, 50) and len(passes) == 3
+
+
+def test_approximate_kmeans_without_points_or_seeds(spark):
+    points, seeds = point_frame(spark, [(0, 0), (2, 0)]), seed_frame(spark, [(1, 0, 0)])
+    assert rows_of(learning.approx_kmeans(points.limit(0), seeds, 50)) == []
+    assert rows_of(learning.approx_kmeans(points, seeds.limit(0), 50)) == [(-1, 1.0, 0.0, 2, 2.0)]
+
+
 def assert_fits_are_sound(fits, points, max_k):
     errors = []
     for k in range(2, max_k + 1):
