@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lexmast.functions.geo import PLANE, grid_steps, on_map, plane_position
 from lexmast.functions.numbers import sum_or_zero
+from lexmast.kernels.tally import NO_CLUSTER
 from lexmast.operators.components import label_components
-from lexmast.operators.joins import Lookup, lookup_join
+from lexmast.operators.joins import Lookup
 from lexmast.operators.kmeans import update_centroids
 from lexmast.operators.nearest import assign_nearest, nearest_sites, neighbour
 from lexmast.session import materialize
@@ -41,8 +42,8 @@ def split_map_regions(towers: DataFrame, parts: int = 200, max_depth: int = 16)
     )
     coarse = materialize(placed.groupBy("coarse_x", "coarse_y").count())
     capacity = coarse.agg(sum_or_zero("count")).collect()[0][0] // parts
-    crowded = coarse.where(F.col("count") > capacity)
-    fine = lookup_join(placed, crowded, ["coarse_x", "coarse_y"], "semi").groupBy("x", "y").count()
+    crowded = Lookup(coarse.where(F.col("count") > capacity), stored=True)
+    fine = crowded.join(placed, ["coarse_x", "coarse_y"], "semi").groupBy("x", "y").count()
     boxes = _enclosing_boxes(coarse.toDF("x", "y", "count"), range(coarse_depth + 1)).union(
         _enclosing_boxes(fine, range(coarse_depth + 1, max_depth + 1))
     )
@@ -90,31 +91,35 @@ def _enclosing_boxes(counts: DataFrame, depths: range) -> DataFrame:
 def stitch_region_clusters(labelled: DataFrame, degrees: float = 1) -> DataFrame:
     """Turn clusterings of separate square regions into one clustering of the whole map.
 
-    Two regional clusters are pieces of one if both reach their common border, each is the other's
-    nearest across it, and their centres are closer than those of whole clusters of their size would
-    be. Pieces are joined along any chain, and every tower then goes to the nearest joined centre,
-    whatever its region.
+    First every tower goes to the nearest regional centre, whatever its region. That frees towers
+    which a border had forced on a remote seed, and those of seedless regions, whose label -1 is no
+    cluster. Two of the resulting clusters are pieces of one if both reach their common border, each
+    is the other's nearest across it, and their centres are closer than those of whole clusters of
+    their size would be. Pieces are joined along any chain, and every tower then goes to the nearest
+    joined centre.
 
     Args:
         labelled: Towers with ``row_id``, their region, its ``centroid`` label, ``lon`` and ``lat``.
 
     Returns:
         Per tower, its ``region_centroid``, its ``cluster_id`` on the whole map, that cluster's
-        centre, and the number of regional pieces it was made from.
+        centre, and the number of regional pieces it was made from. If no region has a cluster, all
+        ids are -1 and the rest is null.
     """
     points = materialize(
         labelled.withColumns(plane_position()).select(
             "row_id", *REGION, F.col("centroid").alias("region_centroid"), *PLANE
         )
     )
-    pieces = materialize(
-        points.groupBy(*REGION, "region_centroid").agg(
-            F.min("row_id").alias("id"),
-            F.count("*").alias("n_towers"),
-            *(F.avg(axis).alias(axis) for axis in PLANE),
-            F.sqrt(F.var_pop("x") + F.var_pop("y")).alias("radius"),
-        )
+    regional = materialize(
+        points.where(F.col("region_centroid") != NO_CLUSTER)
+        .groupBy(*REGION, "region_centroid")
+        .agg(F.min("row_id").alias("id"), *(F.avg(axis).alias(axis) for axis in PLANE))
     )
+    radius = F.sqrt(F.var_pop("x") + F.var_pop("y")).alias("radius")
+    size = F.count("*").alias("n_towers")
+    freed = update_centroids(assign_nearest(points, regional), size, radius)
+    pieces = materialize(freed.join(regional.select("id", *REGION), "id"))
     joined = label_components(pieces, "id", _cut_pairs(pieces, degrees))
     joined = joined.withColumnRenamed("component", "centroid")
     centres = Lookup(
@@ -125,7 +130,7 @@ def stitch_region_clusters(labelled: DataFrame, degrees: float = 1) -> DataFrame
     relabelled = assign_nearest(points, centres.table.toDF("id", *PLANE, "n_pieces")).select(
         "row_id", *REGION, "region_centroid", F.col("centroid").alias("cluster_id")
     )
-    return centres.join(relabelled, ["cluster_id"])
+    return centres.join(relabelled, ["cluster_id"], "left")
 
 
 def _cut_pairs(pieces: DataFrame, degrees: float) -> DataFrame:

@@ -9,7 +9,7 @@ from lexmast.operators import coverage, regions, service_areas
 from lexmast.operators.density import density_clusters
 from lexmast.operators.sketches import cells_per_region
 from lexmast.operators.towers import cluster_towers, mapped_towers, towers_to_points
-from lexmast.plans.inputs import EXPORT_ORDER, tower_table
+from lexmast.plans.inputs import tower_table
 from lexmast.sources.tables import read_table
 
 
@@ -59,7 +59,7 @@ def split_map_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stitch_region_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster each one-degree region from up to four seeds, then repair what the borders cut."""
+    """Cluster each one-degree region around all its LTE towers, then repair what borders cut."""
     placed = mapped_towers(tower_table(spark, data_dir)).withColumns(region(1))
-    regional = cluster_towers(placed, 4, order_by=EXPORT_ORDER, by=regions.REGION, keep=["row_id"])
+    regional = cluster_towers(placed, by=regions.REGION, keep=["row_id"])
     return regions.stitch_region_clusters(regional, degrees=1)

@@ -9,7 +9,7 @@ from lexmast.operators import coverage, regions, service_areas
 from lexmast.operators.density import density_clusters
 from lexmast.operators.sketches import cells_per_region
 from lexmast.operators.towers import as_lon_lat
-from lexmast.plans import spatial, spatial_sql
+from lexmast.plans import clustering, spatial, spatial_sql
 from lexmast.plans.towers_sql import HAS_CELL_KEY, IS_POINT, ON_MAP, X_Y
 from tests import brute_force
 from tests.support import assert_same_rows, point_frame, rows_of, run_sql, tower_frame
@@ -136,6 +136,22 @@ def test_stitching_joins_a_town_on_a_corner_but_not_its_neighbours(spark):
     )
 
 
+def test_towers_of_a_cut_town_are_joined_and_its_neighbours_stay_apart(spark, tmp_path):
+    # The first town has seeds on both sides of a border. The second has one seed, and spills into
+    # a region whose only seed is in the third. The last spills into a region without any.
+    towns = [(1.0, 0.5), (3.0, 0.5), (3.5, 0.5), (0.7, 0.5), (1.3, 0.5), (8.0, 0.5)]
+    seeds = [(0.99, 0.5), (1.01, 0.5), (2.99, 0.5), *towns[2:5], (7.99, 0.5)]
+    places = np.repeat(towns, 100, axis=0) + np.random.default_rng(0).normal(0, 0.02, (600, 2))
+    rows = [tower("GSM", *place) for place in places]
+    rows += [tower("LTE", *place, cell=cell) for cell, place in enumerate(seeds)]
+    tower_frame(spark, rows).write.parquet(str(tmp_path / "towers.parquet"))
+    stitched = spatial.stitch_region_clusters(spark, str(tmp_path)).orderBy("row_id").toPandas()
+    by_town = stitched.groupby((stitched["row_id"] - 1) // 100)
+    assert by_town["region_centroid"].nunique().tolist() == [2, 2, 1, 1, 1, 2]
+    assert by_town["cluster_id"].nunique().max() == 1 and stitched["cluster_id"].nunique() == 6
+    assert by_town["n_pieces"].max().tolist() == [2, 1, 1, 1, 1, 1]
+
+
 def test_stitched_towers_all_go_to_their_nearest_centre(spark, data_dir):
     points = run_sql(
         f"SELECT {X_Y} FROM towers WHERE {IS_POINT} AND {ON_MAP} ORDER BY row_id", data_dir
@@ -146,6 +162,8 @@ def test_stitched_towers_all_go_to_their_nearest_centre(spark, data_dir):
     nearest = brute_force.distances(points, np.unique(centres, axis=0)).min(axis=1)
     assert np.hypot(*(points - centres).T) == pytest.approx(nearest)
     assert stitched["n_pieces"].max() > 1
+    regional = clustering.cluster_towers_per_region(spark, data_dir).orderBy("row_id").toPandas()
+    assert stitched["region_centroid"].tolist() == regional["centroid"].tolist()
 
 
 def test_cell_estimates_are_within_five_percent(spark, data_dir):
