@@ -22,20 +22,21 @@ def hull_corners(clusters: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarr
 
 def _chain(rows: np.ndarray, clusters: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """What is left of the rows when only left turns remain within each cluster."""
-    # Clear right turns are removed in bulk for as long as that pays; the exact walk does the rest.
+    # Other turns are removed in bulk for as long as that pays; the exact walk does the rest.
     while len(rows) > 2:
         a, b, c = rows[:-2], rows[1:-1], rows[2:]
+        corners = np.array([x[a], y[a], x[b], y[b], x[c], y[c]])
         with np.errstate(over="ignore", invalid="ignore"):
-            turn, doubt = _turn(x[a], y[a], x[b], y[b], x[c], y[c])
-        dents = np.flatnonzero((clusters[a] == clusters[c]) & (turn < -doubt))
+            turn, doubt = _turn(*corners)
+            is_dent, is_close = turn < -doubt, np.abs(turn) <= doubt
+            is_dent[is_close] = _is_proven_dent(*corners[:, is_close])
+        dents = np.flatnonzero((clusters[a] == clusters[c]) & is_dent)
         rows = np.delete(rows, dents + 1)
         if 32 * len(dents) < len(rows):
             break
     kept = []
     for point in zip(rows.tolist(), clusters[rows].tolist(), x[rows].tolist(), y[rows].tolist()):
-        while len(kept) > 1 and kept[-2][1] == point[1] and not _turns_left(
-            kept[-2], kept[-1], point
-        ):
+        while len(kept) > 1 and kept[-2][1] == point[1] and not _turns_left(*kept[-2:], point):
             kept.pop()
         kept.append(point)
     return np.array([row for row, *_ in kept], np.int64)
@@ -47,6 +48,23 @@ def _turn(ax, ay, bx, by, cx, cy):
     return left - right, 1e-15 * (abs(left) + abs(right)) + 1e-300
 
 
+def _is_proven_dent(ax, ay, bx, by, cx, cy) -> np.ndarray:
+    """True where arithmetic without any rounding shows a right turn or a straight line."""
+    ends, starts = np.array([bx, cy, by, cx]), np.array([ax, ay, ay, ax])
+    sides = ends - starts
+    is_exact = (sides + starts == ends) & (ends - sides == starts)
+    is_exact &= (sides == 0) | (np.abs(sides) > 1e-100) & (np.abs(sides) < 1e100)
+    (left, left_error), (right, right_error) = _product(*sides[:2]), _product(*sides[2:])
+    return is_exact.all(axis=0) & np.where(left == right, left_error <= right_error, left < right)
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A rounded product and exactly what the rounding lost, by Dekker's splitting."""
+    a_high, b_high = ((scaled := v * (2**27 + 1)) - (scaled - v) for v in (a, b))
+    a_low, b_low, rounded = a - a_high, b - b_high, a * b
+    return rounded, a_low * b_low - (rounded - a_high * b_high - a_low * b_high - a_high * b_low)
+
+
 def _turns_left(a: tuple, b: tuple, c: tuple) -> bool:
     values = (*a[2:], *b[2:], *c[2:])
     turn, doubt = _turn(*values)

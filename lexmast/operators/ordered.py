@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmast.functions.numbers import as_column
+from lexmast.operators.joins import lookup_join
 from lexmast.session import materialize
 
 _BLOCK_BITS = 14
+_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,15 @@ def first_per_group(
 
     For ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000), Spark applies the
     limit in every partition before the shuffle, so a huge group costs no more than a small one.
+    Beyond that, all rows are numbered range by range, and each group's first number is taken off.
     """
+    if n > int(rows.sparkSession.conf.get(_GROUP_LIMIT)):
+        numbered = running_totals(rows, [*by, *order], _number=F.lit(1))
+        numbered = materialize(numbered.withColumn("_group", F.struct(*by)))
+        firsts = numbered.groupBy("_group").agg(F.min("_number").alias("_first"))
+        place = F.col("_number") - F.col("_first") + 1
+        kept = lookup_join(numbered, firsts, ["_group"]).where(place <= n)
+        return kept.select(*rows.columns, place.cast("int").alias(rank))
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= n)
 

@@ -100,18 +100,21 @@ def word_count_all_scripts(lines: DataFrame) -> DataFrame:
     """A word count that keeps accents and the letters of every script.
 
     Text is split at all Unicode white space, and composed and decomposed spellings count together.
-    Spark has no Unicode normalisation, so that step runs in Python, once per distinct token.
+    Spark has no Unicode normalisation, so that step runs in Python, once for each distinct token
+    that is not pure ASCII.
     """
     fold = F.arrow_udf(_fold_tokens, StringType()).asNondeterministic()
-    return (
+    is_ascii = F.octet_length("token") == F.length("token")
+    # Tested as an aggregate, the flag stays above the shuffle, which both branches then share.
+    tokens = (
         lines.select(F.explode(F.split("text", r"\p{IsWhite_Space}")).alias("token"))
         .groupBy("token")
-        .count()
-        .select(fold("token").alias("word"), "count")
-        .transform(drop_empty_words)
-        .groupBy("word")
-        .agg(F.sum("count").alias(COUNT))
+        .agg(F.count("*").alias("count"), F.bool_and(is_ascii).alias("is_ascii"))
     )
+    plain_word = F.when(F.col("is_ascii"), text.normalized("token"))
+    plain = tokens.select(plain_word.alias("word"), "count")
+    folded = tokens.where(~F.col("is_ascii")).select(fold("token"), "count")
+    return drop_empty_words(plain.union(folded)).groupBy("word").agg(F.sum("count").alias(COUNT))
 
 
 def _fold_tokens(tokens: pa.Array) -> pa.Array:

@@ -10,9 +10,9 @@ from lexmast.operators.components import connected_components
 from lexmast.operators.joins import lookup_join
 from lexmast.operators.ordered import Ordering, count_up, first_per_group, running_totals
 from lexmast.operators.sizes import measure
-from lexmast.session import MAX_BROADCAST_BYTES, small_frame
+from lexmast.session import MAX_BROADCAST_BYTES, settings, small_frame
 from tests import brute_force
-from tests.support import assert_same_rows, plan_of, settings
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -79,3 +79,11 @@ def test_components_of_chains_stars_and_loops(spark, either_path):
     edges += [(5000, n) for n in range(2000, 2030)] + [(7000, 7000), (3, 2), (3, 2)]
     found = connected_components(small_frame(spark, edges, "a long, b long"))
     assert_same_rows(found, list(brute_force.components(edges).items()))
+
+
+def test_the_first_thousands_of_a_group_need_no_window_over_it(spark):
+    rows = spark.range(6000).select("id", F.nullif(F.col("id") % 2, F.lit(1)).alias("g"))
+    first = first_per_group(rows, ["g"], [F.desc("id")], 1200, "place")
+    expected = [(n, None if n % 2 else 0, (5999 - n) // 2 + 1) for n in range(3600, 6000)]
+    assert_same_rows(first, expected)
+    assert "Window" not in plan_of(first)

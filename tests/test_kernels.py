@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lexmast.kernels import hull
 from lexmast.kernels.anchors import ANCHOR_SEARCH, Anchors
 from lexmast.kernels.hull import hull_corners
 from lexmast.kernels.kdtree import NO_SITE, KdTree, Search
@@ -92,3 +93,16 @@ def test_voronoi_areas_match_exact_clipping(positions):
     tree = KdTree(np.arange(len(positions)), sites, np.zeros(len(positions), np.int8), Search(3))
     expected = [brute_force.voronoi_area(site, positions, rectangle) for site in positions]
     assert Cells.whole(sites, rectangle).cut_by(tree).areas() == pytest.approx(expected, rel=1e-8)
+
+
+@pytest.mark.parametrize("slope", [0.0, 2.0, 1 / 3])
+def test_points_on_a_line_leave_the_hull_in_bulk(slope, monkeypatch):
+    one_by_one, turns_left = [], hull._turns_left
+    monkeypatch.setattr(hull, "_turns_left", lambda *abc: one_by_one.append(1) or turns_left(*abc))
+    x = 13 + np.arange(20_000) / 1000
+    y = x * slope
+    corners = hull_corners(np.zeros(len(x), int), x, y)
+    assert len(one_by_one) < 2000 and {0, len(x) - 1} <= set(corners.tolist())
+    some = np.column_stack([x, y])[:300]
+    found = hull_corners(np.zeros(len(some), int), *some.T)
+    assert list(map(tuple, some[found])) == list(map(tuple, brute_force.hull(some)))

@@ -182,3 +182,10 @@ def test_vocabulary_estimates_are_within_five_percent(spark, data_dir):
     daily = sketches.daily_vocabulary_sketches(spark.read.parquet(f"{data_dir}/book_lines.parquet"))
     exact = len({word for day in days[2:6] for word in by_day[day]})
     assert sketches.vocabulary_between(daily, days[2], days[5]) == pytest.approx(exact, rel=0.05)
+
+
+def test_ascii_tokens_never_reach_python(spark, monkeypatch):
+    monkeypatch.setattr(words, "_fold_token", lambda token: "python")
+    counts = words.word_count_all_scripts(small_frame(spark, [("Tea, tea thé",)], "text string"))
+    assert sorted(map(tuple, counts.collect())) == [("python", 1), ("tea", 2)]
+    assert "ReusedExchange" in plan_of(counts)
