@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from lexmast.session import CHECKPOINT_DIR, build_session
-from tests.support import SMALL_LIMITS, settings
+from lexmast.session import CHECKPOINT_DIR, build_session, settings
+from tests.support import SMALL_LIMITS
 
 
 @pytest.fixture(scope="session")
@@ -28,14 +28,28 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_data_dir() -> str:
+    """Tables with nulls, repeated rows and repeated keys, if the data folder has them."""
+    if not os.path.isdir(folder := _data_folder("odd")):
+        pytest.skip(f"there is no {folder}")
+    return folder
 
 
 @pytest.fixture

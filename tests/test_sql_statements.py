@@ -103,3 +103,8 @@ def test_analysis_matches_its_statement(spark, data_dir, analysis):
 @pytest.mark.parametrize("analysis", COSTLY_STATEMENTS)
 def test_analysis_matches_its_costly_statement(spark, tiny_data_dir, analysis):
     assert_matches(analysis(spark, tiny_data_dir), COSTLY_STATEMENTS[analysis], tiny_data_dir)
+
+
+@pytest.mark.parametrize("analysis", STATEMENTS)
+def test_analysis_matches_its_statement_on_odd_rows(spark, odd_data_dir, analysis):
+    assert_matches(analysis(spark, odd_data_dir), STATEMENTS[analysis], odd_data_dir)
