@@ -42,7 +42,8 @@ def starter_findings(
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers = batch["id"].to_pylist()
-            yield pa.RecordBatch.from_pylist([_finding(Random(f"{seed}/{n}"), words) for n in numbers])
+            rows = [_finding(Random(f"{seed}/{number}"), words) for number in numbers]
+            yield pa.RecordBatch.from_pylist(rows)
 
     return spark.range(count).mapInArrow(draw, FINDINGS)
 
@@ -58,16 +59,17 @@ def _finding(random: Random, words: list[str]) -> dict:
 
 
 def _secret(random: Random, words: list[str]) -> tuple[str, str, tuple[str, ...]]:
-    """A value, the text around it with a bar in its place, and the paths where such things occur."""
+    """A value, the text around it with a bar in its place, and the paths where it may occur."""
     assigned = _assignment(random, _SECRET_NAMES)
     prefix = random.choice(KEY_PREFIXES)
     alphabet = ascii_uppercase + digits if prefix.isalpha() and prefix.isupper() else _ALPHANUMERIC
     issued = prefix + _drawn(random, alphabet, 16, random.choice([16, 40, 300]))
     password = _drawn(random, _ALPHANUMERIC + "!#$%*", 8, 24)
-    chosen = random.choice([str.lower, str.title])(random.choice(words)) + _drawn(random, digits, 2, 4)
+    word = random.choice([str.lower, str.title])(random.choice(words))
+    chosen = word + _drawn(random, digits, 2, 4)
     value, frame = random.choice(
         [
-            (issued, random.choice(["|", assigned, _assignment(random, ["key_id", *words[:50]])])),
+            (issued, random.choice(["|", assigned, _harmlessly_named(random)])),
             (_code(random), assigned),
             (_code(random), random.choice([assigned, "Authorization: Bearer |", "secret |"])),
             (password, random.choice([assigned, "password is |", "postgres://app:|@db/main"])),
@@ -82,7 +84,7 @@ def _false_alarm(random: Random, words: list[str]) -> tuple[str, str, tuple[str,
     some = random.choices(words, k=random.randint(3, 6))
     hint = random.sample(sorted(PLACEHOLDER_WORDS), random.randint(1, 3))
     assigned, plain = _assignment(random, _SECRET_NAMES), _assignment(random, words)
-    named = random.choice([_assignment(random, _HARMLESS_NAMES), f"{random.choice(_HARMLESS_NAMES)} |"])
+    named = _harmlessly_named(random)
     placeholder = random.choice(
         [
             random.choice("_-.").join([*hint, random.choice(_SECRET_NAMES)]),
@@ -106,7 +108,8 @@ def _false_alarm(random: Random, words: list[str]) -> tuple[str, str, tuple[str,
         [
             (placeholder, assigned, _PATHS + 2 * _EXAMPLE_PATHS),
             (compound, random.choice(["|", "|", "the key |"]), everywhere),
-            (random.choice([identifier, some[0] + some[1]]), random.choice(["|", plain]), everywhere),
+            (identifier, random.choice(["|", plain]), everywhere),
+            ("".join(some[: random.randint(1, 2)]), plain, everywhere),
             (serial, random.choice(["|", named, plain]), everywhere),
             (_code(random), named, everywhere),
             (_code(random), "|", _GENERATED_PATHS),
@@ -118,8 +121,14 @@ def _assignment(random: Random, names: Sequence[str]) -> str:
     return random.choice(_ASSIGNMENTS).format(random.choice(names))
 
 
+def _harmlessly_named(random: Random) -> str:
+    name = random.choice(_HARMLESS_NAMES)
+    return random.choice([_assignment(random, [name]), f"{name} |"])
+
+
 def _code(random: Random) -> str:
-    alphabets = (_HEX, _HEX, _HEX.upper(), _ALPHANUMERIC, _ALPHANUMERIC + "+/", ascii_lowercase + digits)
+    base_36, base_64 = ascii_lowercase + digits, _ALPHANUMERIC + "+/"
+    alphabets = (_HEX, _HEX, _HEX.upper(), base_36, _ALPHANUMERIC, base_64)
     return _drawn(random, random.choice(alphabets), 12, random.choice([24, 64]))
 
 

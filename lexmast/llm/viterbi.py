@@ -15,9 +15,11 @@ def best_states(sequences: Ragged, scores: np.ndarray, penalty: float) -> np.nda
 
     Args:
         sequences: Items, as row numbers of ``scores``.
-        scores: An array of shape (kinds of item, states), with at least two states.
+        scores: An array of shape (kinds of item, states).
     """
     states = scores.argmax(axis=1).take(sequences.values)
+    if scores.shape[1] == 1:
+        return states
     runner_up, winner = np.sort(scores, axis=1)[:, -2:].T
     runs = run_offsets(Ragged(states, sequences.offsets))
     leads = Ragged((winner - runner_up).take(sequences.values), runs).sums()
