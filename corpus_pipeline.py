@@ -62,9 +62,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null language or source is a group of its own. Texts without words are not used.
     """
-    packed = docs.select(
-        F.struct("*").alias("row"), "doc_id", "text", source_domain().alias("domain"), "lang", "source"
-    )
+    levels = source_domain().alias("domain"), "lang", "source"
+    packed = docs.select(F.struct("*").alias("row"), "doc_id", "text", *levels)
     return mix_sources(packed, TRAINING_MIX).select("row.*")
 
 

@@ -41,7 +41,8 @@ def add_fingerprints(
         picks = weighted_samples(terms, counts, hash_strings(words.vocabulary), samples, seed)
         offsets = np.arange(len(columns[0]) + 1) * samples
         per_column = picks[to_numpy(distinct.indices)].reshape(len(columns), -1)
-        return pa.StructArray.from_arrays([Ragged(p, offsets).to_arrow() for p in per_column], names)
+        prints = [Ragged(values, offsets).to_arrow() for values in per_column]
+        return pa.StructArray.from_arrays(prints, names)
 
     fields = ", ".join(f"`{name}` array<int>" for name in names)
     return with_fields(docs, map_texts(fingerprint, fields, *sources))
@@ -55,7 +56,8 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 def as_hex(fingerprint: Column | str) -> Column:
     """A fingerprint as text, with eight hexadecimal digits per sample."""
-    digits = F.transform(fingerprint, lambda n: F.substring(F.hex(n.cast("long") + (1 << 33)), -8, 8))
+    padded = F.transform(fingerprint, lambda sample: F.hex(sample.cast("long") + (1 << 33)))
+    digits = F.transform(padded, lambda sample: F.substring(sample, -8, 8))
     return F.array_join(digits, "")
 
 

@@ -40,7 +40,8 @@ _SLOT_BITS = 18
 _SLOTS = 1 << _SLOT_BITS
 _UNSEEN_FREQUENCY = 1e-7
 _RULED_OUT = -1e6
-_RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
+_SPANS = "array<struct<start: long, end: long, lang: string>>"
+_RESULT = f"lang_pred string, score double, spans {_SPANS}"
 
 
 @dataclass(frozen=True)

@@ -110,7 +110,8 @@ def _mark_furniture(page: Page) -> None:
             in_article.add(element)
         is_header = element.tag == "header" or "header" in names
         is_headline = element.holds_title and (element in in_article or names & ARTICLE_WORDS)
-        is_suspect = element.tag == "form" or names & FURNITURE_WORDS or is_header and not is_headline
+        is_masthead = is_header and not is_headline
+        is_suspect = element.tag == "form" or names & FURNITURE_WORDS or is_masthead
         # Some sites wrap everything in a form, or name the whole layout after its sidebar.
         wraps_page = element.holds_title and not is_header and 2 * element.n_chars > root.n_chars
         element.is_furniture = (

@@ -73,7 +73,8 @@ def _rank(entry: Column) -> Column:
 
 def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """An equi-join in which a key with many rows on both sides is spread over a grid of tasks."""
-    marked = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    marked = left.select(*keys, F.lit(True).alias("is_left"))
+    marked = marked.union(right.select(*keys, F.lit(False)))
     grid = Lookup(
         marked.groupBy(*keys)
         .agg(
@@ -90,4 +91,5 @@ def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame
             F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)).alias(other),
         )
 
-    return tiled(left, "row", "column").join(tiled(right, "column", "row"), [*keys, "row", "column"])
+    tile = [*keys, "row", "column"]
+    return tiled(left, "row", "column").join(tiled(right, "column", "row"), tile)

@@ -122,7 +122,8 @@ def starter_secret_model(docs: DataFrame) -> SecretModel:
 def source_domain() -> Column:
     """The domain of a document's ``source``."""
     curated = (
-        F.when(F.col("source").isin(*sources), domain) for domain, sources in CURATED_SOURCES.items()
+        F.when(F.col("source").isin(*sources), domain)
+        for domain, sources in CURATED_SOURCES.items()
     )
     return F.coalesce(*curated, F.lit("web"))
 

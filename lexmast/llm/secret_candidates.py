@@ -32,7 +32,7 @@ PLACEHOLDER_WORDS = frozenset(
 )
 # Parts of a path that suggest settings, examples and generated files.
 PATH_WORDS = {
-    "in_settings": frozenset("conf config credentials deploy env ini prod secrets settings".split()),
+    "in_settings": frozenset("conf config deploy env ini prod secrets settings".split()),
     "in_examples": frozenset("doc docs example examples fixtures readme sample test tests".split()),
     "in_generated": frozenset("checksums dist lock map min sum svg vendor".split()),
 }
@@ -43,16 +43,20 @@ FEATURES = (
     *("secret_word_after", "placeholder_word_near"),
 )
 
-_VALUE = r"""[^\s"'`,;<>&]"""
-# Private keys, passwords in URLs, quoted values, values after a name, and long unbroken runs.
+# The kinds of candidate. The one group of each pattern is the value.
+_PRIVATE_KEY = (
+    r"(-----BEGIN [A-Z ]{0,30}PRIVATE KEY[A-Z ]{0,10}-----"
+    r"(?:[\w\s+/=:,\\]++|-(?!-))*+(?:-----END [A-Z ]{1,60}-----)?)"
+)
+_URL_PASSWORD = r"://[^\s:/@]{0,64}:([^\s/@]{3,256})@"
+_QUOTED_VALUE = r"""[:=][ \t]{0,8}["']([^"'\s]{6,}+)["']"""
+_BARE_VALUE = (
+    r"(?:[:=]|(?<=(?i:password)) is )[ \t]{0,8}(?!//)"
+    r"""((?:[^\s"'`,;<>&]|&(?![\w-]{1,40}=)){6,})(?<![.)])"""
+)
+_LONG_RUN = r"""(?<![\w+/-])([\w+/-]{16,}+(?:\.[\w-]{10,}+)*+(?:={1,2}(?![\w"']))?)"""
 _CANDIDATE = re.compile(
-    r"(-----BEGIN [A-Z ]{0,30}PRIVATE KEY[A-Z ]{0,10}-----[\w\s+/=:,\\]*+(?:-(?!-)[\w\s+/=:,\\]*+)*+"
-    r"(?:-----END [A-Z ]{1,60}-----)?)"
-    r"|://[^\s:/@]{0,64}:([^\s/@]{3,256})@"
-    r"""|[:=][ \t]{0,8}(?:"([^"\s]{6,}+)"|'([^'\s]{6,}+)')"""
-    rf"|(?:[:=]|(?<=(?i:password)) is )[ \t]{{0,8}}(?!//)((?:{_VALUE}|&(?![\w-]{{1,40}}=)){{6,}})(?<![.)])"
-    r"|(?<![\w+/-])([\w+/-]{16,}+(?:\.[\w-]{10,}+)*+(?:={1,2}(?![\w\"']))?)",
-    re.ASCII,
+    "|".join([_PRIVATE_KEY, _URL_PASSWORD, _QUOTED_VALUE, _BARE_VALUE, _LONG_RUN]), re.ASCII
 )
 # A cheap test, for whole batches, that every text with a candidate passes.
 MAY_HOLD_CANDIDATE = r"[:=]|PRIVATE KEY|(?i:password) is |[A-Za-z0-9_+/-]{16}"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmast.kernels.worker import warm_up
-from lexmast.llm.arrays import text_slices, to_numpy
+from lexmast.llm.arrays import Ragged, text_slices, to_numpy
 from lexmast.llm.columns import map_texts, struct_array, text_of, with_fields
 from lexmast.llm.forest import Forest, fit_forest
 from lexmast.llm.secret_candidates import (
@@ -94,7 +94,7 @@ def fit_secret_model(
     def describe(*columns: pa.Array) -> pa.Array:
         rows = map(Finding, *map(to_numpy, columns))
         features = np.array(list(map(describer.describe, rows)), float).reshape(-1)
-        return pa.FixedSizeListArray.from_arrays(features, len(FEATURES)).cast(pa.list_(pa.float64()))
+        return Ragged(features, np.arange(0, len(features) + 1, len(FEATURES))).to_arrow()
 
     examples = materialize(
         findings.where(F.col("is_secret").isNotNull())
@@ -148,7 +148,8 @@ def scan_secrets(
 
     # Only the texts that changed come back from Python.
     found = map_texts(scan, _RESULT, text, path or F.lit(""))
-    return with_fields(docs, found.withField("redacted", F.coalesce(found["redacted"], F.col(text))))
+    redacted = F.coalesce(found["redacted"], F.col(text))
+    return with_fields(docs, found.withField("redacted", redacted))
 
 
 def _masked(text: str, spans: list[tuple[int, int, float]], mask: str) -> str:

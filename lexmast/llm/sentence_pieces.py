@@ -89,7 +89,7 @@ class PieceCodec:
         unscored = [text for _, text, score in pieces if score == 0]
         probe = "".join([*(text for _, text, _ in pieces[::16]), *unscored, "\U0010fffd" * 2])
         if self.encode(pa.array([probe])).values.tolist() != library.encode(probe):
-            raise ValueError("this needs a BPE model with byte fallback and no user-defined symbols")
+            raise ValueError("this needs a BPE model with byte fallback and no user symbols")
 
     def encode(self, texts: pa.Array) -> Ragged:
         normalized = [self._library.normalize(text).encode() for text in to_numpy(texts)]
