@@ -23,12 +23,13 @@ FURNITURE_TAGS = frozenset(
     "template video".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
-    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer discussion disqus foot footer gdpr login masthead menu menubar "
-    "modal nav navbar navigation newsletter notice pager pagination paywall popup promo "
-    "promotion recommended related replies reply respond search share sharing side sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle adslot advert advertisement advertising adverts alert alertdialog "
+    "announcement aside banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies copyright dialog disclaimer discussion disqus feedback foot footer "
+    "gdpr login masthead menu menubar modal nav navbar navigation newsletter notice notification "
+    "pager pagination paywall popup promo promotion rail recommended related replies reply respond "
+    "responses search share sharing side sidebar sidenav signup social sponsor sponsored subscribe "
+    "toolbar topbar topnav trending widget widgets".split()
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
@@ -36,6 +37,7 @@ ARTICLE_WORDS = frozenset("article body content entry main post story text".spli
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE = 0.2
 
+_ARTICLES = ("article", "main")
 _PARAGRAPHS = HEADINGS | {"p", "pre"}
 _TEXT_PARTS = _PARAGRAPHS | set("blockquote dd dl dt figcaption figure hgroup li ol ul".split())
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
@@ -71,7 +73,7 @@ def main_text(markup: str) -> str:
     for block in blocks:
         _pass_points(block)
 
-    kept = _with_siblings(max(page.elements, key=_score), page.elements)
+    kept = _with_siblings(max(page.elements, key=_score), page)
     for element in page.elements:
         if element.parent in kept and (element.tag in _PARAGRAPHS or not _is_link_list(element)):
             kept.add(element)
@@ -102,24 +104,24 @@ def _is_inline_furniture(tag: str, attributes: str) -> bool:
 
 
 def _mark_furniture(page: Page) -> None:
+    """Flag the furniture and all that it holds. Of an article's own header, the headings stay."""
     _measure(page.elements, page.blocks)
-    root, in_article = page.elements[0], set()
+    root, in_article, in_header = page.elements[0], set(), set()
     for element in page.elements[1:]:
         names = _names(element.attributes)
-        if element.parent in in_article or element.tag in ("article", "main"):
+        if element.parent in in_article or element.tag in _ARTICLES or names & ARTICLE_WORDS:
             in_article.add(element)
-        is_header = element.tag == "header" or "header" in names
-        is_headline = element.holds_title and (element in in_article or names & ARTICLE_WORDS)
-        is_masthead = is_header and not is_headline
-        is_suspect = element.tag == "form" or names & FURNITURE_WORDS or is_masthead
+        if element.parent in in_header or element.tag == "header" or "header" in names:
+            in_header.add(element)
+        is_headline = element in in_article and (element.holds_title or element.tag in HEADINGS)
+        is_masthead = element in in_header and not is_headline
+        is_suspect = element.tag == "form" or bool(names & FURNITURE_WORDS) or is_masthead
         # Some sites wrap everything in a form, or name the whole layout after its sidebar.
-        wraps_page = element.holds_title and not is_header and 2 * element.n_chars > root.n_chars
-        element.is_furniture = (
-            element.parent.is_furniture
-            or element.tag in FURNITURE_TAGS
-            or "hidden" in names
-            or bool(is_suspect and not wraps_page)
-        )
+        if element.holds_title and element.tag != "header" and 2 * element.n_chars > root.n_chars:
+            in_header.discard(element)
+            is_suspect = False
+        is_certain = element.tag in FURNITURE_TAGS or "hidden" in names
+        element.is_furniture = element.parent.is_furniture or is_certain or is_suspect
 
 
 def _measure(elements: list[Element], blocks: list[Block]) -> None:
@@ -140,6 +142,7 @@ def _pass_points(block: Block) -> None:
     length = len(block.text)
     commas = sum(map(block.text.count, ",，、،"))
     points = min(length / 25, 1) + commas + min(length / 100, 3)
+    points *= 1 - block.link_chars / length
     ancestor = block.element
     while ancestor.tag in _TEXT_PARTS:
         ancestor = ancestor.parent
@@ -166,7 +169,7 @@ def _is_link_list(element: Element) -> bool:
     return element.tag not in ("li", "td", "th", "tr") and 2 * element.link_chars > element.n_chars
 
 
-def _with_siblings(best: Element, elements: list[Element]) -> set[Element]:
+def _with_siblings(best: Element, page: Page) -> set[Element]:
     """The article element around the best container, or else that container and good siblings."""
     around = best
     while around is not None and around.tag != "article":
@@ -179,12 +182,16 @@ def _with_siblings(best: Element, elements: list[Element]) -> set[Element]:
     enough = max(10.0, SIBLING_SHARE * _score(best))
     while best.parent is not None and best.parent.n_chars == best.n_chars:
         best = best.parent
+    whole = (block.element for block in page.blocks if len(block.text) == block.element.n_chars)
+    paragraphs = {element for element in whole if element.parent is not page.elements[0]}
 
     def belongs(sibling: Element) -> bool:
         is_twin = (sibling.tag, sibling.attributes) == (best.tag, best.attributes)
-        continues = is_twin and bool(best.attributes) or sibling.tag == best.tag == "section"
+        # Without a name to share, only twins that stand in for paragraphs continue each other.
+        continues = is_twin and (bool(best.attributes) or {best, sibling} <= paragraphs)
         is_text = sibling.tag in _TEXT_PARTS or sibling.tag == "header"
-        return continues or is_text or _score(sibling) >= enough
+        is_section = sibling.tag == best.tag == "section"
+        return continues or is_text or is_section or _score(sibling) >= enough
 
-    siblings = (other for other in elements if other.parent is best.parent and other.n_chars)
+    siblings = (other for other in page.elements if other.parent is best.parent and other.n_chars)
     return {best, *(other for other in siblings if belongs(other) and not _is_link_list(other))}

@@ -34,12 +34,16 @@ PAGES = {
     "no hints at all": (f"<div>{LINKS}</div><div><div>{STORY}</div></div><div>© 2024</div>", BOTH),
     "link density": ("<div>" + f"<p><a href=x>{ASIDE}</a></p>" * 9 + f"</div><div>{STORY}", BOTH),
     "siblings join": (
-        f"<div><h1>Flood</h1><div>{STORY * 6}</div><div>Share</div><div>{STORY * 2}</div>"
+        f"<div><h1>Flood</h1><div>{STORY * 3}</div><div>Share</div><div>{STORY * 2}</div>"
         f"<p>End.</p>{LINKS}</div>",
-        "\n".join(["Flood", *[BOTH] * 8, "End."]),
+        "\n".join(["Flood", *[BOTH] * 5, "End."]),
+    ),
+    "divs as paragraphs": (
+        f"<div>Welcome</div><div><div>{FIRST} {SECOND}</div><div>End.</div></div><div>Bye</div>",
+        f"{FIRST} {SECOND}\nEnd.",
     ),
     "furniture inside the article": (
-        f"<article><header><h1>Flood</h1></header><p>{FIRST}<span class=ad>Buy</span></p>"
+        f"<article><header><h1>Flood</h1><p>By us</header><p>{FIRST}<span class=ad>Buy</span></p>"
         f"<div class=ad>{ASIDE}</div><p hidden>x</p><p style='display: none'>y</p>{LINKS}"
         f"<section><p>{SECOND}<button>Like</button></p></section><footer>Tags</footer></article>",
         f"Flood\n{BOTH}",

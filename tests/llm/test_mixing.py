@@ -77,7 +77,8 @@ def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark, either_path):
     key = F.xxhash64(F.lit(7), "epoch", F.xxhash64("doc_id", "text"))
     stream = docs.withColumn("epoch", F.explode(F.lit([0, 1, 2]))).orderBy("epoch", key).collect()
     rare = sum(len(words_of(row.text)) for row in stream if row.source == "rare")
-    left, expected = {"hot": (1501 - rare) // 2, "warm": (1500 - rare) // 2, "rare": rare}, []
+    # The token that cannot be halved goes to the scarcer source.
+    left, expected = {"hot": (1500 - rare) // 2, "warm": (1501 - rare) // 2, "rare": rare}, []
     for row in stream:
         if taken := min(left[row.source], len(words_of(row.text))):
             left[row.source] -= taken

@@ -32,10 +32,15 @@ def signatures(bags, slots):
     ],
 )
 def test_slots_agree_as_often_as_weighted_jaccard_says(left, right):
-    slots = 20_000
-    a, b = signatures([left, right], slots)
+    slots, trials = 160, 125
+    bags = [
+        {1000 * trial + element: weight for element, weight in bag.items()}
+        for bag in (left, right)
+        for trial in range(trials)
+    ]
+    a, b = signatures(bags, slots).reshape(2, -1)
     expected = weighted_jaccard(Counter(left), Counter(right))
-    assert np.mean(a == b) == pytest.approx(expected, abs=2 / math.sqrt(slots))
+    assert np.mean(a == b) == pytest.approx(expected, abs=2 / math.sqrt(slots * trials))
     assert a.mean() * sum(left.values()) / slots == pytest.approx(1, abs=0.03)
 
 
