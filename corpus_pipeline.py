@@ -7,6 +7,8 @@ texts of any length are processed in full.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from lexmast.llm.secret_scan import scan_secrets
 from lexmast.llm.sentence_pieces import encode_pieces
 from lexmast.llm.word_cache import tokenizer_file
 from lexmast.operators.sizes import spread
-from lexmast.session import materialize_columns
+from lexmast.session import build_session, materialize_columns
 from lexmast.sources.tables import read_table
 
 
@@ -91,3 +93,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_columns(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the encoded mixture")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

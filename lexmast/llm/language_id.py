@@ -121,12 +121,12 @@ def identify_languages(
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, text: str = "text", min_score: float = 0.3
+    docs: DataFrame, model: LanguageModel, text: str = "text", min_score: float = 0.5
 ) -> DataFrame:
     """The documents, unchanged, that have a known language with at least ``min_score``.
 
-    That drops texts that are null, without letters, mostly in unknown scripts, or so mixed that no
-    language stands out. The default keeps a text that two or three languages share evenly.
+    By default that drops the texts that are null or without letters, and those in which no known
+    language clearly holds half of the letters.
     """
     packed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
