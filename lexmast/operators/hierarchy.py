@@ -47,15 +47,21 @@ def cluster_hierarchy(points: DataFrame, depth: int = 6) -> DataFrame:
     if not 1 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 1 to {MAX_DEPTH}, not {depth}")
     placed = points.where(all_finite(*PLANE)).withColumn("_group", F.lit(1))
-    grouped = positions = placed.select(*PLANE, "_group").persist()
+    # Each level is cached, so that its passes need not replay the cuts of all levels before it.
+    levels = [placed.select(*PLANE, "_group").persist()]
     try:
-        groups = _describe(grouped)
+        groups = _describe(levels[0])
         for _ in range(depth):
-            cuts, groups = _split_level(grouped, groups)
-            if cuts:
-                grouped, placed = _descend(grouped, cuts), _descend(placed, cuts)
+            cuts, groups = _split_level(levels[-1], groups)
+            if not cuts:
+                break
+            if len(levels) > 1:
+                levels.pop(0).unpersist()
+            levels.append(_descend(levels[-1], cuts).persist())
+            placed = _descend(placed, cuts)
     finally:
-        positions.unpersist()
+        for level in levels:
+            level.unpersist()
     return placed.select(*points.columns, F.substr(F.bin("_group"), F.lit(2)).alias("cluster_path"))
 
 

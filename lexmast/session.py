@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lexmast.sources.storage import Location
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = "spark.lexmast.maxBroadcastBytes"
 ROWS_PER_TASK = "spark.lexmast.rowsPerTask"
@@ -90,10 +92,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_columns(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like ``materialize``, but as Parquet, for readers that need only some columns or folders."""
+    """Like ``materialize``, but as Parquet, for readers that need only some columns or folders.
+
+    The table gets a new folder of its own, which lasts as long as the application.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.partitionBy(*partition_by).parquet(path)
+    Location(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

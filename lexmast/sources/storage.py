@@ -37,6 +37,10 @@ class Location:
         """The bytes in this file or folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def remove_on_exit(self) -> None:
+        """Have a folder that this application made removed when the application ends."""
+        self._files.deleteOnExit(self._path)
+
     def create(self, text: str = "") -> None:
         """Write a small new file; fails if there is one already."""
         stream = self._files.create(self._path, False)

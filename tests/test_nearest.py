@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from lexmast.kernels.kdtree import Search
 from lexmast.operators.nearest import assign_nearest, nearest_sites
-from lexmast.session import ROWS_PER_TASK
+from lexmast.session import ROWS_PER_TASK, settings
 from tests import brute_force
-from tests.support import assert_same_rows, plan_of, point_frame, seed_frame, settings
+from tests.support import assert_same_rows, plan_of, point_frame, seed_frame
 
 
 def site_frame(spark, positions):
