@@ -29,13 +29,15 @@ from lexmast.operators.joins import Lookup, lookup_join
 from lexmast.operators.ordered import first_per_group
 from lexmast.session import materialize, materialize_columns
 
+_PAIRS_PER_SLICE = 128
+
 
 @dataclass(frozen=True)
 class Similarity:
     """When two texts are near duplicates, and how they are found.
 
     A pair at similarity s shares no bucket with probability ``(1 - s ** band_rows) ** bands``: by
-    default 3 in a million at 0.8, and 7 in a billion at 0.85. No pair below the threshold is linked.
+    default 3 in a million at 0.8, and 7 in a billion at 0.85. Every link is verified exactly.
     """
 
     threshold: float = 0.8
@@ -124,7 +126,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     others = members.where(F.col("node") != F.col("pivot"))
     star = others.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     links = _verified(star, sets, similarity.threshold)
-    unsettled = lookup_join(sets.table, _in_divided_buckets(others, links), ["node"])
+    unsettled = lookup_join(sets, _in_divided_buckets(others, links), ["node"])
     pairs = possible_pairs(unsettled, similarity.threshold)
     links = links.union(_verified(pairs, sets, similarity.threshold))
 
@@ -156,23 +158,29 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return lookup_join(members.drop("rank"), pivots, ["bucket"])
 
 
-def _shingle_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Lookup:
+def _shingle_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """(node, tokens) for some nodes, from the one document that stands for each."""
     keyed = docs.select(_row_key(_digest()).alias("key"), "text")
     texts = lookup_join(keyed, nodes.select(_row_key().alias("key"), "node"), ["key"])
     tokens = map_texts(similarity.occurrences, "array<long>", "text")
-    return Lookup(texts.dropDuplicates(["node"]).select("node", tokens.alias("tokens")))
+    return materialize(texts.dropDuplicates(["node"]).select("node", tokens.alias("tokens")))
+
 
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose bags overlap enough.
 
-def _verified(pairs: DataFrame, sets: Lookup, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose bags overlap enough."""
-    rows = materialize(pairs)
-    for end in ("a", "b"):
-        joined = sets.join(rows.withColumnRenamed(end, "node"), ["node"])
-        rows = joined.withColumnsRenamed({"node": end, "tokens": f"{end}_tokens"})
+    Only the sets that a pair names are shuffled: that of b once per pair, and that of a, which may
+    have any number of partners, once per slice of them.
+    """
+    pairs = materialize(pairs)
+    slices = pairs.groupBy("a").agg(F.ceil(F.count("*") / _PAIRS_PER_SLICE).alias("slices"))
+    own_slice = F.pmod(F.xxhash64("b"), "slices").alias("slice")
+    sliced = Lookup(lookup_join(pairs, slices, ["a"]).select("a", "b", own_slice))
+    firsts = lookup_join(sets.toDF("a", "a_tokens"), sliced.table.drop("b").distinct(), ["a"])
+    both = firsts.join(sliced.join(sets.toDF("b", "b_tokens"), ["b"]), ["a", "slice"])
     overlap = F.size(F.array_intersect("a_tokens", "b_tokens"))
     is_similar = reaches(overlap, F.size("a_tokens"), F.size("b_tokens"), threshold)
-    return materialize(rows.where(is_similar).select("a", "b"))
+    return materialize(both.where(is_similar).select("a", "b"))
 
 
 def _in_divided_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
