@@ -15,6 +15,12 @@ def spark(tmp_path_factory):
             # Four cores, and a second attempt for a failed task.
             "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries spend most of their time compiling and loading code.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # Results must not depend on the session's time zone.
