@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lexmast.llm.arrays import Ragged, Words, count_distinct, mix, ranges, to_numpy, window_hashes
 from lexmast.llm.columns import map_texts, struct_array, with_fields
-from lexmast.llm.label_model import LabelModel, fit_label_model, vote
+from lexmast.llm.label_model import ABSTAIN, LabelModel, fit_label_model, vote
 
 REPEAT_WINDOW = 5
 SYMBOLS = "[#*$%&|<>]"
@@ -56,15 +56,19 @@ def default_rules() -> dict[str, Column]:
     def low_is_good(value: Column, good: float, bad: float) -> Column:
         return vote(value <= good, value >= bad)
 
-    word_length = per("word_chars")
+    def unless_short(verdict: Column) -> Column:
+        """A few words have unusual shares by chance."""
+        return F.when(F.col("n_words") >= 30, verdict).otherwise(ABSTAIN)
+
+    word_length, short_words = per("word_chars"), per("n_short_words")
     repetition = F.greatest(per("n_dup_lines", "n_lines"), per("n_repeat_words"))
     return {
         "symbols": low_is_good(per("n_symbols"), 0.01, 0.1),
-        "letterless_words": low_is_good(1 - per("n_letter_words"), 0.05, 0.2),
         "shouting": low_is_good(per("n_shouted_words"), 0.05, 0.3),
         "punctuation_runs": low_is_good(per("n_noisy_words"), 0.01, 0.1),
-        "function_words": vote(per("n_short_words") >= 0.2, per("n_short_words") <= 0.1),
-        "word_length": vote(word_length.between(4, 7), ~word_length.between(3, 10)),
+        "letterless_words": unless_short(low_is_good(1 - per("n_letter_words"), 0.05, 0.2)),
+        "function_words": unless_short(vote(short_words >= 0.2, short_words <= 0.1)),
+        "word_length": unless_short(vote(word_length.between(4, 7), ~word_length.between(3, 10))),
         "repetition": low_is_good(repetition, 0.0, 0.3),
         "length": vote(F.col("n_words") >= 100, F.col("n_words") < 20),
     }
