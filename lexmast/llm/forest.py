@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from lexmast.session import scratch_folder
 
+# The share of the features that a split may choose from. With the usual square root, many trees
+# never get to see a feature that is decisive for a small class.
+_FEATURE_SHARE = 0.5
+
 
 class Forest(NamedTuple):
     """The nodes of all trees. A leaf has feature -1, and ``share`` is a node's share of label 1."""
@@ -40,7 +44,9 @@ def fit_forest(examples: DataFrame, trees: int, depth: int, seed: int) -> Forest
     It has fewer than ``trees * 2 ** (depth + 1)`` nodes, however many examples there are.
     """
     spark = examples.sparkSession
-    learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
+    learner = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy=str(_FEATURE_SHARE), seed=seed
+    )
     model = learner.fit(examples.select(array_to_vector("features").alias("features"), "label"))
     folder = scratch_folder(spark, "forest")
     model.save(folder)
