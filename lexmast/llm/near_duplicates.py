@@ -170,10 +170,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose bags overlap enough.
 
     Only the sets that a pair names are shuffled: that of b once per pair, and that of a, which may
-    have any number of partners, once per slice of them.
+    have any number of partners, once per slice of them. For n partners, neither the slices nor
+    their number grow beyond sqrt(n).
     """
     pairs = materialize(pairs)
-    slices = pairs.groupBy("a").agg(F.ceil(F.count("*") / _PAIRS_PER_SLICE).alias("slices"))
+    n_slices = F.ceil(F.least(F.count("*") / _PAIRS_PER_SLICE, F.sqrt(F.count("*"))))
+    slices = pairs.groupBy("a").agg(n_slices.alias("slices"))
     own_slice = F.pmod(F.xxhash64("b"), "slices").alias("slice")
     sliced = Lookup(lookup_join(pairs, slices, ["a"]).select("a", "b", own_slice))
     firsts = lookup_join(sets.toDF("a", "a_tokens"), sliced.table.drop("b").distinct(), ["a"])

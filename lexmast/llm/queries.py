@@ -26,10 +26,10 @@ END_OF_DOCUMENT = 2
 QUALITY_THRESHOLD = 0.7
 
 # The sources of the curated domains. Every other source belongs to "web".
-CURATED_SOURCES = {"reference": ("src1", "src2"), "books": ("src3", "src4", "src5", "src6")}
+CURATED_SOURCES = {"wiki": ("src1", "src2"), "books": ("src3", "src4", "src5", "src6")}
 TRAINING_MIX = Recipe(
     weights={
-        "domain": {"web": 5, "books": 3, "reference": 2},
+        "domain": {"web": 5, "books": 3, "wiki": 2},
         "lang": {"en": 3},
         "source": {"src0": 3},
     },

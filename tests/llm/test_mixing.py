@@ -104,6 +104,6 @@ def test_the_sample_mixture_has_its_size_and_domain_weights(spark, data_dir):
     texts = rows_of(run_sql("SELECT text FROM documents", data_dir))
     total = sum(len(words_of(text)) for (text,) in texts)
     taken = dict(training_mixture(spark, data_dir).groupBy("domain").sum("tokens_taken").collect())
-    shares = {"web": 0.5, "books": 0.3, "reference": 0.2}
+    shares = {"web": 0.5, "books": 0.3, "wiki": 0.2}
     assert sum(taken.values()) == int(0.8 * total)
     assert taken == pytest.approx({name: 0.8 * total * s for name, s in shares.items()}, abs=2)
