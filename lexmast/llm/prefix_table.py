@@ -17,7 +17,7 @@ from typing import NamedTuple
 import ahocorasick
 
 _NO_TOKEN = -1
-_CACHED_PAIRS = 1 << 18
+_CACHED_PAIRS = 1 << 16
 
 
 class _Stage(NamedTuple):

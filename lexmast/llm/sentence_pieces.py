@@ -68,7 +68,7 @@ def _shared_codec(spark: SparkSession, model_file: str | Path) -> PerWorker:
 class PieceCodec:
     """One model's encoder and decoder. Refuses a model that the prefix table cannot reproduce."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, cached_words: int = 300_000):
         self._library = library = SentencePieceProcessor(model_proto=model)
         reserved = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
         pieces = [
@@ -78,7 +78,7 @@ class PieceCodec:
         ]
         byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         table = PrefixTableEncoder(pieces, lambda char: [byte_ids[byte] for byte in char.encode()])
-        self._cache = WordCache(lambda word: array("i", table.encode(word)).tobytes())
+        self._cache = WordCache(lambda word: array("i", table.encode(word)).tobytes(), cached_words)
 
         # Which two bytes can be neighbours within a piece or a character.
         self._can_join = np.zeros((256, 256), bool)
@@ -92,6 +92,8 @@ class PieceCodec:
             raise ValueError("this needs a BPE model with byte fallback and no user symbols")
 
     def encode(self, texts: pa.Array) -> Ragged:
+        # Ids outweigh their text, and Arrow would hold on to the space of earlier batches.
+        pa.default_memory_pool().release_unused()
         normalized = [self._library.normalize(text).encode() for text in to_numpy(texts)]
         data, text_starts = b"".join(normalized), totals_before(list(map(len, normalized)))
         raw = np.frombuffer(data, np.uint8)

@@ -10,7 +10,6 @@ import numpy as np
 
 from lexmast.llm.arrays import Ragged, Words, to_numpy
 
-_CAPACITY = 600_000
 _LONGEST_KEPT = 40
 
 
@@ -33,19 +32,20 @@ class WordCache:
 
     Args:
         encode: Gives the ids of one word, as the bytes of 32-bit integers.
+        capacity: About how many words to remember, at some 250 bytes each.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[str], bytes], capacity: int = 600_000):
+        self._encode, self._capacity = encode, capacity
         self._known: dict[str, bytes] = {}
 
     def ids(self, words: Words) -> Ragged:
         """The ids of each text, which are those of its words in turn."""
         vocabulary = to_numpy(words.vocabulary).tolist()
         found = list(map(self._known.get, vocabulary))
-        if len(self._known) > _CAPACITY:
+        if len(self._known) > self._capacity:
             # Frequent words turn up early, so the latest arrivals are the ones to forget.
-            for _ in range(len(self._known) - _CAPACITY * 3 // 4):
+            for _ in range(len(self._known) - self._capacity * 3 // 4):
                 self._known.popitem()
         for place in [place for place, ids in enumerate(found) if ids is None]:
             word = vocabulary[place]

@@ -8,10 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from lexmast.llm import word_cache
 from lexmast.llm.prefix_table import PrefixTableEncoder
 from lexmast.llm.queries import PIECE_MODEL, piece_digests
 from lexmast.llm.sentence_pieces import PieceCodec, decode_pieces, encode_and_decode, encode_pieces
+from lexmast.llm.word_cache import tokenizer_file
 from lexmast.session import small_frame
 from tests.llm.support import ODD_TEXTS, by_id, prose, text_frame, with_clashes
 from tests.support import assert_same_rows, plan_of, rows_of, run_sql
@@ -21,7 +21,7 @@ PROPERTY = settings(max_examples=400, deadline=None, derandomize=True, database=
 
 @pytest.fixture(scope="module")
 def model_file():
-    return word_cache.tokenizer_file(PIECE_MODEL)
+    return tokenizer_file(PIECE_MODEL)
 
 
 @pytest.fixture(scope="module")
@@ -63,8 +63,8 @@ def test_any_text_gets_the_ids_of_the_library(codec, library, texts):
     assert [ids.tolist() for ids in codec.encode(pa.array(texts)).lists()] == library.encode(texts)
 
 
-def test_all_pieces_run_together_get_the_ids_of_the_library(codec, library, monkeypatch):
-    monkeypatch.setattr(word_cache, "_CAPACITY", 100)
+def test_all_pieces_run_together_get_the_ids_of_the_library(model_file, library):
+    codec = PieceCodec(model_file.read_bytes(), cached_words=100)
     pieces = library.id_to_piece(list(range(library.get_piece_size())))
     for text in ("".join(pieces), "".join(pieces[::-1]).replace("▁", ""), " ".join(pieces)):
         assert codec.encode(pa.array([text])).values.tolist() == library.encode(text)
