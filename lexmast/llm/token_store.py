@@ -80,7 +80,8 @@ def write_token_store(
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))
     # The start of the text lets a range end among the rows of one id, however many those are.
     ranged = rows.repartitionByRange("doc_id", F.substring("text", 1, 64))
-    ranged.sortWithinPartitions("doc_id", "text").mapInArrow(write, _MANIFEST).write.parquet(manifest)
+    ordered = ranged.sortWithinPartitions("doc_id", "text")
+    ordered.mapInArrow(write, _MANIFEST).write.parquet(manifest)
     return spark.read.schema(_MANIFEST).parquet(manifest)
 
 
