@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lexmast.kernels.worker import warm_up
 from lexmast.llm.arrays import Ragged, Words, run_offsets, text_slices, to_numpy, window_hashes
 from lexmast.llm.columns import map_texts, text_of
-from lexmast.session import materialize_columns
+from lexmast.session import materialize
 
 _PUNCTUATION_RUN = r"([^\pL\pN\pM]+)"
 _DITTO = "〃"
@@ -110,7 +110,7 @@ def fit_quality_classifier(
     majority counts, and 0 on a tie; of several texts, the least. Without examples every score is
     0.5. Other columns are ignored.
     """
-    chosen = (
+    chosen = materialize(
         labels.select("doc_id", F.col(label).cast("long").alias("label"))
         .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
         .groupBy("doc_id")
@@ -118,20 +118,24 @@ def fit_quality_classifier(
         .orderBy(F.xxhash64(F.lit(seed), "doc_id"))
         .limit(max_examples)
     )
-    examples = materialize_columns(
+    shards = max(math.ceil(chosen.count() / examples_per_shard), 1)
+    examples = (
         docs.select("doc_id", text_of("text").alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
+        .repartitionById(shards, F.hash("doc_id"))
+        .persist()
     )
-    shards = max(math.ceil(examples.count() / examples_per_shard), 1)
     state = np.zeros(((1 << features.bits) + 1, 2))
-    for epoch in range(epochs):
-        draw = F.xxhash64(F.lit(seed), F.lit(epoch), "doc_id")
-        dealt = examples.repartitionById(shards, F.pmod(draw, shards).cast("int"))
-        sums = _state_changes(dealt.sortWithinPartitions(draw), state, features, ftrl).toArrow()
-        changes = np.column_stack([sums["pull"].to_numpy(), sums["squares"].to_numpy()])
-        state[sums["slot"].to_numpy()] += changes / shards
+    try:
+        for epoch in range(epochs):
+            ordered = examples.sortWithinPartitions(F.xxhash64(F.lit(seed), F.lit(epoch), "doc_id"))
+            sums = _state_changes(ordered, state, features, ftrl).toArrow()
+            changes = np.column_stack([sums["pull"].to_numpy(), sums["squares"].to_numpy()])
+            state[sums["slot"].to_numpy()] += changes / shards
+    finally:
+        examples.unpersist()
     return QualityClassifier(features, ftrl.weights(state).astype(np.float32))
 
 
