@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Set
 from dataclasses import dataclass
 
 # Tags that start a new block of text, that have no content, and whose content is never shown.
@@ -27,6 +28,7 @@ _IMPLIED_ENDS = {
     "td": (("td", "th"), ("table",)),
     "th": (("td", "th"), ("table",)),
     "tr": (("tr",), ("table",)),
+    "main": (("aside", "footer", "header", "nav"), ()),
 }
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -34,6 +36,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
+_LINK_TARGET = re.compile(r"\s+(?:name|id)\s*=(?!.*href)", re.IGNORECASE | re.DOTALL)
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -44,8 +47,10 @@ class Element:
     tag: str
     attributes: str
     parent: Element | None
+    names: Set[str] = frozenset()
     is_furniture: bool = False
     holds_title: bool = False
+    opening: Block | None = None
     n_chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -58,6 +63,7 @@ class Block:
     text: str
     link_chars: int
     element: Element
+    number: int
 
 
 class Page:
@@ -85,13 +91,33 @@ class Page:
                 continue
             if is_end:
                 self._end(tag)
-            elif tag in _RAW_ENDS:
+            elif tag in _RAW_ENDS and not _closes_itself(attributes):
                 position = _RAW_ENDS[tag].search(markup, position).end()
             else:
                 self._start(tag, attributes)
         self._add_text(markup[position:])
         self._end_block()
 
+    def measure(self, blocks: list[Block]) -> None:
+        """Give every element the length, opening block and title that it has among these blocks."""
+        for element in self.elements:
+            element.n_chars = element.link_chars = element.points = 0
+            element.holds_title, element.opening = False, None
+        for block in reversed(blocks):
+            block.element.n_chars += len(block.text)
+            block.element.link_chars += block.link_chars
+            block.element.opening = block
+        for element in reversed(self.elements[1:]):
+            if not element.opening:
+                continue
+            parent = element.parent
+            element.holds_title |= element.tag in ("h1", "main")
+            parent.holds_title |= element.holds_title
+            parent.n_chars += element.n_chars
+            parent.link_chars += element.link_chars
+            if not parent.opening or element.opening.number < parent.opening.number:
+                parent.opening = element.opening
+
     def _add_text(self, text: str) -> None:
         if not text or self._open[-1][2]:
             return
@@ -105,7 +131,8 @@ class Page:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, min(self._link_chars, len(text)), self._open[-1][1]))
+            link_chars, element = min(self._link_chars, len(text)), self._open[-1][1]
+            self.blocks.append(Block(text, link_chars, element, len(self.blocks)))
         self._pieces, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -115,13 +142,15 @@ class Page:
                 self._end_implied(tag)
         elif tag == "a":
             self._end("a")
-        if tag in VOID_TAGS or tag not in BLOCK_TAGS and attributes.endswith(('"/', "'/", " /")):
+            if _LINK_TARGET.match(attributes):
+                return
+        if tag in VOID_TAGS or tag not in BLOCK_TAGS and _closes_itself(attributes):
             return
         _, element, is_skipped = self._open[-1]
         if tag in BLOCK_TAGS:
             element = Element(tag, attributes, element)
             self.elements.append(element)
-        elif attributes != "/":
+        else:
             is_skipped = is_skipped or self._is_skipped(tag, attributes)
         self._depths[tag].append(len(self._open))
         self._open.append((tag, element, is_skipped))
@@ -153,3 +182,7 @@ class Page:
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
             self._depths[self._open.pop()[0]].pop()
+
+
+def _closes_itself(attributes: str) -> bool:
+    return attributes == "/" or attributes.endswith(('"/', "'/", " /"))

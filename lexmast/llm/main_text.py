@@ -1,6 +1,6 @@
 """The main text of web pages, found by scoring each page's tree.
 
-Elements that declare themselves page furniture are set aside. Every other paragraph earns points
+What ``page_furniture`` recognises is set aside first. Every other paragraph earns points
 for its length and its commas and passes them on to its ancestors, whose scores are discounted by
 the share of their text that is links. The best container is kept, along with the siblings that
 score well or continue it.
@@ -8,43 +8,23 @@ score well or continue it.
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lexmast.llm.arrays import to_numpy
 from lexmast.llm.columns import map_texts, struct_array, with_fields
 from lexmast.llm.html_blocks import HEADINGS, Block, Element, Page
-
-# Tags, and words in a class, id or role, that mark furniture; then those that mark an article.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer label menu nav object option select svg "
-    "template video".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle adslot advert advertisement advertising adverts alert alertdialog "
-    "announcement aside banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disclaimer discussion disqus feedback foot footer "
-    "gdpr login masthead menu menubar modal nav navbar navigation newsletter notice notification "
-    "pager pagination paywall popup promo promotion rail recommended related replies reply respond "
-    "responses search share sharing side sidebar sidenav signup social sponsor sponsored subscribe "
-    "toolbar topbar topnav trending widget widgets".split()
-)
-ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+from lexmast.llm.page_furniture import ARTICLE_WORDS, is_inline_furniture, mark_furniture
 
 # The shares of a paragraph's points that go to its container and to the ancestors above that.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE = 0.2
 
-_ARTICLES = ("article", "main")
 _PARAGRAPHS = HEADINGS | {"p", "pre"}
 _TEXT_PARTS = _PARAGRAPHS | set("blockquote dd dl dt figcaption figure hgroup li ol ul".split())
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Names such as "has-sidebar" or "tag-social" describe an element without saying what it is.
-_DESCRIPTION = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SENTENCE_ENDS = tuple(".!?:\"”»…。！？")
+_FULL_LINE, _LONGEST_TEASER = 80, 500
+_HEADLINE_LEVELS = 3
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -66,76 +46,39 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(markup: str) -> str:
     """The main text of one page."""
-    page = Page(markup, _is_inline_furniture)
-    _mark_furniture(page)
+    page = Page(markup, is_inline_furniture)
+    blocks = _article(page, lenient=False)
+    if all(block.element.tag in HEADINGS for block in blocks):
+        blocks = _article(page, lenient=True)
+    return "\n".join(block.text for block in blocks)
+
+
+def _article(page: Page, lenient: bool) -> list[Block]:
+    mark_furniture(page, lenient)
     blocks = [block for block in page.blocks if not block.element.is_furniture]
-    _measure(page.elements, blocks)
+    page.measure(blocks)
     for block in blocks:
         _pass_points(block)
 
-    kept = _with_siblings(max(page.elements, key=_score), page)
+    best = max(page.elements, key=_score)
+    kept = _with_siblings(best, page)
     for element in page.elements:
         if element.parent in kept and (element.tag in _PARAGRAPHS or not _is_link_list(element)):
             kept.add(element)
-    return "\n".join(block.text for block in blocks if block.element in kept)
-
-
-def _names(attributes: str) -> set[str]:
-    """The words of an element's class, id and role, and "hidden" if it is not shown."""
-    words = set()
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
-            for label in _DESCRIPTION.sub("", value.strip("\"'")).split():
-                parts = set(map(str.lower, _NAME_WORD.findall(label)))
-                words |= parts if label == "hidden" else parts - {"hidden"}
-        elif name == "hidden" or name == "aria-hidden" and "true" in value:
-            words.add("hidden")
-        elif name == "style" and _INVISIBLE.search(value):
-            words.add("hidden")
-    return words
-
-
-def _is_inline_furniture(tag: str, attributes: str) -> bool:
-    names = _names(attributes)
-    # Inside running text, "comment" marks a part of highlighted code.
-    is_named = "hidden" in names or bool(names & FURNITURE_WORDS - {"comment"})
-    return tag in FURNITURE_TAGS or is_named
-
-
-def _mark_furniture(page: Page) -> None:
-    """Flag the furniture and all that it holds. Of an article's own header, the headings stay."""
-    _measure(page.elements, page.blocks)
-    root, in_article, in_header = page.elements[0], set(), set()
-    for element in page.elements[1:]:
-        names = _names(element.attributes)
-        if element.parent in in_article or element.tag in _ARTICLES or names & ARTICLE_WORDS:
-            in_article.add(element)
-        if element.parent in in_header or element.tag == "header" or "header" in names:
-            in_header.add(element)
-        is_headline = element in in_article and (element.holds_title or element.tag in HEADINGS)
-        is_masthead = element in in_header and not is_headline
-        is_suspect = element.tag == "form" or bool(names & FURNITURE_WORDS) or is_masthead
-        # Some sites wrap everything in a form, or name the whole layout after its sidebar.
-        if element.holds_title and element.tag != "header" and 2 * element.n_chars > root.n_chars:
-            in_header.discard(element)
-            is_suspect = False
-        is_certain = element.tag in FURNITURE_TAGS or "hidden" in names
-        element.is_furniture = element.parent.is_furniture or is_certain or is_suspect
-
-
-def _measure(elements: list[Element], blocks: list[Block]) -> None:
-    """Sum the blocks' lengths up the tree, and note which elements hold the page's title."""
-    for element in elements:
-        element.n_chars = element.link_chars = 0
-    for block in blocks:
-        block.element.n_chars += len(block.text)
-        block.element.link_chars += block.link_chars
-    for element in reversed(elements[1:]):
-        element.holds_title |= element.tag in ("h1", "main")
-        element.parent.holds_title |= element.holds_title
-        element.parent.n_chars += element.n_chars
-        element.parent.link_chars += element.link_chars
+    article = [block for block in blocks if block.element in kept]
+    return _headline_above(article, best, blocks) + article
+
+
+def _headline_above(article: list[Block], best: Element, blocks: list[Block]) -> list[Block]:
+    """The page's headline, if the article lacks it and a container closely around it has it."""
+    if not article or article[0].element.tag in HEADINGS or best.holds_title:
+        return []
+    for _ in range(_HEADLINE_LEVELS):
+        if best.parent is None or best.parent.parent is None:
+            break
+        best = best.parent
+    above = (block for block in blocks if best.opening.number <= block.number < article[0].number)
+    return [block for block in above if block.element.tag == "h1" and not block.link_chars][-1:]
 
 
 def _pass_points(block: Block) -> None:
@@ -156,19 +99,35 @@ def _score(element: Element) -> float:
     if not element.points:
         return 0.0
     points = element.points
-    if element.tag == "article":
+    if _is_teaser(element):
+        points /= 2
+    elif element.tag == "article":
         points = 2 * points + 25
-    elif element.tag == "main" or _names(element.attributes) & ARTICLE_WORDS:
+    elif element.tag == "main" or element.names & ARTICLE_WORDS:
         points = 1.5 * points + 10
     elif element.holds_title and element.parent is not None:
         points = 1.25 * points + 2
     return points * (1 - element.link_chars / element.n_chars)
 
 
+def _is_teaser(element: Element) -> bool:
+    """Whether an article element is short, and its lesser heading links to the real one."""
+    opening = element.opening
+    if element.tag != "article" or element.holds_title or element.n_chars > _LONGEST_TEASER:
+        return False
+    return opening.element.tag in HEADINGS and 2 * opening.link_chars > len(opening.text)
+
+
 def _is_link_list(element: Element) -> bool:
     return element.tag not in ("li", "td", "th", "tr") and 2 * element.link_chars > element.n_chars
 
 
+def _is_label(element: Element) -> bool:
+    """Whether a paragraph is a few words that form no sentence, such as "Skip to content"."""
+    is_short = element.tag == "p" and element.n_chars < _FULL_LINE
+    return is_short and not element.opening.text.endswith(_SENTENCE_ENDS)
+
+
 def _with_siblings(best: Element, page: Page) -> set[Element]:
     """The article element around the best container, or else that container and good siblings."""
     around = best
@@ -189,7 +148,7 @@ def _with_siblings(best: Element, page: Page) -> set[Element]:
         is_twin = (sibling.tag, sibling.attributes) == (best.tag, best.attributes)
         # Without a name to share, only twins that stand in for paragraphs continue each other.
         continues = is_twin and (bool(best.attributes) or {best, sibling} <= paragraphs)
-        is_text = sibling.tag in _TEXT_PARTS or sibling.tag == "header"
+        is_text = sibling.tag in _TEXT_PARTS and not _is_label(sibling) or sibling.tag == "header"
         is_section = sibling.tag == best.tag == "section"
         return continues or is_text or is_section or _score(sibling) >= enough
 

@@ -20,6 +20,9 @@ STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 BOTH = f"{FIRST}\n{SECOND}"
 LINKS = "<ul>" + "<li><a href='/x'>Another story, well worth a click</a></li>" * 9 + "</ul>"
 NOISE = f"<p>{ASIDE}</p>" * 5
+POSTS = f"<div><div><a href=/u>kim</a> 2 days ago</div><p>{ASIDE}</p></div>" * 8
+TEASERS = f"<article><h3><a href=/x>Another story</a></h3><p>{ASIDE}</p></article>" * 3
+TITLED = f"Flood\n{BOTH}"
 
 PAGES = {
     "furniture tags": (
@@ -77,6 +80,53 @@ PAGES = {
         "yes",
     ),
     "furniture alone": (f"<nav>{LINKS}</nav><footer>{ASIDE}</footer>", ""),
+    "named furniture alone": (
+        f"<div class=content><div class=sidebar>{NOISE * 3}</div></div>"
+        f"<div class=comments><div class=content>{NOISE}</div></div>",
+        "",
+    ),
+    "layout named after its sidebar": (
+        f"<div class=sidebar-right><div class=content><h2>Flood</h2>{STORY}</div>"
+        f"<div class=sidebar>{NOISE}</div></div>",
+        TITLED,
+    ),
+    "such a layout before long comments": (
+        f"<div class=content-sidebar-wrap><main><h1>Flood</h1>{STORY}</main></div>"
+        f"<div id=comments>{NOISE}</div>",
+        TITLED,
+    ),
+    "form around an untitled article": (f"<form><div id=content>{STORY}</div></form>", BOTH),
+    "name of a state": (f"<article class='post comments-open'>{STORY}</article>", BOTH),
+    "article built from widgets": (
+        f"<main><h1>Flood</h1><div class=text-widget>{STORY}</div></main>"
+        f"<div class=widget>{NOISE}</div>",
+        TITLED,
+    ),
+    "comments under a heading": (
+        f"<article><h1>Flood</h1>{STORY}<section><h2>3 Comments</h2>{NOISE}</section></article>",
+        TITLED,
+    ),
+    "comments with only bylines": (
+        f"<div><div class=a><h1>Flood</h1>{STORY}</div><div class=b>{POSTS}</div></div>",
+        TITLED,
+    ),
+    "forum thread": (f"<div>{POSTS}</div>", "\n".join([f"kim 2 days ago\n{ASIDE}"] * 8)),
+    "ids that repeat a heading": (
+        f"<main><h2 id=related-work>Related work</h2><p>{FIRST}</p>"
+        f"<section id=binary-search><h2>Binary search</h2><p>{SECOND}</p></section>"
+        "<h2><span id=Social_life>Social life</span></h2>"
+        f"<section id=newsletter><h2>Newsletter</h2>{NOISE}</section></main>",
+        f"Related work\n{FIRST}\nBinary search\n{SECOND}\nSocial life",
+    ),
+    "headline above the columns": (
+        f"<div><div><h1>Flood</h1></div><div class=row><div>{STORY * 2}</div>{LINKS}</div></div>",
+        f"{TITLED}\n{BOTH}",
+    ),
+    "teasers": (f"<div class=a><h1>Flood</h1>{STORY}</div><div class=b>{TEASERS}</div>", TITLED),
+    "labels beside the article": (f"<p>Skip to it</p><div>{STORY}</div><p>© 2024 Us</p>", BOTH),
+    "unclosed menu": (f"<nav>{LINKS}<main><h1>Flood</h1>{STORY}</main>", TITLED),
+    "unclosed link target": (f"<div><a name=top><h1>Flood</h1>{STORY}</div>", TITLED),
+    "self-closing raw tags": (f"<script src='x.js'/><svg><title/></svg><div>{STORY}</div>", BOTH),
     "plain text": ("no markup", "no markup"),
     "endless reference": ("<p>&#" + "9" * 5000 + ";</p>", "\N{REPLACEMENT CHARACTER}"),
 }
