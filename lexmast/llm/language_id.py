@@ -2,7 +2,7 @@
 
 A word's script narrows its candidates to the languages that are written in it. Each of those scores
 the word by its letter n-grams, and Viterbi picks the best labelling of all words, paying a penalty
-for every change of language.
+for every change of language. In scripts without spaces, each unbroken run of letters is a word.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from lexmast.llm.arrays import (
     word_starts,
 )
 from lexmast.llm.columns import map_texts, struct_array, text_of, with_fields
-from lexmast.llm.scripts import SCRIPTS, script_numbers
+from lexmast.llm.scripts import IS_UNSPACED, SCRIPTS, script_numbers
 from lexmast.llm.viterbi import best_states
 from lexmast.session import materialize
 
@@ -134,10 +134,11 @@ def keep_identified(
 
 
 def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
-    all_words = Words.of(texts).lower_cased()
-    letters = _letters(all_words.vocabulary)
-    has_letters = (letters.lengths > 0).take(all_words.codes.values)
-    words = all_words.codes.where(has_letters)
+    pieces, vocabulary = Words.of(texts).lower_cased()
+    letters, indents = _words_in(vocabulary)
+    words = pieces.flat_map(Ragged(np.arange(letters.n_lists), indents.offsets))
+    starts = np.repeat(word_starts(texts), indents.lengths.take(pieces.values))
+    starts += indents.values.take(words.values)
     scores = model.word_scores(letters)
     states = best_states(words, scores, penalty)
 
@@ -157,7 +158,7 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array
     return struct_array(
         lang_pred=names.take(winner),
         score=share * odds[each, winner] / odds.sum(axis=1),
-        spans=_spans(texts, Ragged(states, words.offsets), word_starts(texts)[has_letters], names),
+        spans=_spans(texts, Ragged(states, words.offsets), starts, names),
     )
 
 
@@ -182,10 +183,10 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             total = counts[language.as_py()]
             for rows in text_slices(texts):
-                words = Words.of(texts[rows]).lower_cased()
-                letters = _letters(words.vocabulary)
-                uses = np.bincount(words.codes.values, minlength=letters.n_lists)
-                weights = np.repeat(uses.astype(float), letters.lengths)
+                pieces, vocabulary = Words.of(texts[rows]).lower_cased()
+                letters, indents = _words_in(vocabulary)
+                uses = np.bincount(pieces.values, minlength=len(vocabulary)).astype(float)
+                weights = np.repeat(uses.take(indents.owners()), letters.lengths)
                 scripts = _SLOTS + script_numbers(letters.values).astype(np.intp)
                 for slots in (*_letter_grams(letters), scripts):
                     total += np.bincount(slots, weights, len(total))
@@ -195,9 +196,18 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"lang": names, "slot": slots, "n": total[slots]})
 
 
-def _letters(words: pa.Array) -> Ragged:
-    points = code_points(words)
-    return points.where(np.strings.isalpha(points.values.view("<U1")))
+def _words_in(pieces: pa.Array) -> tuple[Ragged, Ragged]:
+    """For pieces of text between spaces: each word's letters, and each piece's word starts."""
+    points = code_points(pieces)
+    is_letter = np.strings.isalpha(points.values.view("<U1"))
+    letters, places = points.where(is_letter), np.flatnonzero(is_letter)
+    skipped = places - np.arange(len(places))
+    run = np.where(IS_UNSPACED.take(script_numbers(letters.values)), skipped, -1)
+    cuts = run_offsets(Ragged(run, letters.offsets))
+    firsts = Ragged(places[cuts[:-1]], np.searchsorted(cuts, letters.offsets))
+    indents = firsts.values - points.offsets.take(firsts.owners())
+    indents[firsts.offsets[:-1][firsts.lengths > 0]] = 0
+    return Ragged(letters.values, cuts), Ragged(indents, firsts.offsets)
 
 
 def _main_scripts(letters: Ragged) -> np.ndarray:

@@ -34,6 +34,8 @@ SCRIPT_RANGES = {
     "Han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF)],
 }
 SCRIPTS = ("Other", *SCRIPT_RANGES)
+# Which of them are written without spaces between words.
+IS_UNSPACED = np.isin(SCRIPTS, ["Thai", "Lao", "Tibetan", "Myanmar", "Khmer", "Kana", "Han"])
 
 
 def script_numbers(letters: np.ndarray) -> np.ndarray:

@@ -61,6 +61,19 @@ def test_mixed_text_is_cut_into_spans(spark, model):
     assert row.lang_pred == "ka" and row.score == pytest.approx(letters[0] / sum(letters))
 
 
+def test_scripts_without_spaces_are_cut_at_punctuation_and_at_other_scripts(spark):
+    def clauses(syllables, n, seed=0):
+        return "".join(f"{prose(seed + i, 5, syllables)}。" for i in range(n)).replace(" ", "")
+
+    han, kana = "山 水 天 地 人 火", "山 の は を 人 です"
+    rows = [(clauses(han, 90, 9), "han"), (clauses(kana, 90, 9), "kana"), (saying("ka", 99), "ka")]
+    model = fit_languages(small_frame(spark, rows, "text string, lang string"))
+    parts = [f"「{clauses(han, 6)}山水", saying("ka", 3), clauses(kana, 3)]
+    [row] = identify_languages(text_frame(spark, ["".join(parts)]), model).collect()
+    edges = np.cumsum([0, *map(len, parts)]).tolist()
+    assert list(map(tuple, row.spans)) == list(zip(edges, edges[1:], ["han", "ka", "kana"]))
+
+
 def test_a_stray_word_is_not_worth_two_switches(spark, model):
     docs = text_frame(spark, [f"{saying('ka', 9)} er {saying('ka', 9)}"])
     spans = [identify_languages(docs, model, switch_penalty=p).first().spans for p in (20, 1)]
