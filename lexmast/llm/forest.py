@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmast.session import scratch_folder
+from lexmast.sources.storage import Location
 
 # The share of the features that a split may choose from. With the usual square root, many trees
 # never get to see a feature that is decisive for a small class.
@@ -50,6 +51,7 @@ def fit_forest(examples: DataFrame, trees: int, depth: int, seed: int) -> Forest
     model = learner.fit(examples.select(array_to_vector("features").alias("features"), "label"))
     folder = scratch_folder(spark, "forest")
     model.save(folder)
+    Location(spark, folder).remove_on_exit()
 
     node = F.col("nodeData")
     zeros, ones = (F.coalesce(F.get(node["impurityStats"], n), F.lit(0.0)) for n in (0, 1))

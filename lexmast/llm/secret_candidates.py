@@ -22,8 +22,8 @@ SECRET_WORDS = frozenset(
     "pwd secret token".split()
 )
 HARMLESS_WORDS = frozenset(
-    "build checksum commit digest etag fingerprint hash id integrity isbn md order revision sha "
-    "trace uuid version".split()
+    "build checksum commit digest etag fingerprint font hash id image integrity isbn md order "
+    "revision sha trace uuid version".split()
 )
 PLACEHOLDER_WORDS = frozenset(
     "access api change changeme config default dummy env environ example false get here insert "
@@ -39,32 +39,43 @@ PATH_WORDS = {
 FEATURES = (
     *("length", "entropy", "digits", "upper", "lower", "hex", "has_key_prefix"),
     *("class_changes", "small_steps", "odd_pairs", "dictionary_coverage", *PATH_WORDS),
-    *("is_assigned", "is_quoted", "in_url", "secret_word_before", "harmless_word_before"),
-    *("secret_word_after", "placeholder_word_near"),
+    *("is_assigned", "is_quoted", "follows_user", "in_query"),
+    *("secret_word_before", "harmless_word_before", "secret_word_after", "placeholder_word_near"),
 )
 
-# The kinds of candidate. The one group of each pattern is the value.
+_SECRET_NAME = r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|api[_-]?key)"
+_OPERATOR = r"(?:=>|[:=])[ \t]{0,40}+"
+# A URL or a list of settings is no value itself; the search goes on inside it.
+_NO_CONTAINER = r"""(?![\w+.:-]{0,30}://|//|data:|(?:-?[A-Z]?[a-z._-]{3,60}|[A-Z_]{4,60})=\w)"""
+_IN_QUOTES = rf"""\\?["']{_NO_CONTAINER}((?:[^"'\s\\]|\\(?!["'])){{6,}}+)\\?["']"""
+_UNQUOTED = rf"""`?{_NO_CONTAINER}((?:[^\s"'`,;<>&]|&(?![\w-]{{1,40}}=)){{6,}})(?<![.)])"""
+
+# The kinds of candidate. The one group that takes part in a match is the value.
 _PRIVATE_KEY = (
     r"(-----BEGIN [A-Z ]{0,30}PRIVATE KEY[A-Z ]{0,10}-----"
     r"(?:[\w\s+/=:,\\]++|-(?!-))*+(?:-----END [A-Z ]{1,60}-----)?)"
 )
 _URL_PASSWORD = r"://[^\s:/@]{0,64}:([^\s/@]{3,256})@"
-_QUOTED_VALUE = r"""[:=][ \t]{0,8}["']([^"'\s]{6,}+)["']"""
-_BARE_VALUE = (
-    r"(?:[:=]|(?<=(?i:password)) is )[ \t]{0,8}(?!//)"
-    r"""((?:[^\s"'`,;<>&]|&(?![\w-]{1,40}=)){6,})(?<![.)])"""
-)
+_ASSIGNED = rf"{_OPERATOR}(?:{_IN_QUOTES}|{_UNQUOTED})"
+_ARGUMENT = rf"""(?:["'],|\()[ \t]{{0,8}}{_IN_QUOTES}"""
+_ELEMENT = r">([^\s<]{6,512}+)</"
+_NEXT_WORD = rf"(?: is | (?![:=])(?=\S{{0,64}}\d))(?:{_IN_QUOTES}|{_UNQUOTED})"
+_AFTER_NAME = rf"{_SECRET_NAME}(?:{_ARGUMENT}|{_ELEMENT}|{_NEXT_WORD})"
 _LONG_RUN = r"""(?<![\w+/-])([\w+/-]{16,}+(?:\.[\w-]{10,}+)*+(?:={1,2}(?![\w"']))?)"""
 _CANDIDATE = re.compile(
-    "|".join([_PRIVATE_KEY, _URL_PASSWORD, _QUOTED_VALUE, _BARE_VALUE, _LONG_RUN]), re.ASCII
+    "|".join([_PRIVATE_KEY, _URL_PASSWORD, _ASSIGNED, _AFTER_NAME, _LONG_RUN]), re.ASCII
 )
+_NAMED_VALUE = re.compile(_AFTER_NAME, re.ASCII)
+_ENDING_NAME = re.compile(rf"{_SECRET_NAME}\Z", re.ASCII)
+_LONGEST_NAME = len("passphrase")
 # A cheap test, for whole batches, that every text with a candidate passes.
-MAY_HOLD_CANDIDATE = r"[:=]|PRIVATE KEY|(?i:password) is |[A-Za-z0-9_+/-]{16}"
+MAY_HOLD_CANDIDATE = rf"[:=]|PRIVATE KEY|{_SECRET_NAME}|[A-Za-z0-9_+/-]{{16}}"
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LETTER_RUN = re.compile("[a-z]+")
-_ASSIGNMENT = re.compile(r"""(?:[:=]|\bis|Bearer)\s*["']?\Z""")
-_URL_USER = re.compile(r"://[^\s:/@]*:\Z")
+_ASSIGNMENT = re.compile(r"""(?:[:=>(]|["'],|\bis|Bearer)\s*\\?["'`]?\Z""")
+_USER = re.compile(r"(?:://|-u |--user )[^\s:/@]*:\Z")
+_QUERY_PARAMETER = re.compile(r"[?&][\w-]+=\Z")
 SHORTEST_WORD, LONGEST_WORD = 3, 16
 
 
@@ -79,8 +90,13 @@ class Finding(NamedTuple):
 
 def find_candidates(text: str, path: str) -> Iterator[tuple[int, Finding]]:
     """Each candidate with its position, in the order of the text. They do not overlap."""
-    for match in _CANDIDATE.finditer(text):
+    end = 0
+    while match := _CANDIDATE.search(text, end):
         start, end = match.span(match.lastindex)
+        # A long name looks like a candidate itself, and must not hide the value that follows it.
+        name = _ENDING_NAME.search(text, max(start, end - _LONGEST_NAME), end)
+        if name and (named := _NAMED_VALUE.match(text, name.start())):
+            start, end = named.span(named.lastindex)
         before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
         yield start, Finding(text[start:end], before, after, path)
 
@@ -112,7 +128,8 @@ class Describer:
             *(not words.isdisjoint(path) for words in PATH_WORDS.values()),
             bool(_ASSIGNMENT.search(finding.before)),
             finding.before.endswith(('"', "'")),
-            bool(_URL_USER.search(finding.before)),
+            bool(_USER.search(finding.before)),
+            bool(_QUERY_PARAMETER.search(finding.before)),
             _nearness(before, SECRET_WORDS),
             _nearness(before, HARMLESS_WORDS),
             _nearness(after, SECRET_WORDS),

@@ -27,7 +27,12 @@ _HARMLESS_NAMES = (
     "commit sha256 md5 checksum digest etag request_id trace_id uuid order version build integrity "
     "revision hash user_id"
 ).split()
-_ASSIGNMENTS = ('{} = "|"', "{} = '|'", '"{}": "|",', "{}=|", "{}: |", "{} = |", "?{}=|&page=2")
+_ASSIGNMENTS = (
+    *('{} = "|"', "{} = '|'", '"{}": "|",', "{}=|", "{}: |", "{} = |", "?{}=|&page=2"),
+    *("'{}' => '|',", "define('{}', '|');", "<{0}>|</{0}>", "--{} |"),
+)
+_LOGINS = ("postgres://app:|@db/main", "curl -u app:|")
+_EMBEDDINGS = ('src="data:image/png;base64,|"', "url(data:font/woff2;base64,|)")
 _PATHS = ("", "", "", "web", "src/app/client.py", "config/prod.env", "deploy/settings.yaml")
 _EXAMPLE_PATHS = ("docs/setup.md", "tests/fixtures/users.json", "examples/readme.txt")
 _GENERATED_PATHS = ("package-lock.json", "dist/app.min.js", "go.sum", "vendor/icons.svg")
@@ -72,7 +77,7 @@ def _secret(random: Random, words: list[str]) -> tuple[str, str, tuple[str, ...]
             (issued, random.choice(["|", assigned, _harmlessly_named(random)])),
             (_code(random), assigned),
             (_code(random), random.choice([assigned, "Authorization: Bearer |", "secret |"])),
-            (password, random.choice([assigned, "password is |", "postgres://app:|@db/main"])),
+            (password, random.choice([assigned, "password is |", *_LOGINS])),
             (chosen + random.choice(["", "!", "#"]), assigned),
             (_drawn(random, _ALPHANUMERIC + random.choice(["", "+/"]), 32, 64), "|"),
         ]
@@ -113,6 +118,8 @@ def _false_alarm(random: Random, words: list[str]) -> tuple[str, str, tuple[str,
             (serial, random.choice(["|", named, plain]), everywhere),
             (_code(random), named, everywhere),
             (_code(random), "|", _GENERATED_PATHS),
+            (_drawn(random, _ALPHANUMERIC, 6, 15), f"/{some[0]}?{some[1]}=|", everywhere),
+            (_drawn(random, _ALPHANUMERIC + "+/", 32, 400), random.choice(_EMBEDDINGS), everywhere),
         ]
     )
 
