@@ -37,6 +37,7 @@ _MARKUP = re.compile(
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 _LINK_TARGET = re.compile(r"\s+(?:name|id)\s*=(?!.*href)", re.IGNORECASE | re.DOTALL)
+_MAIN_ROLE = re.compile(r"""\srole\s*+=\s*+["']?main\b""", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -50,11 +51,16 @@ class Element:
     names: Set[str] = frozenset()
     is_furniture: bool = False
     holds_title: bool = False
+    has_control: bool = False
     opening: Block | None = None
     n_chars: int = 0
     link_chars: int = 0
     points: float = 0.0
 
+    @property
+    def is_one_block(self) -> bool:
+        return self.opening is not None and len(self.opening.text) == self.n_chars
+
 
 @dataclass(slots=True)
 class Block:
@@ -144,11 +150,14 @@ class Page:
             self._end("a")
             if _LINK_TARGET.match(attributes):
                 return
+        elif tag in ("button", "input"):
+            self._open[-1][1].has_control = True
         if tag in VOID_TAGS or tag not in BLOCK_TAGS and _closes_itself(attributes):
             return
         _, element, is_skipped = self._open[-1]
         if tag in BLOCK_TAGS:
-            element = Element(tag, attributes, element)
+            is_main = tag in ("div", "section") and _MAIN_ROLE.search(attributes)
+            element = Element("main" if is_main else tag, attributes, element)
             self.elements.append(element)
         else:
             is_skipped = is_skipped or self._is_skipped(tag, attributes)

@@ -2,8 +2,9 @@
 
 What ``page_furniture`` recognises is set aside first. Every other paragraph earns points
 for its length and its commas and passes them on to its ancestors, whose scores are discounted by
-the share of their text that is links. The best container is kept, along with the siblings that
-score well or continue it.
+the share of their text that is links. Paragraphs outside the page's landmarks, or above its
+headline, earn less. The best container is kept, along with the siblings that score well or
+continue it.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from lexmast.llm.page_furniture import ARTICLE_WORDS, is_inline_furniture, mark_
 # The shares of a paragraph's points that go to its container and to the ancestors above that.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE = 0.2
+OUTLYING_SHARE = 0.2
 
 _PARAGRAPHS = HEADINGS | {"p", "pre"}
 _TEXT_PARTS = _PARAGRAPHS | set("blockquote dd dl dt figcaption figure hgroup li ol ul".split())
+_TABLE_PARTS = frozenset("tbody td tfoot th thead tr".split())
 _SENTENCE_ENDS = tuple(".!?:\"”»…。！？")
 _FULL_LINE, _LONGEST_TEASER = 80, 500
 _HEADLINE_LEVELS = 3
@@ -57,35 +60,55 @@ def _article(page: Page, lenient: bool) -> list[Block]:
     mark_furniture(page, lenient)
     blocks = [block for block in page.blocks if not block.element.is_furniture]
     page.measure(blocks)
+    central = _central_elements(page, blocks)
     for block in blocks:
-        _pass_points(block)
+        _pass_points(block, 1 if block.element in central else OUTLYING_SHARE)
 
     best = max(page.elements, key=_score)
     kept = _with_siblings(best, page)
     for element in page.elements:
-        if element.parent in kept and (element.tag in _PARAGRAPHS or not _is_link_list(element)):
+        is_text = element.tag in _PARAGRAPHS or element.holds_title or not _is_link_list(element)
+        if is_text and element.parent in kept:
             kept.add(element)
     article = [block for block in blocks if block.element in kept]
     return _headline_above(article, best, blocks) + article
 
 
+def _central_elements(page: Page, blocks: list[Block]) -> set[Element]:
+    """Where the article is expected: in the landmarks, or else from the first headline on."""
+    inside = set()
+    for element in page.elements:
+        if element.parent in inside or _is_landmark(element):
+            inside.add(element)
+    headline = next((block.number for block in blocks if block.element.tag == "h1"), 0)
+    return inside or {block.element for block in blocks if block.number >= headline}
+
+
+def _is_landmark(element: Element) -> bool:
+    """Whether the page declares these blocks its content. A teaser's headline is a link."""
+    if not element.opening or element.is_one_block:
+        return False
+    is_titled = element.holds_title and not element.opening.link_chars
+    return element.tag == "main" or element.tag == "article" and is_titled
+
+
 def _headline_above(article: list[Block], best: Element, blocks: list[Block]) -> list[Block]:
     """The page's headline, if the article lacks it and a container closely around it has it."""
     if not article or article[0].element.tag in HEADINGS or best.holds_title:
         return []
     for _ in range(_HEADLINE_LEVELS):
-        if best.parent is None or best.parent.parent is None:
+        if not _is_nested(best):
             break
         best = best.parent
     above = (block for block in blocks if best.opening.number <= block.number < article[0].number)
     return [block for block in above if block.element.tag == "h1" and not block.link_chars][-1:]
 
 
-def _pass_points(block: Block) -> None:
+def _pass_points(block: Block, weight: float) -> None:
     length = len(block.text)
     commas = sum(map(block.text.count, ",，、،"))
     points = min(length / 25, 1) + commas + min(length / 100, 3)
-    points *= 1 - block.link_chars / length
+    points *= weight * (1 - block.link_chars / length)
     ancestor = block.element
     while ancestor.tag in _TEXT_PARTS:
         ancestor = ancestor.parent
@@ -128,29 +151,61 @@ def _is_label(element: Element) -> bool:
     return is_short and not element.opening.text.endswith(_SENTENCE_ENDS)
 
 
+def _is_nested(element: Element) -> bool:
+    """Whether an element shares a container with its siblings, rather than just the page."""
+    return element.parent is not None and element.parent.parent is not None
+
+
+def _are_sections(one: Element, other: Element) -> bool:
+    """Whether two siblings are sections by their tags, or by like subheadings under a headline."""
+    if one.tag != other.tag or one.tag == "section":
+        return one.tag == other.tag
+    rank = one.opening.element.tag
+    is_under_headline = _is_nested(one) and one.parent.holds_title and not one.holds_title
+    return is_under_headline and rank in HEADINGS and rank == other.opening.element.tag
+
+
+def _table_in_text(part: Element, page: Page) -> Element | None:
+    """The table of a cell or row, if it stands among paragraphs instead of laying out the page."""
+    while part.tag in _TABLE_PARTS:
+        part = part.parent
+    if part.tag != "table" or not _is_nested(part):
+        return None
+    beside = (other for other in page.elements if other.parent is part.parent)
+    return part if any(p.tag == "p" and p.n_chars >= _FULL_LINE for p in beside) else None
+
+
+def _article_around(element: Element | None) -> Element | None:
+    """The nearest article element that holds the headline, or else the nearest of all."""
+    articles = []
+    while element is not None:
+        if element.tag == "article":
+            articles.append(element)
+        element = element.parent
+    return max(articles, key=lambda article: article.holds_title, default=None)
+
+
 def _with_siblings(best: Element, page: Page) -> set[Element]:
     """The article element around the best container, or else that container and good siblings."""
-    around = best
-    while around is not None and around.tag != "article":
-        around = around.parent
-    if around is not None:
+    if around := _article_around(best):
         return {around}
     if _is_link_list(best) and best.parent is not None or not _score(best):
         return set()
 
     enough = max(10.0, SIBLING_SHARE * _score(best))
-    while best.parent is not None and best.parent.n_chars == best.n_chars:
+    best = _table_in_text(best, page) or best
+    while not _is_landmark(best) and best.parent and best.parent.n_chars == best.n_chars:
         best = best.parent
-    whole = (block.element for block in page.blocks if len(block.text) == block.element.n_chars)
-    paragraphs = {element for element in whole if element.parent is not page.elements[0]}
+    if _is_landmark(best):
+        return {best}
 
     def belongs(sibling: Element) -> bool:
         is_twin = (sibling.tag, sibling.attributes) == (best.tag, best.attributes)
         # Without a name to share, only twins that stand in for paragraphs continue each other.
-        continues = is_twin and (bool(best.attributes) or {best, sibling} <= paragraphs)
+        are_paragraphs = best.is_one_block and sibling.is_one_block and _is_nested(best)
+        continues = is_twin and (bool(best.attributes) or are_paragraphs)
         is_text = sibling.tag in _TEXT_PARTS and not _is_label(sibling) or sibling.tag == "header"
-        is_section = sibling.tag == best.tag == "section"
-        return continues or is_text or is_section or _score(sibling) >= enough
+        return continues or is_text or _are_sections(best, sibling) or _score(sibling) >= enough
 
     siblings = (other for other in page.elements if other.parent is best.parent and other.n_chars)
     return {best, *(other for other in siblings if belongs(other) and not _is_link_list(other))}

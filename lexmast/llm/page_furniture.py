@@ -32,10 +32,14 @@ ARTICLE_WORDS = frozenset("article body content entry main post story text".spli
 LAYOUT_WORDS = frozenset("aside rail side sidebar".split())
 BUILDER_WORDS = frozenset(["widget", "widgets"])
 
-# Headings that announce furniture, and what dates a reader's post in the line above it.
-_FURNITURE_HEADING = re.compile(
+# Headings that announce comments or other furniture, and what dates a reader's post.
+_COMMENTS_HEADING = re.compile(
     r"(?:\d+ |readers?'? |user )?(?:comments?|replies)(?: \(\d+\))?|\d+ responses?(?: to .*)?"
-    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|you (?:may|might) also like"
+    r"|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+_FURNITURE_HEADING = re.compile(
+    rf"{_COMMENTS_HEADING.pattern}|related (?:articles|posts|stories)|you (?:may|might) also like"
     r"|most (?:popular|read)|advertisement|share this(?: \w+)?",
     re.IGNORECASE,
 )
@@ -52,6 +56,9 @@ _DESCRIPTION = re.compile(
     r"|(?<!\S)[a-z]++[-_](?:open|closed|enabled|disabled|free)(?!\S)"
 )
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Classes with which common style sheets hide an element, and show it again on wider screens.
+_HIDING_CLASSES = frozenset("d-none hidden screen-reader-text sr-only visually-hidden".split())
+_SHOWN_IF_WIDE = re.compile(r"\b(?:sm|md|lg|xl)[:-](?:block|flex|grid|inline|table)\b")
 
 
 def mark_furniture(page: Page, lenient: bool = False) -> None:
@@ -59,7 +66,7 @@ def mark_furniture(page: Page, lenient: bool = False) -> None:
 
     Args:
         lenient: For a page that shows no text otherwise. This spares a form or layout around an
-            article, the widgets inside one, and the posts of a thread that has no telling name.
+            article, the widgets inside one, and all that only its shape or place makes suspect.
     """
     page.measure(page.blocks)
     root, *elements = page.elements
@@ -68,7 +75,7 @@ def mark_furniture(page: Page, lenient: bool = False) -> None:
         element.names = _names(element.attributes, _heading(element) if is_section else "")
     around_main = _with_ancestors(element for element in elements if element.tag == "main")
     around_article = _with_ancestors(filter(_is_plain_article, elements)) if lenient else set()
-    posts = set() if lenient else _posts(elements)
+    unnamed = set() if lenient else _unnamed_furniture(elements)
 
     in_article, in_header = set(), set()
     for element in elements:
@@ -82,7 +89,7 @@ def mark_furniture(page: Page, lenient: bool = False) -> None:
             hints -= BUILDER_WORDS
         is_headline = element in in_article and (element.holds_title or tag in HEADINGS)
         is_masthead = element in in_header and not is_headline
-        is_suspect = tag == "form" or bool(hints) or is_masthead or element in posts
+        is_suspect = tag == "form" or bool(hints) or is_masthead or element in unnamed
 
         is_layout = element.holds_title or element in around_article and hints <= LAYOUT_WORDS
         is_bulk = tag != "header" and 2 * element.n_chars > root.n_chars
@@ -98,7 +105,10 @@ def is_inline_furniture(tag: str, attributes: str) -> bool:
     # Here an id is a link's target, and "comment" marks a part of highlighted code.
     names = _names(attributes, subject=attributes if tag in ("a", "span") else "")
     is_named = "hidden" in names or bool(names & FURNITURE_WORDS - {"comment"})
-    return tag in FURNITURE_TAGS or is_named
+    *qualifiers, kind = tag.split("-")
+    is_masthead = kind == "header" and ARTICLE_WORDS.isdisjoint(qualifiers)
+    is_custom = bool(qualifiers) and (kind in FURNITURE_WORDS - BUILDER_WORDS or is_masthead)
+    return tag in FURNITURE_TAGS or is_named or is_custom
 
 
 def _names(attributes: str, subject: str) -> set[str]:
@@ -112,8 +122,10 @@ def _names(attributes: str, subject: str) -> set[str]:
         if name == "id" and _is_about(_words(value), subject):
             continue
         if name in ("class", "id", "role", "itemprop"):
-            for label in _DESCRIPTION.sub("", value.strip("\"'")).split():
-                words |= {label} if label == "hidden" else _words(label) - {"hidden"}
+            labels = _DESCRIPTION.sub("", value.strip("\"'"))
+            words |= _words(labels) - {"hidden"}
+            if _HIDING_CLASSES.intersection(labels.split()) and not _SHOWN_IF_WIDE.search(labels):
+                words.add("hidden")
         elif name == "hidden" or name == "aria-hidden" and "true" in value:
             words.add("hidden")
         elif name == "style" and _INVISIBLE.search(value):
@@ -149,6 +161,41 @@ def _is_plain_article(element: Element) -> bool:
     return is_article and not element.names & FURNITURE_WORDS
 
 
+def _unnamed_furniture(elements: list[Element]) -> set[Element]:
+    """Comments, teasers and notices that no tag or name gives away."""
+    prompts = filter(_is_prompt, elements)
+    return {*_posts(elements), *_lesser_articles(elements), *_closing_comments(elements), *prompts}
+
+
+def _is_prompt(element: Element) -> bool:
+    """Whether a box is a lone paragraph beside a button or field: a form without the tag."""
+    is_box = element.has_control and element.tag in ("div", "section")
+    return is_box and element.is_one_block and element.opening.element.tag == "p"
+
+
+def _lesser_articles(elements: list[Element]) -> list[Element]:
+    """Where an article element holds the headline, the others that are no plain part of it."""
+    articles = [element for element in elements if element.tag == "article"]
+    if not any(article.holds_title and not article.is_one_block for article in articles):
+        return []
+    untitled = (other for other in articles if not other.holds_title)
+    return [a for a in untitled if a.parent.tag != "article" and not a.names & ARTICLE_WORDS]
+
+
+def _closing_comments(elements: list[Element]) -> list[Element]:
+    """What follows a heading such as "3 comments", unless a heading of its rank comes after."""
+    tails = {}
+    for element in elements:
+        tail = tails.get(element.parent)
+        if tail and not (element.tag in HEADINGS and element.tag <= tail[0].tag):
+            tail.append(element)
+        elif element.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(_heading(element).rstrip(":")):
+            tails.setdefault(element.parent, []).append(element)
+        elif tail:
+            del tails[element.parent]
+    return [element for tail in tails.values() if not tail[0].holds_title for element in tail]
+
+
 def _posts(elements: list[Element]) -> set[Element]:
     """Runs of siblings that each open with a short byline, as readers' comments do."""
     threads = defaultdict(list)

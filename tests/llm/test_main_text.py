@@ -127,6 +127,73 @@ PAGES = {
     "unclosed menu": (f"<nav>{LINKS}<main><h1>Flood</h1>{STORY}</main>", TITLED),
     "unclosed link target": (f"<div><a name=top><h1>Flood</h1>{STORY}</div>", TITLED),
     "self-closing raw tags": (f"<script src='x.js'/><svg><title/></svg><div>{STORY}</div>", BOTH),
+    "hidden only on small screens": (
+        f"<div class='hidden md:block'>{STORY}</div><div class=hidden>{NOISE}</div>",
+        BOTH,
+    ),
+    "text for screen readers": (f"<article><p class=sr-only>Skip.</p>{STORY}</article>", BOTH),
+    "notice above a one-line article": (
+        f"<div><p>{ASIDE} {ASIDE}</p></div><div><h1>Flood</h1><p>Short.</p></div>",
+        "Flood\nShort.",
+    ),
+    "form without its tag": (
+        f"<main><h1>Flood</h1>{STORY}<div><p>{ASIDE}</p><input><button>Go</button></div></main>",
+        TITLED,
+    ),
+    "one paragraph and a button": (f"<div><p>{FIRST}</p><button>Like</button></div>", FIRST),
+    "code with a copy button": (
+        f"<main>{STORY}<div><pre>a = 1</pre><button>Copy</button></div></main>",
+        f"{BOTH}\na = 1",
+    ),
+    "comments as nested articles": (
+        f"<article><h1>Flood</h1>{STORY}<section>{f'<article>{NOISE}</article>' * 2}</section>",
+        TITLED,
+    ),
+    "comments as later articles": (
+        f"<main><article><h1>Flood</h1>{STORY}</article><div><article>{NOISE}</article></div>",
+        TITLED,
+    ),
+    "body as a nested article": (
+        f"<article><h1>Flood</h1><p>{FIRST}</p><article><p>{SECOND}</p>{STORY}</article></article>",
+        f"{TITLED}\n{BOTH}",
+    ),
+    "comments without a container": (
+        f"<div><h1>Flood</h1>{STORY}<h3>Comments</h3>{NOISE}<h4>kim</h4>{NOISE}</div>",
+        TITLED,
+    ),
+    "a middle section named Comments loses only its heading": (
+        f"<div><h1>Flood</h1><h2>Comments</h2><p>{FIRST}</p><h2>Later</h2><p>{SECOND}</p></div>",
+        f"Flood\n{FIRST}\nLater\n{SECOND}",
+    ),
+    "a short last section": (
+        f"<div><h1>Flood</h1><div id=a><h2>A</h2>{STORY * 4}</div><div id=b><h2>B</h2><p>End.",
+        "\n".join(["Flood", "A", *[BOTH] * 4, "B", "End."]),
+    ),
+    "paragraphs wrapped twice": (
+        f"<div><h1>Flood</h1><div><div><p>{FIRST}</div></div><div><div><p>{SECOND}</div></div>",
+        TITLED,
+    ),
+    "a wordy table in the text": (
+        f"<div><h1>Flood</h1><p>{FIRST}</p><table><tr><td>{SECOND} {SECOND} {SECOND}<td>b</table>",
+        f"{TITLED} {SECOND} {SECOND}\nb",
+    ),
+    "unnamed column beside the main one": (
+        f"<div role=main><h1>Flood</h1>{STORY}</div><div>{NOISE * 3}</div>",
+        TITLED,
+    ),
+    "unnamed column beside a short article": (
+        f"<div><article><h1>Flood</h1><p>Short.</p></article></div><div>{NOISE * 3}</div>",
+        "Flood\nShort.",
+    ),
+    "custom elements": (
+        f"<app-root><site-header>{ASIDE}</site-header><app-sidebar-layout><div>{STORY}</div>"
+        f"</app-sidebar-layout><cookie-banner>{NOISE}</cookie-banner></app-root>",
+        BOTH,
+    ),
+    "headline that links to its page": (
+        f"<article><header><h1><a href=/flood>Flood</a></h1></header>{STORY}</article>",
+        TITLED,
+    ),
     "plain text": ("no markup", "no markup"),
     "endless reference": ("<p>&#" + "9" * 5000 + ";</p>", "\N{REPLACEMENT CHARACTER}"),
 }
@@ -144,7 +211,10 @@ def test_very_long_and_very_deep_pages_are_read_in_full():
     assert main_text(STORY + "<a " * 100_000) == BOTH
 
 
-PARTS = "<p> </p> <div> </div> <a> </a> <li> <ul> </ul> <td> <h1> </h2> <nav> <svg> </svg> <b> x, &"
+PARTS = (
+    "<p> </p> <div> </div> <a> </a> <li> <ul> </ul> <td> <h1> </h2> <nav> <svg> </svg> <b> x, & "
+    "<main> <table> <section> <input> <h2> Comments </article>"
+)
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
