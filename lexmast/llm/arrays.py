@@ -114,6 +114,14 @@ def code_points(strings: pa.Array) -> Ragged:
     return Ragged.from_lengths(points, to_numpy(pc.utf8_length(strings)))
 
 
+def utf8_bytes(strings: pa.Array) -> Ragged:
+    """The bytes of each string, none of them null."""
+    binary = strings.cast(pa.large_binary())
+    _, offsets, data = binary.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(binary) + 1, 8 * binary.offset)
+    return Ragged(np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+
 def word_starts(texts: pa.Array) -> np.ndarray:
     """For each word of ``Words.of(texts)``, the number of code points before it in its text."""
     points = code_points(texts)

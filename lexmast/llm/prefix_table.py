@@ -8,91 +8,87 @@ compatible one, and the ids are read off the table backwards.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable
-from functools import lru_cache
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Sequence
 
-import ahocorasick
+import numpy as np
 
-_NO_TOKEN = -1
-_CACHED_PAIRS = 1 << 16
+from lexmast.llm.arrays import Ragged
+from lexmast.llm.automaton import NO_TOKEN, Automaton
+from lexmast.llm.token_pairs import Piece, TokenPairs
 
-
-class _Stage(NamedTuple):
-    """A token part-way through its merges: its outer symbols, and the score of the next merge."""
-
-    first: str
-    last: str
-    next_score: float
+# Texts of more bytes than this are too rare to share the fixed cost of an array step.
+_LONGEST_IN_STEP = 64
 
 
 class PrefixTableEncoder:
     """Encodes as if the pair that forms the best-scoring piece merged first, leftmost on a tie.
 
     Args:
-        pieces: The id, text and score of every piece. Their characters must be pieces too.
-        encode_unknown: The ids for a character that is no piece.
+        pieces: The vocabulary. The characters of every piece must be pieces too.
+        byte_ids: The 256 ids that spell out a character that is no piece.
+        slot_bits: The size of the memory of tested pairs; see ``TokenPairs``.
     """
 
-    def __init__(
-        self, pieces: Iterable[tuple[int, str, float]], encode_unknown: Callable[[str], list[int]]
-    ):
-        self._encode_unknown = encode_unknown
-        self._texts, self._scores = {}, {}
-        self._automaton = ahocorasick.Automaton()
-        for token, text, score in pieces:
-            self._texts[token], self._scores[text] = text, score
-            self._automaton.add_word(text, (token, len(text)))
-        if not set("".join(self._scores)) <= self._scores.keys():
-            raise ValueError("some pieces hold characters that are no pieces themselves")
-        self._automaton.make_automaton()
-        self._stages = lru_cache(None)(self._find_stages)
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._test_pair)
-
-    def encode(self, text: str) -> list[int]:
-        last, compatible = [_NO_TOKEN] * (len(text) + 1), self._compatible
-        for end, (token, length) in self._automaton.iter(text):
-            if last[end + 1] < 0 and compatible(last[end + 1 - length], token):
-                last[end + 1] = token
-
-        ids, end = [], len(text)
-        while end:
-            if (token := last[end]) < 0:
-                ids += reversed(self._encode_unknown(text[end - 1]))
-                end -= 1
-            else:
-                ids.append(token)
-                end -= len(self._texts[token])
-        return ids[::-1]
-
-    def _test_pair(self, left: int, right: int) -> bool:
-        """Whether two tokens both come about, side by side, before anything merges across."""
-        right_stages = self._stages(right)
-        if left == _NO_TOKEN or not right_stages:
-            return bool(right_stages)
-        lefts, rights = iter(self._stages(left)), iter(right_stages)
-        a, b = next(lefts), next(rights)
-        while True:
-            across = self._scores.get(a.last + b.first, -math.inf)
-            if across > a.next_score and across >= b.next_score:
-                return False
-            if a.next_score == b.next_score == -math.inf:
-                return True
-            if a.next_score >= b.next_score:
-                a = next(lefts)
-            else:
-                b = next(rights)
-
-    def _find_stages(self, token: int) -> list[_Stage]:
-        """How the merges build a token from its characters; empty if they never arrive at it."""
-        symbols, stages = list(self._texts[token]), []
-        while True:
-            scores = [self._scores.get(a + b, -math.inf) for a, b in pairwise(symbols)]
-            best = max(scores, default=-math.inf)
-            stages.append(_Stage(symbols[0], symbols[-1], best))
-            if best == -math.inf:
-                return stages if len(symbols) == 1 else []
-            place = scores.index(best)
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+    def __init__(self, pieces: Sequence[Piece], byte_ids: Sequence[int], slot_bits: int = 20):
+        self._pairs = TokenPairs(pieces, slot_bits)
+        self._automaton = Automaton({piece.text.encode(): piece.token for piece in pieces})
+        self._byte_ids = np.array(byte_ids, np.int32)
+
+    def encode(self, texts: Ragged) -> Ragged:
+        """The ids of each text, which is given as its UTF-8 bytes."""
+        # The table has a place for every byte, and one before each text for its empty prefix.
+        data = np.insert(texts.values, texts.offsets[:-1], 0)
+        edges = texts.offsets + np.arange(len(texts.offsets))
+        starts, lengths = edges[:-1], texts.lengths
+        last = np.full(len(data), NO_TOKEN, np.int32)
+
+        is_short = lengths <= _LONGEST_IN_STEP
+        self._fill_in_step(last, data, starts[is_short], lengths[is_short])
+        for start, end in zip(starts[~is_short], edges[1:][~is_short]):
+            self._fill_alone(memoryview(last[start:end]), data[start + 1 : end].tobytes())
+
+        ends = self._token_ends(last, edges)
+        tokens = last.take(ends)
+        ids = np.where(tokens == NO_TOKEN, self._byte_ids.take(data.take(ends)), tokens)
+        return Ragged(ids, np.searchsorted(ends, edges))
+
+    def _fill_in_step(
+        self, last: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> None:
+        """Advance all texts a byte at a time. The shortest match is the last resort, untested."""
+        automaton, longest_first = self._automaton, np.argsort(-lengths, kind="stable")
+        places, states = starts[longest_first], np.zeros(len(starts), np.intp)
+        for n in np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0))):
+            ends = places = places[:n] + 1
+            states = automaton.step(states[:n], data.take(places))
+            last[ends] = tokens = automaton.longest.take(states)
+            while len(undecided := np.flatnonzero(automaton.shorter.take(tokens) != NO_TOKEN)):
+                ends, tokens = ends.take(undecided), tokens.take(undecided)
+                before = last.take(ends - automaton.lengths.take(tokens))
+                failed = np.flatnonzero(~self._pairs.are_compatible(before, tokens))
+                ends = ends.take(failed)
+                last[ends] = tokens = automaton.shorter.take(tokens.take(failed))
+
+    def _fill_alone(self, last: memoryview, text: bytes) -> None:
+        """The same for one long text, in time proportional to its length."""
+        automaton, is_compatible, state = self._automaton, self._pairs.is_compatible, 0
+        moves, longest = memoryview(automaton.moves), memoryview(automaton.longest)
+        shorter, lengths = memoryview(automaton.shorter), memoryview(automaton.lengths)
+        for end, byte in enumerate(text, 1):
+            token = longest[state := moves[state, byte]]
+            while shorter[token] != NO_TOKEN:
+                if is_compatible(last[end - lengths[token]], token):
+                    break
+                token = shorter[token]
+            last[end] = token
+
+    def _token_ends(self, last: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Walk back from the end of every text, token by token, in strides that double."""
+        is_start, is_end = np.zeros((2, len(last)), bool)
+        is_start[edges[:-1]] = True
+        stride = np.arange(len(last)) - np.where(is_start, 0, self._automaton.lengths.take(last))
+        reached = edges[1:] - 1
+        while len(reached := reached[~is_start.take(reached)]):
+            is_end[reached] = True
+            reached, stride = stride.compress(is_end), stride.take(stride)
+        return np.flatnonzero(is_end)

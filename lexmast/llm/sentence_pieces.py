@@ -1,12 +1,11 @@
 """Encoding and decoding with a merge-type (BPE) SentencePiece model.
 
 The library reads the model, normalises texts and decodes ids. The ids themselves come from
-``prefix_table``, once for each distinct stretch of text between places that no piece can span.
+``prefix_table``, once per batch for each distinct stretch between places that no piece can span.
 """
 
 from __future__ import annotations
 
-from array import array
 from pathlib import Path
 
 import numpy as np
@@ -15,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lexmast.llm.arrays import Ragged, Words, to_numpy, totals_before
+from lexmast.llm.arrays import Ragged, Words, to_numpy, totals_before, utf8_bytes
 from lexmast.llm.columns import PerWorker, map_texts, struct_array, with_fields
 from lexmast.llm.prefix_table import PrefixTableEncoder
-from lexmast.llm.word_cache import WordCache
+from lexmast.llm.token_pairs import Piece
 
 
 def encode_pieces(docs: DataFrame, model_file: str | Path, text: str = "text") -> DataFrame:
@@ -68,17 +67,16 @@ def _shared_codec(spark: SparkSession, model_file: str | Path) -> PerWorker:
 class PieceCodec:
     """One model's encoder and decoder. Refuses a model that the prefix table cannot reproduce."""
 
-    def __init__(self, model: bytes, cached_words: int = 300_000):
+    def __init__(self, model: bytes):
         self._library = library = SentencePieceProcessor(model_proto=model)
         reserved = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
         pieces = [
-            (token, library.id_to_piece(token), library.get_score(token))
+            Piece(token, library.id_to_piece(token), library.get_score(token))
             for token in range(library.get_piece_size())
             if not any(test(token) for test in reserved)
         ]
         byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        table = PrefixTableEncoder(pieces, lambda char: [byte_ids[byte] for byte in char.encode()])
-        self._cache = WordCache(lambda word: array("i", table.encode(word)).tobytes(), cached_words)
+        self._table = PrefixTableEncoder(pieces, byte_ids)
 
         # Which two bytes can be neighbours within a piece or a character.
         self._can_join = np.zeros((256, 256), bool)
@@ -104,7 +102,8 @@ class PieceCodec:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         stretches = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
         lists = pa.LargeListArray.from_arrays(np.searchsorted(cuts, text_starts), stretches)
-        return self._cache.ids(Words.from_lists(lists))
+        codes, distinct = Words.from_lists(lists)
+        return codes.flat_map(self._table.encode(utf8_bytes(distinct)))
 
     def decode(self, ids: Ragged) -> pa.Array:
         return pa.array([self._library.decode(some.tolist()) for some in ids.lists()], pa.string())

@@ -8,9 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from lexmast.llm.arrays import utf8_bytes
+from lexmast.llm.automaton import NO_TOKEN, Automaton
 from lexmast.llm.prefix_table import PrefixTableEncoder
 from lexmast.llm.queries import PIECE_MODEL, piece_digests
 from lexmast.llm.sentence_pieces import PieceCodec, decode_pieces, encode_and_decode, encode_pieces
+from lexmast.llm.token_pairs import Piece
 from lexmast.llm.word_cache import tokenizer_file
 from lexmast.session import small_frame
 from tests.llm.support import ODD_TEXTS, by_id, prose, text_frame, with_clashes
@@ -44,17 +47,37 @@ def merged(text, scores):
         symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
 
 
+@PROPERTY
+@given(
+    names=st.lists(st.text("abé", min_size=1, max_size=4), unique=True),
+    text=st.text("abé?", max_size=30),
+)
+def test_the_automaton_lists_every_token_that_ends_at_a_byte(names, text):
+    tokens = [name.encode() for name in names]
+    automaton, state = Automaton({name: token for token, name in enumerate(tokens)}), 0
+    for end, byte in enumerate(text.encode(), 1):
+        state = automaton.moves[state, byte]
+        listed, token = [], automaton.longest[state]
+        while token != NO_TOKEN:
+            listed.append(tokens[token])
+            token = automaton.shorter[token]
+        assert listed == sorted(filter(text.encode()[:end].endswith, tokens), key=len, reverse=True)
+
+
 @PROPERTY
 @given(
     merges=st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(-4, 0), max_size=20),
-    text=st.text("aabb?", max_size=30),
+    texts=st.lists(st.text("aabb?", max_size=30) | st.text("aabb?", min_size=60, max_size=90)),
+    slot_bits=st.sampled_from([1, 12]),
 )
-def test_the_table_equals_running_the_merges_even_with_ties(merges, text):
+def test_the_table_equals_running_the_merges_even_with_ties(merges, texts, slot_bits):
     scores = {"a": -9, "b": -9, **merges}
     names = [*scores, "?"]
-    pieces = [(token, piece, score) for token, (piece, score) in enumerate(scores.items())]
-    table = PrefixTableEncoder(pieces, lambda char: [names.index(char)])
-    assert [names[token] for token in table.encode(text)] == merged(text, scores)
+    pieces = [Piece(token, *piece) for token, piece in enumerate(scores.items())]
+    table = PrefixTableEncoder(pieces, [names.index("?")] * 256, slot_bits)
+    encoded = table.encode(utf8_bytes(pa.array(["sliced off", *texts])[1:]))
+    spelled = [[names[token] for token in ids] for ids in encoded.lists()]
+    assert spelled == [merged(text, scores) for text in texts]
 
 
 @PROPERTY
@@ -63,8 +86,7 @@ def test_any_text_gets_the_ids_of_the_library(codec, library, texts):
     assert [ids.tolist() for ids in codec.encode(pa.array(texts)).lists()] == library.encode(texts)
 
 
-def test_all_pieces_run_together_get_the_ids_of_the_library(model_file, library):
-    codec = PieceCodec(model_file.read_bytes(), cached_words=100)
+def test_all_pieces_run_together_get_the_ids_of_the_library(codec, library):
     pieces = library.id_to_piece(list(range(library.get_piece_size())))
     for text in ("".join(pieces), "".join(pieces[::-1]).replace("▁", ""), " ".join(pieces)):
         assert codec.encode(pa.array([text])).values.tolist() == library.encode(text)
