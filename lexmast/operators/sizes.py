@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -44,11 +44,15 @@ def measure(table: DataFrame, expansion: float = 1.0, most_rows: int | None = No
 
 def store_measured(table: DataFrame) -> tuple[DataFrame, Size]:
     """Materialize a table and measure it in the same pass."""
-    seen = Observation()
-    totals = F.count("*").alias("rows"), F.sum(F.lit(_row_width(table))).alias("bytes")
-    stored = materialize(table.observe(seen, *totals))
-    fits = (seen.get["bytes"] or 0) <= max_broadcast_bytes(table.sparkSession)
-    return stored, Size(seen.get["rows"], fits)
+    # By name, because in Spark 4.1 an Observation object leaves the session unserializable, and
+    # MLlib models that are fitted in it can then no longer be applied.
+    observed = table.observe("size", F.count("*"), F.sum(F.lit(_row_width(table))))
+    stored = materialize(observed)
+    seen = observed._jdf.queryExecution().observedMetrics().get("size")
+    if seen.isEmpty():
+        return stored, measure(stored)
+    rows, size = map(seen.get().get, (0, 1))
+    return stored, Size(rows, (size or 0) <= max_broadcast_bytes(table.sparkSession))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
