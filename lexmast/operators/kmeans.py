@@ -20,7 +20,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmast.functions.geo import PLANE
@@ -32,7 +32,7 @@ from lexmast.operators.nearest import assign_nearest
 from lexmast.operators.point_cache import PointCache
 from lexmast.operators.sizes import measure
 from lexmast.operators.tiled_points import TiledPoints
-from lexmast.session import materialize
+from lexmast.session import materialize_with_totals
 
 DEFAULT_ITERATIONS = 10
 
@@ -244,17 +244,11 @@ class Lloyd:
         scale = length if self.on_globe else F.col("weight")
         means = {axis: F.try_divide(axis, scale) for axis in self.coords}
         label = F.col("id").cast(versions[0].schema["id"].dataType)
-        seen = Observation()
+        totals = F.count("*"), F.max("n_points"), F.sum("sse"), F.sum("n_changed")
         with self._tiles.sums(versions, n_sites) as sums:
-            observed = sums.observe(
-                seen,
-                F.count("*").alias("n_clusters"),
-                F.max("n_points").alias("largest"),
-                *(F.sum(name).alias(name) for name in ("sse", "n_changed")),
-            )
-            new = materialize(observed.withColumns({"id": label, **means}).drop("n_changed"))
-        figures = seen.get
-        n_clusters, sse = figures["n_clusters"], figures["sse"]
+            moved = sums.withColumns({"id": label, **means})
+            stored, (n_clusters, largest, sse, n_changed) = materialize_with_totals(moved, *totals)
+        new = stored.drop("n_changed")
         # Comparing all centroids costs a shuffle, so it waits until the error has stopped falling.
         is_flat = None not in (sse, model.sse) and math.isclose(sse, model.sse, rel_tol=1e-12)
         return Model(
@@ -262,9 +256,9 @@ class Lloyd:
             iteration=model.iteration + 1,
             previous=model.centroids,
             n_clusters=n_clusters,
-            largest=figures["largest"] or 0,
+            largest=largest or 0,
             sse=sse,
-            n_changed=None if earlier is None else figures["n_changed"] or 0,
+            n_changed=None if earlier is None else n_changed or 0,
             settled=is_flat and self._are_equal(new, versions[0]),
         )
 

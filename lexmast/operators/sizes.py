@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from lexmast.session import materialize, max_broadcast_bytes
+from lexmast.session import materialize_with_totals, max_broadcast_bytes
 
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT = 4 << 20
@@ -44,14 +44,8 @@ def measure(table: DataFrame, expansion: float = 1.0, most_rows: int | None = No
 
 def store_measured(table: DataFrame) -> tuple[DataFrame, Size]:
     """Materialize a table and measure it in the same pass."""
-    # By name, because in Spark 4.1 an Observation object leaves the session unserializable, and
-    # MLlib models that are fitted in it can then no longer be applied.
-    observed = table.observe("size", F.count("*"), F.sum(F.lit(_row_width(table))))
-    stored = materialize(observed)
-    seen = observed._jdf.queryExecution().observedMetrics().get("size")
-    if seen.isEmpty():
-        return stored, measure(stored)
-    rows, size = map(seen.get().get, (0, 1))
+    totals = F.count("*"), F.sum(F.lit(_row_width(table)))
+    stored, (rows, size) = materialize_with_totals(table, *totals)
     return stored, Size(rows, (size or 0) <= max_broadcast_bytes(table.sparkSession))
 
 

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -91,6 +91,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, tuple]:
+    """Like ``materialize``, and also give numeric aggregates of the rows from the same pass."""
+    # By name, because in Spark 4.1 an Observation object leaves the session unserializable, and
+    # MLlib models that are fitted in it can then no longer be applied.
+    observed = rows.observe("totals", *totals)
+    stored = materialize(observed)
+    seen = observed._jdf.queryExecution().observedMetrics().get("totals")
+    if seen.isEmpty():
+        return stored, tuple(stored.agg(*totals).first())
+    return stored, tuple(map(seen.get().get, range(len(totals))))
+
+
 def materialize_columns(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``materialize``, but as Parquet, for readers that need only some columns or folders.
 
